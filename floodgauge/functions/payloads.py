@@ -1,8 +1,8 @@
 """Strict JSON for message payloads.
 
-``from_json`` stops after the first value and ignores whatever follows it. To accept exactly one
-object and nothing else, a payload is parsed as the first item of a two-item array whose second
-item is a seal. The seal is in its place only if the payload before it was one complete value.
+Nearly all payloads are plain: exactly the seven fields in their order, well typed and free of
+escapes. One pattern proves that, and their fields can then be cut out at a fraction of the cost of
+a JSON parser. All other payloads go through ``from_json``. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -17,9 +17,16 @@ from floodgauge.schemas import EVENT_FIELDS, EVENT_TYPES
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_PLAIN_VALUES = {
+    "string": r'"[ !#-\[\]-~]*+"',
+    "int": r"[1-9]\d{0,8}+",
+    "double": r"(?:0|[1-9]\d{0,8}+)(?:\.\d{1,6}+)?",
+}
+_PLAIN_MEMBERS = [f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in EVENT_TYPES.items()]
+_PLAIN_PAYLOAD = r"^\{" + ", ?".join(_PLAIN_MEMBERS) + r"\}\z"
+
 # Random, so that a sender cannot write the seal into a payload.
-_SEAL = secrets.token_hex(8)
-_SEAL_FIELD = "_seal"
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
@@ -30,31 +37,43 @@ def event_json() -> Column:
     return F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def sealed_event(payload: Column, fields: Sequence[str]) -> Column:
-    """Parse the given event fields of a payload; pass the result to ``unsealed``.
+def is_plain(payload: Column) -> Column:
+    """Whether ``plain_field`` can read the payload. Never null."""
+    return payload.isNotNull() & payload.cast("string").rlike(_PLAIN_PAYLOAD)
 
-    Numbers are read as variants, so that ``event_field`` can judge their JSON type.
-    """
-    members = [f"{name} {'string' if _is_text(name) else 'variant'}" for name in fields]
-    return _sealed(_text(payload), f"struct<{', '.join(members)}, {_SEAL_FIELD} string>")
 
+def plain_field(payload: Column, name: str) -> Column:
+    """One field of a plain payload."""
+    after_name = F.substring_index(payload.cast("string"), f'"{name}":', -1)
+    if _is_text(name):
+        return F.substring_index(F.substring_index(after_name, '"', 2), '"', -1)
+    return F.substring_index(F.substring_index(after_name, ",", 1), "}", 1).cast(EVENT_TYPES[name])
 
-def sealed_members(payload: Column) -> Column:
-    """Parse all top-level members of a payload into a map; pass the result to ``unsealed``.
 
-    A map of strings cannot tell ``17`` from ``"17"``, so every string literal gets a one-letter
-    tag first. Read the entries with ``member_name`` and ``member_type``.
+def is_json_object(payload: Column) -> Column:
+    """Whether the payload is valid UTF-8 and exactly one well-formed JSON object. Never null.
+
+    ``from_json`` alone cannot tell: it ignores what follows the first value, and skips over errors
+    inside the fields that it reads. So the payload is put in an array, ahead of a seal, and only
+    the seal is read. That is in its place only if the payload was one complete value.
     """
-    tagged = F.regexp_replace(_text(payload), _STRING_LITERAL, f'"{_STRING_TAG}$1"')
-    return _sealed(tagged, "map<string, string>")
+    text = F.try_validate_utf8(payload.cast("string"))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
+    items = F.from_json(sealed, f"array<struct<{_SEAL} boolean>>", _STRICT)
+    expected = [F.struct(F.lit(mark).cast("boolean").alias(_SEAL)) for mark in (None, True)]
+    return items.eqNullSafe(F.array(*expected))
+
 
+def parsed_event(payload: Column, fields: Sequence[str]) -> Column:
+    """The given fields of any payload, for ``event_field``; null if the payload is malformed.
 
-def unsealed(items: Column) -> Column:
-    """The parsed object; null if the payload was not exactly one well-formed JSON object."""
-    return F.when(F.get(items, 1)[_SEAL_FIELD] == _SEAL, F.get(items, 0))
+    Numbers are read as variants, so that their JSON type can be judged.
+    """
+    schema = ", ".join(f"{name} {'string' if _is_text(name) else 'variant'}" for name in fields)
+    return F.when(is_json_object(payload), F.from_json(payload.cast("string"), schema, _STRICT))
 
 
-def event_field(event: Column, name: str) -> Column:
+def event_field(event: Column, name: str, quoted_gaps: bool = False) -> Column:
     """One field of a parsed event in its declared type; null if a number is mistyped."""
     value = event[name]
     if _is_text(name):
@@ -62,16 +81,27 @@ def event_field(event: Column, name: str) -> Column:
     json_type = F.schema_of_variant(value)
     if EVENT_TYPES[name] == "int":
         return F.when(json_type == "BIGINT", value.try_cast("int"))
-    return F.when(~json_type.isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    mistyped = ["BOOLEAN"] if quoted_gaps else ["BOOLEAN", "STRING"]
+    return F.when(~json_type.isin(mistyped), value.try_cast("double"))
+
+
+def parsed_members(payload: Column) -> Column:
+    """All top-level members of a payload as a map, repeats included; null if it is malformed.
+
+    A map of strings cannot tell ``17`` from ``"17"``, so every string literal gets a one-letter
+    tag first. Read the entries with ``member_name`` and ``member_type``.
+    """
+    tagged = F.regexp_replace(payload.cast("string"), _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+    return F.when(is_json_object(payload), F.from_json(tagged, "map<string, string>", _STRICT))
 
 
 def member_name(key: Column) -> Column:
-    """The field name behind a key of ``sealed_members``."""
+    """The field name behind a key of ``parsed_members``."""
     return F.substr(key, F.lit(len(_STRING_TAG) + 1))
 
 
 def member_type(value: Column) -> Column:
-    """The JSON type behind a value of ``sealed_members``."""
+    """The JSON type behind a value of ``parsed_members``."""
     first = F.substring(value, 1, 1)
     return (
         F.when(value.isNull(), "null")
@@ -85,12 +115,3 @@ def member_type(value: Column) -> Column:
 
 def _is_text(name: str) -> bool:
     return EVENT_TYPES[name] == "string"
-
-
-def _text(payload: Column) -> Column:
-    return F.try_validate_utf8(payload.cast("string"))
-
-
-def _sealed(text: Column, item_type: str) -> Column:
-    closing = F.lit(f',{{"{_SEAL_FIELD}":"{_SEAL}"}}]')
-    return F.from_json(F.concat(F.lit("["), text, closing), f"array<{item_type}>", _STRICT)

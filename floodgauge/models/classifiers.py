@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.requests import is_server_error, url_path
 from floodgauge.functions.times import MINUTE_S, period_no
-from floodgauge.models.features import (
-    address_activity,
-    tally_columns,
-    variety,
-    variety_tally,
-    window_makeup,
-)
+from floodgauge.models.features import address_activity, variety, variety_tally, window_makeup
 from floodgauge.models.scoring import (
     Evaluated,
     areas_under_roc,
@@ -24,7 +18,8 @@ from floodgauge.models.scoring import (
     with_score,
 )
 from floodgauge.operators.events import with_event_time
-from floodgauge.operators.labels import address_verdicts, label_windows
+from floodgauge.operators.labels import address_verdicts, label_windows, reported_ranges
+from floodgauge.operators.windows import tally_columns
 from floodgauge.plans.inputs import load_requests
 from floodgauge.sources.scratch import materialize, result_folder
 from floodgauge.sources.tables import load_table
@@ -32,6 +27,8 @@ from floodgauge.sources.tables import load_table
 HELD_OUT_HOURS = (3, 7, 11, 15, 19, 23)
 HELD_OUT_ENDINGS = ("0", "5")
 
+_WINDOW_OUTCOMES = ("failed", "unauthorized", "not_found", "posts")
+
 
 def classify_windows(
     requests: DataFrame,
@@ -44,7 +41,8 @@ def classify_windows(
     Whole hours are held out because neighbouring windows share their requests. The quality report
     puts the model's area under the ROC curve beside that of the plain request count.
     """
-    windows = materialize(label_windows(materialize(window_makeup(requests)), reports))
+    makeup = window_makeup(requests, *_WINDOW_OUTCOMES)
+    windows = materialize(label_windows(makeup, reported_ranges(reports)))
     held_out = F.hour("window_start").isin(*held_out_hours)
     features = _window_features()
     model = fit_scorer(windows.where(~held_out), features, model_path)
@@ -79,7 +77,6 @@ def classify_addresses(events: DataFrame, labels: DataFrame, model_path: str) ->
 
 def _window_features() -> list[Column]:
     count = F.col("request_count")
-    outcomes = ("failed", "unauthorized", "not_found", "posts")
     return [
         F.log(count),
         F.log1p("clients"),
@@ -87,8 +84,8 @@ def _window_features() -> list[Column]:
         F.log1p(count - F.col("clients")),
         F.log1p(count - F.col("paths")),
         F.col("paths") / count,
-        *[F.log1p(name) for name in outcomes],
-        *[F.col(name) / count for name in outcomes],
+        *[F.log1p(name) for name in _WINDOW_OUTCOMES],
+        *[F.col(name) / count for name in _WINDOW_OUTCOMES],
     ]
 
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import or_zero
 from floodgauge.functions.requests import is_failed, is_image, url_path
-from floodgauge.operators.windows import by_slot, distinct_per_window, into_windows
-
-Tally = tuple[Column, Callable[[Column | str], Column]]
+from floodgauge.operators.windows import (
+    Tally,
+    distinct_per_window,
+    occurrences,
+    tally_columns,
+    tally_windows,
+)
 
 
 def outcome_tallies() -> dict[str, Tally]:
-    """Counts of notable requests, each as a value per request and the aggregate that adds it."""
+    """Counts of the requests that tell attacks from ordinary traffic."""
     status = F.col("status")
     conditions = {
         "failed": is_failed(status),
@@ -23,7 +25,7 @@ def outcome_tallies() -> dict[str, Tally]:
         "not_found": status == 404,
         "posts": F.col("method") == "POST",
     }
-    return {name: (F.when(holds, 1).otherwise(0), F.sum) for name, holds in conditions.items()}
+    return {name: occurrences(holds) for name, holds in conditions.items()}
 
 
 def variety_tally(value: Column) -> Tally:
@@ -32,29 +34,14 @@ def variety_tally(value: Column) -> Tally:
     It takes fixed space and ignores order, so a stream and a batch job get exactly the same mask.
     """
     position = F.pmod(F.xxhash64(value), F.lit(64)).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position), F.bit_or
-
-
-def tally_columns(tallies: dict[str, Tally]) -> list[Column]:
-    """The aggregates that compute the tallies from requests."""
-    return [add(value).alias(name) for name, (value, add) in tallies.items()]
-
-
-def tally_windows(requests: DataFrame, tallies: dict[str, Tally]) -> DataFrame:
-    """``request_count`` and the tallies of every non-empty window."""
-    slots = by_slot(requests).agg(F.count("*").alias("request_count"), *tally_columns(tallies))
-    merged = [add(name).alias(name) for name, (_, add) in tallies.items()]
-    return (
-        into_windows(slots)
-        .groupBy("window_start")
-        .agg(F.sum("request_count").alias("request_count"), *merged)
-    )
+    return Tally(F.call_function("shiftleft", F.lit(1).cast("bigint"), position), "bit_or")
 
 
-def window_makeup(requests: DataFrame) -> DataFrame:
-    """Per window: its requests, their outcomes, and its exact numbers of clients and paths."""
-    variety = distinct_per_window(requests, clients=F.col("ip"), paths=url_path("url"))
-    return tally_windows(requests, outcome_tallies()).join(variety, "window_start")
+def window_makeup(requests: DataFrame, *outcomes: str) -> DataFrame:
+    """Per window: its requests, the named outcomes, and its exact numbers of clients and paths."""
+    tallies = {name: tally for name, tally in outcome_tallies().items() if name in outcomes}
+    distinct = distinct_per_window(requests, clients=F.col("ip"), paths=url_path("url"))
+    return tally_windows(requests, **tallies).join(distinct.hint("shuffle_hash"), "window_start")
 
 
 def address_activity(events: DataFrame, *further: Column) -> DataFrame:

@@ -72,8 +72,8 @@ def backtest_forecast(requests: DataFrame, max_hours: int = _DAY_H * _WEEK_D) ->
     cut = end - min((end - first) // 4, max_hours)
 
     def every_hour(start: int, stop: int) -> DataFrame:
-        hours = requests.sparkSession.range(start, stop).toDF("hour")
-        return hours.join(busy, "hour", "left").select(hour, or_zero("count").alias("request_count"))
+        hours = requests.sparkSession.range(start, stop).toDF("hour").join(busy, "hour", "left")
+        return hours.select(hour, or_zero("count").alias("request_count"))
 
     rhythm = fit_rhythm(every_hour(first, cut))
     forecasts = every_hour(cut, end).select(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.sources.filesystem import Location
+from floodgauge.sources.scratch import materialize, working_folder
 
 _LOG = logging.getLogger(__name__)
 
@@ -37,14 +38,19 @@ def fit_scorer(
 ) -> LogisticRegressionModel:
     """Fit a logistic regression on ``label`` and save it; ``model_path`` must be new.
 
+    Equal examples, such as the many windows with a single request, are merged into weighted ones.
     Without both labels there is nothing to learn, and the model gives every row a score of 0.5.
     """
-    if has_both_labels(training):
-        examples = with_features(training, features)
-    else:
-        one_of_each = training.sparkSession.range(2, numPartitions=1).toDF("label")
-        examples = with_features(one_of_each, [F.lit(0)] * len(features))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.select("label", "features"))
+    spark = training.sparkSession
+    names = [f"feature_{number}" for number in range(len(features))]
+    with working_folder(spark) as folder:
+        described = training.select("label", *features).toDF("label", *names)
+        examples = materialize(described.groupBy("label", *names).count(), folder)
+        if not has_both_labels(examples):
+            constants = {"count": F.lit(1), **{name: F.lit(0) for name in names}}
+            examples = spark.range(2, numPartitions=1).toDF("label").withColumns(constants)
+        estimator = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count")
+        model = estimator.fit(with_features(examples, list(map(F.col, names))))
     model.save(model_path)
     return model
 
@@ -69,14 +75,16 @@ def has_both_labels(rows: DataFrame) -> bool:
 
 
 def areas_under_roc(labelled: DataFrame, *scores: str) -> dict[str, float | None]:
-    """``SCORE_auc`` for each score column, with ties counting half; ``None`` without both labels."""
-    if not has_both_labels(labelled):
-        return {f"{score}_auc": None for score in scores}
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="value", numBins=0)
-    return {
-        f"{score}_auc": evaluator.evaluate(labelled.withColumn("value", F.col(score).cast("double")))
-        for score in scores
-    }
+    """``SCORE_auc`` for each score column, ties counting half; ``None`` without both labels."""
+    typed = labelled.select("label", *[F.col(score).cast("double") for score in scores])
+    evaluator = BinaryClassificationEvaluator(weightCol="count", numBins=0)
+    with working_folder(labelled.sparkSession) as folder:
+        ties = materialize(typed.groupBy("label", *scores).count(), folder)
+        if not has_both_labels(ties):
+            return {f"{score}_auc": None for score in scores}
+        return {
+            f"{score}_auc": evaluator.setRawPredictionCol(score).evaluate(ties) for score in scores
+        }
 
 
 def report_quality(

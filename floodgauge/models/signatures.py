@@ -11,9 +11,9 @@ from floodgauge.functions.addresses import address_number, subnet_text
 from floodgauge.functions.numbers import or_zero
 from floodgauge.functions.requests import query_names, url_path
 from floodgauge.functions.times import DAY_S, add_micros, period_no
+from floodgauge.operators.groups import top_per_group
 from floodgauge.operators.labels import usable_reports
 from floodgauge.operators.networks import with_network
-from floodgauge.operators.ordered import top_per_group
 from floodgauge.operators.projection import one_row_each
 from floodgauge.operators.spans import join_within_spans
 from floodgauge.plans.inputs import load_networks, load_requests
@@ -54,7 +54,9 @@ def learn_rules(
     kinds = materialize(_with_attributes(kinds, networks))
     attacks = kinds.where(F.col("report_id").isNotNull())
     ordinary = kinds.where(F.col("report_id").isNull())
-    totals = attacks.groupBy("report_id").agg(F.sum("requests").alias("report_requests"))
+    totals = materialize(
+        attacks.groupBy("report_id").agg(F.sum("requests").alias("report_requests"))
+    )
     promising = (
         _matching_rules(attacks, max_conditions)
         .groupBy("report_id", "rule_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import mul
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -29,9 +30,7 @@ def cluster_addresses(events: DataFrame, clusters: int = 5, seed: int = 7) -> Da
     count = F.col("event_count")
     shares = [F.col(name) / count for name in ("images", "failed", "posts")]
     features = _standardised(addresses, [F.log1p(count), *shares])
-    points = with_features(addresses, features)
-    estimator = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no")
-    assigned = estimator.fit(points.select("features")).transform(points)
+    assigned = _with_cluster(addresses, features, clusters, seed)
     means = assigned.groupBy("cluster_no").agg(*map(F.avg, features)).collect()
     distances = [
         F.when(F.col("cluster_no") == cluster_no, _squared_length(_minus(features, mean)))
@@ -46,17 +45,31 @@ def score_outliers(requests: DataFrame, ridge: float = 0.001) -> DataFrame:
     The fit is one aggregation. Its small covariance matrix is factored here and goes back into the
     plan as constants, so scoring is a sum of squares and never negative.
     """
-    windows = materialize(window_makeup(requests))
+    windows = materialize(window_makeup(requests, "failed", "posts"))
     count = F.col("request_count")
     shares = [F.col(name) / count for name in ("failed", "posts")]
     features = [F.log(count), F.log1p("clients"), F.log("paths"), *shares]
     mean, covariance = _moments(windows, features)
     whitening = np.linalg.inv(np.linalg.cholesky(covariance + ridge * np.eye(len(features))))
     centred = _minus(features, mean)
-    whitened = [sum(value * weight for value, weight in zip(centred, row)) for row in whitening.tolist()]
+    whitened = [sum(map(mul, centred, weights)) for weights in whitening.tolist()]
     return windows.select("window_start", count, _squared_length(whitened).alias("score"))
 
 
+def _with_cluster(rows: DataFrame, features: Sequence[Column], most: int, seed: int) -> DataFrame:
+    """Add ``cluster_no`` by k-means.
+
+    Spark's k-means fails if it starts with fewer than ``k`` different centres. So ``k`` is at most
+    the number of different points, and seeding gets enough steps to add one centre in each.
+    """
+    k = rows.select(F.array(*features)).distinct().limit(most).count()
+    if k < 2:
+        return rows.withColumn("cluster_no", F.lit(0))
+    points = with_features(rows, features)
+    estimator = KMeans(k=k, initSteps=k, maxIter=100, tol=0.01, seed=seed)
+    return estimator.setPredictionCol("cluster_no").fit(points.select("features")).transform(points)
+
+
 def _moments(rows: DataFrame, features: Sequence[Column]) -> tuple[list[float], np.ndarray]:
     """The features' means and population covariance; zeros if there are no rows."""
     lower = np.tril_indices(len(features))

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.numbers import sum_if
+from floodgauge.functions.numbers import floor_div
 from floodgauge.functions.requests import url_path
-from floodgauge.operators.windows import into_windows, slot_counts
+from floodgauge.operators.groups import with_group_totals
+from floodgauge.operators.windows import SLOTS_PER_WINDOW, Tally, slot_counts, tally_windows
 from floodgauge.plans.inputs import load_requests
 from floodgauge.profiles import THRESHOLD
 from floodgauge.sources.scratch import materialize
@@ -38,7 +39,7 @@ def learn_templates(
     places are judged separately for each section and depth.
     """
     masked = paths.withColumn("shape", F.regexp_replace("path", _ID, "{id}"))
-    shapes = (
+    shapes = materialize(
         masked.groupBy("shape")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("segments", F.split("shape", _SEGMENT_BREAK))
@@ -46,7 +47,7 @@ def learn_templates(
         .withColumn("is_file", F.col("depth") == 1)
     )
     sections = _generalised(shapes, ["is_file"], min_variants, section_share, "/{*}")
-    sectioned = materialize(sections.withColumnRenamed("segment", "section"))
+    sectioned = sections.withColumnRenamed("segment", "section")
     segments = sectioned.select(
         "shape", "weight", "depth", "section", F.posexplode("segments").alias("place", "segment")
     )
@@ -68,18 +69,14 @@ def endpoint_bursts(requests: DataFrame, threshold: int = THRESHOLD) -> DataFram
     templates = materialize(learn_templates(weights))
     count = F.col("request_count")
     traffic = (
-        into_windows(
-            slots.join(templates, "path")
-            .groupBy("template", "slot_start")
-            .agg(F.sum(count).alias("request_count"))
+        tally_windows(
+            slots.join(templates, "path"), ["template"], "slot_start", request_count=Tally(count)
         )
-        .groupBy("template", "window_start")
-        .agg(F.sum(count).alias("in_window"), sum_if(F.col("shift_s") == 0, count).alias("once"))
         .groupBy("template")
         .agg(
-            F.sum("once").alias("request_count"),
-            F.max("in_window").alias("peak_window_count"),
-            F.count_if(F.col("in_window") > threshold).alias("anomalous_windows"),
+            floor_div(F.sum(count), SLOTS_PER_WINDOW).alias("request_count"),
+            F.max(count).alias("peak_window_count"),
+            F.count_if(count > threshold).alias("anomalous_windows"),
         )
     )
     members = templates.groupBy("template").agg(
@@ -92,17 +89,19 @@ def _generalised(
     rows: DataFrame, place: Sequence[str], min_variants: int, share: float, wildcard: str
 ) -> DataFrame:
     """Replace the minor values of ``segment`` in varied places, keeping a file extension."""
-    values = rows.groupBy(*place, "segment").agg(F.sum("weight").alias("value_weight"))
-    places = values.groupBy(*place).agg(
-        F.count("*").alias("variants"), F.sum("value_weight").alias("place_weight")
+    values = with_group_totals(
+        rows.groupBy(*place, "segment").agg(F.sum("weight").alias("weight")),
+        place,
+        F.count("*").alias("variants"),
+        F.sum("weight").alias("place_weight"),
     )
     needed = F.greatest(share * F.col("place_weight"), F.lit(_MIN_LITERAL_WEIGHT))
-    is_minor = (F.col("variants") >= min_variants) & (F.col("value_weight") < needed)
-    segment = F.when(is_minor, F.regexp_replace("segment", _STEM, wildcard))
+    literals = values.where((F.col("variants") < min_variants) | (F.col("weight") >= needed))
+    kept = materialize(literals.select(*place, "segment", F.col("segment").alias("literal")))
     return (
-        rows.join(values.join(places, list(place)), [*place, "segment"])
-        .withColumn("segment", F.coalesce(segment, "segment"))
-        .select(*rows.columns)
+        rows.join(kept, [*place, "segment"], "left")
+        .withColumn("segment", F.coalesce("literal", F.regexp_replace("segment", _STEM, wildcard)))
+        .drop("literal")
     )
 
 

@@ -5,12 +5,12 @@ Every operator works on many detector runs at once, keyed by ``run_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import or_zero, readable_count
 from floodgauge.functions.times import readable_time, second_text
-from floodgauge.operators.ordered import top_per_group
+from floodgauge.operators.groups import top_per_group
 from floodgauge.operators.projection import computed_once
 from floodgauge.profiles import CURRENT, INITIAL, PEAK_LOOKBACK, PROFILES
 
@@ -86,7 +86,7 @@ def latest_delta(recent: DataFrame) -> DataFrame:
 
 def series_peak(recent: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run in ``runs``: the largest of its recent counts, or 0 if it has none."""
-    return runs.select("run_id").join(recent, "run_id", "left").groupBy("run_id").agg(_series_peak())
+    return _by_run(runs, recent).agg(_series_peak())
 
 
 def alert_on_peak(
@@ -97,7 +97,7 @@ def alert_on_peak(
 ) -> DataFrame:
     """Per run in ``runs``: its ``state``, judged on the peak of its newest ``lookback`` windows."""
     state = alert_state(_peak_of_newest(lookback), threshold)
-    return runs.select("run_id").join(recent, "run_id", "left").groupBy("run_id").agg(state)
+    return _by_run(runs, recent).agg(state)
 
 
 def alert_on_latest(
@@ -113,15 +113,11 @@ def alert_status(recent: DataFrame, rules: DataFrame) -> DataFrame:
     The newest windows are usually unfinished, so this shows a burst for a few seconds only.
     """
     judged = _peak_of_newest(F.col("alert_lookback"))
-    return (
-        rules.join(recent, "run_id", "left")
-        .groupBy("run_id")
-        .agg(
-            *_trend(),
-            _peak_of_newest(PEAK_LOOKBACK).alias("recent_peak"),
-            _series_peak(),
-            alert_state(judged, F.max("threshold")),
-        )
+    return _by_run(rules, recent).agg(
+        *_trend(),
+        _peak_of_newest(PEAK_LOOKBACK).alias("recent_peak"),
+        _series_peak(),
+        alert_state(judged, F.max("threshold")),
     )
 
 
@@ -131,6 +127,11 @@ def alert_state(count: Column, threshold: Column | int) -> Column:
     return state.alias("state")
 
 
+def _by_run(runs: DataFrame, recent: DataFrame) -> GroupedData:
+    """One group for each of the runs, also for those without any recent window."""
+    return runs.join(recent, "run_id", "left").groupBy("run_id")
+
+
 def _peak_of_newest(count: Column | int) -> Column:
     return F.max(F.when(F.col("age") <= count, F.col("request_count")))
 

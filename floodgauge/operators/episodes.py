@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.functions.numbers import sum_if
 from floodgauge.functions.times import DAY_S, add_seconds
 from floodgauge.operators.spans import join_within_spans, merge_spans
 from floodgauge.operators.windows import (
-    into_windows,
+    SLOTS_PER_WINDOW,
+    over_slots,
+    peak_of_windows,
     sliding_counts,
-    slot_counts,
+    slot_grid,
     threshold_anomalies,
 )
 from floodgauge.profiles import SLOT_S, THRESHOLD, WINDOW_S
@@ -51,29 +52,22 @@ def burst_requests(
 def describe_episodes(requests: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """One row per episode with its bounds, its windows, its peak and the requests inside it.
 
-    Every anomalous window brings its slot counts along, so each request is counted once without
-    a second look at the input.
+    An episode is a run of slots that each lie in an anomalous window. Merging slots rather than
+    windows counts each request once.
     """
-    slot_totals = [
-        sum_if(F.col("shift_s") == -offset, "request_count")
-        for offset in range(0, WINDOW_S, SLOT_S)
-    ]
-    windows = (
-        into_windows(slot_counts(requests))
-        .groupBy("window_start")
-        .agg(F.sum("request_count").alias("request_count"), F.array(*slot_totals).alias("slots"))
-    )
-    earliest_peak = F.struct("request_count", (-F.unix_seconds("window_start")).alias("earliness"))
+    reach = SLOTS_PER_WINDOW - 1
+    in_window = over_slots(0, reach)
+    earliness = -F.unix_seconds("slot_start")
     covered_slots = (
-        threshold_anomalies(windows, threshold)
-        .select("window_start", earliest_peak.alias("peak"), F.posexplode("slots"))
-        .groupBy(add_seconds("window_start", F.col("pos") * SLOT_S).alias("episode_start"))
-        .agg(
-            F.count_if(F.col("pos") == 0).alias("window_count"),
-            F.max("peak").alias("peak"),
-            F.max("col").alias("request_count"),
+        slot_grid(requests, before=reach)
+        .where(peak_of_windows(-reach, 0) > threshold)
+        .select(
+            F.col("slot_start").alias("episode_start"),
+            add_seconds("slot_start", SLOT_S).alias("episode_end"),
+            (in_window > threshold).cast("int").alias("window_count"),
+            F.struct(in_window.alias("count"), earliness.alias("earliness")).alias("peak"),
+            over_slots(0, 0).alias("request_count"),
         )
-        .withColumn("episode_end", add_seconds("episode_start", SLOT_S))
     )
     episodes = merge_spans(
         covered_slots,
@@ -88,7 +82,7 @@ def describe_episodes(requests: DataFrame, threshold: int = THRESHOLD) -> DataFr
         "episode_start",
         "episode_end",
         "window_count",
-        F.col("peak.request_count").alias("peak_count"),
+        F.col("peak.count").alias("peak_count"),
         F.timestamp_seconds(-F.col("peak.earliness")).alias("peak_window_start"),
         "request_count",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodgauge.operators.groups import with_group_totals
 from floodgauge.operators.projection import one_row_each
 from floodgauge.sources.scratch import materialize
 
@@ -38,15 +39,18 @@ def _are_stars(links: DataFrame) -> bool:
     )
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
+    return with_group_totals(links, ["node"], F.min("root").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the smallest node around it."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root")
+    node, root = F.col("node"), F.col("root")
+    both_ways = links.select(one_row_each(("node", "root"), [(node, root), (root, node)]))
+    return (
+        _with_lowest_neighbour(both_ways)
+        .where(root > node)
+        .select(root.alias("node"), F.least("lowest", node).alias("root"))
     )
 
 
@@ -54,7 +58,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of those."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return (
-        links.join(_lowest_neighbours(links), "node")
+        _with_lowest_neighbour(links)
         .select(moved.alias("node"), F.col("lowest").alias("root"))
         .distinct()
     )

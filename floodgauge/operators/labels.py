@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.functions.numbers import or_zero
 from floodgauge.functions.times import add_seconds, floor_time
-from floodgauge.operators.ordered import by_day, fold_earlier_rows, total
-from floodgauge.operators.projection import one_row_each
+from floodgauge.operators.ranges import SlotRanges
 from floodgauge.profiles import SLOT_S, WINDOW_S
 
 
@@ -26,29 +24,15 @@ def usable_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def label_windows(windows: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``label``: 1 if the window overlaps any usable report, otherwise 0.
+def reported_ranges(reports: DataFrame) -> SlotRanges:
+    """The usable reports, each as the range of the window starts that overlap it."""
+    return SlotRanges(usable_reports(reports), "first_window", "last_window")
 
-    A report opens just before its first window and closes just after its last one. A running
-    total of the open reports then labels all windows without pairing any with a report.
-    """
-    changes = (
-        usable_reports(reports)
-        .select(
-            one_row_each(
-                ("window_start", "_opened"),
-                [(add_seconds("first_window", -1), 1), (add_seconds("last_window", 1), -1)],
-            )
-        )
-        .groupBy("window_start")
-        .agg(F.sum("_opened").alias("_opened"))
-    )
-    timeline = windows.unionByName(changes, allowMissingColumns=True)
-    return (
-        fold_earlier_rows(timeline, by_day("window_start"), _open=total(F.col("_opened")))
-        .where(F.col("_opened").isNull())
-        .select(*windows.columns, (or_zero("_open") > 0).cast("int").alias("label"))
-    )
+
+def label_windows(windows: DataFrame, reported: SlotRanges) -> DataFrame:
+    """Add ``label``: 1 if the window overlaps any usable report, otherwise 0."""
+    marked = reported.mark(windows, "window_start", "label")
+    return marked.withColumn("label", F.col("label").cast("int"))
 
 
 def address_verdicts(labels: DataFrame) -> DataFrame:

@@ -54,7 +54,9 @@ def parse_stats(inspected: DataFrame) -> DataFrame:
     )
 
 
-def inter_arrival(events: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
+def inter_arrival(
+    events: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()
+) -> DataFrame:
     """Add ``event_no``, counting from 1, and ``delta_t``, the seconds since the previous event.
 
     Both follow the log's ``order``, not time order. The gap is 0 for the first event and where

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.functions.payloads import event_field, event_json, sealed_event, unsealed
+from floodgauge.functions.payloads import (
+    event_field,
+    event_json,
+    is_plain,
+    parsed_event,
+    plain_field,
+)
 from floodgauge.operators.events import counted_requests
 from floodgauge.operators.projection import computed_once
 from floodgauge.schemas import EVENT_FIELDS
@@ -18,17 +24,26 @@ def encode_json(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return events.select(*keep, event_json().alias("payload"))
 
 
-def decode_json(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+def decode_json(
+    messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS, quoted_gaps: bool = False
+) -> DataFrame:
     """Add the given event fields of each ``payload``, and ``malformed``.
 
     No message fails the job. A payload that is not one JSON object is malformed and gives null
-    fields; a mistyped number is null on its own. Ask only for the fields you need, as the parser
-    skips the others.
+    fields; a mistyped number is null on its own. ``quoted_gaps`` also accepts a ``delta_t`` in
+    quotes, which is how ``encode_json`` has to write one that is not finite.
     """
-    parsed = computed_once(messages, "_parsed", sealed_event(F.col("payload"), fields))
-    event = unsealed(F.col("_parsed"))
-    columns = {name: event_field(event, name) for name in fields}
-    return parsed.withColumns({**columns, "malformed": event.isNull()}).drop("_parsed")
+    payload, plain = F.col("payload"), F.col("_plain")
+    checked = computed_once(messages, "_plain", is_plain(payload))
+    parsed = computed_once(checked, "_parsed", F.when(~plain, parsed_event(payload, fields)))
+    event = F.col("_parsed")
+
+    def field(name: str) -> Column:
+        parsed_value = event_field(event, name, quoted_gaps)
+        return F.when(plain, plain_field(payload, name)).otherwise(parsed_value).alias(name)
+
+    malformed = (~plain & event.isNull()).alias("malformed")
+    return parsed.select(*messages.columns, *map(field, fields), malformed)
 
 
 def counted_messages(messages: DataFrame, *fields: str) -> DataFrame:

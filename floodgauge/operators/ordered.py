@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from floodgauge.functions.numbers import or_zero
 from floodgauge.functions.times import DAY_S, MICROS, add_seconds, period_no
 
-_SALTS = 256
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -62,6 +60,11 @@ def by_day(time: str) -> list[Column]:
     return [period_no(time, DAY_S), F.col(time)]
 
 
+def by_instant(time: str) -> list[Column]:
+    """The order of distinct instants, of which a flood may bring a million a second."""
+    return [period_no(time, DAY_S), period_no(time, 4), F.col(time)]
+
+
 def fold_earlier_rows(
     rows: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), **folds: Fold
 ) -> DataFrame:
@@ -123,13 +126,7 @@ def with_neighbours(
 
 
 def trailing_sums(
-    rows: DataFrame,
-    time: str,
-    oldest_s: int,
-    newest_s: int,
-    block_s: int,
-    keys: Sequence[str] = (),
-    **values: Column,
+    rows: DataFrame, time: str, oldest_s: int, newest_s: int, block_s: int, **values: Column
 ) -> DataFrame:
     """Add the sum of each value over the rows ``oldest_s`` to ``newest_s`` seconds back, inclusive.
 
@@ -138,10 +135,11 @@ def trailing_sums(
     """
     own_block = period_no(time, block_s)
     blocks = F.sequence(own_block, period_no(add_seconds(time, oldest_s), block_s))
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_micros")
+    in_block = Window.partitionBy("_block").orderBy("_micros")
 
     def up_to(value: Column, offset_us: int) -> Column:
-        return or_zero(F.sum(value).over(in_block.rangeBetween(Window.unboundedPreceding, offset_us)))
+        frame = in_block.rangeBetween(Window.unboundedPreceding, offset_us)
+        return or_zero(F.sum(value).over(frame))
 
     sums = {
         name: up_to(value, -newest_s * MICROS) - up_to(value, -oldest_s * MICROS - 1)
@@ -155,26 +153,6 @@ def trailing_sums(
     )
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str = "rank"
-) -> DataFrame:
-    """Keep the first ``count`` rows of each group and number them from 1 in column ``rank``.
-
-    Spark plans this as a window group limit: every task keeps only its own first ``count`` rows
-    of a group before the shuffle, so a hot group never reaches one task whole. It does so up to
-    a configured count; for a larger one, a salted first pass does the same.
-    """
-
-    def first_rows(frame: DataFrame, group: Sequence[str]) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return frame.withColumn(rank, number).where(F.col(rank) <= count)
-
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-        rows = first_rows(salted, [*keys, "_salt"]).drop("_salt", rank)
-    return first_rows(rows, keys)
-
-
 def _fold_levels(
     rows: DataFrame, keys: Sequence[str], levels: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
@@ -183,7 +161,7 @@ def _fold_levels(
         summaries = rows.groupBy(*keys, *blocks).agg(
             *[fold.of_block(name, position).alias(name) for name, fold in folds.items()]
         )
-        seeds = _fold_levels(summaries, keys, blocks, folds)
+        seeds = _fold_levels(summaries, keys, blocks, folds).dropna("all", subset=list(folds))
         rows = rows.unionByName(seeds, allowMissingColumns=True)
     earlier = (
         Window.partitionBy(*keys, *blocks)

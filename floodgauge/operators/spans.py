@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.times import MINUTE_S, add_micros, period_no
-from floodgauge.profiles import SLOT_S
 from floodgauge.sources.scratch import materialize
 
 Measure = Callable[[str], Column]
 
-# Slots are summarised in cells of 1, 32, 32^2, ... slots. Eight levels cover any two dates.
-_CELL_BITS = 5
-_CELL_LEVELS = 8
-
 
 def number_pieces(spans: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
     """Add ``piece_no``, which the spans of a group share as long as they overlap or touch."""
@@ -50,13 +45,14 @@ def merge_spans(
     ``F.sum`` or ``F.max``. Spans are merged within blocks of ``block_s`` seconds first, so a hot
     key is spread over many tasks and at most two of its rows per block meet again.
     """
+    totals = [measure(name).alias(name) for name, measure in measures.items()]
 
     def merged(rows: DataFrame, part: str) -> DataFrame:
         group = [*keys, part]
         return (
             number_pieces(rows, group, start, end)
             .groupBy(*group, "piece_no")
-            .agg(F.min(start).alias(start), F.max(end).alias(end), *_applied(measures))
+            .agg(F.min(start).alias(start), F.max(end).alias(end), *totals)
         )
 
     pieces = merged(spans.withColumn("_block", period_no(start, block_s)), "_block")
@@ -89,58 +85,3 @@ def join_within_spans(
         .join(listed.withColumnsRenamed(renamed), [*matches, inside], how)
         .drop("_minute", *renamed.values())
     )
-
-
-def aggregate_ranges(
-    ranges: DataFrame, first: str, last: str, series: DataFrame, time: str, **measures: Measure
-) -> DataFrame:
-    """Add to each range the measures of the series rows in the slots ``first`` to ``last``.
-
-    Rows of ``ranges`` must be distinct; they may overlap freely and be of any length. The series
-    is summarised in cells of growing size, and a range is made up of small cells at its ends and
-    large ones in its middle. Its cost is thus logarithmic in its length. A range without series
-    rows gets nulls.
-    """
-    slot = period_no(time, SLOT_S)
-    levels = F.lit(list(range(_CELL_LEVELS)))
-    cells = (
-        series.select(
-            F.posexplode(
-                F.array(*[F.shiftright(slot, _CELL_BITS * level) for level in range(_CELL_LEVELS)])
-            ).alias("_level", "_cell"),
-            *measures,
-        )
-        .groupBy("_level", "_cell")
-        .agg(*_applied(measures))
-    )
-    covering = _covering_cells(period_no(first, SLOT_S), period_no(last, SLOT_S), F.col("_level"))
-    return (
-        ranges.withColumn("_level", F.explode(levels))
-        .withColumn("_cell", F.explode(covering))
-        .join(cells, ["_level", "_cell"], "left")
-        .groupBy(*ranges.columns)
-        .agg(*_applied(measures))
-    )
-
-
-def _covering_cells(first_slot: Column, last_slot: Column, level: Column) -> Column:
-    """The cells of one level that lie inside a slot range while their parent cell does not."""
-
-    def whole_cells(bits: Column) -> tuple[Column, Column]:
-        low = F.call_function("shiftright", first_slot - 1, bits) + 1
-        return low, F.call_function("shiftright", last_slot + 1, bits)
-
-    def cells_from(low: Column, high: Column) -> Column:
-        return F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array())
-
-    low, high = whole_cells(level * _CELL_BITS)
-    parent_low, parent_high = whole_cells((level + 1) * _CELL_BITS)
-    both_ends = F.concat(
-        cells_from(low, F.shiftleft(parent_low, _CELL_BITS)),
-        cells_from(F.shiftleft(parent_high, _CELL_BITS), high),
-    )
-    return F.when(parent_low < parent_high, both_ends).otherwise(cells_from(low, high))
-
-
-def _applied(measures: Mapping[str, Measure]) -> list[Column]:
-    return [measure(name).alias(name) for name, measure in measures.items()]

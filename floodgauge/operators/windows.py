@@ -1,13 +1,16 @@
-"""Sliding-window counts.
+"""Sliding-window aggregates in a single shuffle.
 
-Requests are counted per slot first, and only the slot totals are copied into the windows that
-hold them. A burst of any size thus leaves each task as a few rows, and everything after the first
-aggregation grows with the length of the history, not with the traffic.
+Grouping by ``F.window`` copies every request into five windows and shuffles a row for each window.
+Here, time is cut into slots, and slots are gathered in tiles. A tile is one row with a running
+tally per slot, including the few slots by which its windows reach into the next tile. Tasks reduce
+their requests to such rows before the shuffle, so a burst of any size costs a few rows per task,
+and the windows are then plain arithmetic within each row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -18,53 +21,167 @@ from floodgauge.operators.projection import one_row_each
 from floodgauge.profiles import SLOT_S, THRESHOLD, WINDOW_S
 
 SLOTS_PER_WINDOW = WINDOW_S // SLOT_S
+TILE_SLOTS = 16
 
-_WINDOWS_PER_MASK = 32
+# The code that Spark generates for a wider tile is too long to be compiled well.
+_MOST_TILE_COLUMNS = 64
 
+_COMBINERS = {
+    "sum": " + ".join,
+    "bit_or": " | ".join,
+    "max": lambda terms: f"greatest(0, {', '.join(terms)})",
+}
 
-def by_slot(requests: DataFrame, *keys: Column | str, slot_s: int = SLOT_S) -> GroupedData:
-    """Group rows by ``slot_start``, the slot of their ``event_time``, and further keys."""
-    return requests.groupBy(floor_time("event_time", slot_s).alias("slot_start"), *keys)
 
+@dataclass(frozen=True)
+class Tally:
+    """A non-negative integer per row and how it is gathered: ``sum``, ``max`` or ``bit_or``."""
 
-def slot_counts(requests: DataFrame, *keys: Column | str, slot_s: int = SLOT_S) -> DataFrame:
-    """``request_count`` per non-empty slot and further keys."""
-    return by_slot(requests, *keys, slot_s=slot_s).agg(F.count("*").alias("request_count"))
+    value: Column
+    how: str = "sum"
 
+    def gathered(self, column: str | None = None) -> Column:
+        """The aggregate of the value, or of a column that already holds it."""
+        return F.call_function(self.how, F.col(column) if column else self.value)
 
-def shifted_copies(rows: DataFrame, time: str, name: str, shifts_s: Sequence[int]) -> DataFrame:
-    """One copy of each row per shift, with ``shift_s`` and the moved time in column ``name``."""
-    copies = rows.withColumn("shift_s", F.explode(F.lit(list(shifts_s))))
-    return copies.withColumn(name, add_seconds(time, F.col("shift_s")))
 
+def occurrences(condition: Column) -> Tally:
+    """The number of rows that meet a condition."""
+    return Tally(F.when(condition, 1).otherwise(0))
 
-def into_windows(slots: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLOT_S) -> DataFrame:
-    """Copy each slot row into every window that holds it, adding ``window_start``."""
-    if slide_s <= 0 or size_s <= 0 or size_s % slide_s:
-        raise ValueError(f"window size {size_s} must be a positive multiple of slide {slide_s}")
-    return shifted_copies(slots, "slot_start", "window_start", range(0, -size_s, -slide_s))
+
+def tally_columns(tallies: Mapping[str, Tally]) -> list[Column]:
+    """The aggregates that compute named tallies from rows."""
+    return [tally.gathered().alias(name) for name, tally in tallies.items()]
 
 
-def into_slots(windows: DataFrame) -> DataFrame:
-    """Copy each window row into every slot that it holds, adding ``slot_start``."""
-    return shifted_copies(windows, "window_start", "slot_start", range(0, WINDOW_S, SLOT_S))
+def slot_grid(
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    time: str = "event_time",
+    slot_s: int = SLOT_S,
+    before: int = 0,
+    after: int = SLOTS_PER_WINDOW - 1,
+    **tallies: Tally,
+) -> DataFrame:
+    """One row per key and slot near its traffic, empty slots included, as ``slot_start``.
+
+    On such a row, ``over_slots`` reads the tallies of up to ``before`` earlier and ``after`` later
+    slots. The tally ``request_count`` counts the rows unless it is given.
+    """
+    tallies = {"request_count": Tally(F.lit(1)), **tallies}
+    slot = F.col("_slot")
+    tiles = F.sequence(floor_div(slot - after, TILE_SLOTS), floor_div(slot + before, TILE_SLOTS))
+    first_slot = F.col("tile_no") * TILE_SLOTS - before
 
+    def per_slot(name: str) -> Column:
+        places = range(before + TILE_SLOTS + after)
+        totals = (f"{tallies[name].how}(IF(_place = {place}, {name}, 0))" for place in places)
+        return F.expr(f"array({', '.join(totals)})").alias(name)
 
-def window_counts(slots: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLOT_S) -> DataFrame:
-    """Sum slot counts to ``window_start``, ``window_end`` and ``request_count``."""
+    values = [tally.value.cast("bigint").alias(name) for name, tally in tallies.items()]
     return (
-        into_windows(slots, size_s, slide_s)
-        .groupBy("window_start")
-        .agg(
-            add_seconds("window_start", size_s).alias("window_end"),
-            F.sum("request_count").alias("request_count"),
-        )
+        rows.select(*keys, period_no(time, slot_s).alias("_slot"), *values)
+        .withColumn("tile_no", F.explode(tiles))
+        .withColumn("_place", slot - first_slot)
+        .groupBy(*keys, "tile_no")
+        .agg(*map(per_slot, tallies))
+        .withColumn("_place", F.explode(F.sequence(F.lit(before), F.lit(before + TILE_SLOTS - 1))))
+        .withColumn("slot_start", F.timestamp_seconds((first_slot + F.col("_place")) * slot_s))
     )
 
 
+def over_slots(first: int, last: int, name: str = "request_count", how: str = "sum") -> Column:
+    """On a row of ``slot_grid``: a tally over the slots ``first`` to ``last``; 0 is its own."""
+    return F.expr(_COMBINERS[how]([f"{name}[_place + {step}]" for step in range(first, last + 1)]))
+
+
+def peak_of_windows(first: int, last: int, slots: int = SLOTS_PER_WINDOW) -> Column:
+    """On a row of ``slot_grid``: the largest count of the windows that start in those slots."""
+    counts = [over_slots(start, start + slots - 1) for start in range(first, last + 1)]
+    return F.greatest(*counts, F.lit(0))
+
+
+def tally_windows(
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    time: str = "event_time",
+    size_s: int = WINDOW_S,
+    slide_s: int = SLOT_S,
+    **tallies: Tally,
+) -> DataFrame:
+    """Per key and non-empty window: ``window_start``, ``request_count`` and the other tallies.
+
+    Where long windows or many tallies would make a tile too wide, slot totals are copied into
+    their windows instead, at the price of a second, smaller shuffle.
+    """
+    last = slots_in(size_s, slide_s) - 1
+    tallies = {"request_count": Tally(F.lit(1)), **tallies}
+    if (TILE_SLOTS + last) * len(tallies) <= _MOST_TILE_COLUMNS:
+        windows = slot_grid(rows, keys, time, slide_s, after=last, **tallies).select(
+            *keys,
+            F.col("slot_start").alias("window_start"),
+            *[over_slots(0, last, name, tally.how).alias(name) for name, tally in tallies.items()],
+        )
+    else:
+        slots = rows.groupBy(*keys, floor_time(time, slide_s).alias("slot_start"))
+        windows = (
+            into_windows(slots.agg(*tally_columns(tallies)), size_s, slide_s)
+            .groupBy(*keys, "window_start")
+            .agg(*[tally.gathered(name).alias(name) for name, tally in tallies.items()])
+        )
+    return windows.where(F.col("request_count") > 0)
+
+
 def sliding_counts(requests: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLOT_S) -> DataFrame:
     """Count requests in every non-empty, epoch-aligned window ``[window_start, window_end)``."""
-    return window_counts(slot_counts(requests, slot_s=slide_s), size_s, slide_s)
+    return with_window_end(tally_windows(requests, size_s=size_s, slide_s=slide_s), size_s)
+
+
+def with_window_end(counts: DataFrame, size_s: int = WINDOW_S) -> DataFrame:
+    """Put ``window_end`` between a window's start and its count."""
+    window_end = add_seconds("window_start", size_s).alias("window_end")
+    return counts.select("window_start", window_end, "request_count")
+
+
+def window_counts(slots: DataFrame) -> DataFrame:
+    """From stored ``slot_counts`` to the ``request_count`` of each non-empty window."""
+    return tally_windows(slots, time="slot_start", request_count=Tally(F.col("request_count")))
+
+
+def distinct_per_window(requests: DataFrame, **values: Column) -> DataFrame:
+    """Exact counts of distinct non-null text values, for each ``window_start`` that has any.
+
+    The windows of a tile in which a value occurs are the bits of one integer, so a value is
+    shuffled once per tile rather than once per window.
+    """
+    slot, reach = period_no("event_time", SLOT_S), SLOTS_PER_WINDOW - 1
+    tiles = F.sequence(floor_div(slot - reach, TILE_SLOTS), floor_div(slot, TILE_SLOTS))
+    first_slot = F.col("tile_no") * TILE_SLOTS
+    own_windows = F.lit(2**SLOTS_PER_WINDOW - 1)
+    bits = F.shiftright(
+        F.call_function("shiftleft", own_windows, (slot - first_slot).cast("int")), reach
+    )
+
+    def per_window(kind: int) -> Column:
+        sums = (f"sum(IF(kind = {kind}, getbit(bits, {bit}), 0))" for bit in range(TILE_SLOTS))
+        return F.expr(f"array({', '.join(sums)})")
+
+    return (
+        requests.select("event_time", one_row_each(("kind", "value"), enumerate(values.values())))
+        .where(F.col("value").isNotNull())
+        .withColumn("tile_no", F.explode(tiles))
+        .groupBy("tile_no", "kind", "value")
+        .agg(F.bit_or(bits).alias("bits"))
+        .groupBy("tile_no")
+        .agg(*[per_window(kind).alias(name) for kind, name in enumerate(values)])
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(TILE_SLOTS - 1))))
+        .select(
+            F.timestamp_seconds((first_slot + F.col("place")) * SLOT_S).alias("window_start"),
+            *[F.get(name, F.col("place")).alias(name) for name in values],
+        )
+        .where(sum(map(F.col, values)) > 0)
+    )
 
 
 def threshold_anomalies(counts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -83,45 +200,25 @@ def first_windows(counts: DataFrame, count: int | None = 20) -> DataFrame:
     return ordered if count is None else ordered.limit(count)
 
 
-def suspect_windows(slots: DataFrame, key: str, limit: int) -> DataFrame:
-    """The slots of all windows in which a key may count more than ``limit``.
+def slots_in(size_s: int, slide_s: int) -> int:
+    """How many slots make up a window."""
+    if slide_s <= 0 or size_s <= 0 or size_s % slide_s:
+        raise ValueError(f"window size {size_s} must be a positive multiple of slide {slide_s}")
+    return size_s // slide_s
 
-    ``slots`` has one count per key and slot. A window can pass the limit only if one of its slots
-    passes an even share of it. Joining on the result avoids copying every quiet key's rows into
-    five windows each, and loses nothing.
-    """
-    busy = slots.where(F.col("request_count") * SLOTS_PER_WINDOW > limit)
-    windows = into_windows(busy).select(key, "window_start").distinct()
-    return into_slots(windows).select(key, "slot_start", "window_start")
+
+def by_slot(requests: DataFrame, *keys: Column | str, slot_s: int = SLOT_S) -> GroupedData:
+    """Group rows by ``slot_start``, the slot of their ``event_time``, and further keys."""
+    return requests.groupBy(floor_time("event_time", slot_s).alias("slot_start"), *keys)
 
 
-def distinct_per_window(requests: DataFrame, **values: Column) -> DataFrame:
-    """Exact counts of distinct non-null text values per ``window_start``, one column each.
+def slot_counts(requests: DataFrame, *keys: Column | str, slot_s: int = SLOT_S) -> DataFrame:
+    """``request_count`` per non-empty slot and further keys."""
+    return by_slot(requests, *keys, slot_s=slot_s).agg(F.count("*").alias("request_count"))
 
-    Copying every request into its five windows would multiply the shuffle. Instead, the windows
-    in which a value occurs are the bits of one integer per run of 32 windows.
-    """
-    slot = period_no("event_time", SLOT_S)
-    first_window = slot - (SLOTS_PER_WINDOW - 1)
-    runs = F.sequence(
-        floor_div(first_window, _WINDOWS_PER_MASK), floor_div(slot, _WINDOWS_PER_MASK)
-    )
-    run_start = F.col("run_no") * _WINDOWS_PER_MASK
-    all_windows = F.lit(2**SLOTS_PER_WINDOW - 1).cast("bigint")
-    mask = F.shiftright(
-        F.call_function("shiftleft", all_windows, (slot - run_start).cast("int")),
-        SLOTS_PER_WINDOW - 1,
-    )
-    masks = (
-        requests.select("event_time", one_row_each(("kind", "value"), enumerate(values.values())))
-        .where(F.col("value").isNotNull())
-        .withColumn("run_no", F.explode(runs))
-        .groupBy("run_no", "kind", "value")
-        .agg(F.bit_or(mask).alias("mask"))
-    )
-    return (
-        masks.withColumn("bit", F.explode(F.lit(list(range(_WINDOWS_PER_MASK)))))
-        .where(F.getbit("mask", "bit") == 1)
-        .groupBy(F.timestamp_seconds((run_start + F.col("bit")) * SLOT_S).alias("window_start"))
-        .agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(values)])
-    )
+
+def into_windows(slots: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLOT_S) -> DataFrame:
+    """Copy each row into every window that holds its ``slot_start``, adding ``window_start``."""
+    copies = slots.withColumn("_back", F.explode(F.expr(f"sequence(0, {size_s - 1}, {slide_s})")))
+    window_start = add_seconds("slot_start", -F.col("_back"))
+    return copies.withColumn("window_start", window_start).drop("_back")

@@ -13,19 +13,17 @@ from pyspark.sql import functions as F
 from floodgauge.functions.numbers import or_zero, readable_count, sum_if
 from floodgauge.functions.times import DAY_S, add_seconds, period_no, readable_time
 from floodgauge.operators.alerts import alert_state, latest_per_window
-from floodgauge.operators.ordered import (
-    by_number,
-    fold_earlier_rows,
-    highest,
-    top_per_group,
-    with_neighbours,
-)
+from floodgauge.operators.groups import top_per_group
+from floodgauge.operators.ordered import fold_earlier_rows, highest, with_neighbours
 from floodgauge.operators.spans import merge_spans
 from floodgauge.plans.inputs import load_metrics, load_rules
 from floodgauge.profiles import PEAK_LOOKBACK, WINDOW_S
 from floodgauge.sources.scratch import materialize
 from floodgauge.sources.tables import load_table
 
+# Batches are followed in blocks of 2 ** _BLOCK_BITS ids.
+_BLOCK_BITS = 14
+
 
 def audit_metrics(raw_metrics: DataFrame) -> DataFrame:
     """Per run: its repeated rows, its corrupt rows and the totals that fell."""
@@ -143,40 +141,42 @@ def newest_after_each_batch(metrics: DataFrame) -> DataFrame:
     Those three are all that later batches need to know of earlier ones. Batches are therefore
     followed in blocks, each seeded with the three entries that the blocks before it left.
     """
-    *blocks, _ = by_number("batch_id")
-    block_columns = {f"block_{depth}": block for depth, block in enumerate(blocks)}
-    steps = _newest_by_step(metrics.withColumns(block_columns), [*block_columns, "batch_id"])
-    return steps.where(F.col("batch_id").isNotNull()).select("run_id", "batch_id", "newest")
-
-
-def _newest_by_step(metrics: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """``newest`` after each value of the last level; a block's seed is its step null."""
-    *blocks, step = levels
-    versions = metrics.groupBy("run_id", *levels, "window_end").agg(
+    block = ["run_id", "block"]
+    versions = metrics.groupBy("run_id", "batch_id", "window_end").agg(
         F.max("request_count").alias("request_count")
     )
-    entries = top_per_group(
-        versions, ["run_id", *levels], [F.desc("window_end")], PEAK_LOOKBACK
-    ).drop("rank")
-    if blocks:
-        block_order = Window.partitionBy("run_id", *blocks[:-1]).orderBy(blocks[-1])
-        seeds = (
-            _newest_by_step(entries, blocks)
-            .withColumn("newest", F.lag("newest").over(block_order))
-            .select("run_id", *blocks, F.inline("newest"))
-        )
-        entries = entries.unionByName(seeds, allowMissingColumns=True)
-    ranked = _with_newest_so_far(entries, Window.partitionBy("run_id", *blocks), step)
-    return ranked.groupBy("run_id", *levels).agg(F.max("newest").alias("newest"))
+    per_batch = _newest_entries(versions, "batch_id").withColumn("block", _batch_block())
+    per_block = _newest_entries(
+        per_batch.groupBy(*block, "window_end").agg(F.max("request_count").alias("request_count")),
+        "block",
+    )
+    seeds = (
+        _newest_so_far(per_block, ["run_id"], "block")
+        .withColumn("newest", F.lag("newest").over(Window.partitionBy("run_id").orderBy("block")))
+        .select(*block, F.inline("newest"))
+    )
+    seeded = per_batch.unionByName(seeds, allowMissingColumns=True)
+    steps = _newest_so_far(seeded, block, "batch_id")
+    return steps.where(F.col("batch_id").isNotNull()).drop("block")
 
 
-def _with_newest_so_far(entries: DataFrame, group: WindowSpec, step: str) -> DataFrame:
-    """Add ``newest`` as a running value.
+def _batch_block() -> Column:
+    return F.shiftright("batch_id", _BLOCK_BITS)
+
+
+def _newest_entries(versions: DataFrame, step: str) -> DataFrame:
+    newest_first = [F.desc("window_end")]
+    return top_per_group(versions, ["run_id", step], newest_first, PEAK_LOOKBACK).drop("rank")
+
+
+def _newest_so_far(entries: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+    """``newest`` after each step of each key; entries without a step come before all others.
 
     The newest entry is a running maximum. Whichever of two different windows loses that contest
     goes on to the contest for second place, and so on.
     """
-    earlier = group.orderBy(step, "window_end").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy(step, "window_end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     entries = entries.withColumn("contender", F.struct("window_end", "request_count"))
     contender, holder = F.col("contender"), F.col("holder")
     places = [f"place_{place}" for place in range(PEAK_LOOKBACK)]
@@ -185,7 +185,12 @@ def _with_newest_so_far(entries: DataFrame, group: WindowSpec, step: str) -> Dat
         entries = entries.withColumn("holder", F.max(contender).over(earlier)).withColumns(
             {place: F.greatest(contender, holder), "contender": loser}
         )
-    return entries.withColumn("newest", F.array_compact(F.array(*places)))
+    ends_step = ~F.lead(step).over(in_order).eqNullSafe(F.col(step))
+    return (
+        entries.withColumn("ends_step", ends_step)
+        .where("ends_step")
+        .select(*keys, step, F.array_compact(F.array(*places)).alias("newest"))
+    )
 
 
 def _linked_series(metrics: DataFrame) -> DataFrame:
@@ -211,14 +216,14 @@ def _judged_peak(newest_counts: Column) -> Column:
 
 
 def _falling_versions(rows: DataFrame) -> DataFrame:
-    window = ["run_id", "window_end"]
+    window, order = ["run_id", "window_end"], [_batch_block(), F.col("batch_id")]
     versions = (
         rows.dropna(subset=["window_end", "hits"])
         .groupBy(*window, "batch_id")
         .agg(F.max("hits").alias("hits"))
     )
     return (
-        fold_earlier_rows(versions, by_number("batch_id"), window, earlier=highest(F.col("hits")))
+        fold_earlier_rows(versions, order, window, earlier=highest(F.col("hits")))
         .groupBy("run_id")
         .agg(F.count_if(F.col("hits") < F.col("earlier")).alias("falling_versions"))
     )

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.numbers import or_zero
+from floodgauge.functions.numbers import or_zero, sum_if
 from floodgauge.functions.times import HOUR_S, MICROS, add_seconds, floor_time, micros_between
-from floodgauge.operators.labels import label_windows, usable_reports
+from floodgauge.operators.labels import label_windows, reported_ranges
 from floodgauge.operators.projection import one_row_each, parameter_table
-from floodgauge.operators.spans import aggregate_ranges
+from floodgauge.operators.ranges import SlotRanges
 from floodgauge.operators.windows import (
-    shifted_copies,
+    SLOTS_PER_WINDOW,
+    Tally,
+    over_slots,
+    peak_of_windows,
     sliding_counts,
     slot_counts,
+    slot_grid,
+    slots_in,
     threshold_anomalies,
-    window_counts,
 )
 from floodgauge.plans.inputs import load_requests
 from floodgauge.profiles import SLOT_S, THRESHOLD, WINDOW_S
@@ -35,22 +40,17 @@ PLANTED_AFTER_S = 56 * 60 + 50
 SHAPES = ((2, 2), (10, 2), (10, 10), (30, 5), (60, 10))
 
 
-def report_coverage(windows: DataFrame, reports: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def report_coverage(
+    windows: DataFrame, reported: SlotRanges, threshold: int = THRESHOLD
+) -> DataFrame:
     """Per usable report: the peak of the windows that overlap it, and its first alert if any."""
+    window_end = add_seconds("window_start", WINDOW_S)
     peaks = windows.select(
         "window_start",
         F.col("request_count").alias("peak_count"),
-        F.when(F.col("request_count") > threshold, F.col("window_end")).alias("first_alert_end"),
-    )
-    covered = aggregate_ranges(
-        usable_reports(reports),
-        "first_window",
-        "last_window",
-        peaks,
-        "window_start",
-        peak_count=F.max,
-        first_alert_end=F.min,
+        F.when(F.col("request_count") > threshold, window_end).alias("first_alert_end"),
     )
+    covered = reported.aggregate(peaks, "window_start", peak_count=F.max, first_alert_end=F.min)
     return covered.select(
         "report_id",
         "kind",
@@ -62,14 +62,24 @@ def report_coverage(windows: DataFrame, reports: DataFrame, threshold: int = THR
 
 
 def compare_thresholds(
-    windows: DataFrame, reports: DataFrame, thresholds: Sequence[int] = THRESHOLDS
+    requests: DataFrame, reports: DataFrame, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:
-    """Per threshold: its alert volume, and its precision and recall against the reports."""
+    """Per threshold: its alert volume, and its precision and recall against the reports.
+
+    Under any threshold, a flagged window opens an episode exactly if the peak of the earlier
+    windows that overlap or touch it is not flagged. So no episodes have to be built.
+    """
+    windows = slot_grid(requests, before=SLOTS_PER_WINDOW).select(
+        F.col("slot_start").alias("window_start"),
+        over_slots(0, SLOTS_PER_WINDOW - 1).alias("request_count"),
+        peak_of_windows(-SLOTS_PER_WINDOW, -1).alias("preceding_peak"),
+    )
     each_threshold = F.explode(F.lit(list(thresholds)))
     threshold = F.col("threshold")
     busy = materialize(threshold_anomalies(windows, min(thresholds)))
+    reported = reported_ranges(reports)
     alerts = (
-        label_windows(_with_preceding_peak(busy), reports)
+        label_windows(busy, reported)
         .withColumn("threshold", each_threshold)
         .where(F.col("request_count") > threshold)
         .groupBy("threshold")
@@ -80,7 +90,7 @@ def compare_thresholds(
         )
     )
     catches = (
-        report_coverage(busy, reports)
+        report_coverage(busy, reported)
         .withColumn("threshold", each_threshold)
         .groupBy("threshold")
         .agg(
@@ -118,16 +128,20 @@ def plant_hourly_bursts(
         for size, step_us in scenarios
         for offset_s, planted in _planted_counts(size, step_us, after_s).items()
     ]
-    slots = slot_counts(requests)
-    background = or_zero("request_count")
+    grid = slot_grid(requests)
+    hours = grid.where(over_slots(0, 0) > 0).select(floor_time("slot_start", HOUR_S)).distinct()
+    second_of_hour = F.pmod(F.unix_seconds("slot_start"), F.lit(HOUR_S))
+    planted_seconds = {at_s % HOUR_S for _, _, at_s, _ in additions}
+    backgrounds = grid.where(second_of_hour.isin(planted_seconds)).select(
+        "slot_start", over_slots(0, SLOTS_PER_WINDOW - 1).alias("background")
+    )
+    background = or_zero("background")
     combined = background + F.col("planted")
     return (
-        slots.groupBy(floor_time("slot_start", HOUR_S).alias("hour_start"))
-        .agg(F.sum("request_count").alias("in_hour"))
-        .where(F.col("in_hour") > 0)
-        .select("hour_start", one_row_each(("burst_size", "step_us", "at_s", "planted"), additions))
-        .withColumn("window_start", add_seconds("hour_start", F.col("at_s")))
-        .join(window_counts(slots), "window_start", "left")
+        hours.toDF("hour_start")
+        .select("*", one_row_each(("burst_size", "step_us", "at_s", "planted"), additions))
+        .withColumn("slot_start", add_seconds("hour_start", F.col("at_s")))
+        .join(backgrounds, "slot_start", "left")
         .groupBy("hour_start", "burst_size", "step_us")
         .agg(
             F.max(combined).alias("peak_count"),
@@ -144,63 +158,30 @@ def compare_window_shapes(
     per_second: int = THRESHOLD // WINDOW_S,
 ) -> DataFrame:
     """Per window size and slide: what an alert at ``per_second`` requests a second flags."""
-    if any(size_s % slide_s for size_s, slide_s in shapes):
-        raise ValueError("every window size must be a multiple of its slide")
-    shape = ["size_s", "slide_s"]
-    size, slide = map(F.col, shape)
-    slots = (
-        slot_counts(requests, slot_s=1)
-        .select("*", one_row_each(shape, shapes))
-        .groupBy(*shape, floor_time("slot_start", slide).alias("slot_start"))
-        .agg(F.sum("request_count").alias("in_slot"))
-    )
-    most_slots = max(size_s // slide_s for size_s, slide_s in shapes)
-    slot_totals = [F.sum(F.when(F.col("no") == no, F.col("in_slot"))) for no in range(most_slots)]
-    anomalous = F.col("request_count") > size * per_second
-    windows = materialize(
-        slots.withColumn("no", F.explode(F.sequence(F.lit(0), (size / slide).cast("int") - 1)))
-        .groupBy(*shape, add_seconds("slot_start", -F.col("no") * slide).alias("window_start"))
-        .agg(F.sum("in_slot").alias("request_count"), F.array(*slot_totals).alias("slots"))
-        .select(*shape, "request_count", F.when(anomalous, F.struct("window_start", "slots")))
-        .toDF(*shape, "request_count", "anomaly")
-    )
-    totals = windows.groupBy(*shape).agg(
-        F.count("*").alias("window_count"),
-        F.count("anomaly").alias("anomalous_windows"),
-        F.max("request_count").alias("peak_count"),
-    )
-    flagged = (
-        windows.select(*shape, "anomaly.window_start", F.posexplode("anomaly.slots"))
-        .select(*shape, add_seconds("window_start", F.col("pos") * slide), "col")
-        .distinct()
-        .groupBy(*shape)
-        .agg(F.sum("col").alias("flagged_events"))
-    )
-    counts = ("window_count", "anomalous_windows", "peak_count", "flagged_events")
-    return (
-        parameter_table(requests.sparkSession, shape, shapes)
-        .join(totals, shape, "left")
-        .join(flagged, shape, "left")
-        .select(*shape, *[or_zero(name).alias(name) for name in counts])
-    )
-
-
-def _with_preceding_peak(windows: DataFrame) -> DataFrame:
-    """Add the largest count among the earlier windows that overlap or touch each window.
-
-    Under any threshold, a flagged window opens an episode exactly if that peak is not flagged.
-    """
-    reach = range(0, WINDOW_S + SLOT_S, SLOT_S)
-    itself, count = F.col("shift_s") == 0, F.col("request_count")
-    return (
-        shifted_copies(windows, "window_start", "window_start", reach)
-        .groupBy("window_start")
-        .agg(
-            F.max(F.when(itself, count)).alias("request_count"),
-            or_zero(F.max(F.when(~itself, count))).alias("preceding_peak"),
+    seconds = slot_counts(requests, slot_s=1)
+
+    def summary(size_s: int, slide_s: int) -> DataFrame:
+        slots, limit = slots_in(size_s, slide_s), size_s * per_second
+        grid = slot_grid(
+            seconds,
+            time="slot_start",
+            slot_s=slide_s,
+            before=slots - 1,
+            after=slots - 1,
+            request_count=Tally(F.col("request_count")),
         )
-        .where(count.isNotNull())
-    )
+        in_window = over_slots(0, slots - 1)
+        is_flagged = peak_of_windows(1 - slots, 0, slots) > limit
+        return grid.agg(
+            F.lit(size_s).alias("size_s"),
+            F.lit(slide_s).alias("slide_s"),
+            F.count_if(in_window > 0).alias("window_count"),
+            F.count_if(in_window > limit).alias("anomalous_windows"),
+            or_zero(F.max(in_window)).alias("peak_count"),
+            sum_if(is_flagged, over_slots(0, 0)).alias("flagged_events"),
+        )
+
+    return reduce(DataFrame.union, [summary(*shape) for shape in shapes])
 
 
 def _planted_counts(size: int, step_us: int, after_s: int) -> Counter[int]:
@@ -213,14 +194,14 @@ def _planted_counts(size: int, step_us: int, after_s: int) -> Counter[int]:
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate thresholds, compared by alert volume and against analysts' attack reports."""
-    windows = sliding_counts(load_requests(spark, data_dir))
-    return compare_thresholds(windows, load_table(spark, data_dir, "attack_reports"))
+    reports = load_table(spark, data_dir, "attack_reports")
+    return compare_thresholds(load_requests(spark, data_dir), reports)
 
 
 def attack_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and how soon, the fixed threshold would have flagged each reported attack."""
-    windows = sliding_counts(load_requests(spark, data_dir))
-    return report_coverage(windows, load_table(spark, data_dir, "attack_reports"))
+    reported = reported_ranges(load_table(spark, data_dir, "attack_reports"))
+    return report_coverage(sliding_counts(load_requests(spark, data_dir)), reported)
 
 
 def planted_burst_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,7 +171,8 @@ def smooth_minutes(requests: DataFrame, weight: float = 0.1) -> DataFrame:
         .select(F.col("block") + F.col("later"), F.col("term") * F.col("faded"))
         .toDF("block", "term")
     )
-    earlier = Window.partitionBy("block").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("block").orderBy(F.asc_nulls_first("minute"))
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     level = F.when(F.col("is_first"), count).otherwise(
         F.sum("term").over(earlier) * F.pow(decay, place)
     )
@@ -193,19 +194,22 @@ def find_overloads(requests: DataFrame, alarm_backlog: int = 100) -> DataFrame:
 
     The allowance per slot is 5 plus twice the mean. The backlog never falls below 0, so it equals
     the surplus since the start minus the lowest that surplus has been. Both are running values,
-    and all slots of one run share the place of that low.
+    and all slots of one run share the place of that low. The last non-empty slot ends any run.
     """
     slots = materialize(slot_counts(requests))
     count, slot_no = F.col("request_count"), period_no("slot_start", SLOT_S)
     slot_total = F.max(slot_no) - F.min(slot_no) + 1
-    allowance = 5 + slots.agg(or_zero(floor_div(2 * F.sum(count), slot_total))).first()[0]
+    allowance, end_slot = slots.agg(
+        5 + or_zero(floor_div(2 * F.sum(count), slot_total)), or_zero(F.max(slot_no)) + 1
+    ).first()
     order = by_day("slot_start")
     surplus = or_zero("sent_before") - slot_no * allowance
     level = F.struct(surplus.alias("surplus"), (-slot_no).alias("recency"))
     levels = fold_earlier_rows(slots, order, sent_before=total(count)).withColumn("level", level)
     low = F.least("level", "earlier_low")
     backlog = F.greatest(F.col("level.surplus") - low["surplus"] + count - allowance, F.lit(0))
-    draining_slots = floor_div(F.col("backlog") + allowance - 1, allowance)
+    drained_slot = slot_no + floor_div(F.col("backlog") + allowance - 1, allowance)
+    drained_at = F.timestamp_seconds(F.least(drained_slot, F.lit(end_slot)) * SLOT_S)
     alarmed = F.col("backlog") > alarm_backlog
     return (
         fold_earlier_rows(levels, order, earlier_low=lowest(F.col("level")))
@@ -214,9 +218,7 @@ def find_overloads(requests: DataFrame, alarm_backlog: int = 100) -> DataFrame:
         .groupBy("run")
         .agg(
             F.min("slot_start").alias("overload_start"),
-            F.max_by(add_seconds("slot_start", draining_slots * SLOT_S), "slot_start").alias(
-                "overload_end"
-            ),
+            F.max_by(drained_at, "slot_start").alias("overload_end"),
             F.min(F.when(alarmed, add_seconds("slot_start", SLOT_S))).alias("alarm_at"),
             F.max("backlog").alias("peak_backlog"),
         )
@@ -235,17 +237,19 @@ def _minute_start() -> Column:
 
 
 def _hourly_norms(minutes: DataFrame, first: int, last: int) -> DataFrame:
-    """``usual_count`` and ``spread`` per hour of day, over the minutes ``first`` to ``last``."""
+    """``usual_count`` and ``spread`` per hour of day, over the minutes ``first`` to ``last``.
+
+    All minutes start out counted as empty, and each non-empty one is then moved to its own count.
+    """
 
     def minutes_before(minute: int, hour: int) -> int:
         days, rest = divmod(minute - hour * _MINUTES_PER_HOUR, _MINUTES_PER_DAY)
         return days * _MINUTES_PER_HOUR + min(rest, _MINUTES_PER_HOUR)
 
     columns = ("hour", "request_count", "minutes")
+    lengths = [minutes_before(last + 1, hour) - minutes_before(first, hour) for hour in range(24)]
     all_empty = parameter_table(
-        minutes.sparkSession,
-        columns,
-        [(hour, 0, minutes_before(last + 1, hour) - minutes_before(first, hour)) for hour in range(24)],
+        minutes.sparkSession, columns, [(hour, 0, length) for hour, length in enumerate(lengths)]
     )
     filled = [(F.col("hour"), F.col("request_count"), 1), (F.col("hour"), 0, -1)]
     frequencies = (

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import or_zero
 from floodgauge.functions.requests import is_counted
-from floodgauge.functions.times import epoch_micros
-from floodgauge.operators.events import counted_requests, union_events, with_event_time
+from floodgauge.functions.times import epoch_micros, readable_time
+from floodgauge.operators.events import counted_requests, union_events
 from floodgauge.operators.replay import burst_rows
 from floodgauge.operators.windows import (
     by_slot,
@@ -19,12 +19,13 @@ from floodgauge.operators.windows import (
     sliding_counts,
     threshold_anomalies,
     window_counts,
+    with_window_end,
 )
 from floodgauge.plans.preprocessing import preprocess
 from floodgauge.profiles import THRESHOLD
 from floodgauge.schemas import EVENT_FIELDS
 from floodgauge.sources.scratch import materialize, working_folder
-from floodgauge.sources.tables import load_table
+from floodgauge.sources.tables import load_for_parsing, load_table
 from floodgauge.sources.text_files import export_log, scan_jsonl, sink_jsonl
 
 
@@ -56,14 +57,14 @@ def burst_report(
     events = scan_jsonl(spark, event_path).withColumn("stored", F.lit(True))
     if burst is not None:
         events = union_events(events, burst.events(spark))
-    counted_time = F.when(is_counted(F.col("url")), F.col("event_time"))
+    counted_time = F.when(is_counted(F.col("url")), readable_time(F.col("timestamp_iso")))
     slots = materialize(
-        by_slot(with_event_time(events)).agg(
-            F.count(counted_time).alias("request_count"), F.count("stored").alias("records")
+        by_slot(events.withColumn("event_time", counted_time)).agg(
+            F.count("*").alias("request_count"), F.count("stored").alias("records")
         )
     )
     input_records = slots.agg(or_zero(F.sum("records"))).scalar()
-    windows = window_counts(slots.where(F.col("request_count") > 0))
+    windows = with_window_end(window_counts(slots.where(F.col("slot_start").isNotNull())))
     anomalies = threshold_anomalies(windows, threshold).withColumn("section", F.lit("anomaly"))
     traffic = first_windows(windows, traffic_windows).withColumn("section", F.lit("traffic"))
     return (
@@ -88,9 +89,10 @@ def detect_in_logs(
 
 def batch_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burst report on the stored events, with the standard burst planted in them."""
-    with working_folder(spark) as events:
-        sink_jsonl(load_table(spark, data_dir, "request_events").select(*EVENT_FIELDS), events.path)
-        return burst_report(spark, events.path)
+    events = load_for_parsing(spark, data_dir, "request_events").select(*EVENT_FIELDS)
+    with working_folder(spark) as folder:
+        sink_jsonl(events, folder.path)
+        return burst_report(spark, folder.path)
 
 
 def log_to_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,16 @@ from floodgauge.operators.episodes import (
     within_episodes,
 )
 from floodgauge.operators.events import counted_requests, timed_events
+from floodgauge.operators.groups import top_per_group
 from floodgauge.operators.networks import with_network
-from floodgauge.operators.ordered import top_per_group
 from floodgauge.operators.projection import one_row_each
-from floodgauge.operators.spans import aggregate_ranges
+from floodgauge.operators.spans import join_within_spans
 from floodgauge.operators.windows import (
     by_slot,
     into_windows,
+    occurrences,
     slot_counts,
+    tally_windows,
     threshold_anomalies,
     window_counts,
 )
@@ -96,18 +98,19 @@ def error_impact(events: DataFrame, margin_s: int = 60, threshold: int = THRESHO
         )
     )
     start, end = F.col("episode_start"), F.col("episode_end")
-    phase_slots = [
-        ("before", add_seconds(start, -margin_s), add_seconds(start, -SLOT_S)),
-        ("during", start, add_seconds(end, -SLOT_S)),
-        ("after", end, add_seconds(end, margin_s - SLOT_S)),
+    bounds = [
+        ("before", add_seconds(start, -margin_s), start),
+        ("during", start, end),
+        ("after", end, add_seconds(end, margin_s)),
     ]
-    phases = merge_anomalies(window_counts(slots), threshold).select(
-        start, one_row_each(("phase", "first_slot", "last_slot"), phase_slots)
+    episodes = merge_anomalies(window_counts(slots), threshold)
+    phases = materialize(episodes.select(start, one_row_each(("phase", "begins", "ends"), bounds)))
+    totals = (
+        join_within_spans(slots, "slot_start", phases, "begins", "ends")
+        .groupBy("episode_start", "phase")
+        .agg(*[F.sum(name).alias(name) for name in ("event_count", "error_count")])
     )
-    totals = aggregate_ranges(
-        phases, "first_slot", "last_slot", slots, "slot_start", event_count=F.sum, error_count=F.sum
-    )
-    return totals.select(
+    return phases.join(totals, ["episode_start", "phase"], "left").select(
         "episode_start",
         "phase",
         or_zero("event_count").alias("event_count"),
@@ -132,13 +135,8 @@ def discount_trusted(
     requests: DataFrame, networks: DataFrame, threshold: int = THRESHOLD
 ) -> DataFrame:
     """Each anomalous window, its trusted requests, and whether it is an anomaly without them."""
-    slots = by_slot(with_network(requests, networks)).agg(
-        F.count("*").alias("request_count"), F.count_if("is_trusted").alias("trusted_count")
-    )
-    windows = (
-        into_windows(slots)
-        .groupBy("window_start")
-        .agg(*[F.sum(name).alias(name) for name in ("request_count", "trusted_count")])
+    windows = tally_windows(
+        with_network(requests, networks), trusted_count=occurrences(F.col("is_trusted"))
     )
     untrusted = F.col("request_count") - F.col("trusted_count")
     return threshold_anomalies(windows, threshold).withColumn(

@@ -10,6 +10,7 @@ from floodgauge.functions.requests import url_path
 from floodgauge.operators.episodes import burst_requests
 from floodgauge.operators.events import with_known_client
 from floodgauge.operators.graphs import connected_components
+from floodgauge.operators.groups import with_group_totals
 from floodgauge.operators.labels import address_verdicts
 from floodgauge.operators.networks import with_network
 from floodgauge.operators.similarity import candidate_pairs
@@ -22,7 +23,7 @@ from floodgauge.sources.tables import load_table
 # Midway between the similarity that must be found, 0.4, and the one that must not be, 0.25.
 _REPORTED_SIMILARITY = 0.325
 
-_STEPS_PER_CHECKPOINT = 2
+_STEPS_PER_CHECKPOINT = 3
 
 
 def repeat_attacks(
@@ -70,48 +71,52 @@ def find_botnets(
         .where(~F.col("is_trusted"))
         .select("ip", F.unix_seconds("episode_start").alias("node"))
     )
-    homes = members.groupBy("ip").agg(F.min("node").alias("home"))
-    roots = connected_components(members.join(homes, "ip").select("node", "home"))
-    grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = grouped.groupBy("root").agg(
+    homes = with_group_totals(members, ["ip"], F.min("node").alias("home"))
+    roots = connected_components(homes.select("node", "home"))
+    placed = homes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    at_home = F.col("node") == F.col("home")
+    grouped = with_group_totals(
+        materialize(placed),
+        ["root"],
         F.min("ip").alias("group_ip"),
-        F.count_distinct("ip").alias("group_size"),
+        F.count_if(at_home).alias("group_size"),
         F.count_distinct("node").alias("group_episodes"),
     )
-    return grouped.select("root", "ip").distinct().join(groups, "root").drop("root")
+    return grouped.where(at_home).select("ip", "group_ip", "group_size", "group_episodes")
 
 
 def spread_suspicion(
-    requests: DataFrame, labels: DataFrame, steps: int = 10, prior_weight: float = 0.15
+    requests: DataFrame,
+    labels: DataFrame,
+    steps: int = 10,
+    prior_weight: float = 0.15,
+    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Score addresses by averaging suspicion back and forth between them and their paths.
 
     Known hostile addresses start at 1 and all others at 0. Links are stored once, as pairs of
-    numbers, so that no step moves a long path. Means are pre-aggregated in every task, and
-    adaptive execution splits the join on a path or address with very many links.
+    numbers, and means are pre-aggregated in every task. Up to ``broadcast_rows`` scores are sent
+    to the links. More are stored and joined, and adaptive execution then splits the links of a
+    hot path or address over many tasks.
     """
     with working_folder(requests.sparkSession) as folder:
-        visited = materialize(
-            with_known_client(requests).select("ip", url_path("url").alias("path")).distinct(),
-            folder,
-        )
-        known = visited.select("ip").distinct().join(address_verdicts(labels), "ip", "left")
-        clients = _numbered(known.select("ip", or_zero("label").alias("prior")), "client_no", folder)
-        paths = _numbered(visited.select("path").distinct(), "path_no", folder)
-        links = materialize(
-            visited.join(paths, "path").join(clients, "ip").select("client_no", "prior", "path_no"),
-            folder,
-        )
+        clients, paths, links = _link_graph(requests, labels, folder)
+        client_count, path_count = clients.count(), paths.count()
+
+        def on_links(scores: DataFrame, key: str, count: int) -> DataFrame:
+            is_small = count <= broadcast_rows
+            return links.join(F.broadcast(scores) if is_small else materialize(scores, folder), key)
+
+        mean = F.avg("score").alias("score")
+        blend = (prior_weight * F.max("prior") + (1 - prior_weight) * mean).alias("score")
         scores = clients.select("client_no", F.col("prior").cast("double").alias("score"))
         for step in range(1, steps + 1):
-            scores = _spread_once(links, scores, prior_weight)
-            if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
+            path_scores = on_links(scores, "client_no", client_count).groupBy("path_no").agg(mean)
+            scores = on_links(path_scores, "path_no", path_count).groupBy("client_no").agg(blend)
+            if step % _STEPS_PER_CHECKPOINT == 0:
                 scores = materialize(scores, folder)
-        return materialize(
-            clients.join(scores, "client_no").select(
-                "ip", (F.col("prior") == 1).alias("known_hostile"), "score"
-            )
-        )
+        known_hostile = (F.col("prior") == 1).alias("known_hostile")
+        return materialize(clients.join(scores, "client_no").select("ip", known_hostile, "score"))
 
 
 def _episode_clients(requests: DataFrame, threshold: int) -> DataFrame:
@@ -119,15 +124,21 @@ def _episode_clients(requests: DataFrame, threshold: int) -> DataFrame:
     return located.groupBy("episode_start", "ip").count()
 
 
-def _numbered(rows: DataFrame, name: str, folder: Location) -> DataFrame:
-    """Give each row a unique number, and store it so that the number never changes."""
-    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), folder)
+def _link_graph(
+    requests: DataFrame, labels: DataFrame, folder: Location
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The numbered addresses and paths, and the links between them. Storing fixes the numbers."""
 
+    def numbered(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows.withColumn(name, F.monotonically_increasing_id()), folder)
 
-def _spread_once(links: DataFrame, scores: DataFrame, prior_weight: float) -> DataFrame:
-    path_scores = links.join(scores, "client_no").groupBy("path_no").agg(F.avg("score").alias("score"))
-    score = prior_weight * F.max("prior") + (1 - prior_weight) * F.avg("score")
-    return links.join(path_scores, "path_no").groupBy("client_no").agg(score.alias("score"))
+    visits = with_known_client(requests).select("ip", url_path("url").alias("path"))
+    visited = materialize(visits.distinct(), folder)
+    known = visited.select("ip").distinct().join(address_verdicts(labels), "ip", "left")
+    clients = numbered(known.select("ip", or_zero("label").alias("prior")), "client_no")
+    paths = numbered(visited.select("path").distinct(), "path_no")
+    links = visited.join(paths, "path").join(clients, "ip").select("client_no", "prior", "path_no")
+    return clients, paths, materialize(links, folder)
 
 
 def approx_repeat_attacks(spark: SparkSession, data_dir: str) -> DataFrame:

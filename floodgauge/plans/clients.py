@@ -11,24 +11,18 @@ from floodgauge.functions.times import DAY_S, HOUR_S, add_micros, add_seconds, f
 from floodgauge.operators.events import login_attempts, with_known_client
 from floodgauge.operators.projection import computed_once
 from floodgauge.operators.spans import join_within_spans, merge_spans
-from floodgauge.operators.windows import by_slot, slot_counts, suspect_windows, window_counts
+from floodgauge.operators.windows import by_slot, tally_windows, threshold_anomalies
 from floodgauge.plans.inputs import load_requests
-from floodgauge.profiles import THRESHOLD
+from floodgauge.profiles import THRESHOLD, WINDOW_S
 from floodgauge.sources.scratch import materialize
 from floodgauge.sources.tables import load_table
 
 
 def rate_breaches(requests: DataFrame, limit: int = 50, threshold: int = THRESHOLD) -> DataFrame:
     """Each address and window with more than ``limit`` requests, beside the site's total."""
-    slots = slot_counts(requests, "ip")
-    breaches = (
-        slots.join(suspect_windows(slots, "ip", limit), ["ip", "slot_start"])
-        .groupBy("ip", "window_start")
-        .agg(F.sum("request_count").alias("request_count"))
-        .where(F.col("request_count") > limit)
-    )
-    totals = window_counts(slot_counts(requests)).select(
-        "window_start", F.col("request_count").alias("window_total")
+    breaches = threshold_anomalies(tally_windows(with_known_client(requests), ["ip"]), limit)
+    totals = threshold_anomalies(tally_windows(requests), limit).withColumnRenamed(
+        "request_count", "window_total"
     )
     return breaches.join(totals, "window_start").select(
         *breaches.columns, "window_total", (F.col("window_total") > threshold).alias("site_anomaly")
@@ -36,25 +30,29 @@ def rate_breaches(requests: DataFrame, limit: int = 50, threshold: int = THRESHO
 
 
 def subnet_floods(requests: DataFrame, limit: int = 100, min_clients: int = 5) -> DataFrame:
-    """Each /24 subnet and window with more than ``limit`` requests from several addresses."""
-    numbered = computed_once(requests, "address", address_number(F.col("ip")))
-    slots = slot_counts(numbered.where(F.col("address").isNotNull()), "address").withColumn(
-        "network", F.col("address").bitwiseAND(~0xFF)
+    """Each /24 subnet and window with more than ``limit`` requests from several addresses.
+
+    Subnets are counted as a whole first. Single addresses are counted only inside their floods.
+    """
+    numbered = (
+        computed_once(requests, "address", address_number(F.col("ip")))
+        .where(F.col("address").isNotNull())
+        .select("event_time", "address", F.col("address").bitwiseAND(~0xFF).alias("network"))
     )
-    subnet_slots = slots.groupBy("network", "slot_start").agg(
-        F.sum("request_count").alias("request_count")
+    floods = threshold_anomalies(tally_windows(numbered, ["network"]), limit).select(
+        "network", "window_start", add_seconds("window_start", WINDOW_S).alias("window_end")
     )
     return (
-        slots.join(suspect_windows(subnet_slots, "network", limit), ["network", "slot_start"])
+        join_within_spans(numbered, "event_time", floods, "window_start", "window_end", ["network"])
         .groupBy("network", "window_start", "address")
-        .agg(F.sum("request_count").alias("sent"))
+        .agg(F.count("*").alias("sent"))
         .groupBy("network", "window_start")
         .agg(
             F.sum("sent").alias("request_count"),
             F.count("*").alias("client_count"),
             F.max("sent").alias("top_client_count"),
         )
-        .where((F.col("request_count") > limit) & (F.col("client_count") >= min_clients))
+        .where(F.col("client_count") >= min_clients)
         .withColumn("network", subnet_text(F.col("network")))
         .withColumnRenamed("network", "subnet")
     )

@@ -13,8 +13,7 @@ from floodgauge.operators.events import timed_events, with_known_client
 from floodgauge.operators.messages import decode_json
 from floodgauge.operators.projection import one_row_each
 from floodgauge.operators.windows import sliding_counts
-from floodgauge.plans.inputs import load_requests
-from floodgauge.sources.tables import load_table
+from floodgauge.plans.inputs import load_messages, load_requests
 
 # A quantile estimate is off by at most one in this many positions.
 _QUANTILE_ACCURACY = 10_000
@@ -64,12 +63,11 @@ def estimate_heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFram
 
     dimensions = [("ip", F.col("ips")), ("path", F.col("paths"))]
     return (
-        requests.select(F.to_date("event_time").alias("event_day"), "ip", url_path("url").alias("path"))
-        .groupBy("event_day")
+        requests.groupBy(F.to_date("event_time").alias("event_day"))
         .agg(
             F.count("*").alias("day_total"),
             frequent(F.col("ip")).alias("ips"),
-            frequent(F.col("path")).alias("paths"),
+            frequent(url_path("url")).alias("paths"),
         )
         .select("event_day", "day_total", one_row_each(("dimension", "items"), dimensions))
         .select("event_day", "dimension", F.inline("items"), "day_total")
@@ -116,7 +114,7 @@ def _quantiles(value: Column, per_milles: Sequence[int]) -> Column:
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct client addresses per hour, per day and overall, cheaply enough for long histories."""
+    """Distinct addresses per hour, per day and overall, cheaply enough for long histories."""
     return estimate_clients(load_requests(spark, data_dir))
 
 
@@ -132,4 +130,4 @@ def approx_window_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late messages reach each partition, to spot lagging producers and size the watermark."""
-    return estimate_arrival_delays(load_table(spark, data_dir, "topic_messages"))
+    return estimate_arrival_delays(load_messages(spark, data_dir))

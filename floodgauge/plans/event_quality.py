@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.addresses import is_address
-from floodgauge.functions.payloads import member_name, member_type, sealed_members, unsealed
+from floodgauge.functions.payloads import is_plain, member_name, member_type, parsed_members
 from floodgauge.functions.requests import is_image, path_extension, url_path
 from floodgauge.functions.times import readable_time
 from floodgauge.operators.events import with_event_time
 from floodgauge.operators.messages import decode_json
 from floodgauge.operators.projection import computed_once, one_row_each
+from floodgauge.plans.inputs import load_messages
 from floodgauge.schemas import EVENT_FIELDS, EVENT_TYPES
 from floodgauge.sources.tables import load_table
 
@@ -20,29 +21,45 @@ def field_inventory(messages: DataFrame) -> DataFrame:
     """Per top-level field name and JSON type: how often and when producers sent it.
 
     ``expected`` says whether the event schema allows that pair. Malformed payloads add nothing,
-    and of a name repeated in one object the last counts.
+    and of a name repeated in one object the last counts. Plain payloads all have the declared
+    fields, so they are counted as one group, without a name, and that group is spelled out.
     """
-    parsed = computed_once(messages, "items", sealed_members(F.col("payload")))
-    members = unsealed(F.col("items"))
-    names = F.map_keys(members)
-    later_names = F.slice(names, F.col("pos") + 2, F.size(names))
-    json_type, name = F.col("json_type"), F.col("field_name")
-    text_fields = [field for field, kind in EVENT_TYPES.items() if kind == "string"]
-    declared_type = F.when(name.isin(text_fields), "string").otherwise("number")
-    return (
-        parsed.select("arrived_at", "items", F.posexplode(members))
-        .where(~F.array_contains(later_names, F.col("key")))
-        .groupBy(
+    payload, plain = F.col("payload"), F.col("plain")
+    checked = computed_once(messages, "plain", is_plain(payload))
+    parsed = computed_once(checked, "members", F.when(~plain, parsed_members(payload)))
+    members = F.col("members")
+    later_names = F.slice(F.map_keys(members), F.col("pos") + 2, F.size(members))
+    declared = F.create_map(
+        *[
+            F.lit(text)
+            for name, kind in EVENT_TYPES.items()
+            for text in (name, "string" if kind == "string" else "number")
+        ]
+    )
+    name, json_type = F.col("field_name"), F.col("json_type")
+    spelled_out = F.when(name.isNull(), declared).otherwise(F.create_map(name, json_type))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(name, json_type).agg(
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+
+    seen = summed(
+        parsed.select("arrived_at", plain, members, F.posexplode_outer(members))
+        .where(plain | ~F.array_contains(later_names, F.col("key")))
+        .select(
             member_name(F.col("key")).alias("field_name"),
             member_type(F.col("value")).alias("json_type"),
+            F.lit(1).alias("message_count"),
+            F.col("arrived_at").alias("first_seen"),
+            F.col("arrived_at").alias("last_seen"),
         )
-        .agg(
-            F.count("*").alias("message_count"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
-        .withColumn("expected", name.isin(*EVENT_FIELDS) & json_type.isin("null", declared_type))
     )
+    fields = seen.select(F.explode(spelled_out).alias("field_name", "json_type"), *seen.columns[2:])
+    expected = name.isin(*EVENT_FIELDS) & json_type.isin("null", declared[name])
+    return summed(fields).withColumn("expected", expected)
 
 
 def validate_events(events: DataFrame) -> DataFrame:
@@ -81,13 +98,13 @@ def _event_rules() -> dict[str, Column]:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message as a typed event with its event time, bad messages included."""
-    events = with_event_time(decode_json(load_table(spark, data_dir, "topic_messages")))
+    events = with_event_time(decode_json(load_messages(spark, data_dir)))
     return events.select("partition_no", "offset_no", *EVENT_FIELDS, "event_time", "malformed")
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types producers really send, and where they leave the schema."""
-    return field_inventory(load_table(spark, data_dir, "topic_messages"))
+    return field_inventory(load_messages(spark, data_dir))
 
 
 def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

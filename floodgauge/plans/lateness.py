@@ -8,25 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import floor_div, or_zero, sum_if
-from floodgauge.functions.times import (
-    DAY_S,
-    HOUR_S,
-    add_seconds,
-    floor_time,
-    micros_between,
-    period_no,
-)
+from floodgauge.functions.times import HOUR_S, add_seconds, floor_time, micros_between
+from floodgauge.operators.groups import top_per_group
 from floodgauge.operators.messages import counted_messages
-from floodgauge.operators.ordered import fold_earlier_rows, highest, top_per_group
+from floodgauge.operators.ordered import by_instant, fold_earlier_rows, highest
 from floodgauge.operators.projection import one_row_each
-from floodgauge.operators.windows import SLOTS_PER_WINDOW, into_windows
+from floodgauge.operators.windows import SLOTS_PER_WINDOW, into_windows, peak_of_windows, slot_grid
+from floodgauge.plans.inputs import load_messages
 from floodgauge.profiles import CURRENT, SLOT_S, THRESHOLD
-from floodgauge.sources.tables import load_table
+from floodgauge.sources.scratch import materialize
 
 DELAYS_S = (0, 5, 30, 60, 300, 3600)
 
-_ARRIVAL_BLOCK_S = 30
-
 
 def sweep_watermarks(messages: DataFrame, delays_s: Sequence[int] = DELAYS_S) -> DataFrame:
     """Per watermark delay: the most that it can lose, which is when it moves after every message.
@@ -34,18 +27,14 @@ def sweep_watermarks(messages: DataFrame, delays_s: Sequence[int] = DELAYS_S) ->
     A message's mark is the latest event time that arrived before it. Messages that arrive together
     are taken oldest first, so they never make one another late.
     """
-    arrivals = (
+    arrivals = materialize(
         counted_messages(messages)
         .groupBy("arrived_at", F.unix_seconds("event_time").alias("second"))
         .agg(F.count("*").alias("messages"))
     )
-    arrival_order = [
-        period_no("arrived_at", DAY_S),
-        period_no("arrived_at", _ARRIVAL_BLOCK_S),
-        F.struct("arrived_at", "second"),
-    ]
-    seen = F.when(F.col("messages") > 0, F.col("second"))
-    marked = fold_earlier_rows(arrivals, arrival_order, mark=highest(seen))
+    *blocks, arrived_at = by_instant("arrived_at")
+    arrival_order = [*blocks, F.struct(arrived_at, "second")]
+    marked = fold_earlier_rows(arrivals, arrival_order, mark=highest(F.col("second")))
 
     def losses(delay_s: int) -> tuple:
         closed = floor_div(F.col("mark") - delay_s, SLOT_S) - floor_div(F.col("second"), SLOT_S)
@@ -73,23 +62,22 @@ def measure_latency(
     Only the first ``threshold + 1`` event times and arrival times of each slot can decide that,
     so no more of a flood than those is shuffled.
     """
-    deciding = threshold + 1
+    arrivals = materialize(counted_messages(messages).select("event_time", "arrived_at"))
     clocks = [(False, F.col("event_time")), (True, F.col("arrived_at"))]
-    times = counted_messages(messages).select(
-        floor_time("event_time", SLOT_S).alias("slot_start"),
-        one_row_each(("is_arrival", "time"), clocks),
-    )
-    slots = (
-        top_per_group(times, ["slot_start", "is_arrival"], [F.col("time")], deciding)
-        .groupBy("slot_start", "is_arrival")
-        .agg(F.collect_list("time").alias("times"))
+    in_anomaly = peak_of_windows(1 - SLOTS_PER_WINDOW, 0) > threshold
+    busy_slots = slot_grid(arrivals, before=SLOTS_PER_WINDOW - 1).where(in_anomaly)
+    times = (
+        arrivals.withColumn("slot_start", floor_time("event_time", SLOT_S))
+        .join(materialize(busy_slots.select("slot_start")), "slot_start")
+        .select("slot_start", one_row_each(("is_arrival", "time"), clocks))
     )
-    crossing = F.get(F.sort_array(F.flatten(F.collect_list("times"))), threshold)
+
+    def earliest(rows: DataFrame, period: str) -> DataFrame:
+        return top_per_group(rows, [period, "is_arrival"], [F.col("time")], threshold + 1)
+
     crossings = (
-        into_windows(slots)
-        .groupBy("window_start", "is_arrival")
-        .agg(crossing.alias("time"))
-        .where(F.col("time").isNotNull())
+        earliest(into_windows(earliest(times, "slot_start")), "window_start")
+        .where(F.col("rank") > threshold)
         .groupBy("window_start")
         .agg(
             F.max(F.when(~F.col("is_arrival"), F.col("time"))).alias("crossed_at"),
@@ -107,9 +95,9 @@ def measure_latency(
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most traffic that each candidate watermark delay could lose to late arrival."""
-    return sweep_watermarks(load_table(spark, data_dir, "topic_messages"))
+    return sweep_watermarks(load_messages(spark, data_dir))
 
 
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much sooner a five-second trigger reveals each anomaly than an hourly batch run."""
-    return measure_latency(load_table(spark, data_dir, "topic_messages"))
+    return measure_latency(load_messages(spark, data_dir))

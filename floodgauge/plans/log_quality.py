@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import exact
+from floodgauge.operators.groups import with_group_totals
 from floodgauge.operators.logs import inspect_lines, parse_combined_log
 from floodgauge.operators.ordered import by_number, number_rows
 from floodgauge.operators.projection import computed_once
+from floodgauge.plans.inputs import load_lines
 from floodgauge.sources.scratch import materialize, result_folder
 from floodgauge.sources.tables import load_table, replace_table
 
@@ -84,13 +86,12 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
             F.count("*").alias("line_count"), F.bit_xor(F.xxhash64("raw_line")).alias("checksum")
         )
     )
-    outline = ["line_count", "checksum"]
-    shared = files.groupBy(*outline).count().where(F.col("count") > 1)
-    suspects = materialize(files.join(shared, outline, "left_semi").select("log_file"))
+    alike = with_group_totals(files, ["line_count", "checksum"], F.count("*").alias("alike"))
+    suspects = materialize(alike.where(F.col("alike") > 1).select("log_file"))
     digests = materialize(_content_digests(lines.join(suspects, "log_file", "left_semi")))
-    originals = digests.groupBy("digest").agg(F.min("log_file").alias("original_file"))
+    originals = with_group_totals(digests, ["digest"], F.min("log_file").alias("original_file"))
     original = F.coalesce("original_file", "log_file")
-    return files.join(digests.join(originals, "digest"), "log_file", "left").select(
+    return files.join(originals, "log_file", "left").select(
         "log_file",
         "line_count",
         original.alias("original_file"),
@@ -114,17 +115,17 @@ def _content_digests(lines: DataFrame) -> DataFrame:
 
 def log_parse_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: how many lines were read, kept, rejected and out of time order."""
-    return file_statistics(load_table(spark, data_dir, "access_lines"))
+    return file_statistics(load_lines(spark, data_dir))
 
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined log lines, so that lost traffic can be inspected."""
-    return quarantine_lines(load_table(spark, data_dir, "access_lines"), result_folder(spark).path)
+    return quarantine_lines(load_lines(spark, data_dir), result_folder(spark).path)
 
 
 def log_full_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything in the log that the strict parser discards, from IPv6 clients to agents."""
-    return parse_combined_log(load_table(spark, data_dir, "access_lines")).select(
+    return parse_combined_log(load_lines(spark, data_dir)).select(
         "line_no",
         "client",
         "user_name",

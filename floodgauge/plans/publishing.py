@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.times import epoch_micros
-from floodgauge.operators.messages import encode_json
+from floodgauge.operators.messages import decode_json, encode_json
 from floodgauge.operators.ordered import number_rows
 from floodgauge.operators.replay import (
     LOGIN_ATTACK,
@@ -21,7 +21,7 @@ from floodgauge.profiles import CURRENT, Profile
 from floodgauge.schemas import EVENT_FIELDS, EVENT_SCHEMA, NUMBERED_EVENT_SCHEMA
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
-from floodgauge.sources.tables import load_table
+from floodgauge.sources.tables import load_for_parsing
 from floodgauge.sources.text_files import file_order, scan_jsonl, scan_log_text, sink_jsonl
 from floodgauge.sources.topics import FolderTopic, Topic
 
@@ -71,14 +71,13 @@ def numbered_events(spark: SparkSession, event_path: str, folder: Location) -> D
 
 def published_events(topic: FolderTopic) -> DataFrame:
     """Read back the events that ``encode_json`` published, gaps that are not finite included."""
-    event = F.from_json(F.col("payload").cast("string"), EVENT_SCHEMA)
-    return topic.read().select(F.inline(F.array(event))).select(*EVENT_FIELDS)
+    return decode_json(topic.read(), quoted_gaps=True).select(*EVENT_FIELDS)
 
 
 def replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored events twice at double speed and return the published messages."""
     topic = FolderTopic(spark, result_folder(spark).path)
     with working_folder(spark) as events:
-        sink_jsonl(load_table(spark, data_dir, "request_events"), events.path)
+        sink_jsonl(load_for_parsing(spark, data_dir, "request_events"), events.path)
         replay(events.path, topic, DRILL_START, rounds=2)
     return published_events(topic)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.numbers import floor_div, or_zero
 from floodgauge.functions.times import DAY_S, MICROS
 from floodgauge.operators.events import with_known_client
-from floodgauge.operators.ordered import top_per_group
+from floodgauge.operators.groups import top_per_group
 from floodgauge.operators.spans import number_pieces
 from floodgauge.plans.inputs import load_requests
 from floodgauge.sources.scratch import materialize
@@ -42,15 +42,22 @@ class TokenBucket:
         """How long an empty bucket takes to fill."""
         return self.capacity * self.token_us
 
+    @property
+    def cell_us(self) -> int:
+        """A time so short that the bucket cannot fill up again after a request within it."""
+        return self.token_us if self.capacity > 1 else 1
+
 
 def refusals(requests: DataFrame, bucket: TokenBucket = TokenBucket()) -> DataFrame:
     """Per address: its requests, how many the limit would have refused, and the first of those."""
     micros = F.unix_micros("event_time")
     arrivals = with_known_client(requests).select(
-        "ip", micros.alias("at_us"), floor_div(micros, bucket.token_us).alias("cell")
+        "ip", micros.alias("at_us"), floor_div(micros, bucket.cell_us).alias("cell")
     )
     cells = arrivals.groupBy("ip", "cell").agg(
-        F.min("at_us").alias("first_us"), F.max("at_us").alias("last_us"), F.count("*").alias("sent")
+        F.min("at_us").alias("first_us"),
+        F.max("at_us").alias("last_us"),
+        F.count("*").alias("sent"),
     )
     overflowing = (
         _cells_at_risk(cells, bucket)
@@ -82,9 +89,8 @@ def _cells_at_risk(cells: DataFrame, bucket: TokenBucket) -> DataFrame:
     """
     stretch = Window.partitionBy("ip", "day", "piece_no")
     day_start = F.col("day") * _BLOCK_US
-    inside_day = (F.min("first_us").over(stretch) - bucket.refill_us - bucket.token_us > day_start) & (
-        F.max("full_by").over(stretch) < day_start + _BLOCK_US
-    )
+    starts_inside = F.min("first_us").over(stretch) > day_start + bucket.cell_us + bucket.refill_us
+    inside_day = starts_inside & (F.max("full_by").over(stretch) < day_start + _BLOCK_US)
     blocks = cells.withColumns(
         {
             "day": floor_div(F.col("first_us"), _BLOCK_US),

@@ -12,7 +12,9 @@ WITH RECURSIVE members AS (
 ), reachable AS (
     SELECT * FROM links
     UNION
-    SELECT reachable.origin, links.target FROM reachable JOIN links ON links.origin = reachable.target
+    SELECT reachable.origin, links.target
+    FROM reachable
+    JOIN links ON links.origin = reachable.target
 ), grouped AS (
     SELECT ip, episode_start, min(target) AS root
     FROM members

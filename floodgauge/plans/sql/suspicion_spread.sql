@@ -12,7 +12,9 @@ WITH RECURSIVE verdicts AS (
     SELECT DISTINCT 0 AS step, ip, known, known::DOUBLE AS score FROM links
     UNION ALL
     SELECT step + 1, ip, known, 0.15 * known + 0.85 * avg(path_score)
-    FROM (SELECT step, path, avg(score) AS path_score FROM scores JOIN links USING (ip) GROUP BY ALL)
+    FROM (
+        SELECT step, path, avg(score) AS path_score FROM scores JOIN links USING (ip) GROUP BY ALL
+    )
     JOIN links USING (path)
     WHERE step < 10
     GROUP BY step, ip, known

@@ -4,7 +4,9 @@ WITH shaped AS (
     FROM counted_requests
 ), placed AS (
     SELECT *, count(*) OVER (PARTITION BY size_s, slide_s, window_no) AS in_window
-    FROM (SELECT *, floor(at_s / slide_s) - unnest(range(size_s // slide_s)) AS window_no FROM shaped)
+    FROM (
+        SELECT *, floor(at_s / slide_s) - unnest(range(size_s // slide_s)) AS window_no FROM shaped
+    )
 )
 SELECT size_s, slide_s,
        count(DISTINCT window_no) AS window_count,

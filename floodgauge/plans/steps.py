@@ -39,7 +39,8 @@ def well_shaped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_line_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged and the parsed time of the lines whose time is a real one."""
-    return logs.valid_lines(_lines(spark, data_dir)).select("line_no", "original_time", "event_time")
+    valid = logs.valid_lines(_lines(spark, data_dir))
+    return valid.select("line_no", "original_time", "event_time")
 
 
 def log_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

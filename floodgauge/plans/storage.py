@@ -11,7 +11,7 @@ from floodgauge.functions.times import DAY_S, period_no
 from floodgauge.operators.alerts import clean_metrics
 from floodgauge.operators.events import filter_requests, timed_events, with_event_time
 from floodgauge.operators.logs import valid_lines
-from floodgauge.operators.windows import into_windows, slot_counts
+from floodgauge.operators.windows import tally_windows
 from floodgauge.schemas import NUMBERED_EVENT_SCHEMA
 from floodgauge.sources.batch_table import BatchTable
 from floodgauge.sources.filesystem import Location
@@ -103,11 +103,10 @@ class WindowCountStore:
             self._file_names.write(names, load_no)
             requests = filter_requests(valid_lines(lines.join(names, "log_file", "left_semi")))
             counts = (
-                into_windows(slot_counts(requests, "log_file"))
+                tally_windows(requests, ["log_file"])
                 .groupBy("window_start")
                 .agg(
-                    F.sum("request_count").alias("request_count"),
-                    F.count_distinct("log_file").alias("file_count"),
+                    F.sum("request_count").alias("request_count"), F.count("*").alias("file_count")
                 )
             )
             self._counts.merge(

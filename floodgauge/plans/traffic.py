@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.log_lines import zone_offset_seconds
-from floodgauge.functions.numbers import or_zero, sum_if
+from floodgauge.functions.numbers import floor_div, or_zero
 from floodgauge.functions.requests import is_image, is_server_error
 from floodgauge.functions.times import (
     DAY_S,
@@ -23,17 +23,22 @@ from floodgauge.functions.times import (
 from floodgauge.operators.events import filter_requests, timed_events
 from floodgauge.operators.logs import valid_lines
 from floodgauge.operators.messages import counted_messages
-from floodgauge.operators.ordered import with_neighbours
+from floodgauge.operators.ordered import fold_earlier_rows, total, with_neighbours
 from floodgauge.operators.projection import one_row_each
 from floodgauge.operators.windows import (
+    SLOTS_PER_WINDOW,
+    Tally,
     by_slot,
-    into_windows,
-    shifted_copies,
+    distinct_per_window,
+    occurrences,
+    over_slots,
+    peak_of_windows,
     sliding_counts,
-    slot_counts,
+    slot_grid,
+    tally_windows,
     threshold_anomalies,
 )
-from floodgauge.plans.inputs import load_requests
+from floodgauge.plans.inputs import load_lines, load_messages, load_requests
 from floodgauge.profiles import SLOT_S, THRESHOLD, WINDOW_S
 from floodgauge.sources.scratch import materialize
 from floodgauge.sources.tables import load_table
@@ -43,6 +48,8 @@ GRAINS = {"minute": MINUTE_S, "hour": HOUR_S, "day": DAY_S}
 # A logged size with more digits than this is corrupt and counts as no bytes.
 _SIZE_DIGITS = 12
 
+_MOMENT_BLOCK_US = 50_000
+
 
 def pool_sources(threshold: int = THRESHOLD, **sources: DataFrame) -> DataFrame:
     """Per window: the counted requests of each named source, their sum and ``is_anomaly``."""
@@ -50,14 +57,10 @@ def pool_sources(threshold: int = THRESHOLD, **sources: DataFrame) -> DataFrame:
         requests.select("event_time", F.lit(number).alias("source"))
         for number, requests in enumerate(sources.values())
     ]
-    slots = by_slot(reduce(DataFrame.union, tagged)).agg(
-        *[F.count_if(F.col("source") == number).alias(name) for number, name in enumerate(sources)]
-    )
+    shares = {name: occurrences(F.col("source") == number) for number, name in enumerate(sources)}
     return (
-        into_windows(slots)
-        .groupBy("window_start")
-        .agg(*[F.sum(name).alias(name) for name in sources])
-        .withColumn("request_count", sum(map(F.col, sources)))
+        tally_windows(reduce(DataFrame.union, tagged), **shares)
+        .select("window_start", *sources, "request_count")
         .withColumn("is_anomaly", F.col("request_count") > threshold)
     )
 
@@ -70,9 +73,8 @@ def bursts_in_true_time(lines: DataFrame, threshold: int = THRESHOLD) -> DataFra
         .withColumn("event_time", add_seconds("event_time", -F.col("zone")))
     )
     windows = (
-        into_windows(slot_counts(requests, "zone"))
-        .groupBy("window_start", "zone")
-        .agg(F.sum("request_count").alias("in_zone"))
+        tally_windows(requests, ["zone"])
+        .withColumnRenamed("request_count", "in_zone")
         .groupBy("window_start")
         .agg(
             F.sum("in_zone").alias("request_count"),
@@ -85,23 +87,17 @@ def bursts_in_true_time(lines: DataFrame, threshold: int = THRESHOLD) -> DataFra
 
 def heavy_byte_windows(lines: DataFrame, byte_limit: int = 5_000_000) -> DataFrame:
     """The windows in which the site sent more than ``byte_limit`` bytes, images included."""
-    size = F.when(F.length("size_text") <= _SIZE_DIGITS, F.col("size_text").cast("bigint"))
-    slots = by_slot(valid_lines(lines).withColumn("size", or_zero(size))).agg(
-        F.sum("size").alias("total_bytes"),
-        sum_if(is_image(F.col("url")), "size").alias("image_bytes"),
-        F.max("size").alias("largest_bytes"),
-        F.count("*").alias("line_count"),
-    )
+    is_sound = F.length("size_text") <= _SIZE_DIGITS
+    size = F.when(is_sound, F.col("size_text").cast("bigint")).otherwise(0)
+    sizes = {
+        "total_bytes": Tally(size),
+        "image_bytes": Tally(F.when(is_image(F.col("url")), size).otherwise(0)),
+        "largest_bytes": Tally(size, "max"),
+    }
     return (
-        into_windows(slots)
-        .groupBy("window_start")
-        .agg(
-            F.sum("total_bytes").alias("total_bytes"),
-            F.sum("image_bytes").alias("image_bytes"),
-            F.max("largest_bytes").alias("largest_bytes"),
-            F.sum("line_count").alias("line_count"),
-        )
+        tally_windows(valid_lines(lines), **sizes)
         .where(F.col("total_bytes") > byte_limit)
+        .select("window_start", *sizes, F.col("request_count").alias("line_count"))
     )
 
 
@@ -110,31 +106,27 @@ def failing_windows(
 ) -> DataFrame:
     """Windows with enough requests in which more than ``error_share`` got a server error."""
     failed = is_server_error(F.col("status"))
-    slots = by_slot(requests, F.when(failed, F.col("ip")).alias("failed_ip")).agg(
-        F.count("*").alias("request_count"), F.count_if(failed).alias("error_count")
-    )
+    clients = distinct_per_window(requests.where(failed), affected_clients=F.col("ip"))
     return (
-        into_windows(slots)
-        .groupBy("window_start")
-        .agg(
-            F.sum("request_count").alias("request_count"),
-            F.sum("error_count").alias("error_count"),
-            (F.sum("error_count") / F.sum("request_count")).alias("error_share"),
-            F.count_distinct("failed_ip").alias("affected_clients"),
-        )
+        tally_windows(requests, error_count=occurrences(failed))
+        .withColumn("error_share", F.try_divide("error_count", "request_count"))
         .where((F.col("request_count") >= min_requests) & (F.col("error_share") > error_share))
+        .join(clients, "window_start", "left")
+        .withColumn("affected_clients", or_zero("affected_clients"))
     )
 
 
 def roll_up(requests: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Per minute, hour and day: its requests, and the peak and anomalies of its windows."""
+    in_window = over_slots(0, SLOTS_PER_WINDOW - 1)
     minutes = (
-        _windows_with_first_slot(requests)
-        .groupBy(floor_time("window_start", MINUTE_S).alias("minute_start"))
+        slot_grid(requests)
+        .where(in_window > 0)
+        .groupBy(floor_time("slot_start", MINUTE_S).alias("minute_start"))
         .agg(
-            F.sum("first_slot").alias("request_count"),
-            F.max("request_count").alias("peak_window_count"),
-            F.count_if(F.col("request_count") > threshold).alias("anomalous_windows"),
+            F.sum(over_slots(0, 0)).alias("request_count"),
+            F.max(in_window).alias("peak_window_count"),
+            F.count_if(in_window > threshold).alias("anomalous_windows"),
         )
     )
     periods = [(grain, floor_time("minute_start", seconds)) for grain, seconds in GRAINS.items()]
@@ -178,20 +170,13 @@ def trailing_bursts(requests: DataFrame, threshold: int = THRESHOLD) -> DataFram
     ends there. Inside the slot, requests enter and those from ten seconds before leave. So each
     slot is followed on its own, and only if it can pass the threshold at all.
     """
-    nearby = shifted_copies(
-        _windows_with_first_slot(requests),
-        "window_start",
-        "slot_start",
-        range(0, 2 * WINDOW_S, SLOT_S),
-    )
+    slots = slot_grid(requests, before=2 * SLOTS_PER_WINDOW - 1)
     busy_slots = materialize(
-        nearby.groupBy("slot_start")
-        .agg(
-            sum_if(F.col("shift_s") == 0, "first_slot").alias("in_slot"),
-            sum_if(F.col("shift_s") == WINDOW_S, "request_count").alias("carried"),
-            F.max("request_count").alias("grid_peak"),
+        slots.where((over_slots(0, 0) > 0) & (over_slots(-SLOTS_PER_WINDOW, 0) > threshold)).select(
+            "slot_start",
+            over_slots(-SLOTS_PER_WINDOW, -1).alias("carried"),
+            peak_of_windows(1 - 2 * SLOTS_PER_WINDOW, 0).alias("grid_peak"),
         )
-        .where((F.col("in_slot") > 0) & (F.col("carried") + F.col("in_slot") > threshold))
     )
     moves = [(F.col("event_time"), 1), (add_seconds("event_time", WINDOW_S), -1)]
     moments = (
@@ -201,27 +186,17 @@ def trailing_bursts(requests: DataFrame, threshold: int = THRESHOLD) -> DataFram
         .groupBy("slot_start", "event_time", "carried", "grid_peak")
         .agg(F.sum("change").alias("change"), (F.max("change") > 0).alias("has_request"))
     )
-    so_far = F.sum("change").over(Window.partitionBy("slot_start").orderBy("event_time"))
+    micros = F.unix_micros("event_time")
+    order = [floor_div(micros, _MOMENT_BLOCK_US), micros]
     return (
-        moments.withColumn("trailing_count", F.col("carried") + so_far)
+        fold_earlier_rows(materialize(moments), order, ["slot_start"], moved=total(F.col("change")))
+        .withColumn("trailing_count", F.col("carried") + or_zero("moved") + F.col("change"))
         .where(F.col("has_request") & (F.col("trailing_count") > threshold))
         .select("event_time", "trailing_count", "grid_peak")
         .withColumn("missed", F.col("grid_peak") <= threshold)
     )
 
 
-def _windows_with_first_slot(requests: DataFrame) -> DataFrame:
-    """Window counts with the count of their first slot, in which each request appears once."""
-    return (
-        into_windows(slot_counts(requests))
-        .groupBy("window_start")
-        .agg(
-            F.sum("request_count").alias("request_count"),
-            sum_if(F.col("shift_s") == 0, "request_count").alias("first_slot"),
-        )
-    )
-
-
 def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-image requests in every sliding window of the stored history."""
     windows = sliding_counts(load_requests(spark, data_dir))
@@ -231,20 +206,20 @@ def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw logs, stored events and the topic counted together, for bursts that none shows alone."""
     return pool_sources(
-        line_count=filter_requests(valid_lines(load_table(spark, data_dir, "access_lines"))),
+        line_count=filter_requests(valid_lines(load_lines(spark, data_dir))),
         event_count=load_requests(spark, data_dir),
-        message_count=counted_messages(load_table(spark, data_dir, "topic_messages")),
+        message_count=counted_messages(load_messages(spark, data_dir)),
     )
 
 
 def zone_corrected_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts on true time, which servers logging in different zones would split apart."""
-    return bursts_in_true_time(load_table(spark, data_dir, "access_lines"))
+    return bursts_in_true_time(load_lines(spark, data_dir))
 
 
 def bandwidth_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows with unusually many bytes sent, which request counts alone do not reveal."""
-    return heavy_byte_windows(load_table(spark, data_dir, "access_lines"))
+    return heavy_byte_windows(load_lines(spark, data_dir))
 
 
 def error_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:

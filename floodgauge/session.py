@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _TIME_ZONE = "spark.sql.session.timeZone"
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def build_session(
@@ -17,16 +18,19 @@ def build_session(
     builder = SparkSession.builder.appName("floodgauge").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return in_utc(builder.config(map=dict(settings or {})).getOrCreate())
+    return prepared(builder.config(map=dict(settings or {})).getOrCreate())
 
 
-def in_utc(spark: SparkSession) -> SparkSession:
-    """Switch the session to UTC and return it.
+def prepared(spark: SparkSession) -> SparkSession:
+    """Apply the two settings that the jobs rely on. Every reader in this package calls this.
 
-    Logged times carry no zone. Any other session zone would move the times that fall into a
-    daylight-saving gap, so every reader in this package calls this first.
+    Logged times carry no zone, and any session zone but UTC would move those that fall into a
+    daylight-saving gap. And unless it is told otherwise, Spark should split the hot keys of a join
+    even where that costs another shuffle, because floods make such keys the rule.
     """
     spark.conf.set(_TIME_ZONE, "UTC")
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
     return spark
 
 

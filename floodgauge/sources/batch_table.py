@@ -37,7 +37,8 @@ class BatchTable:
     def newest(self, key: str) -> DataFrame:
         """For a table that logs changes: the row that was stored last for each key."""
         others = [name for name in StructType.fromDDL(self.schema).names if name != key]
-        return self.read().groupBy(key).agg(*[F.max_by(name, "batch_id").alias(name) for name in others])
+        last_values = [F.max_by(name, "batch_id").alias(name) for name in others]
+        return self.read().groupBy(key).agg(*last_values)
 
     def batch_ids(self) -> list[int]:
         """The batches that stored rows, oldest first."""

@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from floodgauge.session import in_utc
+from floodgauge.session import prepared
 from floodgauge.sources.filesystem import Location, OwnedFolder
 from floodgauge.sources.scratch import materialize, working_folder
 from floodgauge.sources.tables import empty_table
@@ -29,7 +29,7 @@ class MergeTable:
     """
 
     def __init__(self, location: Location, schema: str, partition: Column):
-        self._spark = in_utc(location.spark)
+        self._spark = prepared(location.spark)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._partition = partition

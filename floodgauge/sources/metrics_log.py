@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.schemas import TABLE_SCHEMAS
-from floodgauge.session import in_utc
+from floodgauge.session import prepared
 from floodgauge.sources.batch_table import BatchTable
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.tables import empty_table, read_or_empty
@@ -38,7 +38,7 @@ class MetricsLog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = in_utc(spark)
+        self._spark = prepared(spark)
         self._runs = Location(spark, path) / "runs"
         self._metrics = Location(spark, path) / "metrics"
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.schemas import EVENT_SCHEMA
-from floodgauge.session import in_utc
+from floodgauge.session import prepared
 from floodgauge.sources.filesystem import Location
 
 _LOG_FOLDER = "log"
@@ -15,14 +15,15 @@ _LOG_FOLDER = "log"
 def scan_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Read the UTF-8 text files under a path as ``raw_line`` and the columns of ``file_order``."""
     files = Location(spark, path).require("text input")
-    text = in_utc(spark).read.option("recursiveFileLookup", "true").text(files)
+    text = prepared(spark).read.option("recursiveFileLookup", "true").text(files)
     return with_line_position(_with_origin(text))
 
 
 def stream_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Watch a folder for new text files. Apply ``with_line_position`` to each micro-batch."""
     folder = Location(spark, path).require("log folder")
-    return _with_origin(in_utc(spark).readStream.option("recursiveFileLookup", "true").text(folder))
+    text = prepared(spark).readStream.option("recursiveFileLookup", "true").text(folder)
+    return _with_origin(text)
 
 
 def with_line_position(lines: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def file_order() -> list[Column]:
 
 def scan_jsonl(spark: SparkSession, path: str, schema: str | None = EVENT_SCHEMA) -> DataFrame:
     """Read a JSON-lines event table. With ``schema=None``, an extra scan infers the schema."""
-    return in_utc(spark).read.json(Location(spark, path).require("event input"), schema=schema)
+    return prepared(spark).read.json(Location(spark, path).require("event input"), schema=schema)
 
 
 def sink_jsonl(events: DataFrame, path: str) -> None:

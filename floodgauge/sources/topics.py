@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.schemas import TABLE_SCHEMAS
-from floodgauge.session import in_utc
+from floodgauge.session import prepared
 from floodgauge.sources.filesystem import Location, OwnedFolder
 
 DELIVERY = "delivery_no"
 
+# Payloads compress well and are costly to decode. Short row groups let many tasks share a file.
+SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
+
 # monotonically_increasing_id keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33
 
@@ -59,7 +62,7 @@ class KafkaTopic:
         return "latest"
 
     def subscribe(self, position: str | None = None) -> DataFrame:
-        reader = in_utc(self.spark).readStream.format("kafka")
+        reader = prepared(self.spark).readStream.format("kafka")
         return kafka_messages(reader.options(**self.subscription(position)).load())
 
     def subscription(self, position: str | None) -> dict[str, str]:
@@ -86,7 +89,7 @@ class FolderTopic:
         delivery_no = int(self.newest_position()) + 1
         draft = OwnedFolder(self.folder, "_draft")
         stamped = as_messages(messages, F.lit(delivery_no), F.current_timestamp())
-        stamped.drop(DELIVERY).write.mode("append").parquet(draft.path)
+        stamped.drop(DELIVERY).write.options(**SPLITTABLE).parquet(draft.path, mode="append")
         self.add_delivery(draft)
 
     def add_delivery(self, written: Location) -> None:
@@ -97,7 +100,7 @@ class FolderTopic:
         return str(max(self.folder.numbers(DELIVERY), default=-1))
 
     def subscribe(self, position: str | None = None) -> DataFrame:
-        reader = in_utc(self.spark).readStream.schema(TABLE_SCHEMAS["topic_messages"])
+        reader = prepared(self.spark).readStream.schema(TABLE_SCHEMAS["topic_messages"])
         messages = reader.parquet(self.folder.path)
         if position is not None:
             messages = messages.where(F.col(DELIVERY) > int(position))
@@ -105,7 +108,7 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """Everything published so far, as a table."""
-        reader = in_utc(self.spark).read.schema(TABLE_SCHEMAS["topic_messages"])
+        reader = prepared(self.spark).read.schema(TABLE_SCHEMAS["topic_messages"])
         return reader.parquet(self.folder.path)
 
 

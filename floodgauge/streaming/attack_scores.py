@@ -6,21 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.requests import url_path
-from floodgauge.models.features import (
-    Tally,
-    outcome_tallies,
-    tally_windows,
-    variety,
-    variety_tally,
-)
+from floodgauge.models.features import outcome_tallies, variety, variety_tally
 from floodgauge.models.scoring import fit_scorer, load_scorer, with_score
-from floodgauge.operators.labels import label_windows
+from floodgauge.operators.labels import label_windows, reported_ranges
 from floodgauge.operators.messages import counted_messages
+from floodgauge.operators.windows import Tally, tally_windows
 from floodgauge.plans.inputs import load_requests
 from floodgauge.profiles import CURRENT
 from floodgauge.sources.batch_table import BatchTable
 from floodgauge.sources.filesystem import Location
-from floodgauge.sources.scratch import materialize, result_folder, working_folder
+from floodgauge.sources.scratch import result_folder
 from floodgauge.sources.tables import load_table
 from floodgauge.streaming.detector import stream_sliding_counts, stream_watermark
 from floodgauge.streaming.playback import stored_by_delivery
@@ -29,14 +24,13 @@ from floodgauge.streaming.runner import TopicJob
 
 def train_live_model(requests: DataFrame, reports: DataFrame, model_path: str) -> None:
     """Fit and save a model on only such features as a stream can keep up to date."""
-    with working_folder(requests.sparkSession) as folder:
-        windows = label_windows(tally_windows(requests, _tallies()), reports)
-        fit_scorer(materialize(windows, folder), _features(), model_path)
+    windows = label_windows(tally_windows(requests, **_tallies()), reported_ranges(reports))
+    fit_scorer(windows, _features(), model_path)
 
 
 def score_stored_windows(requests: DataFrame, model_path: str) -> DataFrame:
-    """The saved model's batch score for each window; the stream gives the same for the same rows."""
-    windows = tally_windows(requests, _tallies())
+    """The saved model's score for each window of a table, which is what the stream gives too."""
+    windows = tally_windows(requests, **_tallies())
     scored = with_score(windows, _features(), load_scorer(model_path))
     return scored.select("window_start", "request_count", "score")
 
@@ -59,9 +53,9 @@ class AttackScores(TopicJob):
     def select(self, messages: DataFrame) -> DataFrame:
         tallies = _tallies()
         requests = counted_messages(messages, "ip", "method", "status").select(
-            "event_time", *[value.alias(name) for name, (value, _) in tallies.items()]
+            "event_time", *[tally.value.alias(name) for name, tally in tallies.items()]
         )
-        totals = [add(name).alias(name) for name, (_, add) in tallies.items()]
+        totals = [tally.gathered(name).alias(name) for name, tally in tallies.items()]
         return stream_sliding_counts(stream_watermark(requests, self._delay_s), *totals)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

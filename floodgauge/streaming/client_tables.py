@@ -8,14 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodgauge.functions.numbers import or_zero
 from floodgauge.functions.requests import is_failed
-from floodgauge.functions.times import DAY_S, add_seconds, period_no
+from floodgauge.functions.times import DAY_S, MICROS, add_micros, add_seconds, period_no
 from floodgauge.operators.events import login_attempts, with_known_client
 from floodgauge.operators.messages import counted_messages, decode_json
 from floodgauge.operators.networks import with_network
-from floodgauge.operators.ordered import trailing_sums
+from floodgauge.operators.ordered import by_instant, fold_earlier_rows, total
+from floodgauge.operators.projection import one_row_each
 from floodgauge.operators.spans import number_pieces
-from floodgauge.operators.windows import by_slot, shifted_copies, slot_counts, suspect_windows
+from floodgauge.operators.windows import Tally, by_slot, slot_counts, tally_windows
 from floodgauge.plans.inputs import load_networks
 from floodgauge.plans.sessions import SESSION_GAP_S
 from floodgauge.profiles import WINDOW_S
@@ -31,7 +33,12 @@ class Blocklist(TopicJob):
     """The untrusted addresses that ever sent more than ``limit`` requests in one window."""
 
     def __init__(
-        self, spark: SparkSession, output: str, networks: DataFrame, limit: int = 50, buckets: int = 8
+        self,
+        spark: SparkSession,
+        output: str,
+        networks: DataFrame,
+        limit: int = 50,
+        buckets: int = 8,
     ):
         self._spark = spark
         self._networks = networks
@@ -72,16 +79,15 @@ class Blocklist(TopicJob):
 
     def _offenders(self, added: DataFrame) -> DataFrame:
         """What a merged batch adds to the list. A breach counts when it first passes the limit."""
-        nearby = shifted_copies(added, "slot_start", "slot_start", (-WINDOW_S, WINDOW_S))
-        totals = self._slots.read(self._slots.partitions_of(nearby))
-        count, new = F.col("request_count"), F.col("added")
+        edges = F.array(*[add_seconds("slot_start", shift) for shift in (-WINDOW_S, WINDOW_S)])
+        days = self._slots.partitions_of(added.select(F.explode(edges).alias("slot_start")))
+        slots = self._slots.read(days).unionByName(
+            added.withColumnRenamed("request_count", "added"), allowMissingColumns=True
+        )
+        tallies = {name: Tally(or_zero(name)) for name in ("request_count", "added")}
+        count, new = map(F.col, tallies)
         return (
-            totals.unionByName(
-                added.withColumnRenamed("request_count", "added"), allowMissingColumns=True
-            )
-            .join(suspect_windows(totals, "ip", self._limit), ["ip", "slot_start"])
-            .groupBy("ip", "window_start")
-            .agg(F.sum(count).alias("request_count"), F.sum(new).alias("added"))
+            tally_windows(slots, ["ip"], "slot_start", **tallies)
             .where((count > self._limit) & (new > 0))
             .groupBy("ip")
             .agg(
@@ -189,7 +195,7 @@ class LoginTakeovers(TopicJob):
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
-        """Login attempts. Only a success keeps its place in the topic, so failures can be summed."""
+        """Login attempts. Only a success keeps its offset, so that failures can be summed."""
         decoded = decode_json(messages, ("timestamp_iso", "ip", "url", "method", "status"))
         places = [F.when(~F.col("failed"), F.col(name)).alias(name) for name in self._MESSAGE]
         return login_attempts(decoded).select(*places, *self._TARGET, "event_time", "failed")
@@ -210,18 +216,24 @@ class LoginTakeovers(TopicJob):
         return self._alerts.read()
 
     def _takeovers(self, attempts: DataFrame) -> DataFrame:
-        instant = [*self._TARGET, "event_time"]
-        suspicious = trailing_sums(
-            attempts.groupBy(*instant).agg(F.sum("failures").alias("failures")),
-            "event_time",
-            oldest_s=self._within_s,
-            newest_s=0,
-            block_s=self._within_s,
-            keys=self._TARGET,
-            failure_count=F.col("failures"),
-        ).where(F.col("failure_count") >= self._min_failures)
+        """Follow each target's recent failures: one counts from its time until it has expired."""
+        instant = [*self._TARGET, "success_at"]
+        expiry = add_micros("event_time", self._within_s * MICROS + 1)
+        moves = [(F.col("event_time"), F.col("failures")), (expiry, -F.col("failures"))]
+        changes = (
+            attempts.select(*self._TARGET, one_row_each(("success_at", "change"), moves))
+            .groupBy(*instant)
+            .agg(F.sum("change").alias("change"))
+        )
+        suspicious = (
+            fold_earlier_rows(
+                changes, by_instant("success_at"), self._TARGET, earlier=total(F.col("change"))
+            )
+            .withColumn("failure_count", or_zero("earlier") + F.col("change"))
+            .where(F.col("failure_count") >= self._min_failures)
+        )
         successes = attempts.where(F.col("offset_no").isNotNull())
-        return successes.join(suspicious, instant).withColumnRenamed("event_time", "success_at")
+        return successes.withColumnRenamed("event_time", "success_at").join(suspicious, instant)
 
 
 def stream_client_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:

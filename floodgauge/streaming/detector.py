@@ -69,7 +69,7 @@ def start_detector(
     if fresh or run is None:
         run = log.begin_run(profile.name, source.newest_position() if fresh else None)
     elif run.profile != profile.name:
-        raise ValueError(f"run {run.run_id} uses profile {run.profile!r}; start afresh to change it")
+        raise ValueError(f"the current run uses {run.profile!r}; start afresh to change profile")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         log.append(run, changed, batch_id)

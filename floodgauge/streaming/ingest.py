@@ -32,7 +32,8 @@ from floodgauge.streaming.playback import stored_in_waves
 from floodgauge.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, TopicJob, start_batches
 
 _ROUTED = (
-    "partition_no bigint, offset_no bigint, arrived_at timestamp, route string, event_time timestamp"
+    "partition_no bigint, offset_no bigint, arrived_at timestamp, "
+    "route string, event_time timestamp"
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,22 @@ from pyspark.sql.streaming import StreamingQuery
 from floodgauge.session import session_settings
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import working_folder
-from floodgauge.sources.topics import DELIVERY, FolderTopic
+from floodgauge.sources.topics import DELIVERY, SPLITTABLE, FolderTopic
 from floodgauge.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, TopicJob
 
 Starter = Callable[[], StreamingQuery]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 2**23
+
+# On a local disk, the default checkpoint writer starts several processes for every file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class Playback:
     """Recorded deliveries, waiting to be released into a folder topic in their order."""
@@ -26,7 +37,8 @@ class Playback:
     def __init__(self, messages: DataFrame, folder: Location):
         self._spark = folder.spark
         self._held = folder / "held"
-        messages.write.partitionBy(DELIVERY).parquet(self._held.path)
+        messages.write.options(**SPLITTABLE).partitionBy(DELIVERY).parquet(self._held.path)
+        self._recorded_bytes = self._held.size()
         self.deliveries = self._held.numbers(DELIVERY)
         self.pending = deque(self.deliveries)
         self.topic = FolderTopic(self._spark, (folder / "topic").path)
@@ -66,23 +78,20 @@ class Playback:
             with self.settings():
                 job.start(self.topic, self.checkpoint, AVAILABLE_NOW).awaitTermination()
 
-    @contextmanager
-    def settings(self) -> Iterator[None]:
-        """The settings under which a query must start for a playback to be repeatable.
+    def settings(self) -> AbstractContextManager[None]:
+        """The settings under which queries start on this playback.
 
         An idle micro-batch would move the watermark between two deliveries, so there are none.
-        Each state partition costs a commit per batch, so there is no more than one per core.
+        Every state partition costs a commit per batch, so a small recording gets only a few.
         """
-        partitions = min(
-            int(self._spark.conf.get("spark.sql.shuffle.partitions")),
-            self._spark.sparkContext.defaultParallelism,
-        )
+        configured = int(self._spark.conf.get(_PARTITIONS))
         settings = {
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            "spark.sql.shuffle.partitions": str(partitions),
+            _PARTITIONS: str(min(configured, 1 + self._recorded_bytes // _BYTES_PER_PARTITION)),
         }
-        with session_settings(self._spark, settings):
-            yield
+        if self._held.is_local():
+            settings |= _LOCAL_CHECKPOINTS
+        return session_settings(self._spark, settings)
 
 
 @contextmanager

@@ -76,7 +76,8 @@ class Incidents(TopicJob):
         self._slots.merge(batch_id, slot_counts(batch), ["slot_start"], request_count=F.sum)
         days = self._slots.last_written
         if days and not self._incidents.has_load(batch_id):
-            self._refresh(batch_id, min(days) * DAY_S - WINDOW_S, (max(days) + 1) * DAY_S + WINDOW_S)
+            from_s, to_s = min(days) * DAY_S, (max(days) + 1) * DAY_S
+            self._refresh(batch_id, from_s - WINDOW_S, to_s + WINDOW_S)
 
     def read(self) -> DataFrame:
         return self._incidents.read()
