@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import closing
@@ -41,6 +42,8 @@ from floodgauge.streaming.window_alerts import BurstClientEstimates, ClosedWindo
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_PRINT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _TOPIC_JOBS = {
     "closed-alerts": ClosedWindowAlerts,
     "burst-clients": BurstClientEstimates,
@@ -95,6 +98,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        return 128 + signal.SIGINT
     return 0
 
 
@@ -232,7 +237,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         replace_table(rows, args.save)
         return
-    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    line = F.to_json(F.struct("*"), _PRINT_OPTIONS)
     for row in rows.select(line).toLocalIterator():
         print(row[0])
 

@@ -42,17 +42,6 @@ _CLOCK_FORMAT = "d/MMM/yyyy:H:m:s"
 _WITH_OFFSET = r"^[^ ]*+ [+-](0\d|1[0-7])[0-5]\d\z"
 
 
-def captured_groups(line: Column, layout: str, group_count: int) -> Column:
-    """Match a layout once and return its groups at positions 1 to ``group_count`` of an array.
-
-    ``regexp_extract`` would run the pattern again for every group. Here the match is rewritten
-    with line feeds between its groups and then split, which is safe because a line holds no line
-    feed. A line that does not match gives an array without those positions.
-    """
-    groups = "".join(f"\n${number}" for number in range(1, group_count + 1))
-    return F.split(F.regexp_replace(line, f"(?s)^{layout}", f"{groups}\n"), "\n")
-
-
 def wall_clock_time(logged: Column) -> Column:
     """A logged time without its offset, taken as UTC; null unless it is a real time."""
     clock = F.substring_index(logged, " ", 1)

@@ -1,8 +1,8 @@
 """Strict JSON for message payloads.
 
 Nearly all payloads are plain: exactly the seven fields in their order, well typed and free of
-escapes. One pattern proves that, and their fields can then be cut out at a fraction of the cost of
-a JSON parser. All other payloads go through ``from_json``. Both ways give the same result.
+escapes. One pass of one pattern both proves that and cuts out their fields. Any other payload
+takes two passes of the JSON parser, to check it and to read it. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -13,17 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from floodgauge.functions.patterns import captured_groups
 from floodgauge.schemas import EVENT_FIELDS, EVENT_TYPES
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _PLAIN_VALUES = {
-    "string": r'"[ !#-\[\]-~]*+"',
+    "string": r"[ !#-\[\]-~]*+",
     "int": r"[1-9]\d{0,8}+",
     "double": r"(?:0|[1-9]\d{0,8}+)(?:\.\d{1,6}+)?",
 }
-_PLAIN_MEMBERS = [f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in EVENT_TYPES.items()]
-_PLAIN_PAYLOAD = r"^\{" + ", ?".join(_PLAIN_MEMBERS) + r"\}\z"
 
 # Random, so that a sender cannot write the seal into a payload.
 _SEAL = f"seal_{secrets.token_hex(8)}"
@@ -38,16 +37,25 @@ def event_json() -> Column:
 
 
 def is_plain(payload: Column) -> Column:
-    """Whether ``plain_field`` can read the payload. Never null."""
-    return payload.isNotNull() & payload.cast("string").rlike(_PLAIN_PAYLOAD)
+    """Whether the payload is plain. Never null."""
+    return payload.isNotNull() & payload.cast("string").rlike(f"^{_plain_layout()}")
 
 
-def plain_field(payload: Column, name: str) -> Column:
-    """One field of a plain payload."""
-    after_name = F.substring_index(payload.cast("string"), f'"{name}":', -1)
-    if _is_text(name):
-        return F.substring_index(F.substring_index(after_name, '"', 2), '"', -1)
-    return F.substring_index(F.substring_index(after_name, ",", 1), "}", 1).cast(EVENT_TYPES[name])
+def plain_parts(payload: Column, fields: Sequence[str]) -> Column:
+    """Cut the given fields out of a payload, for ``was_plain`` and ``plain_field``."""
+    plain_or_anything = f"(?:{_plain_layout(fields)}|.*)"
+    return captured_groups(payload.cast("string"), plain_or_anything, len(fields) + 1)
+
+
+def was_plain(parts: Column) -> Column:
+    """Whether the parts came from a plain payload. Never null."""
+    return F.get(parts, 1).eqNullSafe("{")
+
+
+def plain_field(parts: Column, fields: Sequence[str], name: str) -> Column:
+    """One of the fields that were cut out of a plain payload."""
+    position = sorted(fields, key=EVENT_FIELDS.index).index(name)
+    return F.get(parts, position + 2).try_cast(EVENT_TYPES[name])
 
 
 def is_json_object(payload: Column) -> Column:
@@ -113,5 +121,15 @@ def member_type(value: Column) -> Column:
     )
 
 
+def _plain_layout(fields: Sequence[str] = ()) -> str:
+    """The pattern of a plain payload, with groups for its opening brace and the given fields."""
+    members = []
+    for name, kind in EVENT_TYPES.items():
+        value = f"({_PLAIN_VALUES[kind]})" if name in fields else _PLAIN_VALUES[kind]
+        quote = '"' if _is_text(name) else ""
+        members.append(f'"{name}": ?{quote}{value}{quote}')
+    return r"(\{)" + ", ?".join(members) + r"\}\z"
+
+
 def _is_text(name: str) -> bool:
     return EVENT_TYPES[name] == "string"

@@ -18,6 +18,7 @@ from floodgauge.sources.scratch import materialize
 
 _DAY_H = 24
 _WEEK_D = 7
+_LEVEL_HOURS = 4 * _WEEK_D * _DAY_H
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ def fit_rhythm(hours: DataFrame, coverage: float = 0.9) -> Rhythm:
     """Fit on ``hour`` and ``request_count``, so that the bound covers ``coverage`` of the hours.
 
     Each hour of the day borrows from its two neighbours, and a weekday that was seen only a few
-    times keeps a factor close to 1. Both steady the fit on short histories.
+    times keeps a factor close to 1. Both steady the fit on short histories. The overall level and
+    the bound come from the last four weeks, so that they follow a site that grows or shrinks.
     """
     hour, count = F.col("hour"), F.col("request_count")
     pooled = hours.withColumn("hour", F.explode(F.array(hour - 1, hour, hour + 1)))
@@ -54,13 +56,17 @@ def fit_rhythm(hours: DataFrame, coverage: float = 0.9) -> Rhythm:
     overall = sum(usual.values()) / max(len(usual), 1)
     rhythm = Rhythm(tuple(float(usual.get(number, overall)) for number in range(_DAY_H)))
 
-    ratio = F.percentile_approx((count + 1) / (rhythm.forecast(hour) + 1), 0.5)
+    ratio = _usual_ratio(rhythm)
     trust = F.count("*") / (F.count("*") + _DAY_H)
     factors = dict(hours.groupBy(_weekday(hour)).agg(1 + (ratio - 1) * trust).collect())
     rhythm = replace(rhythm, weekly=tuple(factors.get(day, 1.0) for day in range(_WEEK_D)))
 
+    recent = hours.orderBy(hour.desc()).limit(_LEVEL_HOURS)
+    level = recent.agg(_usual_ratio(rhythm)).first()[0] or 1.0
+    rhythm = replace(rhythm, daily=tuple(level * usual_count for usual_count in rhythm.daily))
+
     surprise = (count - rhythm.forecast(hour)) / rhythm.noise(hour)
-    headroom = hours.agg(F.percentile_approx(surprise, coverage)).first()[0]
+    headroom = recent.agg(F.percentile_approx(surprise, coverage)).first()[0]
     return replace(rhythm, headroom=max(headroom or 0.0, 0.0))
 
 
@@ -89,6 +95,12 @@ def backtest_forecast(requests: DataFrame, max_hours: int = _DAY_H * _WEEK_D) ->
     return report_quality(forecasts, quality.first().asDict())
 
 
+def _usual_ratio(rhythm: Rhythm) -> Column:
+    """Aggregate: the median ratio of the true count to the forecast."""
+    ratio = (F.col("request_count") + 1) / (rhythm.forecast(F.col("hour")) + 1)
+    return F.percentile_approx(ratio, 0.5)
+
+
 def _hour_of_day(hour: Column) -> Column:
     return F.pmod(hour, F.lit(_DAY_H)).cast("int")
 

@@ -49,7 +49,7 @@ def fit_scorer(
         if not has_both_labels(examples):
             constants = {"count": F.lit(1), **{name: F.lit(0) for name in names}}
             examples = spark.range(2, numPartitions=1).toDF("label").withColumns(constants)
-        estimator = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count")
+        estimator = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, weightCol="count")
         model = estimator.fit(with_features(examples, list(map(F.col, names))))
     model.save(model_path)
     return model

@@ -16,6 +16,10 @@ from floodgauge.plans.inputs import load_requests
 from floodgauge.sources.scratch import materialize
 from floodgauge.sources.tables import empty_table, load_table
 
+# A clustering is good enough once it leaves at most this share of the scatter.
+_GOOD_FIT = 0.45
+_MOST_FITS = 4
+
 
 def cluster_addresses(events: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
     """Group addresses by their volume and their shares of images, failures and POST requests.
@@ -61,13 +65,20 @@ def _with_cluster(rows: DataFrame, features: Sequence[Column], most: int, seed:
 
     Spark's k-means fails if it starts with fewer than ``k`` different centres. So ``k`` is at most
     the number of different points, and seeding gets enough steps to add one centre in each.
+    A fit that is stuck in a poor local optimum is tried again from other seeds.
     """
     k = rows.select(F.array(*features)).distinct().limit(most).count()
     if k < 2:
         return rows.withColumn("cluster_no", F.lit(0))
     points = with_features(rows, features)
-    estimator = KMeans(k=k, initSteps=k, maxIter=100, tol=0.01, seed=seed)
-    return estimator.setPredictionCol("cluster_no").fit(points.select("features")).transform(points)
+    scatter = rows.agg(F.sum(_squared_length(features))).first()[0]
+    estimator = KMeans(k=k, initSteps=k, maxIter=100, tol=0.01, predictionCol="cluster_no")
+    fits = []
+    for attempt in range(_MOST_FITS):
+        fits.append(estimator.setSeed(seed + attempt).fit(points.select("features")))
+        if fits[-1].summary.trainingCost <= _GOOD_FIT * scatter:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
 
 def _moments(rows: DataFrame, features: Sequence[Column]) -> tuple[list[float], np.ndarray]:

@@ -12,11 +12,11 @@ from floodgauge.functions.log_lines import (
     COMBINED_LAYOUT,
     STRICT_FIELDS,
     STRICT_LAYOUT,
-    captured_groups,
     wall_clock_time,
     zone_offset_seconds,
 )
 from floodgauge.functions.numbers import or_zero
+from floodgauge.functions.patterns import captured_groups
 from floodgauge.functions.times import MICROS, add_seconds, iso_text, micros_between
 from floodgauge.operators.ordered import fold_earlier_rows, latest, total
 from floodgauge.operators.projection import computed_once

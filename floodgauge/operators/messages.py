@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from floodgauge.functions.payloads import (
     event_field,
     event_json,
-    is_plain,
     parsed_event,
     plain_field,
+    plain_parts,
+    was_plain,
 )
 from floodgauge.operators.events import counted_requests
 from floodgauge.operators.projection import computed_once
@@ -33,14 +34,15 @@ def decode_json(
     fields; a mistyped number is null on its own. ``quoted_gaps`` also accepts a ``delta_t`` in
     quotes, which is how ``encode_json`` has to write one that is not finite.
     """
-    payload, plain = F.col("payload"), F.col("_plain")
-    checked = computed_once(messages, "_plain", is_plain(payload))
-    parsed = computed_once(checked, "_parsed", F.when(~plain, parsed_event(payload, fields)))
+    payload, parts = F.col("payload"), F.col("_parts")
+    plain = was_plain(parts)
+    cut = computed_once(messages, "_parts", plain_parts(payload, fields))
+    parsed = computed_once(cut, "_parsed", F.when(~plain, parsed_event(payload, fields)))
     event = F.col("_parsed")
 
     def field(name: str) -> Column:
         parsed_value = event_field(event, name, quoted_gaps)
-        return F.when(plain, plain_field(payload, name)).otherwise(parsed_value).alias(name)
+        return F.when(plain, plain_field(parts, fields, name)).otherwise(parsed_value).alias(name)
 
     malformed = (~plain & event.isNull()).alias("malformed")
     return parsed.select(*messages.columns, *map(field, fields), malformed)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.operators.logs import event_record, inspect_lines, inter_arrival, parse_stats
 from floodgauge.schemas import NUMBERED_EVENT_SCHEMA
+from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
 from floodgauge.sources.tables import load_table
 from floodgauge.sources.text_files import (
@@ -36,10 +37,11 @@ def preprocess(spark: SparkSession, log_path: str, event_path: str) -> LineCount
     files of the output.
     """
     lines = scan_log_text(spark, log_path)
+    target = Location(spark, event_path).replaceable("json")
     with working_folder(spark) as folder:
         inspected = materialize(inspect_lines(lines).drop("raw_line", "size_text"), folder)
         valid = inspected.where(F.col("event_time").isNotNull())
-        sink_jsonl(event_record(inter_arrival(valid, file_order())), event_path)
+        sink_jsonl(event_record(inter_arrival(valid, file_order())), target)
         return LineCounts(**parse_stats(inspected).first().asDict())
 
 

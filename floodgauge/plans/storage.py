@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import DAY_S, period_no
 from floodgauge.operators.alerts import clean_metrics
 from floodgauge.operators.events import filter_requests, timed_events, with_event_time
 from floodgauge.operators.logs import valid_lines
@@ -15,7 +14,7 @@ from floodgauge.operators.windows import tally_windows
 from floodgauge.schemas import NUMBERED_EVENT_SCHEMA
 from floodgauge.sources.batch_table import BatchTable
 from floodgauge.sources.filesystem import Location
-from floodgauge.sources.merge_table import MergeTable
+from floodgauge.sources.merge_table import ByTime, MergeTable
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
 from floodgauge.sources.tables import load_table, read_or_empty, replace_table
 
@@ -83,7 +82,7 @@ class WindowCountStore:
         self._counts = MergeTable(
             Location(spark, path) / "counts",
             "window_start timestamp, request_count bigint, file_count bigint",
-            period_no("window_start", DAY_S),
+            ByTime("window_start"),
         )
         self._file_names = BatchTable(Location(spark, path) / "files", "log_file string")
 
@@ -130,7 +129,7 @@ class CompactMetrics:
         self._table = MergeTable(
             Location(spark, path),
             "run_id bigint, window_end timestamp, request_count bigint, last_batch_id bigint",
-            period_no("window_end", DAY_S),
+            ByTime("window_end"),
         )
 
     def load(self, metrics: DataFrame) -> None:

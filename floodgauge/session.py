@@ -7,6 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch of the larger jobs uses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 _TIME_ZONE = "spark.sql.session.timeZone"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -15,7 +23,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session in UTC. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("floodgauge").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("floodgauge").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return prepared(builder.config(map=dict(settings or {})).getOrCreate())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floodgauge.sources.filesystem import Location
-from floodgauge.sources.tables import empty_table, read_or_empty
+from floodgauge.sources.tables import read_or_empty
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """All stored rows with their ``batch_id``; none if nothing was written yet."""
-        return read_or_empty(self.location, self._stored_schema)
+        return read_or_empty(self.location, f"{self.schema}, batch_id bigint")
 
     def newest(self, key: str) -> DataFrame:
         """For a table that logs changes: the row that was stored last for each key."""
@@ -43,15 +42,3 @@ class BatchTable:
     def batch_ids(self) -> list[int]:
         """The batches that stored rows, oldest first."""
         return self.location.numbers("batch_id")
-
-    def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
-        """The rows of some stored batches, without listing the files of all others."""
-        spark, path = self.location.spark, self.location.path
-        if not batch_ids:
-            return empty_table(spark, self._stored_schema)
-        reader = spark.read.schema(self._stored_schema).option("basePath", path)
-        return reader.parquet(*[f"{path}/batch_id={batch_id}" for batch_id in batch_ids])
-
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, batch_id bigint"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -41,13 +42,13 @@ class Location:
             raise FileNotFoundError(f"{description} not found: {self.path}")
         return self.path
 
-    def replaceable(self) -> str:
-        """Return the path if overwriting it can only replace a job's earlier output.
+    def replaceable(self, extension: str) -> str:
+        """Return the path if overwriting it can only replace earlier output of that file type.
 
         Spark's overwrite mode empties whatever it is pointed at, so a mistyped output path could
         otherwise wipe the input.
         """
-        foreign = [name for name in self.names() if not name.startswith("part-")]
+        foreign = [name for name in self.names() if not fnmatchcase(name, f"part-*.{extension}")]
         if foreign:
             raise FileExistsError(f"refusing to replace {self.path}: it holds {foreign[0]!r}")
         return self.path

@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from floodgauge.functions.times import DAY_S, period_no
 from floodgauge.session import prepared
 from floodgauge.sources.filesystem import Location, OwnedFolder
 from floodgauge.sources.scratch import materialize, working_folder
@@ -18,21 +21,43 @@ from floodgauge.sources.tables import empty_table
 _LOADS_KEPT = 100
 
 
+@dataclass(frozen=True)
+class ByTime:
+    """One partition per period of a time column. Shorter periods make loads rewrite less."""
+
+    column: str
+    period_s: int = DAY_S
+
+    def number(self) -> Column:
+        """The partition of a row."""
+        return period_no(self.column, self.period_s)
+
+
+@dataclass(frozen=True)
+class ByHash:
+    """A fixed number of partitions, for a table whose keys have nothing to do with time."""
+
+    column: str
+    buckets: int
+
+    def number(self) -> Column:
+        """The partition of a row."""
+        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
+
+
 class MergeTable:
     """A table that one writer changes in numbered loads.
 
     A load rewrites only the partitions that it touches, into a new folder. It takes effect when
     its small commit file appears, which says where each partition now lies. An interrupted load
     therefore leaves the earlier table as it was, and a load number is never applied twice.
-
-    ``partition`` is an integer expression over the table's columns with few values, such as a day.
     """
 
-    def __init__(self, location: Location, schema: str, partition: Column):
+    def __init__(self, location: Location, schema: str, partitioning: ByTime | ByHash):
         self._spark = prepared(location.spark)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._partition = partition
+        self._partitioning = partitioning
         self._data = (location / "data").make_folder()
         self._commits = (location / "commits").make_folder()
         self._written: dict[str, OwnedFolder] = {}
@@ -40,7 +65,10 @@ class MergeTable:
         self._folders: dict[int, str] = {}
         self.last_load = max(self._commits.numbers("load"), default=-1)
         if self.last_load >= 0:
-            self._folders = dict(json.loads((self._commits / f"load={self.last_load}").read_text()))
+            commit = json.loads((self._commits / f"load={self.last_load}").read_text())
+            if commit["partitioning"] != asdict(partitioning):
+                raise ValueError(f"{location.path} is partitioned by {commit['partitioning']}")
+            self._folders = dict(commit["folders"])
 
     @property
     def partitions(self) -> list[int]:
@@ -67,7 +95,7 @@ class MergeTable:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that the given rows belong to."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+        return {row[0] for row in rows.select(self._partitioning.number()).distinct().collect()}
 
     def merge(
         self,
@@ -99,7 +127,7 @@ class MergeTable:
         folder = OwnedFolder(self._data, f"load-{load_no}")
         name = folder.path.rpartition("/")[2]
         self._written[name] = folder
-        partitioned = rows.select(*self._columns, self._partition.alias("part"))
+        partitioned = rows.select(*self._columns, self._partitioning.number().alias("part"))
         partitioned.hint("rebalance", "part").write.partitionBy("part").parquet(
             folder.path, mode="append"
         )
@@ -108,7 +136,8 @@ class MergeTable:
         if kept.keys() & written.keys():
             raise ValueError("rows belong to stored partitions that are not being replaced")
         folders = kept | written
-        self._commits.add_text(f"load={load_no}", json.dumps(sorted(folders.items())))
+        commit = {"partitioning": asdict(self._partitioning), "folders": sorted(folders.items())}
+        self._commits.add_text(f"load={load_no}", json.dumps(commit))
         self._folders, self.last_load = folders, load_no
         self._remove_replaced_folders()
 

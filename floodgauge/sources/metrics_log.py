@@ -15,6 +15,7 @@ from floodgauge.sources.filesystem import Location
 from floodgauge.sources.tables import empty_table, read_or_empty
 
 _ROW_SCHEMA = "window_start string, window_end string, hits bigint"
+_LOG_SCHEMA = f"{_ROW_SCHEMA}, run_id bigint, batch_id bigint"
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,13 @@ class MetricsLog:
 
     def metrics(self) -> DataFrame:
         """The logs of all runs; no rows if the detector has never run."""
-        return read_or_empty(self._metrics, f"{_ROW_SCHEMA}, run_id bigint, batch_id bigint")
+        return read_or_empty(self._metrics, _LOG_SCHEMA)
+
+    def batches(self, run: Run, batch_ids: Collection[int]) -> DataFrame:
+        """One or more logged batches of a run, read without listing the files of all others."""
+        folder = self.of_run(run).location.path
+        reader = self._spark.read.schema(_LOG_SCHEMA).option("basePath", self._metrics.path)
+        return reader.parquet(*[f"{folder}/batch_id={batch_id}" for batch_id in batch_ids])
 
     def of_run(self, run: Run) -> BatchTable:
         """The log of one run."""

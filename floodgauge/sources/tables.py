@@ -57,7 +57,7 @@ def read_or_empty(location: Location, schema: str) -> DataFrame:
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table in place of earlier output, and return what is stored."""
     spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(Location(spark, path).replaceable())
+    rows.write.mode("overwrite").parquet(Location(spark, path).replaceable("parquet"))
     return spark.read.schema(rows.schema).parquet(path)
 
 

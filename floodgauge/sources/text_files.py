@@ -43,7 +43,7 @@ def scan_jsonl(spark: SparkSession, path: str, schema: str | None = EVENT_SCHEMA
 
 def sink_jsonl(events: DataFrame, path: str) -> None:
     """Write one JSON object per line, nulls included, in place of earlier output."""
-    target = Location(events.sparkSession, path).replaceable()
+    target = Location(events.sparkSession, path).replaceable("json")
     events.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
 
 

@@ -1,10 +1,14 @@
 """Live tables about single addresses, in which late messages count too.
 
-As in ``site_tables``, history lives in stored tables rather than in Spark's state.
+As in ``site_tables``, history lives in stored tables rather than in Spark's state. These tables
+grow with the traffic, and a micro-batch rewrites the periods of ``period_s`` seconds that it
+touches. On a busy topic, choose minutes rather than the default of a day.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ from floodgauge.plans.inputs import load_networks
 from floodgauge.plans.sessions import SESSION_GAP_S
 from floodgauge.profiles import WINDOW_S
 from floodgauge.sources.filesystem import Location
-from floodgauge.sources.merge_table import MergeTable
+from floodgauge.sources.merge_table import ByHash, ByTime, MergeTable
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
 from floodgauge.sources.tables import load_table
 from floodgauge.streaming.playback import stored_in_waves
@@ -38,21 +42,23 @@ class Blocklist(TopicJob):
         output: str,
         networks: DataFrame,
         limit: int = 50,
+        period_s: int = DAY_S,
         buckets: int = 8,
     ):
         self._spark = spark
         self._networks = networks
         self._limit = limit
+        self._reach = math.ceil(WINDOW_S / period_s)
         self._slots = MergeTable(
             Location(spark, output) / "slots",
             "slot_start timestamp, ip string, request_count bigint",
-            period_no("slot_start", DAY_S),
+            ByTime("slot_start", period_s),
         )
         self._blocked = MergeTable(
             Location(spark, output) / "blocklist",
             "ip string, first_breach timestamp, last_breach timestamp, "
             "breach_windows bigint, peak_count bigint",
-            F.pmod(F.xxhash64("ip"), F.lit(buckets)),
+            ByHash("ip", buckets),
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
@@ -79,9 +85,8 @@ class Blocklist(TopicJob):
 
     def _offenders(self, added: DataFrame) -> DataFrame:
         """What a merged batch adds to the list. A breach counts when it first passes the limit."""
-        edges = F.array(*[add_seconds("slot_start", shift) for shift in (-WINDOW_S, WINDOW_S)])
-        days = self._slots.partitions_of(added.select(F.explode(edges).alias("slot_start")))
-        slots = self._slots.read(days).unionByName(
+        periods = _widened(self._slots.last_written, self._reach, self._reach)
+        slots = self._slots.read(periods).unionByName(
             added.withColumnRenamed("request_count", "added"), allowMissingColumns=True
         )
         tallies = {name: Tally(or_zero(name)) for name in ("request_count", "added")}
@@ -100,16 +105,19 @@ class Blocklist(TopicJob):
 
 
 class LiveSessions(TopicJob):
-    """Each address's visits, filed under the day on which they end. A late message may join two."""
+    """Each address's visits, filed under the time of their end. A late message may join two."""
 
-    def __init__(self, spark: SparkSession, output: str, gap_s: int = SESSION_GAP_S):
+    def __init__(
+        self, spark: SparkSession, output: str, gap_s: int = SESSION_GAP_S, period_s: int = DAY_S
+    ):
         self._spark = spark
         self._gap_s = gap_s
+        self._reach = math.ceil(2 * gap_s / period_s)
         self._sessions = MergeTable(
             Location(spark, output),
             "ip string, session_start timestamp, session_end timestamp, "
             "request_count bigint, failed_count bigint",
-            period_no("session_end", DAY_S),
+            ByTime("session_end", period_s),
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
@@ -119,31 +127,31 @@ class LiveSessions(TopicJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Join the batch to the stored visits.
 
-        Requests within one gap-long period always share a visit. After counting them per period,
-        even the busiest address has only a few rows an hour.
+        Requests within one slot as long as the gap always share a visit. After counting them per
+        slot, even the busiest address has only a few rows an hour.
         """
-        periods = by_slot(batch, "ip", slot_s=self._gap_s).agg(
+        slots = by_slot(batch, "ip", slot_s=self._gap_s).agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
             F.count("*").alias("request_count"),
             F.count_if(is_failed(F.col("status"))).alias("failed_count"),
         )
         with working_folder(self._spark) as folder:
-            pieces = materialize(periods.drop("slot_start"), folder)
-            days = self._affected_days(pieces)
-            spans = self._sessions.read(days).unionByName(pieces)
-            self._sessions.replace(batch_id, days, self._joined(spans))
+            pieces = materialize(slots.drop("slot_start"), folder)
+            periods = self._affected_periods(pieces)
+            spans = self._sessions.read(periods).unionByName(pieces)
+            self._sessions.replace(batch_id, periods, self._joined(spans))
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
-    def _affected_days(self, pieces: DataFrame) -> set[int]:
-        """The days of the new pieces and of the stored visits that they may reach."""
-        days = self._sessions.partitions_of(pieces)
-        first_day = min(days, default=0) - 2 * self._gap_s // DAY_S - 1
-        others = {day for day in self._sessions.partitions if day >= first_day} - days
-        if not days or not others:
-            return days
+    def _affected_periods(self, pieces: DataFrame) -> set[int]:
+        """The periods of the new pieces and of the stored visits that they may reach."""
+        own = self._sessions.partitions_of(pieces)
+        earliest = min(own, default=math.inf) - self._reach
+        others = {period for period in self._sessions.partitions if period >= earliest} - own
+        if not others:
+            return own
         reach = pieces.groupBy("ip").agg(
             add_seconds(F.min("session_start"), -self._gap_s).alias("reach_from"),
             add_seconds(F.max("session_end"), self._gap_s).alias("reach_to"),
@@ -153,7 +161,7 @@ class LiveSessions(TopicJob):
             .join(reach, "ip")
             .where("session_end >= reach_from AND session_start <= reach_to")
         )
-        return days | self._sessions.partitions_of(reached)
+        return own | self._sessions.partitions_of(reached)
 
     def _joined(self, spans: DataFrame) -> DataFrame:
         open_spans = spans.withColumn("open_until", add_seconds("session_end", self._gap_s))
@@ -176,22 +184,26 @@ class LoginTakeovers(TopicJob):
     _MESSAGE = ("partition_no", "offset_no")
 
     def __init__(
-        self, spark: SparkSession, output: str, within_s: int = 300, min_failures: int = 5
+        self,
+        spark: SparkSession,
+        output: str,
+        within_s: int = 300,
+        min_failures: int = 5,
+        period_s: int = DAY_S,
     ):
-        if not 0 < within_s <= DAY_S:
-            raise ValueError("failures can be looked for up to one day back")
+        self._period_s = period_s
         self._within_s = within_s
         self._min_failures = min_failures
         login = "partition_no bigint, offset_no bigint, ip string, url string"
         self._attempts = MergeTable(
             Location(spark, output) / "attempts",
             f"{login}, event_time timestamp, failures bigint",
-            period_no("event_time", DAY_S),
+            ByTime("event_time", period_s),
         )
         self._alerts = MergeTable(
             Location(spark, output) / "alerts",
             f"{login}, success_at timestamp, failure_count bigint",
-            period_no("success_at", DAY_S),
+            ByTime("success_at", period_s),
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
@@ -207,10 +219,11 @@ class LoginTakeovers(TopicJob):
         changed = self._attempts.last_written
         if not changed:
             return
-        days = changed | {day + 1 for day in changed}
-        attempts = self._attempts.read(days | {day - 1 for day in changed})
-        alerts = self._takeovers(attempts).where(period_no("success_at", DAY_S).isin(*days))
-        self._alerts.replace(batch_id, days, alerts)
+        reach = math.ceil(self._within_s / self._period_s)
+        affected = _widened(changed, 0, reach)
+        alerts = self._takeovers(self._attempts.read(_widened(changed, reach, reach)))
+        is_affected = period_no("success_at", self._period_s).isin(affected)
+        self._alerts.replace(batch_id, affected, alerts.where(is_affected))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -236,6 +249,10 @@ class LoginTakeovers(TopicJob):
         return successes.withColumnRenamed("event_time", "success_at").join(suspicious, instant)
 
 
+def _widened(periods: set[int], back: int, ahead: int) -> set[int]:
+    return {period + step for period in periods for step in range(-back, ahead + 1)}
+
+
 def stream_client_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live blocklist of untrusted addresses that exceeded the per-address rate."""
     blocklist = Blocklist(spark, result_folder(spark).path, load_networks(spark, data_dir))

@@ -118,7 +118,10 @@ def logged_by_delivery(messages: DataFrame, profile: Profile = CURRENT) -> DataF
 
 
 def reconcile(recount: DataFrame, threshold: int = THRESHOLD, **logs: DataFrame) -> DataFrame:
-    """The windows whose final count in any profile's log differs from a batch recount."""
+    """The windows whose final count in any profile's log differs from a batch recount.
+
+    Each named log gives a column ``NAME_count``. ``anomaly_lost`` is judged on the first log.
+    """
     counts = recount.select("window_start", F.col("request_count").alias("batch_count"))
     streamed = [f"{name}_count" for name in logs]
     for column, logged in zip(streamed, logs.values()):

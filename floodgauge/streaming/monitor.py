@@ -31,7 +31,7 @@ from floodgauge.plans.publishing import DRILL_START
 from floodgauge.profiles import CURRENT, INITIAL, Profile, profile_named
 from floodgauge.sources.metrics_log import MetricsLog
 from floodgauge.sources.scratch import result_folder
-from floodgauge.sources.tables import load_table
+from floodgauge.sources.tables import empty_table, load_table
 from floodgauge.sources.topics import DELIVERY, Topic, as_messages
 from floodgauge.streaming.detector import detector_on, start_detector
 from floodgauge.streaming.playback import play_back
@@ -66,25 +66,23 @@ class StatusPoller:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        log = MetricsLog(spark, output)
-        self._run = log.current_run()
+        self._log = MetricsLog(spark, output)
+        self._run = self._log.current_run()
         self._profile = profile_named(self._run.profile)
-        self._table = log.of_run(self._run)
-        self._rules = run_rules(
-            parameter_table(spark, ("run_id", "profile"), [(self._run.run_id, self._run.profile)])
-        )
+        self._rules = run_rules(self._log.runs().where(F.col("run_id") == self._run.run_id))
         self._last_batch = -1
         self._served_batches: list[int] = []
         self._status = Status("waiting", None, None, None, None, 0, 0, 0)
 
     def poll(self) -> Status:
         """The run's status as of now."""
-        new_batches = [batch for batch in self._table.batch_ids() if batch > self._last_batch]
+        batch_ids = self._log.of_run(self._run).batch_ids()
+        new_batches = [batch for batch in batch_ids if batch > self._last_batch]
         if not new_batches:
             return self._status._replace(anomalous_windows=0)
-        logged = self._table.read_batches([*self._served_batches, *new_batches])
+        logged = self._log.batches(self._run, [*self._served_batches, *new_batches])
         series = (
-            clean_metrics(logged.withColumn("run_id", F.lit(self._run.run_id)))
+            clean_metrics(logged)
             .groupBy("run_id", "window_end")
             .agg(F.max("request_count").alias("request_count"), F.max("batch_id").alias("batch_id"))
         )
@@ -218,4 +216,7 @@ def live_topic_alerting(spark: SparkSession, data_dir: str) -> DataFrame:
                     halves.release()
                 if status.batches_read == len(halves.deliveries):
                     break
-    return spark.createDataFrame(list(shown.values()), _STATUS_SCHEMA)
+    statuses = empty_table(spark, _STATUS_SCHEMA)
+    if shown:
+        statuses = statuses.union(parameter_table(spark, Status._fields, shown.values()))
+    return statuses

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import DAY_S, MINUTE_S, floor_time, period_no
+from floodgauge.functions.times import DAY_S, MINUTE_S, floor_time
 from floodgauge.operators.episodes import merge_anomalies
 from floodgauge.operators.messages import counted_messages
 from floodgauge.operators.networks import with_network
@@ -17,7 +17,7 @@ from floodgauge.operators.windows import slot_counts, window_counts
 from floodgauge.plans.inputs import load_networks
 from floodgauge.profiles import THRESHOLD, WINDOW_S
 from floodgauge.sources.filesystem import Location
-from floodgauge.sources.merge_table import MergeTable
+from floodgauge.sources.merge_table import ByTime, MergeTable
 from floodgauge.sources.scratch import result_folder
 from floodgauge.sources.tables import load_table
 from floodgauge.streaming.playback import stored_in_waves
@@ -34,7 +34,7 @@ class NetworkTraffic(TopicJob):
         self._counts = MergeTable(
             Location(spark, output),
             "minute_start timestamp, owner_name string, request_count bigint",
-            period_no("minute_start", DAY_S),
+            ByTime("minute_start"),
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
@@ -60,13 +60,13 @@ class Incidents(TopicJob):
         self._slots = MergeTable(
             Location(spark, output) / "slots",
             "slot_start timestamp, request_count bigint",
-            period_no("slot_start", DAY_S),
+            ByTime("slot_start"),
         )
         self._incidents = MergeTable(
             Location(spark, output) / "incidents",
             "episode_start timestamp, episode_end timestamp, "
             "window_count bigint, peak_count bigint",
-            period_no("episode_start", _INCIDENT_PARTITION_S),
+            ByTime("episode_start", _INCIDENT_PARTITION_S),
         )
 
     def select(self, messages: DataFrame) -> DataFrame:

@@ -8,24 +8,27 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from floodgauge.functions.numbers import floor_div
 from floodgauge.plans.storage import EventArchive, WindowCountStore
 from floodgauge.sources import merge_table
 from floodgauge.sources.batch_table import BatchTable
 from floodgauge.sources.filesystem import Location
-from floodgauge.sources.merge_table import MergeTable
+from floodgauge.sources.merge_table import ByTime, MergeTable
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
-from tests.builders import event, frame, log_line, numbered, rows_of
+from tests.builders import at, event, frame, log_line, numbered, rows_of
 
-SCHEMA = "key bigint, value bigint"
+SCHEMA = "key timestamp, value bigint"
 
 
-def open_table(spark, folder: Path) -> MergeTable:
-    return MergeTable(Location(spark, folder), SCHEMA, floor_div(F.col("key"), 10))
+def open_table(spark, folder: Path, period_s: int = 10) -> MergeTable:
+    return MergeTable(Location(spark, folder), SCHEMA, ByTime("key", period_s))
+
+
+def keyed(spark, rows: list[tuple]):
+    return frame(spark, SCHEMA, [(at(key), value) for key, value in rows])
 
 
 def add(spark, table: MergeTable, load_no: int, *rows: tuple) -> None:
-    table.merge(load_no, frame(spark, SCHEMA, rows), ["key"], value=F.sum)
+    table.merge(load_no, keyed(spark, rows), ["key"], value=F.sum)
 
 
 def test_a_load_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -45,6 +48,12 @@ def test_a_load_number_is_applied_once(spark, tmp_path):
     assert rows_of(open_table(spark, tmp_path).read()) == [(1, 1)]
 
 
+def test_a_table_keeps_its_partitioning(spark, tmp_path):
+    add(spark, open_table(spark, tmp_path), 0, (1, 1))
+    with pytest.raises(ValueError, match="partitioned by"):
+        open_table(spark, tmp_path, period_s=60)
+
+
 def test_an_interrupted_load_leaves_the_earlier_table(spark, tmp_path):
     table = open_table(spark, tmp_path)
     add(spark, table, 0, (1, 1))
@@ -61,8 +70,8 @@ def test_a_partition_can_be_emptied_but_not_overwritten_by_accident(spark, tmp_p
     table = open_table(spark, tmp_path)
     add(spark, table, 0, (1, 1), (11, 1))
     with pytest.raises(ValueError, match="not being replaced"):
-        table.replace(1, {0}, frame(spark, SCHEMA, [(12, 1)]))
-    table.replace(1, {0}, frame(spark, SCHEMA, []))
+        table.replace(1, {0}, keyed(spark, [(12, 1)]))
+    table.replace(1, {0}, keyed(spark, []))
     assert rows_of(table.read()) == [(11, 1)]
 
 
@@ -84,7 +93,7 @@ def test_a_retried_batch_replaces_itself_and_an_empty_one_adds_nothing(spark, tm
     table = BatchTable(Location(spark, tmp_path / "log"), SCHEMA)
     assert table.read().isEmpty()
     for batch_id, rows in [(0, [(1, 1)]), (1, []), (2, [(1, 2)]), (2, [(1, 2)])]:
-        table.write(frame(spark, SCHEMA, rows), batch_id)
+        table.write(keyed(spark, rows), batch_id)
     assert table.batch_ids() == [0, 2]
     assert rows_of(table.read()) == [(1, 1, 0), (1, 2, 2)]
     assert rows_of(table.newest("key")) == [(1, 2)]

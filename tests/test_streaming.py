@@ -21,6 +21,7 @@ from floodgauge.streaming.client_tables import (
     LiveSessions,
     LoginTakeovers,
     stream_client_blocklist,
+    stream_client_sessions,
     stream_login_takeover,
 )
 from floodgauge.streaming.detector import (
@@ -31,7 +32,7 @@ from floodgauge.streaming.detector import (
 )
 from floodgauge.streaming.ingest import LogIngest, MessageRouter
 from floodgauge.streaming.monitor import Status, live_topic_alerting, watch
-from floodgauge.streaming.playback import play_back
+from floodgauge.streaming.playback import play_back, stored_by_delivery
 from floodgauge.streaming.runner import AVAILABLE_NOW
 from floodgauge.streaming.site_tables import Incidents, NetworkTraffic, stream_incident_upsert
 from floodgauge.streaming.window_alerts import stream_closed_window_alerts
@@ -196,6 +197,23 @@ def test_a_crash_between_two_tables_is_repaired(
     assert_same_rows(run(), SqlTables(awkward_dir).table(expected_sql(query)))
 
 
+@pytest.mark.parametrize(
+    ("job_type", "query"),
+    [
+        (LiveSessions, stream_client_sessions),
+        (LoginTakeovers, stream_login_takeover),
+        (Blocklist, stream_client_blocklist),
+    ],
+)
+def test_short_periods_and_more_batches_give_the_same_table(
+    spark, tmp_path, awkward_dir, job_type, query
+):
+    inputs = [load_networks(spark, awkward_dir)] if job_type is Blocklist else []
+    job = job_type(spark, str(tmp_path), *inputs, period_s=240)
+    stored = stored_by_delivery(job, load_table(spark, awkward_dir, "topic_messages"))
+    assert_same_rows(stored, SqlTables(awkward_dir).table(expected_sql(query)))
+
+
 def after_each_batch(spark, job, *batches) -> list[list[tuple]]:
     tables = []
     for batch_id, batch in enumerate(batches):
