@@ -33,11 +33,10 @@ from floodgauge.sources.topics import Topic, open_topic
 from floodgauge.streaming.attack_scores import AttackScores, train_live_model
 from floodgauge.streaming.client_tables import Blocklist, LiveSessions, LoginTakeovers
 from floodgauge.streaming.detector import start_detector
-from floodgauge.streaming.ingest import LogIngest, MessageRouter
+from floodgauge.streaming.ingest import LogIngest, MessageRouter, TopicRecorder
 from floodgauge.streaming.monitor import run_drill, watch
 from floodgauge.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
 from floodgauge.streaming.site_tables import Incidents, NetworkTraffic
-from floodgauge.streaming.steps import TopicRecorder
 from floodgauge.streaming.window_alerts import BurstClientEstimates, ClosedWindowAlerts
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -81,6 +80,7 @@ _ARGUMENTS = {
     "--networks": {"help": "a Parquet table of network blocks, for the jobs that need one"},
     "--model": {"help": "a model saved by the 'train' command, for attack-scores"},
     "--option": {"action": "append", "metavar": "KEY=VALUE", "help": "a Kafka connector option"},
+    "--set": {"action": "append", "metavar": "NAME=N", "help": "a job parameter, as period_s=600"},
     "--save": {"metavar": "PATH", "help": "write the result as Parquet instead of printing it"},
 }
 
@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_status, "output", "--series", "--save")
     add(_drill, "events", "output", "--profile", "--start", "--save")
     add(_ingest, "logs", "output", "checkpoint", "--trigger")
-    add(_stream, "job", *stream, "--trigger", "--networks", "--model", "--save")
+    add(_stream, "job", *stream, "--trigger", "--networks", "--model", "--set", "--save")
     add(_train, "data_dir", "model")
     add(_query, "name", "data_dir", "--save")
     add(_queries)
@@ -206,7 +206,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         inputs.append(network_index(spark.read.parquet(blocks)))
     if job_type is AttackScores:
         inputs.append(Location(spark, _required(args, "model")).require("model"))
-    job = job_type(spark, args.output, *inputs)
+    parameters = {name: int(value) for name, value in _pairs(args.set).items()}
+    if unknown := parameters.keys() - inspect.signature(job_type).parameters.keys():
+        raise ValueError(f"the {args.job} job has no parameter {min(unknown)!r}")
+    job = job_type(spark, args.output, *inputs, **parameters)
     query = job.start(_topic(spark, args), args.checkpoint, args.trigger or DEFAULT_TRIGGER)
     query.awaitTermination()
     _deliver(job.read(), args)
@@ -243,8 +246,11 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
-    options = dict(option.split("=", 1) for option in args.option or [])
-    return open_topic(spark, args.topic, options)
+    return open_topic(spark, args.topic, _pairs(args.option))
+
+
+def _pairs(assignments: Sequence[str] | None) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments or [])
 
 
 def _start(args: argparse.Namespace) -> datetime:

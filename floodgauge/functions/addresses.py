@@ -18,10 +18,10 @@ def is_address(ip: Column) -> Column:
 
 def address_number(ip: Column) -> Column:
     """The 32-bit value of a dotted address; null if it is not a valid one."""
-    octets = F.split(ip, r"\.")
     number = F.lit(0)
-    for position in range(4):
-        number = number * 256 + F.get(octets, position).try_cast("bigint")
+    for position in range(1, 5):
+        octet = F.substring_index(F.substring_index(ip, ".", position), ".", -1)
+        number = number * 256 + octet.try_cast("bigint")
     return F.when(is_address(ip), number)
 
 

@@ -80,8 +80,3 @@ def add_micros(time: Column | str, micros: Column | int) -> Column:
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier`` in microseconds."""
     return F.unix_micros(later) - F.unix_micros(earlier)
-
-
-def time_steps(first: Column, last: Column, step_s: int) -> Column:
-    """The array of times from ``first`` up to ``last``, ``step_s`` seconds apart."""
-    return F.sequence(first, last, F.make_dt_interval(secs=F.lit(step_s)))

@@ -14,7 +14,7 @@ from floodgauge.functions.times import DAY_S, add_micros, period_no
 from floodgauge.operators.groups import top_per_group
 from floodgauge.operators.labels import usable_reports
 from floodgauge.operators.networks import with_network
-from floodgauge.operators.projection import one_row_each
+from floodgauge.operators.projection import computed_once, one_row_each
 from floodgauge.operators.spans import join_within_spans
 from floodgauge.plans.inputs import load_networks, load_requests
 from floodgauge.sources.scratch import materialize
@@ -114,13 +114,13 @@ def _with_attributes(kinds: DataFrame, networks: DataFrame) -> DataFrame:
     path = url_path("url")
     attributes = {
         "network": F.col("cidr"),
-        "subnet": subnet_text(address_number(F.col("ip"))),
+        "subnet": subnet_text(F.col("address")),
         "section": F.concat(F.regexp_substr(path, F.lit("^/[^/]+/")), F.lit("*")),
         "path": path,
         "query": F.when(F.col("url").contains("?"), query_names("url")),
     }
     return (
-        with_network(kinds, networks)
+        computed_once(with_network(kinds, networks), "address", address_number(F.col("ip")))
         .withColumns(attributes)
         .select("report_id", "requests", *_ATTRIBUTES)
         .withColumn("kind_id", F.monotonically_increasing_id())

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import floor_div
+from floodgauge.operators.groups import with_group_totals
 
 # Sets with a similarity of 0.4 agree on at least one band with probability 0.9999, and sets with
 # a similarity of 0.05 with probability 0.002.
 _BANDS = 360
 _HASHES_PER_BAND = 4
 
+_ITEMS_PER_SHARE = 10_000
 _TILE = 256
 
 
@@ -21,13 +23,9 @@ def candidate_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
     Two groups meet only if they agree on a whole band of their signature. Where many groups do,
     they are matched in tiles of a fixed size, so that no task makes all pairs of a crowded band.
     """
-    minima = [F.min(F.xxhash64("_item", "band", F.lit(no))) for no in range(_HASHES_PER_BAND)]
     in_bucket = Window.partitionBy("bucket")
     placed = (
-        members.select(group, F.xxhash64(item).alias("_item"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .groupBy(group, "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
+        _band_buckets(members.select(group, F.xxhash64(item).alias("item")), group)
         .select(
             group,
             "bucket",
@@ -56,3 +54,21 @@ def candidate_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
         .select("first", "second")
         .distinct()
     )
+
+
+def _band_buckets(members: DataFrame, group: str) -> DataFrame:
+    """One ``bucket`` per group and band.
+
+    Every item is copied once per band. A group's items are therefore brought together first, in
+    shares of a bounded size, so that the copies are reduced again before they are shuffled.
+    """
+    sized = with_group_totals(members, [group], F.count("*").alias("size"))
+    share = F.pmod("item", floor_div(F.col("size"), _ITEMS_PER_SHARE) + 1)
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    minima = [F.min(F.xxhash64("item", "band", F.lit(no))) for no in range(_HASHES_PER_BAND)]
+    return (
+        sized.repartition(tasks, group, share)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .groupBy(group, "band")
+        .agg(F.xxhash64("band", *minima).alias("bucket"))
+    )

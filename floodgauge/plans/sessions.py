@@ -18,7 +18,7 @@ _SESSION = ["ip", "session_start"]
 
 
 def cut_sessions(
-    requests: DataFrame, gap_s: int = SESSION_GAP_S, heavy_requests: int = 200_000
+    requests: DataFrame, gap_s: int = SESSION_GAP_S, heavy_requests: int = 50_000
 ) -> DataFrame:
     """One row per visit, with its size, its breadth, its first and last path and its pace.
 

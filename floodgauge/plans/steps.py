@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.operators import alerts, events, logs, messages, replay, windows
 from floodgauge.operators.ordered import by_number, number_rows
-from floodgauge.plans.inputs import load_metrics, load_requests
+from floodgauge.plans.inputs import load_lines, load_messages, load_metrics, load_requests
 from floodgauge.plans.publishing import DRILL_START, published_events
 from floodgauge.profiles import CURRENT
 from floodgauge.schemas import EVENT_FIELDS, NUMBERED_EVENT_SCHEMA
@@ -25,21 +25,21 @@ def scanned_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as preprocessing reads it from text files, numbered in reading order."""
     with working_folder(spark) as folder:
         files = (folder / "logs").path
-        text_files.export_log(_lines(spark, data_dir), files)
+        text_files.export_log(load_table(spark, data_dir, "access_lines"), files)
         scanned = materialize(text_files.scan_log_text(spark, files))
     return number_rows(scanned, text_files.file_order(), "read_no").select("read_no", "raw_line")
 
 
 def well_shaped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the lines that have the strict layout."""
-    return logs.parse_access_log(_lines(spark, data_dir)).select(
+    return logs.parse_access_log(load_lines(spark, data_dir)).select(
         "line_no", "ip", "original_time", "method", "url", "status", "size_text"
     )
 
 
 def log_line_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged and the parsed time of the lines whose time is a real one."""
-    valid = logs.valid_lines(_lines(spark, data_dir))
+    valid = logs.valid_lines(load_lines(spark, data_dir))
     return valid.select("line_no", "original_time", "event_time")
 
 
@@ -55,7 +55,7 @@ def log_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines the whole log has, and how many of them are valid."""
-    return logs.parse_stats(logs.inspect_lines(_lines(spark, data_dir)))
+    return logs.parse_stats(logs.inspect_lines(load_lines(spark, data_dir)))
 
 
 def written_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def drill_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_and_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events together with those on the topic, which have no ``event_no``."""
-    live = messages.decode_json(load_table(spark, data_dir, "topic_messages"))
+    live = messages.decode_json(load_messages(spark, data_dir))
     return events.union_events(_events(spark, data_dir), live.select(*EVENT_FIELDS))
 
 
@@ -146,7 +146,7 @@ def republished_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven fields that each topic message decodes to."""
-    decoded = messages.decode_json(load_table(spark, data_dir, "topic_messages"))
+    decoded = messages.decode_json(load_messages(spark, data_dir))
     return decoded.select("partition_no", "offset_no", *EVENT_FIELDS)
 
 
@@ -195,10 +195,6 @@ def states_by_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_on_latest(newest_windows(spark, data_dir), _runs(spark, data_dir))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "access_lines")
-
-
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "request_events")
 
@@ -208,7 +204,7 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = materialize(logs.valid_lines(_lines(spark, data_dir)).drop("raw_line"))
+    valid = materialize(logs.valid_lines(load_lines(spark, data_dir)).drop("raw_line"))
     return logs.inter_arrival(valid, by_number("line_no"))
 
 

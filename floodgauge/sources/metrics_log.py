@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
@@ -29,6 +30,7 @@ class Run:
     profile: str
     started_at: str
     position: str | None
+    checkpoint_name: str
 
 
 class MetricsLog:
@@ -53,7 +55,8 @@ class MetricsLog:
     def begin_run(self, profile: str, position: str | None = None) -> Run:
         """Begin a run with an empty log. Earlier runs stay as they are."""
         run_id = max(self._runs.numbers("run"), default=0) + 1
-        run = Run(run_id, profile, datetime.now(timezone.utc).isoformat(), position)
+        started_at = datetime.now(timezone.utc).isoformat()
+        run = Run(run_id, profile, started_at, position, f"run-{run_id}-{uuid.uuid4().hex}")
         self.of_run(run).location.make_folder()
         self._runs.add_text(f"run={run_id}", json.dumps(asdict(run)))
         return run

@@ -9,6 +9,9 @@ from floodgauge.schemas import EVENT_SCHEMA
 from floodgauge.session import prepared
 from floodgauge.sources.filesystem import Location
 
+# By default, a stream silently skips a file that was last changed a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _LOG_FOLDER = "log"
 
 
@@ -22,8 +25,8 @@ def scan_log_text(spark: SparkSession, path: str) -> DataFrame:
 def stream_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Watch a folder for new text files. Apply ``with_line_position`` to each micro-batch."""
     folder = Location(spark, path).require("log folder")
-    text = prepared(spark).readStream.option("recursiveFileLookup", "true").text(folder)
-    return _with_origin(text)
+    reader = prepared(spark).readStream.options(recursiveFileLookup="true", **FILES_OF_ANY_AGE)
+    return _with_origin(reader.text(folder))
 
 
 def with_line_position(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from floodgauge.schemas import TABLE_SCHEMAS
 from floodgauge.session import prepared
 from floodgauge.sources.filesystem import Location, OwnedFolder
+from floodgauge.sources.text_files import FILES_OF_ANY_AGE
 
 DELIVERY = "delivery_no"
 
@@ -101,7 +102,7 @@ class FolderTopic:
 
     def subscribe(self, position: str | None = None) -> DataFrame:
         reader = prepared(self.spark).readStream.schema(TABLE_SCHEMAS["topic_messages"])
-        messages = reader.parquet(self.folder.path)
+        messages = reader.options(**FILES_OF_ANY_AGE).parquet(self.folder.path)
         if position is not None:
             messages = messages.where(F.col(DELIVERY) > int(position))
         return messages.drop(DELIVERY)

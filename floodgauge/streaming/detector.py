@@ -19,7 +19,7 @@ from floodgauge.sources.scratch import result_folder
 from floodgauge.sources.tables import load_table
 from floodgauge.sources.topics import Topic
 from floodgauge.streaming.playback import Playback, Starter, play_back
-from floodgauge.streaming.runner import BACK_TO_BACK, start_batches
+from floodgauge.streaming.runner import BACK_TO_BACK, require_progress, start_batches
 
 # The restart drills interrupt the detector after this many deliveries.
 _DRILL_DELIVERIES = 3
@@ -60,7 +60,7 @@ def start_detector(
 
     By default the current run resumes with its open windows and its watermark. With ``fresh``, a
     new run begins at the topic's newest position, with an empty log and an empty checkpoint. Both
-    are filed under the run's number, so they are always reset together and nothing is deleted.
+    are filed under that run, so they are always reset together and nothing is deleted.
 
     ``trigger`` defaults to the profile's. ``after_write`` is called with the id of every batch.
     """
@@ -70,6 +70,8 @@ def start_detector(
         run = log.begin_run(profile.name, source.newest_position() if fresh else None)
     elif run.profile != profile.name:
         raise ValueError(f"the current run uses {run.profile!r}; start afresh to change profile")
+    run_checkpoint = f"{checkpoint}/{run.checkpoint_name}"
+    require_progress(run_checkpoint, log.of_run(run).read())
 
     def store(changed: DataFrame, batch_id: int) -> None:
         log.append(run, changed, batch_id)
@@ -79,7 +81,7 @@ def start_detector(
     requests = counted_messages(source.subscribe(run.position))
     counts = flatten_windows(stream_sliding_counts(stream_watermark(requests, profile.watermark_s)))
     trigger = trigger or f"{profile.trigger_s} seconds"
-    return start_batches(counts, store, f"{checkpoint}/run={run.run_id}", trigger, "update")
+    return start_batches(counts, store, run_checkpoint, trigger, "update")
 
 
 def detector_on(playback: Playback, output: str, profile: Profile = CURRENT, **options) -> Starter:

@@ -16,7 +16,7 @@ from floodgauge.operators.events import with_event_time
 from floodgauge.operators.logs import inter_arrival, valid_lines
 from floodgauge.operators.messages import decode_json
 from floodgauge.profiles import CURRENT
-from floodgauge.schemas import EVENT_SCHEMA
+from floodgauge.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA
 from floodgauge.sources.batch_table import BatchTable
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
@@ -29,7 +29,13 @@ from floodgauge.sources.text_files import (
     with_line_position,
 )
 from floodgauge.streaming.playback import stored_in_waves
-from floodgauge.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, TopicJob, start_batches
+from floodgauge.streaming.runner import (
+    AVAILABLE_NOW,
+    DEFAULT_TRIGGER,
+    TopicJob,
+    require_progress,
+    start_batches,
+)
 
 _ROUTED = (
     "partition_no bigint, offset_no bigint, arrived_at timestamp, "
@@ -59,6 +65,7 @@ class LogIngest:
         log_name: Callable[[Column], Column] | None = None,
     ) -> StreamingQuery:
         """Watch ``folder``. ``log_name`` names a file's log; by default, by its path in there."""
+        require_progress(checkpoint, self.read())
         name = (log_name or _relative_to(Location(self._spark, folder)))(F.col("file_path"))
         lines = stream_log_text(self._spark, folder).withColumn("log_file", name)
         return start_batches(lines, self.store, checkpoint, trigger)
@@ -118,6 +125,24 @@ class MessageRouter(TopicJob):
         return reduce(DataFrame.union, [table.read().select(*columns) for table in self._routes])
 
 
+class TopicRecorder(TopicJob):
+    """Records a topic as its consumer receives it, so that it can be played back later."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._messages = BatchTable(Location(spark, output), MESSAGE_SCHEMA)
+
+    def select(self, messages: DataFrame) -> DataFrame:
+        return messages
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._messages.write(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        """The recording, in which each micro-batch is one delivery."""
+        recorded = self._messages.read()
+        return recorded.withColumn("delivery_no", recorded["batch_id"].cast("int")).drop("batch_id")
+
+
 def _relative_to(folder: Location) -> Callable[[Column], Column]:
     prefix = f"^.*?{re.escape(folder.absolute_path())}/"
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floodgauge.profiles import CURRENT
+from floodgauge.sources.filesystem import Location
 from floodgauge.sources.topics import Topic
 
 # A trigger is an interval such as "5 seconds", or one of these two.
@@ -40,6 +41,15 @@ def start_batches(
     )
 
 
+def require_progress(checkpoint: str, stored: DataFrame) -> None:
+    """Refuse to add to stored rows without the checkpoint under which they were written.
+
+    A new checkpoint numbers its batches from 0 again, and they would be mistaken for retries.
+    """
+    if not Location(stored.sparkSession, checkpoint).names() and not stored.isEmpty():
+        raise ValueError(f"the output holds rows, but {checkpoint} has no progress to resume")
+
+
 class TopicJob(ABC):
     """A job that keeps stored tables up to date from a topic."""
 
@@ -61,5 +71,6 @@ class TopicJob(ABC):
         self, source: Topic, checkpoint: str, trigger: str = DEFAULT_TRIGGER
     ) -> StreamingQuery:
         """Run the job from the topic's oldest message, or from where ``checkpoint`` left off."""
+        require_progress(checkpoint, self.read())
         stream = self.select(source.subscribe())
         return start_batches(stream, self.store, checkpoint, trigger, self.output_mode)

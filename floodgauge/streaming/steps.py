@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.operators.messages import counted_messages
 from floodgauge.profiles import CURRENT, INITIAL
-from floodgauge.schemas import MESSAGE_SCHEMA
 from floodgauge.sources.batch_table import BatchTable
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import result_folder
@@ -16,28 +15,11 @@ from floodgauge.streaming.detector import (
     stream_sliding_counts,
     stream_watermark,
 )
+from floodgauge.streaming.ingest import TopicRecorder
 from floodgauge.streaming.playback import stored_by_delivery, stored_in_waves
 from floodgauge.streaming.runner import TopicJob
 
 
-class TopicRecorder(TopicJob):
-    """Records a topic as its consumer receives it, so that it can be played back later."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        self._messages = BatchTable(Location(spark, output), MESSAGE_SCHEMA)
-
-    def select(self, messages: DataFrame) -> DataFrame:
-        return messages
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._messages.write(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        """The recording, in which each micro-batch is one delivery."""
-        recorded = self._messages.read()
-        return recorded.withColumn("delivery_no", recorded["batch_id"].cast("int")).drop("batch_id")
-
-
 class WindowCounter(TopicJob):
     """Window counts under any watermark delay. Without one, nothing is late or ever released."""
 
@@ -66,9 +48,8 @@ class WindowCounter(TopicJob):
 def received_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a subscriber receives, across restarts."""
     recorder = TopicRecorder(spark, result_folder(spark).path)
-    return stored_in_waves(recorder, load_table(spark, data_dir, "topic_messages")).drop(
-        "delivery_no"
-    )
+    recorded = stored_in_waves(recorder, load_table(spark, data_dir, "topic_messages"))
+    return recorded.drop("delivery_no")
 
 
 def streamed_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Three weeks of traffic: enough to judge estimates and models."""
+    """Three weeks of traffic: enough to assess estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -38,8 +38,9 @@ def test_from_a_raw_log_to_an_alert(run, tmp_path):
     assert json.loads(run("status", output)[0])["state"] == "alert"
     assert json.loads(run("status", output, "--series")[-1])["request_count"] == 501
 
-    incidents = run("stream", "incidents", topic, tmp_path / "incidents", tmp_path / "other", *once)
-    assert [json.loads(line)["peak_count"] for line in incidents] == [502]
+    folders = (tmp_path / "incidents", tmp_path / "other")
+    (incident,) = run("stream", "incidents", topic, *folders, *once, "--set", "threshold=501")
+    assert {"window_count": 4, "peak_count": 502}.items() <= json.loads(incident).items()
     drill = run("drill", events, output, "--profile", "initial", "--start", "2031-01-01")
     assert json.loads(drill[-1])["request_count"] == 1001
     assert len(run("status", output)) == 2

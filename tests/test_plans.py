@@ -39,7 +39,7 @@ def test_costly_parsing_is_done_once_per_row(spark, small_dir):
     assert plan_of(sliding_window_counts(spark, small_dir)).count("RLIKE") == 1
     assert plan_of(zone_corrected_bursts(spark, small_dir)).count("regexp_replace") == 1
     parses = re.findall(r"from_json\((\w+)", plan_of(approx_arrival_delay(spark, small_dir)))
-    assert parses == ["ArrayType", "StructType"], "one check of the payload and one read of it"
+    assert parses == ["ArrayType", "StructField"], "one check of the payload and one read of it"
 
 
 @pytest.mark.parametrize("query", [dashboard_series, burst_top_clients, alert_replay_by_batch])

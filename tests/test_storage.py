@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from floodgauge.functions.times import MICROS, epoch_micros
 from floodgauge.plans.storage import EventArchive, WindowCountStore
 from floodgauge.sources import merge_table
 from floodgauge.sources.batch_table import BatchTable
@@ -18,6 +19,9 @@ from tests.builders import at, event, frame, log_line, numbered, rows_of
 
 SCHEMA = "key timestamp, value bigint"
 
+# The ten-second partition that begins at midnight.
+FIRST = epoch_micros(at(0)) // (10 * MICROS)
+
 
 def open_table(spark, folder: Path, period_s: int = 10) -> MergeTable:
     return MergeTable(Location(spark, folder), SCHEMA, ByTime("key", period_s))
@@ -34,12 +38,12 @@ def add(spark, table: MergeTable, load_no: int, *rows: tuple) -> None:
 def test_a_load_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = open_table(spark, tmp_path)
     add(spark, table, 0, (1, 1), (-11, 1))
-    untouched = table.read({-2}).inputFiles()
+    untouched = table.read({FIRST - 2}).inputFiles()
     add(spark, table, 1, (1, 5), (2, 1))
     reopened = open_table(spark, tmp_path)
     assert rows_of(reopened.read()) == [(-11, 1), (1, 6), (2, 1)]
-    assert reopened.read({-2}).inputFiles() == untouched
-    assert reopened.last_written == {0}
+    assert untouched and reopened.read({FIRST - 2}).inputFiles() == untouched
+    assert reopened.last_written == {FIRST}
 
 
 def test_a_load_number_is_applied_once(spark, tmp_path):
@@ -59,7 +63,7 @@ def test_an_interrupted_load_leaves_the_earlier_table(spark, tmp_path):
     add(spark, table, 0, (1, 1))
     failing = table.read().withColumn("value", F.raise_error("lost").cast("bigint"))
     with pytest.raises(PySparkException, match="lost"):
-        table.replace(1, {0}, failing)
+        table.replace(1, {FIRST}, failing)
     reopened = open_table(spark, tmp_path)
     assert rows_of(reopened.read()) == [(1, 1)]
     add(spark, reopened, 1, (1, 1))
@@ -70,8 +74,8 @@ def test_a_partition_can_be_emptied_but_not_overwritten_by_accident(spark, tmp_p
     table = open_table(spark, tmp_path)
     add(spark, table, 0, (1, 1), (11, 1))
     with pytest.raises(ValueError, match="not being replaced"):
-        table.replace(1, {0}, keyed(spark, [(12, 1)]))
-    table.replace(1, {0}, keyed(spark, []))
+        table.replace(1, {FIRST}, keyed(spark, [(12, 1)]))
+    table.replace(1, {FIRST}, keyed(spark, []))
     assert rows_of(table.read()) == [(11, 1)]
 
 

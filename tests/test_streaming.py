@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import closing
 from dataclasses import replace
 from itertools import islice
@@ -112,6 +113,20 @@ def test_a_fresh_start_skips_the_backlog_and_keeps_the_earlier_run(spark, tmp_pa
         start_detector(topic, output, checkpoint, CURRENT)
 
 
+def test_output_and_checkpoint_cannot_drift_apart(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    topic.publish(recording(spark, [0]))
+    first, second, routed, kept, other, lost = (str(tmp_path / name) for name in "abcdef")
+    for output in (first, second):
+        start_detector(topic, output, kept, trigger=AVAILABLE_NOW).awaitTermination()
+        assert MetricsLog(spark, output).metrics().count() == 5
+    MessageRouter(spark, routed).start(topic, other, AVAILABLE_NOW).awaitTermination()
+    with pytest.raises(ValueError, match="no progress"):
+        start_detector(topic, first, lost)
+    with pytest.raises(ValueError, match="no progress"):
+        MessageRouter(spark, routed).start(topic, lost)
+
+
 def test_the_crash_drill_works_on_a_short_topic(spark, tmp_path):
     data_dir = write_tables(tmp_path, topic_messages=message_rows([event(0)], [event(1)]))
     logged = stream_restart_resume(spark, data_dir)
@@ -261,13 +276,15 @@ def test_dead_letters_keep_their_original_bytes(spark, tmp_path):
     ]
 
 
-def test_landed_files_are_ingested_once_under_their_own_names(spark, tmp_path):
+def test_landed_files_are_ingested_once_by_name_however_old_they_are(spark, tmp_path):
     landing = tmp_path / "in box"
     (landing / "web 1").mkdir(parents=True)
     ingest = LogIngest(spark, str(tmp_path / "events"))
     for files in ({"web 1/a+b.log": [0, 4]}, {"c.log": [9]}, {}):
         for name, times in files.items():
             (landing / name).write_text("\njunk\n".join(map(log_line, times)))
+        if "c.log" in files:
+            os.utime(landing / "c.log", (MIDNIGHT.timestamp(),) * 2)
         ingest.start(str(landing), str(tmp_path / "checkpoint"), AVAILABLE_NOW).awaitTermination()
     assert rows_of(ingest.read(), "log_file", "file_event_no", "delta_t") == [
         ("c.log", 1, 0),
