@@ -67,7 +67,10 @@ def top_paths(requests: DataFrame, count: int = 3, threshold: int = THRESHOLD) -
 
 
 def client_mix(requests: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Per episode: how many clients it had, how many were new, and how evenly they sent."""
+    """Per episode: how many clients it had, how many were new, and how evenly they sent.
+
+    Requests are reduced to one row per address and episode before addresses are looked at whole.
+    """
     clients = (
         burst_requests(requests, threshold, "left")
         .groupBy("ip", "episode_start")

@@ -1,10 +1,10 @@
-"""Estimates from mergeable sketches, whose shuffles do not grow with the traffic."""
+"""Estimates from mergeable sketches, of which each task sends only one per group."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.requests import url_path
@@ -15,26 +15,26 @@ from floodgauge.operators.projection import one_row_each
 from floodgauge.operators.windows import sliding_counts
 from floodgauge.plans.inputs import load_messages, load_requests
 
-# A quantile estimate is off by at most one in this many positions.
-_QUANTILE_ACCURACY = 10_000
+# With a KLL sketch of this size, a quantile's rank is off by about 0.01% at most.
+_QUANTILE_SKETCH_SIZE = 2**15
 
 # With this many counters, a frequent value's count is off by under 0.1% of the day's requests.
 _TRACKED_ITEMS = 3_000
 
+_MERGE_SHARES = 256
+
 
 def estimate_clients(requests: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Distinct addresses per hour, per day and overall; the default errs by about 0.8%.
 
     Only the hourly sketches see requests. The longer periods are unions of them.
     """
-    hour = floor_time("event_time", HOUR_S).alias("hour")
+    hours = _by_share(with_known_client(requests), floor_time("event_time", HOUR_S).alias("hour"))
     day = floor_time("hour", DAY_S)
     periods = [("hour", F.col("hour"), F.col("hour")), ("day", day, day), ("all", None, day)]
     estimate = F.hll_sketch_estimate(F.hll_union_agg("clients"))
     return (
-        with_known_client(requests)
-        .groupBy(hour)
-        .agg(
+        hours.agg(
             F.count("*").alias("request_count"),
             F.hll_sketch_agg(F.xxhash64("ip"), sketch_bits).alias("clients"),
         )
@@ -57,18 +57,21 @@ def estimate_heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFram
     """
     listed = round(2 / share)
     counters = max(_TRACKED_ITEMS, 15 * listed)
+    values = {"ip": F.col("ip"), "path": url_path("url")}
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", values[name], F.lit(counters)).alias(name)
 
-    def frequent(value: Column) -> Column:
-        return F.call_function("approx_top_k", value, F.lit(listed), F.lit(counters))
+    def frequent(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), F.lit(counters))
+        return F.call_function("approx_top_k_estimate", merged, F.lit(listed)).alias(name)
 
-    dimensions = [("ip", F.col("ips")), ("path", F.col("paths"))]
+    dimensions = [(name, F.col(name)) for name in values]
     return (
-        requests.groupBy(F.to_date("event_time").alias("event_day"))
-        .agg(
-            F.count("*").alias("day_total"),
-            frequent(F.col("ip")).alias("ips"),
-            frequent(url_path("url")).alias("paths"),
-        )
+        _by_share(requests, F.to_date("event_time").alias("event_day"))
+        .agg(F.count("*").alias("day_total"), *map(sketch, values))
+        .groupBy("event_day")
+        .agg(F.sum("day_total").alias("day_total"), *map(frequent, values))
         .select("event_day", "day_total", one_row_each(("dimension", "items"), dimensions))
         .select("event_day", "dimension", F.inline("items"), "day_total")
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("day_total") * (0.75 * share)))
@@ -80,12 +83,8 @@ def estimate_window_quantiles(
     windows: DataFrame, per_milles: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
     """Quantiles of the non-empty windows' counts, per hour of the day."""
-    return (
-        windows.groupBy(F.hour("window_start").alias("hour_of_day"))
-        .agg(F.count("*").alias("window_count"), _quantiles(F.col("request_count"), per_milles))
-        .select("*", F.explode("quantiles").alias("per_mille", "count_estimate"))
-        .select("hour_of_day", "per_mille", "window_count", "count_estimate")
-    )
+    quantiles = _quantiles(windows, F.hour("window_start"), F.col("request_count"), per_milles)
+    return quantiles.drop("max").toDF("hour_of_day", "per_mille", "window_count", "count_estimate")
 
 
 def estimate_arrival_delays(
@@ -93,24 +92,39 @@ def estimate_arrival_delays(
 ) -> DataFrame:
     """Quantiles of the time from event to arrival, per topic partition."""
     delay = micros_between("event_time", "arrived_at")
+    timed = timed_events(decode_json(messages, ["timestamp_iso"]))
+    return _quantiles(timed, F.col("partition_no"), delay, per_milles).toDF(
+        "partition_no", "per_mille", "message_count", "max_delay_us", "delay_estimate_us"
+    )
+
+
+def _quantiles(rows: DataFrame, key: Column, value: Column, per_milles: Sequence[int]) -> DataFrame:
+    """Per key and per-mille point: the exact count and maximum, and a value near that point."""
+    ranks = F.lit([per_mille / 1000 for per_mille in per_milles])
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    points = F.explode(F.map_from_arrays(F.lit(list(per_milles)), estimates))
     return (
-        timed_events(decode_json(messages, ["timestamp_iso"]))
-        .groupBy("partition_no")
+        _by_share(rows, key.alias("key"))
+        .agg(
+            F.count("*").alias("count"),
+            F.max(value).alias("max"),
+            F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("key")
         .agg(
-            F.count("*").alias("message_count"),
-            F.max(delay).alias("max_delay_us"),
-            _quantiles(delay, per_milles),
+            F.sum("count").alias("count"),
+            F.max("max").alias("max"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .select("*", F.explode("quantiles").alias("per_mille", "delay_estimate_us"))
-        .select("partition_no", "per_mille", "message_count", "max_delay_us", "delay_estimate_us")
+        .select("*", points.alias("per_mille", "estimate"))
+        .select("key", "per_mille", "count", "max", "estimate")
     )
 
 
-def _quantiles(value: Column, per_milles: Sequence[int]) -> Column:
-    """Aggregate: a map from each per-mille point to a value near it."""
-    shares = [per_mille / 1000 for per_mille in per_milles]
-    estimates = F.percentile_approx(value, shares, _QUANTILE_ACCURACY)
-    return F.map_from_arrays(F.lit(list(per_milles)), estimates).alias("quantiles")
+def _by_share(rows: DataFrame, key: Column) -> GroupedData:
+    """Group by a key and a share of the tasks, so that no task merges all sketches of a hot key."""
+    share = F.pmod(F.spark_partition_id(), F.lit(_MERGE_SHARES))
+    return rows.withColumn("_share", share).groupBy(key, "_share")
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:

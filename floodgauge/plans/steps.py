@@ -210,5 +210,5 @@ def _numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _event_file(spark: SparkSession, data_dir: str) -> str:
     path = result_folder(spark).path
-    text_files.sink_jsonl(_events(spark, data_dir), path)
+    text_files.sink_jsonl(_events(spark, data_dir), path, compression="lz4")
     return path

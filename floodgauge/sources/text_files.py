@@ -44,10 +44,10 @@ def scan_jsonl(spark: SparkSession, path: str, schema: str | None = EVENT_SCHEMA
     return prepared(spark).read.json(Location(spark, path).require("event input"), schema=schema)
 
 
-def sink_jsonl(events: DataFrame, path: str) -> None:
+def sink_jsonl(events: DataFrame, path: str, compression: str | None = None) -> None:
     """Write one JSON object per line, nulls included, in place of earlier output."""
     target = Location(events.sparkSession, path).replaceable("json")
-    events.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+    events.write.json(target, mode="overwrite", compression=compression, ignoreNullFields=False)
 
 
 def export_log(lines: DataFrame, path: str, by_file: bool = False) -> None:
