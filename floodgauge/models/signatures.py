@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, product, starmap
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from floodgauge.functions.times import DAY_S, add_micros, period_no
 from floodgauge.operators.groups import top_per_group
 from floodgauge.operators.labels import usable_reports
 from floodgauge.operators.networks import with_network
-from floodgauge.operators.projection import computed_once, one_row_each
+from floodgauge.operators.projection import computed_once
 from floodgauge.operators.spans import join_within_spans
 from floodgauge.plans.inputs import load_networks, load_requests
 from floodgauge.sources.scratch import materialize
@@ -59,7 +61,7 @@ def learn_rules(
     )
     promising = (
         _matching_rules(attacks, max_conditions)
-        .groupBy("report_id", "rule_id")
+        .groupBy("report_id", "shape_no", "rule_id")
         .agg(F.sum("requests").alias("matched_requests"), F.min("kind_id").alias("kind_id"))
         .where(F.col("matched_requests") >= min_matches)
         .join(totals, "report_id")
@@ -139,28 +141,26 @@ def _rule_shapes(max_conditions: int) -> list[tuple[str, ...]]:
 def _matching_rules(kinds: DataFrame, max_conditions: int) -> DataFrame:
     """One row per kind of request and rule that it matches.
 
-    A rule is known by its shape and a hash of its values, which keeps long paths out of the copies.
+    A rule is known by a hash of its shape and values, which keeps long paths out of the copies.
     """
     hashed = kinds.withColumns(
         {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in _ATTRIBUTES}
     )
 
-    def values(shape: tuple[str, ...]) -> Column:
-        testable = F.least(*map(F.isnotnull, shape), F.lit(True))
-        return F.when(testable, F.xxhash64(*shape))
+    def rule_id(shape_no: int, shape: tuple[str, ...]) -> Column:
+        testable = reduce(and_, map(F.isnotnull, shape))
+        return F.when(testable, F.xxhash64(F.lit(shape_no), *shape))
 
-    rules = [(no, values(shape)) for no, shape in enumerate(_rule_shapes(max_conditions))]
-    return (
-        hashed.select("report_id", "kind_id", "requests", one_row_each(("shape", "values"), rules))
-        .where(F.col("values").isNotNull())
-        .withColumn("rule_id", F.struct("shape", "values"))
-    )
+    rule_ids = F.array(*starmap(rule_id, enumerate(_rule_shapes(max_conditions))))
+    return hashed.select(
+        "report_id", "kind_id", "requests", F.posexplode(rule_ids).alias("shape_no", "rule_id")
+    ).where(F.col("rule_id").isNotNull())
 
 
 def _with_rule_text(candidates: DataFrame, attacks: DataFrame, max_conditions: int) -> DataFrame:
     """Spell out each candidate from one kind of request that it matches."""
     shapes = _rule_shapes(max_conditions)
-    shape_no = F.col("rule_id.shape")
+    shape_no = F.col("shape_no")
     texts = [
         F.when(
             shape_no == no,

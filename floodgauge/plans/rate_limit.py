@@ -1,8 +1,10 @@
 """Back-test of a token-bucket rate limit per address.
 
 Whether a request is refused depends on which earlier ones were, so part of the work is sequential.
-Three exact reductions keep that part small, whatever the traffic:
+Exact reductions keep that part small, whatever the traffic:
 
+* An address that never sends over half a bucket in the time that earns half a bucket is never
+  refused. That is true of nearly all addresses.
 * In a cell of time in which one token is earned, the number of accepted requests depends only on
   how many came, and on the first and last time. A flood thus shrinks to a few rows a second.
 * After a silence long enough to fill the bucket, earlier requests no longer matter. The stretches
@@ -12,6 +14,7 @@ Three exact reductions keep that part small, whatever the traffic:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -54,31 +57,40 @@ def refusals(requests: DataFrame, bucket: TokenBucket = TokenBucket()) -> DataFr
     arrivals = with_known_client(requests).select(
         "ip", micros.alias("at_us"), floor_div(micros, bucket.cell_us).alias("cell")
     )
+    half_refill = floor_div(F.col("at_us"), math.ceil(bucket.refill_us / 2))
+    clients = materialize(
+        arrivals.groupBy("ip", half_refill)
+        .count()
+        .groupBy("ip")
+        .agg(F.sum("count").alias("request_count"), F.max("count").alias("peak"))
+    )
+    hasty = materialize(clients.where(2 * F.col("peak") > bucket.capacity).select("ip"))
+    limited = materialize(_limited_clients(arrivals.join(hasty, "ip", "left_semi"), bucket))
+    return clients.join(_first_refusals(arrivals, limited, bucket), "ip", "left").select(
+        "ip", "request_count", or_zero("refused_count").alias("refused_count"), "first_refused_at"
+    )
+
+
+def _limited_clients(arrivals: DataFrame, bucket: TokenBucket) -> DataFrame:
+    """Per address with refusals: their number, their first cell and the bucket's state there."""
     cells = arrivals.groupBy("ip", "cell").agg(
         F.min("at_us").alias("first_us"),
         F.max("at_us").alias("last_us"),
         F.count("*").alias("sent"),
     )
-    overflowing = (
+    return (
         _cells_at_risk(cells, bucket)
         .repartition("ip", "lane")
         .sortWithinPartitions("ip", "first_us")
         .select("ip", "cell", "first_us", "last_us", "sent")
         .mapInArrow(_spend_tokens(bucket), "ip string, cell long, full_at long, refused long")
-    )
-    limited = materialize(
-        overflowing.groupBy("ip").agg(
+        .groupBy("ip")
+        .agg(
             F.sum("refused").alias("refused_count"),
             F.min("cell").alias("cell"),
             F.min_by("full_at", "cell").alias("full_at"),
         )
     )
-    return (
-        arrivals.groupBy("ip")
-        .agg(F.count("*").alias("request_count"))
-        .join(_first_refusals(arrivals, limited, bucket), "ip", "left")
-        .withColumn("refused_count", or_zero("refused_count"))
-    )
 
 
 def _cells_at_risk(cells: DataFrame, bucket: TokenBucket) -> DataFrame:
