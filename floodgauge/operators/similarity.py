@@ -20,36 +20,38 @@ _TILE = 256
 def candidate_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
     """Pairs ``(first, second)`` of groups whose items are probably similar, by MinHash banding.
 
-    Two groups meet only if they agree on a whole band of their signature. Where many groups do,
-    they are matched in tiles of a fixed size, so that no task makes all pairs of a crowded band.
+    Two groups meet only if they agree on a whole band of their signature. A crowd of groups that
+    gathers in many bands, as copies do, is matched once, and in tiles of a fixed size so that its
+    pairs are spread over many tasks.
     """
     in_bucket = Window.partitionBy("bucket")
     placed = (
         _band_buckets(members.select(group, F.xxhash64(item).alias("item")), group)
         .select(
             group,
-            "bucket",
+            F.bit_xor(F.xxhash64(group)).over(in_bucket).alias("crowd_id"),
             floor_div(F.row_number().over(in_bucket.orderBy(group)), _TILE).alias("tile"),
             F.count("*").over(in_bucket).alias("crowd"),
         )
         .where(F.col("crowd") > 1)
+        .distinct()
     )
     tile, last_tile = F.col("tile"), floor_div(F.col("crowd"), _TILE)
     firsts = placed.select(
         F.col(group).alias("first"),
-        "bucket",
+        "crowd_id",
         tile.alias("first_tile"),
         F.explode(F.sequence(tile, last_tile)).alias("second_tile"),
     )
     seconds = placed.select(
         F.col(group).alias("second"),
-        "bucket",
+        "crowd_id",
         F.explode(F.sequence(F.lit(0), tile)).alias("first_tile"),
         tile.alias("second_tile"),
     )
     return (
         firsts.hint("shuffle_hash")
-        .join(seconds, ["bucket", "first_tile", "second_tile"])
+        .join(seconds, ["crowd_id", "first_tile", "second_tile"])
         .where(F.col("first") < F.col("second"))
         .select("first", "second")
         .distinct()

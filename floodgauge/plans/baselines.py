@@ -57,23 +57,14 @@ def unseasonal_minutes(requests: DataFrame, spreads: float = 6, min_spread: floa
     listed. Those are listed only for hours in which an empty minute is itself an anomaly.
     """
     minutes = materialize(_minute_counts(requests))
-    first, last = minutes.agg(or_zero(F.min("minute")), F.max("minute")).first()
-    last = first - 1 if last is None else last
+    history = range(*minutes.agg(or_zero(F.min("minute")), or_zero(F.max("minute") + 1)).first())
     hour = F.pmod(floor_div(F.col("minute"), _MINUTES_PER_HOUR), F.lit(24)).alias("hour")
-    norms = materialize(_hourly_norms(minutes.select(hour, "request_count"), first, last))
+    norms = materialize(_hourly_norms(minutes.select(hour, "request_count"), history))
     tolerance = spreads * F.greatest("spread", F.lit(min_spread))
-    days = F.sequence(F.lit(first // _MINUTES_PER_DAY), F.lit(last // _MINUTES_PER_DAY))
-    hour_start = F.col("day").cast("bigint") * _MINUTES_PER_DAY + F.col("hour") * _MINUTES_PER_HOUR
-    never_empty = (
-        norms.where(F.col("usual_count") > tolerance)
-        .withColumn("day", F.explode(days))
-        .select(F.explode(F.sequence(hour_start, hour_start + _MINUTES_PER_HOUR - 1)), F.lit(0))
-        .toDF(*minutes.columns)
-        .where(F.col("minute").between(first, last))
-    )
+    busy_hours = norms.where(F.col("usual_count") > tolerance)
     difference = F.col("request_count") - F.col("usual_count")
     return (
-        minutes.union(never_empty)
+        minutes.unionByName(_minutes_in(busy_hours, history).withColumn("request_count", F.lit(0)))
         .groupBy("minute")
         .agg(hour, F.sum("request_count").alias("request_count"))
         .join(norms, "hour")
@@ -92,52 +83,34 @@ def clip_thresholds(windows: DataFrame, deviations: int = 4) -> DataFrame:
     """Per hour of day: mean plus ``deviations`` standard deviations, once no count exceeds that.
 
     Clipping only ever removes the largest counts, so what remains is always all counts up to some
-    value. Running sums describe each such remainder, and one walk down the distinct counts then
-    does every pass. ``n`` requests make at most about ``sqrt(10 n)`` distinct counts.
+    value. One walk down the list of such remainders therefore does every pass: it moves on from a
+    remainder with outliers to the first one that holds none of them.
     """
-    value, frequency = exact(F.col("value")), F.col("count")
-    up_to_value = Window.partitionBy("hour_of_day").orderBy("value")
-    kept, summed, squares = (
-        F.sum(term).over(up_to_value)
-        for term in (frequency, frequency * value, frequency * value * value)
-    )
-    remainder = F.struct(
-        F.col("value").alias("largest"),
-        kept.alias("kept"),
-        summed.alias("total"),
-        (kept * squares - summed * summed).alias("scatter"),
-    )
 
-    def exceeds(count: Column, counts: Column) -> Column:
-        excess = counts["kept"] * exact(count) - counts["total"]
-        return (excess > 0) & (excess * excess > deviations**2 * counts["scatter"])
+    def is_outlier(count: Column, remainder: Column) -> Column:
+        excess = remainder["kept"] * exact(count) - remainder["total"]
+        return (excess > 0) & (excess * excess > deviations**2 * remainder["scatter"])
 
-    def step(state: Column, candidate: Column) -> Column:
-        judged = state["counts"]
-        is_next = exceeds(judged["largest"], judged) & ~exceeds(candidate["largest"], judged)
-        moved = F.struct(candidate.alias("counts"), (state["rounds"] + 1).alias("rounds"))
+    def walk(state: Column, candidate: Column) -> Column:
+        left = state["left"]
+        is_next = is_outlier(left["largest"], left) & ~is_outlier(candidate["largest"], left)
+        moved = F.struct(candidate.alias("left"), (state["rounds"] + 1).alias("rounds"))
         return F.when(is_next, moved).otherwise(state)
 
     everything = F.get("remainders", 0)
-    start = F.struct(everything.alias("counts"), F.lit(0).alias("rounds"))
-    left = F.col("end.counts")
-    mean = left["total"].cast("double") / left["kept"]
+    start = F.struct(everything.alias("left"), F.lit(0).alias("rounds"))
+    kept = F.col("end.left.kept")
+    mean = F.col("end.left.total").cast("double") / kept
     return (
-        windows.groupBy(
-            F.hour("window_start").alias("hour_of_day"), F.col("request_count").alias("value")
-        )
-        .count()
-        .withColumn("remainder", remainder)
-        .groupBy("hour_of_day")
-        .agg(F.sort_array(F.collect_list("remainder"), asc=False).alias("remainders"))
-        .withColumn("end", F.aggregate("remainders", start, step))
+        _remainders(windows)
+        .withColumn("end", F.aggregate("remainders", start, walk))
         .select(
             "hour_of_day",
             everything["kept"].alias("window_count"),
-            left["kept"].alias("kept_windows"),
+            kept.alias("kept_windows"),
             F.col("end.rounds").alias("rounds"),
             mean.alias("mean_count"),
-            (mean + deviations * F.sqrt(left["scatter"]) / left["kept"]).alias("threshold"),
+            (mean + deviations * F.sqrt("end.left.scatter") / kept).alias("threshold"),
         )
     )
 
@@ -192,29 +165,17 @@ def smooth_minutes(requests: DataFrame, weight: float = 0.1) -> DataFrame:
 def find_overloads(requests: DataFrame, alarm_backlog: int = 100) -> DataFrame:
     """Runs of slots in which traffic above an allowance piled up to more than ``alarm_backlog``.
 
-    The allowance per slot is 5 plus twice the mean. The backlog never falls below 0, so it equals
-    the surplus since the start minus the lowest that surplus has been. Both are running values,
-    and all slots of one run share the place of that low. The last non-empty slot ends any run.
+    The allowance per slot is 5 plus twice the mean. The last non-empty slot ends any run.
     """
     slots = materialize(slot_counts(requests))
-    count, slot_no = F.col("request_count"), period_no("slot_start", SLOT_S)
-    slot_total = F.max(slot_no) - F.min(slot_no) + 1
-    allowance, end_slot = slots.agg(
-        5 + or_zero(floor_div(2 * F.sum(count), slot_total)), or_zero(F.max(slot_no)) + 1
-    ).first()
-    order = by_day("slot_start")
-    surplus = or_zero("sent_before") - slot_no * allowance
-    level = F.struct(surplus.alias("surplus"), (-slot_no).alias("recency"))
-    levels = fold_earlier_rows(slots, order, sent_before=total(count)).withColumn("level", level)
-    low = F.least("level", "earlier_low")
-    backlog = F.greatest(F.col("level.surplus") - low["surplus"] + count - allowance, F.lit(0))
+    slot_no = period_no("slot_start", SLOT_S)
+    twice_the_mean = floor_div(2 * F.sum("request_count"), F.max(slot_no) - F.min(slot_no) + 1)
+    allowance, end_slot = slots.agg(5 + or_zero(twice_the_mean), F.max(slot_no) + 1).first()
     drained_slot = slot_no + floor_div(F.col("backlog") + allowance - 1, allowance)
     drained_at = F.timestamp_seconds(F.least(drained_slot, F.lit(end_slot)) * SLOT_S)
     alarmed = F.col("backlog") > alarm_backlog
     return (
-        fold_earlier_rows(levels, order, earlier_low=lowest(F.col("level")))
-        .select("slot_start", low["recency"].alias("run"), backlog.alias("backlog"))
-        .where((F.col("backlog") > 0) | (F.col("run") != -slot_no))
+        _backlogs(slots, allowance)
         .groupBy("run")
         .agg(
             F.min("slot_start").alias("overload_start"),
@@ -227,6 +188,52 @@ def find_overloads(requests: DataFrame, alarm_backlog: int = 100) -> DataFrame:
     )
 
 
+def _remainders(windows: DataFrame) -> DataFrame:
+    """Per hour of day: exact sums over the counts up to each distinct count, largest first.
+
+    ``scatter`` is their variance times the square of their number. The list is short, as ``n``
+    requests make at most about ``sqrt(10 n)`` distinct counts.
+    """
+    value, frequency = exact(F.col("largest")), F.col("count")
+    up_to_value = Window.partitionBy("hour_of_day").orderBy("largest")
+    kept, summed, squares = (
+        F.sum(term).over(up_to_value)
+        for term in (frequency, frequency * value, frequency * value * value)
+    )
+    scatter = (kept * squares - summed * summed).alias("scatter")
+    remainder = F.struct("largest", kept.alias("kept"), summed.alias("total"), scatter)
+    return (
+        windows.groupBy(
+            F.hour("window_start").alias("hour_of_day"), F.col("request_count").alias("largest")
+        )
+        .count()
+        .withColumn("remainder", remainder)
+        .groupBy("hour_of_day")
+        .agg(F.sort_array(F.collect_list("remainder"), asc=False).alias("remainders"))
+    )
+
+
+def _backlogs(slots: DataFrame, allowance: int) -> DataFrame:
+    """The ``backlog`` after each non-empty slot that begins, continues or ends a ``run`` of one.
+
+    The surplus is all requests so far minus all allowances so far. A backlog that never falls
+    below 0 equals the surplus minus the lowest that it has been, and the slots of one run share
+    the place of that low. Both are running values, so no task has to go through all slots.
+    """
+    order, slot_no = by_day("slot_start"), period_no("slot_start", SLOT_S)
+    count = F.col("request_count")
+    surplus = or_zero("sent_before") - slot_no * allowance
+    level = F.struct(surplus.alias("surplus"), (-slot_no).alias("recency"))
+    low = F.least(level, "earlier_low")
+    backlog = F.greatest(surplus - low["surplus"] + count - allowance, F.lit(0))
+    summed = fold_earlier_rows(slots, order, sent_before=total(count))
+    return (
+        fold_earlier_rows(summed, order, earlier_low=lowest(level))
+        .select("slot_start", (-low["recency"]).alias("run"), backlog.alias("backlog"))
+        .where((F.col("backlog") > 0) | (F.col("run") < slot_no))
+    )
+
+
 def _minute_counts(requests: DataFrame) -> DataFrame:
     minute = period_no("event_time", MINUTE_S).alias("minute")
     return requests.groupBy(minute).agg(F.count("*").alias("request_count"))
@@ -236,8 +243,19 @@ def _minute_start() -> Column:
     return F.timestamp_seconds(F.col("minute") * MINUTE_S).alias("minute_start")
 
 
-def _hourly_norms(minutes: DataFrame, first: int, last: int) -> DataFrame:
-    """``usual_count`` and ``spread`` per hour of day, over the minutes ``first`` to ``last``.
+def _minutes_in(hours: DataFrame, history: range) -> DataFrame:
+    """Every ``minute`` of the history that falls into one of the given hours of the day."""
+    days = F.sequence(*[F.lit(end // _MINUTES_PER_DAY) for end in (history.start, history.stop)])
+    first = F.col("day").cast("bigint") * _MINUTES_PER_DAY + F.col("hour") * _MINUTES_PER_HOUR
+    return (
+        hours.withColumn("day", F.explode(days))
+        .select(F.explode(F.sequence(first, first + _MINUTES_PER_HOUR - 1)).alias("minute"))
+        .where(F.col("minute").between(history.start, history.stop - 1))
+    )
+
+
+def _hourly_norms(minutes: DataFrame, history: range) -> DataFrame:
+    """``usual_count`` and ``spread`` per hour of day, over all minutes of the history.
 
     All minutes start out counted as empty, and each non-empty one is then moved to its own count.
     """
@@ -247,10 +265,11 @@ def _hourly_norms(minutes: DataFrame, first: int, last: int) -> DataFrame:
         return days * _MINUTES_PER_HOUR + min(rest, _MINUTES_PER_HOUR)
 
     columns = ("hour", "request_count", "minutes")
-    lengths = [minutes_before(last + 1, hour) - minutes_before(first, hour) for hour in range(24)]
-    all_empty = parameter_table(
-        minutes.sparkSession, columns, [(hour, 0, length) for hour, length in enumerate(lengths)]
-    )
+    empty_hours = [
+        (hour, 0, minutes_before(history.stop, hour) - minutes_before(history.start, hour))
+        for hour in range(24)
+    ]
+    all_empty = parameter_table(minutes.sparkSession, columns, empty_hours)
     filled = [(F.col("hour"), F.col("request_count"), 1), (F.col("hour"), 0, -1)]
     frequencies = (
         minutes.select(one_row_each(columns, filled))

@@ -151,35 +151,20 @@ def blocking_effort(requests: DataFrame, threshold: int = THRESHOLD) -> DataFram
     """Per episode: how many top addresses must be blocked to calm all of its windows.
 
     Seen from the other end of the ranking, a window can let in its smallest senders until they
-    pass the threshold; the sender that does so must be blocked, and with it everyone ranked
-    higher. As each sends at least one request, a window's ``threshold + 1`` lowest-ranked senders
-    decide, however many it has. Requests without an address rank lowest and are never blocked.
+    pass the threshold. The sender that does so must be blocked, and with it everyone ranked
+    higher. Requests without an address rank lowest and are never blocked.
     """
-    episode = ["episode_start", "episode_end"]
-    senders = materialize(slot_counts(burst_requests(requests, threshold), *episode, "ip"))
+    located = burst_requests(requests, threshold).withColumn("client", F.struct("ip"))
+    senders = materialize(slot_counts(located, "episode_start", "episode_end", "client"))
     # Sorts like the ranking: the top sender is smallest, and the missing address is greatest.
-    standing = F.struct(F.isnull("ip"), -F.col("sent"), "ip").alias("standing")
+    standing = F.struct(F.isnull("client.ip"), -F.col("sent"), "client.ip")
     clients = materialize(
-        senders.groupBy("episode_start", "ip")
+        senders.groupBy("episode_start", "client")
         .agg(F.sum("request_count").alias("sent"))
-        .select("episode_start", F.struct("ip").alias("client"), "ip", "sent", standing)
+        .withColumn("standing", standing)
     )
-    ranked = senders.withColumn("client", F.struct("ip")).join(
-        clients.select("episode_start", "client", "standing"), ["episode_start", "client"]
-    )
-    deciding = top_per_group(ranked, ["slot_start"], [F.desc("standing")], threshold + 1)
-    inside = F.col("window_start").between(
-        F.col("episode_start"), add_seconds("episode_end", -WINDOW_S)
-    )
-    from_the_bottom = Window.partitionBy("window_start").orderBy(F.desc("standing"))
-    loads = materialize(
-        into_windows(deciding)
-        .where(inside)
-        .withColumn("load", F.sum("request_count").over(from_the_bottom))
-        .groupBy("episode_start", "standing")
-        .agg(F.max("load").alias("load"))
-    )
-    cuts = (
+    loads = materialize(_peak_loads(senders.join(clients, ["episode_start", "client"]), threshold))
+    cuts = materialize(
         loads.where(F.col("load") > threshold)
         .groupBy("episode_start")
         .agg(F.max("standing").alias("cut"))
@@ -213,6 +198,25 @@ def export_evidence(events: DataFrame, path: str, threshold: int = THRESHOLD) ->
     return replace_table(evidence, path)
 
 
+def _peak_loads(senders: DataFrame, threshold: int) -> DataFrame:
+    """Per sender: the most that it and all ranked lower put into any one of its windows.
+
+    Each sender makes at least one request, so the ``threshold + 1`` lowest-ranked senders of a slot
+    already pass the threshold. Those ranked higher cannot change the outcome and are not followed.
+    """
+    lowest_first = F.desc("standing")
+    deciding = top_per_group(senders, ["slot_start"], [lowest_first], threshold + 1)
+    last_start = add_seconds("episode_end", -WINDOW_S)
+    load = F.sum("request_count").over(Window.partitionBy("window_start").orderBy(lowest_first))
+    return (
+        into_windows(deciding)
+        .where(F.col("window_start").between(F.col("episode_start"), last_start))
+        .withColumn("load", load)
+        .groupBy("episode_start", "standing")
+        .agg(F.max("load").alias("load"))
+    )
+
+
 def _requests_per(located: DataFrame, column: str) -> DataFrame:
     return located.groupBy("episode_start", column).agg(F.count("*").alias("request_count"))
 

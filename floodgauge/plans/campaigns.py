@@ -13,6 +13,7 @@ from floodgauge.operators.graphs import connected_components
 from floodgauge.operators.groups import with_group_totals
 from floodgauge.operators.labels import address_verdicts
 from floodgauge.operators.networks import with_network
+from floodgauge.operators.projection import computed_once
 from floodgauge.operators.similarity import candidate_pairs
 from floodgauge.plans.inputs import load_networks, load_requests
 from floodgauge.profiles import THRESHOLD
@@ -48,13 +49,10 @@ def repeat_attacks(
         pairs = pairs.join(described, f"{side}_start")
     in_both = F.theta_sketch_estimate(F.theta_intersection("first_sketch", "second_sketch"))
     in_either = F.theta_sketch_estimate(F.theta_union("first_sketch", "second_sketch"))
-    return pairs.select(
-        "first_start",
-        "second_start",
-        "first_clients",
-        "second_clients",
-        F.least(in_both / in_either, F.lit(1.0)).alias("similarity_estimate"),
-    ).where(F.col("similarity_estimate") >= _REPORTED_SIMILARITY)
+    measured = computed_once(pairs, "similarity_estimate", F.least(in_both / in_either, F.lit(1.0)))
+    return measured.where(F.col("similarity_estimate") >= _REPORTED_SIMILARITY).select(
+        "first_start", "second_start", "first_clients", "second_clients", "similarity_estimate"
+    )
 
 
 def find_botnets(

@@ -56,23 +56,26 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
-        writer = messages.select(F.col("payload").alias("value")).write.format("kafka")
-        writer.options(**self._connection(), topic=self.name).save()
+        records = messages.select(F.col("payload").alias("value"))
+        records.write.save(format="kafka", **self._connector_options(topic=self.name))
 
     def newest_position(self) -> str:
         return "latest"
 
     def subscribe(self, position: str | None = None) -> DataFrame:
-        reader = prepared(self.spark).readStream.format("kafka")
-        return kafka_messages(reader.options(**self.subscription(position)).load())
+        options = self._connector_options(
+            subscribe=self.name, startingOffsets=position or "earliest"
+        )
+        records = prepared(self.spark).readStream.load(format="kafka", **options)
+        return records.select(
+            F.col("partition").cast("bigint").alias("partition_no"),
+            F.col("offset").alias("offset_no"),
+            F.col("timestamp").alias("arrived_at"),
+            F.col("value").alias("payload"),
+        )
 
-    def subscription(self, position: str | None) -> dict[str, str]:
-        """The connector options of a subscriber."""
-        start = position or "earliest"
-        return {"subscribe": self.name, "startingOffsets": start, **self._connection()}
-
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
+    def _connector_options(self, **own: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
 
 class FolderTopic:
@@ -123,16 +126,6 @@ def open_topic(
     return KafkaTopic(spark, servers, name or KafkaTopic.name, options or {})
 
 
-def kafka_messages(records: DataFrame) -> DataFrame:
-    """Give the Kafka connector's records the column names and types of a message."""
-    return records.select(
-        F.col("partition").cast("bigint").alias("partition_no"),
-        F.col("offset").alias("offset_no"),
-        F.col("timestamp").alias("arrived_at"),
-        F.col("value").alias("payload"),
-    )
-
-
 def as_messages(payloads: DataFrame, delivery_no: Column, arrived_at: Column) -> DataFrame:
     """Give payloads the coordinates that a broker would, with one topic partition per task."""
     row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)

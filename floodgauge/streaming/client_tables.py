@@ -86,7 +86,8 @@ class Blocklist(TopicJob):
     def _offenders(self, added: DataFrame) -> DataFrame:
         """What a merged batch adds to the list. A breach counts when it first passes the limit."""
         periods = _widened(self._slots.last_written, self._reach, self._reach)
-        slots = self._slots.read(periods).unionByName(
+        totals = self._slots.read(periods).join(added.select("ip"), "ip", "left_semi")
+        slots = totals.unionByName(
             added.withColumnRenamed("request_count", "added"), allowMissingColumns=True
         )
         tallies = {name: Tally(or_zero(name)) for name in ("request_count", "added")}

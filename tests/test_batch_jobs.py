@@ -16,8 +16,14 @@ from floodgauge.operators.alerts import clean_metrics, run_rules
 from floodgauge.operators.events import timed_events
 from floodgauge.operators.networks import network_index
 from floodgauge.operators.replay import plan_timeline, retime_events
-from floodgauge.plans.baselines import clip_thresholds, find_overloads, smooth_minutes
+from floodgauge.plans.baselines import (
+    clip_thresholds,
+    find_overloads,
+    smooth_minutes,
+    unseasonal_minutes,
+)
 from floodgauge.plans.batch_detection import burst_report
+from floodgauge.plans.bursts import blocking_effort
 from floodgauge.plans.campaigns import find_botnets
 from floodgauge.plans.dashboard import dashboard_alert_status, dashboard_series, status_cards
 from floodgauge.plans.inputs import load_requests
@@ -200,6 +206,27 @@ def test_overloads_match_the_slot_by_slot_backlog(spark):
     assert rows_of(find_overloads(requests_of(spark, events), alarm_backlog=20)) == expected
 
 
+def test_empty_minutes_in_a_busy_hour_are_anomalies(spark):
+    counts = dict.fromkeys(range(-7, 9), 40) | {-3: 0, -2: 9, -1: 10, 0: 0, 4: 71, 5: 70}
+    events = [event(60 * minute) for minute, count in counts.items() for _ in range(count)]
+    assert rows_of(unseasonal_minutes(requests_of(spark, events))) == [
+        (-180, 0, 40, 0, "low"),
+        (-120, 9, 40, 0, "low"),
+        (0, 0, 40, 0, "low"),
+        (240, 71, 40, 0, "high"),
+    ]
+
+
+def test_blocking_is_exact_with_more_senders_than_the_threshold(spark):
+    crowd = [event(2 * (no % 3), ip=f"10.0.0.{no:02}") for no in range(30)]
+    unblockable = [event(100, ip=None)] * 5 + [event(101, ip="a")]
+    events = [*crowd, *[event(0, ip="top")] * 9, event(0, ip=None), *unblockable]
+    assert rows_of(blocking_effort(requests_of(spark, events), threshold=4)) == [
+        (-8, 28, 36, 4),
+        (92, 1, 1, 5),
+    ]
+
+
 def test_a_count_exactly_on_the_clipping_threshold_stays(spark):
     counts = [1] * 16 + [2, 50, 5000]
     windows = [(at(2 * no), count) for no, count in enumerate(counts)]

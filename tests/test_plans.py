@@ -6,8 +6,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floodgauge.catalog import expected_sql
+from floodgauge.operators.groups import with_group_totals
+from floodgauge.operators.ordered import by_number, number_rows
+from floodgauge.operators.spans import merge_spans
 from floodgauge.plans.alert_audit import alert_replay_by_batch, missed_alerts
 from floodgauge.plans.backtests import threshold_backtest
 from floodgauge.plans.bursts import allow_listed_bursts, burst_blocking_effort, burst_top_clients
@@ -52,6 +56,29 @@ def test_only_block_summaries_of_an_ordered_table_meet_in_one_task(spark, small_
     assert re.findall(r"Exchange SinglePartition.*\n\W*(\w+)", plan) == ["HashAggregate"]
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_group_totals(rows, ["key"], F.count("*")),
+        lambda rows: number_rows(rows, by_number("id"), "row_no", ["key"]),
+        lambda rows: merge_spans(rows, "start", "end", 10_000, ["key"]),
+    ],
+    ids=["totals", "numbering", "spans"],
+)
+def test_a_key_with_nearly_all_rows_stays_spread_over_the_tasks(spark, operator):
+    time = F.timestamp_seconds("id")
+    rows = spark.range(0, 4_000_000, 100).withColumns(
+        {"key": F.col("id") > 0, "start": time, "end": time}
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        tasks = operator(rows).withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert tasks.to_pandas().value_counts(normalize=True).max() < 0.3
+
+
 @pytest.mark.parametrize(
     "query",
     [
