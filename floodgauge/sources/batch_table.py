@@ -39,6 +39,10 @@ class BatchTable:
         last_values = [F.max_by(name, "batch_id").alias(name) for name in others]
         return self.read().groupBy(key).agg(*last_values)
 
+    def has_rows_of(self, batch_id: int) -> bool:
+        """Whether a batch stored any rows."""
+        return (self.location / f"batch_id={batch_id}").exists()
+
     def batch_ids(self) -> list[int]:
         """The batches that stored rows, oldest first."""
         return self.location.numbers("batch_id")

@@ -42,14 +42,14 @@ _DRILL_DELIVERIES = 3
 class Status(NamedTuple):
     """What one poll shows. ``anomalous_windows`` counts those logged since the poll before."""
 
-    state: str
-    latest_window_end: str | None
-    latest_count: int | None
-    count_change: int | None
-    recent_peak: int | None
-    series_peak: int
-    anomalous_windows: int
-    batches_read: int
+    state: str = "waiting"
+    latest_window_end: str | None = None
+    latest_count: int | None = None
+    count_change: int | None = None
+    recent_peak: int | None = None
+    series_peak: int = 0
+    anomalous_windows: int = 0
+    batches_read: int = 0
 
 
 _STATUS_SCHEMA = (
@@ -59,7 +59,7 @@ _STATUS_SCHEMA = (
 
 
 class StatusPoller:
-    """Follows the current run of a metrics log, at a cost that does not grow with the log.
+    """Follows the current run of a metrics log, without reading all of it at every poll.
 
     Counts only grow, so a poll needs the new batches and those earlier ones that last wrote one
     of the served windows. Without a new batch it runs no job at all.
@@ -70,16 +70,24 @@ class StatusPoller:
         self._run = self._log.current_run()
         self._profile = profile_named(self._run.profile)
         self._rules = run_rules(self._log.runs().where(F.col("run_id") == self._run.run_id))
-        self._last_batch = -1
+        self._table = self._log.of_run(self._run)
+        self._logged_before = max(self._table.batch_ids(), default=-1) + 1
         self._served_batches: list[int] = []
-        self._status = Status("waiting", None, None, None, None, 0, 0, 0)
-
-    def poll(self) -> Status:
-        """The run's status as of now."""
-        batch_ids = self._log.of_run(self._run).batch_ids()
-        new_batches = [batch for batch in batch_ids if batch > self._last_batch]
-        if not new_batches:
-            return self._status._replace(anomalous_windows=0)
+        self._status = Status()
+
+    def poll(self, batches_read: int) -> Status:
+        """The run's status once the detector has finished ``batches_read`` micro-batches."""
+        seen = self._status.batches_read
+        unseen = range(seen, max(seen, batches_read, self._logged_before))
+        new_batches = list(filter(self._table.has_rows_of, unseen))
+        if new_batches:
+            status = self._status_after(new_batches)
+        else:
+            status = self._status._replace(anomalous_windows=0)
+        self._status = status._replace(batches_read=unseen.stop)
+        return self._status
+
+    def _status_after(self, new_batches: list[int]) -> Status:
         logged = self._log.batches(self._run, [*self._served_batches, *new_batches])
         series = (
             clean_metrics(logged)
@@ -88,17 +96,14 @@ class StatusPoller:
         )
         served = recent_windows(series, self._profile.served_windows)
         anomalies = threshold_anomalies(series, self._profile.threshold)
-        is_new = F.col("batch_id") > self._last_batch
-        self._last_batch = new_batches[-1]
+        is_new = F.col("batch_id") >= new_batches[0]
         extras = {
             "anomalous_windows": anomalies.agg(F.count_if(is_new)).scalar(),
             "served_batches": served.agg(F.collect_set("batch_id")).scalar(),
-            "batches_read": F.lit(self._last_batch + 1),
         }
         row = alert_status(served, self._rules).withColumns(extras).first()
         self._served_batches = row["served_batches"]
-        self._status = Status(*[row[name] for name in Status._fields])
-        return self._status
+        return Status(**{name: row[name] for name in Status._fields if name in row})
 
 
 def watch(
@@ -118,9 +123,7 @@ def watch(
     try:
         poller = StatusPoller(source.spark, output)
         while True:
-            batches_read = _batches_read(query)
-            status = poller.poll()
-            yield status._replace(batches_read=max(batches_read, status.batches_read))
+            yield poller.poll(_batches_read(query))
             if query.awaitTermination(poll_s):
                 return
     finally:

@@ -1 +1,3 @@
-SELECT partition_no, offset_no, arrived_at, payload FROM topic_messages
+SELECT partition_no, offset_no, arrived_at,
+       octet_length(payload)::INT AS payload_bytes, try(decode(payload)) AS payload_text
+FROM topic_messages

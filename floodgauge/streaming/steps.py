@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floodgauge.operators.messages import counted_messages
 from floodgauge.profiles import CURRENT, INITIAL
@@ -46,10 +47,12 @@ class WindowCounter(TopicJob):
 
 
 def received_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that a subscriber receives, across restarts."""
+    """The messages that a subscriber receives across restarts, as text where they are UTF-8."""
     recorder = TopicRecorder(spark, result_folder(spark).path)
     recorded = stored_in_waves(recorder, load_table(spark, data_dir, "topic_messages"))
-    return recorded.drop("delivery_no")
+    text = F.try_validate_utf8(F.col("payload").cast("string")).alias("payload_text")
+    size = F.length("payload").alias("payload_bytes")
+    return recorded.select("partition_no", "offset_no", "arrived_at", size, text)
 
 
 def streamed_counts(spark: SparkSession, data_dir: str) -> DataFrame:

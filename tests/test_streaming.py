@@ -32,7 +32,7 @@ from floodgauge.streaming.detector import (
     stream_restart_resume,
 )
 from floodgauge.streaming.ingest import LogIngest, MessageRouter
-from floodgauge.streaming.monitor import Status, live_topic_alerting, watch
+from floodgauge.streaming.monitor import Status, StatusPoller, live_topic_alerting, watch
 from floodgauge.streaming.playback import play_back, stored_by_delivery
 from floodgauge.streaming.runner import AVAILABLE_NOW
 from floodgauge.streaming.site_tables import Incidents, NetworkTraffic, stream_incident_upsert
@@ -157,6 +157,8 @@ def test_a_watch_waits_alerts_and_calms_down(spark, tmp_path):
     assert (raised.state, raised.latest_count, raised.anomalous_windows) == ("alert", 500, 5)
     assert (cleared.state, cleared.series_peak, cleared.anomalous_windows) == ("ok", 500, 0)
     assert not spark.streams.active
+    resumed = StatusPoller(spark, str(tmp_path / "out")).poll(batches_read=0)
+    assert resumed._replace(anomalous_windows=0) == cleared
 
 
 def test_the_last_poll_of_the_recorded_topic_shows_its_newest_window(spark, small_dir):
