@@ -75,10 +75,14 @@ def is_json_object(payload: Column) -> Column:
 def parsed_event(payload: Column, fields: Sequence[str]) -> Column:
     """The given fields of any payload, for ``event_field``; null if the payload is malformed.
 
-    Numbers are read as variants, so that their JSON type can be judged.
+    Number fields are read as variants, so that their JSON type can be judged. A decimal in a text
+    field is put in quotes first, or the parser would rewrite it in scientific notation.
     """
+    names = "|".join(filter(_is_text, EVENT_FIELDS))
+    decimal_in_text = rf'("(?:{names})"\s*+:\s*+)(-?\d++[.eE][\deE+-]++)'
+    quoted = F.regexp_replace(payload.cast("string"), decimal_in_text, '$1"$2"')
     schema = ", ".join(f"{name} {'string' if _is_text(name) else 'variant'}" for name in fields)
-    return F.when(is_json_object(payload), F.from_json(payload.cast("string"), schema, _STRICT))
+    return F.when(is_json_object(payload), F.from_json(quoted, schema, _STRICT))
 
 
 def event_field(event: Column, name: str, quoted_gaps: bool = False) -> Column:

@@ -51,8 +51,8 @@ def latest(value: Column) -> Fold:
 
 
 def by_number(number: str) -> list[Column]:
-    """The order of a unique 64-bit number, in levels that stay small however sparse it is."""
-    return [F.shiftright(number, 40), F.shiftright(number, 16), F.col(number)]
+    """The order of a unique 64-bit number, which may have gaps, in blocks of 4,096 values."""
+    return [F.shiftright(number, 32), F.shiftright(number, 12), F.col(number)]
 
 
 def by_day(time: str) -> list[Column]:

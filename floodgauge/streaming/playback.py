@@ -20,7 +20,8 @@ from floodgauge.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, TopicJob
 Starter = Callable[[], StreamingQuery]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_PARTITION = 2**23
+_FEWEST_PARTITIONS = 4
+_BYTES_PER_PARTITION = 2**25
 
 # On a local disk, the default checkpoint writer starts several processes for every file.
 _LOCAL_CHECKPOINTS = {
@@ -85,9 +86,10 @@ class Playback:
         Every state partition costs a commit per batch, so a small recording gets only a few.
         """
         configured = int(self._spark.conf.get(_PARTITIONS))
+        needed = _FEWEST_PARTITIONS + self._recorded_bytes // _BYTES_PER_PARTITION
         settings = {
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            _PARTITIONS: str(min(configured, 1 + self._recorded_bytes // _BYTES_PER_PARTITION)),
+            _PARTITIONS: str(min(configured, needed)),
         }
         if self._held.is_local():
             settings |= _LOCAL_CHECKPOINTS

@@ -24,6 +24,7 @@ TRICKY_PAYLOADS = [
     b'{"status": {"a": 1, "a": 2}, "url": "/kept"}',
     b'{"status": 200.0, "delta_t": -0.5}',
     b'{"status": 2e2, "delta_t": 1e-3}',
+    b'{"timestamp_iso": 1548129374.5, "url" :-2.5e-07, "ip": 17, "delta_t": 1548129374.5}',
     b'{"status": -2147483648}',
     b'{"status": 2147483648}',
     b'{"delta_t": NaN}',
