@@ -1,4 +1,9 @@
-"""Learning a short blocking rule for each reported attack."""
+"""Learning a short blocking rule for each reported attack.
+
+A clause tests one or two attributes of a request, as in ``subnet = '10.4.7.0/24' AND path = '/'``.
+Which attributes it tests is its shape. A rule is up to three clauses of one shape, joined by OR.
+Such clauses never match the same request, so what they catch and what they cost simply adds up.
+"""
 
 from __future__ import annotations
 
@@ -22,9 +27,20 @@ from floodgauge.plans.inputs import load_networks, load_requests
 from floodgauge.sources.scratch import materialize
 from floodgauge.sources.tables import load_table
 
-# What a rule may test. It uses at most one attribute of each family.
+# What a clause may test. It uses at most one attribute of each family.
 _FAMILIES = (("network", "subnet", "ip"), ("method",), ("section", "path"), ("query",))
 _ATTRIBUTES = tuple(name for family in _FAMILIES for name in family)
+_SHAPES = tuple(
+    shape
+    for size in (1, 2)
+    for families in combinations(_FAMILIES, size)
+    for shape in product(*families)
+)
+_MOST_CLAUSES = 3
+
+# A clause must match this much of a report, so that bystanders are not blocked with the attacker.
+_MIN_CLAUSE_MATCHES = 10
+_MIN_CLAUSE_COVERAGE = 0.15
 
 # A rule is worth its coverage of the attack, less these prices.
 _PRICE_OF_ORDINARY_SHARE = 10.0
@@ -35,16 +51,14 @@ def learn_rules(
     requests: DataFrame,
     reports: DataFrame,
     networks: DataFrame,
-    max_conditions: int = 2,
-    min_matches: int = 10,
     min_coverage: float = 0.3,
     max_ordinary_share: float = 0.02,
 ) -> DataFrame:
     """Per usable report: the best ``rule``, what it catches, and what else it would block.
 
-    Ordinary traffic is whatever lies outside all reports. Every conjunction that matches enough
-    of a report's requests is a candidate, and is then tried on all ordinary traffic. A report
-    without an acceptable rule, such as a false alarm, gets nulls.
+    Ordinary traffic is whatever lies outside all reports. Every clause that matches enough of a
+    report's requests is tried on all ordinary traffic. A report without an acceptable rule, such
+    as a false alarm, gets nulls.
     """
     usable = usable_reports(reports)
     spans = _report_spans(usable, requests)
@@ -55,32 +69,14 @@ def learn_rules(
     )
     kinds = materialize(_with_attributes(kinds, networks))
     attacks = kinds.where(F.col("report_id").isNotNull())
-    ordinary = kinds.where(F.col("report_id").isNull())
     totals = materialize(
         attacks.groupBy("report_id").agg(F.sum("requests").alias("report_requests"))
     )
-    promising = (
-        _matching_rules(attacks, max_conditions)
-        .groupBy("report_id", "shape_no", "rule_id")
-        .agg(F.sum("requests").alias("matched_requests"), F.min("kind_id").alias("kind_id"))
-        .where(F.col("matched_requests") >= min_matches)
-        .join(totals, "report_id")
-        .withColumn("coverage", F.col("matched_requests") / F.col("report_requests"))
-        .where(F.col("coverage") >= min_coverage)
-        .drop("report_requests")
-    )
-    candidates = materialize(_with_rule_text(promising, attacks, max_conditions))
-    tried = _with_collateral(candidates, ordinary, max_conditions)
-    worth = (
-        F.col("coverage")
-        - _PRICE_OF_ORDINARY_SHARE * F.col("ordinary_share")
-        - _PRICE_PER_CONDITION * F.col("conditions")
-    )
-    acceptable = tried.where(F.col("ordinary_share") <= max_ordinary_share)
-    best = top_per_group(acceptable, ["report_id"], [worth.desc(), F.col("rule")], 1)
+    clauses = materialize(_candidate_clauses(attacks, totals))
+    tried = _with_collateral(clauses, kinds.where(F.col("report_id").isNull()))
     return (
         usable.join(totals, "report_id", "left")
-        .join(best, "report_id", "left")
+        .join(_best_rules(tried, min_coverage, max_ordinary_share), "report_id", "left")
         .select(
             "report_id",
             "kind",
@@ -112,7 +108,7 @@ def _report_spans(usable: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _with_attributes(kinds: DataFrame, networks: DataFrame) -> DataFrame:
-    """Describe each kind of request by what rules can test. Null means nothing to test."""
+    """Describe each kind of request by what clauses can test. Null means nothing to test."""
     path = url_path("url")
     attributes = {
         "network": F.col("cidr"),
@@ -129,62 +125,57 @@ def _with_attributes(kinds: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
-def _rule_shapes(max_conditions: int) -> list[tuple[str, ...]]:
-    return [
-        shape
-        for size in range(1, max_conditions + 1)
-        for families in combinations(_FAMILIES, size)
-        for shape in product(*families)
-    ]
-
-
-def _matching_rules(kinds: DataFrame, max_conditions: int) -> DataFrame:
-    """One row per kind of request and rule that it matches.
+def _matching_clauses(kinds: DataFrame) -> DataFrame:
+    """One row per kind of request and clause that it matches.
 
-    A rule is known by a hash of its shape and values, which keeps long paths out of the copies.
+    A clause is known by a hash of its shape and values, which keeps long paths out of the copies.
     """
     hashed = kinds.withColumns(
         {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in _ATTRIBUTES}
     )
 
-    def rule_id(shape_no: int, shape: tuple[str, ...]) -> Column:
+    def clause_id(shape_no: int, shape: tuple[str, ...]) -> Column:
         testable = reduce(and_, map(F.isnotnull, shape))
         return F.when(testable, F.xxhash64(F.lit(shape_no), *shape))
 
-    rule_ids = F.array(*starmap(rule_id, enumerate(_rule_shapes(max_conditions))))
+    clause_ids = F.array(*starmap(clause_id, enumerate(_SHAPES)))
     return hashed.select(
-        "report_id", "kind_id", "requests", F.posexplode(rule_ids).alias("shape_no", "rule_id")
-    ).where(F.col("rule_id").isNotNull())
-
-
-def _with_rule_text(candidates: DataFrame, attacks: DataFrame, max_conditions: int) -> DataFrame:
-    """Spell out each candidate from one kind of request that it matches."""
-    shapes = _rule_shapes(max_conditions)
-    shape_no = F.col("shape_no")
-    texts = [
-        F.when(
-            shape_no == no,
-            F.concat_ws(" AND ", *[F.concat(F.lit(f"{name} = "), F.quote(name)) for name in shape]),
-        )
-        for no, shape in enumerate(shapes)
-    ]
-    return candidates.join(attacks.select("kind_id", *_ATTRIBUTES), "kind_id").select(
-        *candidates.columns,
-        F.coalesce(*texts).alias("rule"),
-        F.get(F.lit([len(shape) for shape in shapes]), shape_no).alias("conditions"),
+        "report_id", "kind_id", "requests", F.posexplode(clause_ids).alias("shape_no", "clause_id")
+    ).where(F.col("clause_id").isNotNull())
+
+
+def _candidate_clauses(attacks: DataFrame, totals: DataFrame) -> DataFrame:
+    """The clauses that match enough of a report, spelled out from one request that they match."""
+
+    def spelled(shape_no: int, shape: tuple[str, ...]) -> Column:
+        tests = [F.concat(F.lit(f"{name} = "), F.quote(name)) for name in shape]
+        return F.when(F.col("shape_no") == shape_no, F.array(*tests))
+
+    tests = F.coalesce(*starmap(spelled, enumerate(_SHAPES)))
+    return (
+        _matching_clauses(attacks)
+        .groupBy("report_id", "shape_no", "clause_id")
+        .agg(F.sum("requests").alias("matched_requests"), F.min("kind_id").alias("kind_id"))
+        .where(F.col("matched_requests") >= _MIN_CLAUSE_MATCHES)
+        .join(totals, "report_id")
+        .withColumn("coverage", F.col("matched_requests") / F.col("report_requests"))
+        .where(F.col("coverage") >= _MIN_CLAUSE_COVERAGE)
+        .join(attacks.select("kind_id", *_ATTRIBUTES), "kind_id")
+        .withColumns({"clause": F.array_join(tests, " AND "), "conditions": F.size(tests)})
+        .drop("kind_id", *_ATTRIBUTES)
     )
 
 
-def _with_collateral(candidates: DataFrame, ordinary: DataFrame, max_conditions: int) -> DataFrame:
-    """Add how many ordinary requests each candidate matches, and their share of all."""
+def _with_collateral(clauses: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """Add how many ordinary requests each clause matches, and their share of all."""
     hits = (
-        _matching_rules(ordinary, max_conditions)
-        .join(candidates.select("rule_id"), "rule_id", "left_semi")
-        .groupBy("rule_id")
+        _matching_clauses(ordinary)
+        .join(clauses.select("clause_id"), "clause_id", "left_semi")
+        .groupBy("clause_id")
         .agg(F.sum("requests").alias("ordinary_requests"))
     )
     everything = ordinary.agg(F.sum("requests")).scalar()
-    return candidates.join(hits, "rule_id", "left").withColumns(
+    return clauses.join(hits, "clause_id", "left").withColumns(
         {
             "ordinary_requests": or_zero("ordinary_requests"),
             "ordinary_share": or_zero(F.col("ordinary_requests") / everything),
@@ -192,6 +183,30 @@ def _with_collateral(candidates: DataFrame, ordinary: DataFrame, max_conditions:
     )
 
 
+def _best_rules(clauses: DataFrame, min_coverage: float, max_ordinary_share: float) -> DataFrame:
+    """Join the best clauses of each shape into a rule, and keep each report's best rule."""
+    worth = (
+        F.col("coverage")
+        - _PRICE_OF_ORDINARY_SHARE * F.col("ordinary_share")
+        - _PRICE_PER_CONDITION * F.col("conditions")
+    )
+    is_sparing = F.col("ordinary_share") <= max_ordinary_share
+    shape = ["report_id", "shape_no"]
+    useful = clauses.where(is_sparing & (worth > 0))
+    sums = ("conditions", "matched_requests", "ordinary_requests", "ordinary_share")
+    rules = (
+        top_per_group(useful, shape, [worth.desc(), F.col("clause")], _MOST_CLAUSES)
+        .groupBy(*shape)
+        .agg(
+            F.array_join(F.sort_array(F.collect_list("clause")), " OR ").alias("rule"),
+            (F.sum("matched_requests") / F.max("report_requests")).alias("coverage"),
+            *[F.sum(name).alias(name) for name in sums],
+        )
+        .where(is_sparing & (F.col("coverage") >= min_coverage))
+    )
+    return top_per_group(rules, ["report_id"], [worth.desc(), F.col("rule")], 1)
+
+
 def attack_signature_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, readable rules that match each reported attack while sparing ordinary traffic."""
     reports = load_table(spark, data_dir, "attack_reports")

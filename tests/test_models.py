@@ -207,7 +207,7 @@ def test_rules_single_out_each_attack_and_spare_ordinary_traffic(spark):
     pages = ("/", "/search?q=a", "/signin")
     events = [event(-500, ip=ip, url=url) for ip in shoppers for url in pages] * 5
     events += [event(-500, ip=shoppers[1], method="POST", url="/signin")] * 20
-    events += [event(100, ip=f"10.99.7.{no}") for no in range(50)]
+    events += [event(100, ip=f"10.99.{7 + no % 2}.{no}") for no in range(50)]
     events += [event(200, ip=ip, url=f"/search?x={ip}&q=1") for ip in [*shoppers, None]]
     events += [event(300, ip=shoppers[0], method="POST", url="/signin")] * 30
     events += [event(400, ip=shoppers[0])]
@@ -220,7 +220,7 @@ def test_rules_single_out_each_attack_and_spare_ordinary_traffic(spark):
     )
     columns = ("report_id", "rule", "report_requests", "coverage", "ordinary_requests")
     assert rows_of(rules, *columns) == [
-        (1, "subnet = '10.99.7.0/24'", 50, 1, 0),
+        (1, "subnet = '10.99.7.0/24' OR subnet = '10.99.8.0/24'", 50, 1, 0),
         (2, "query = 'q&x'", 21, 1, 0),
         (3, "ip = '10.0.0.1' AND method = 'POST'", 30, 1, 0),
         (4, None, 1, None, None),
