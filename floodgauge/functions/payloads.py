@@ -7,6 +7,7 @@ takes two passes of the JSON parser, to check it and to read it. Both ways give
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Sequence
 
@@ -18,10 +19,12 @@ from floodgauge.schemas import EVENT_FIELDS, EVENT_TYPES
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Printable ASCII that needs no escape. Java matches a list of characters faster than ranges.
+_PLAIN_CHARACTERS = "".join(char for char in map(chr, range(32, 127)) if char not in '"\\')
 _PLAIN_VALUES = {
-    "string": r"[ !#-\[\]-~]*+",
-    "int": r"[1-9]\d{0,8}+",
-    "double": r"(?:0|[1-9]\d{0,8}+)(?:\.\d{1,6}+)?",
+    "string": f"[{re.escape(_PLAIN_CHARACTERS)}]*",
+    "int": r"[1-9]\d{0,8}",
+    "double": r"(?:0|[1-9]\d{0,8})(?:\.\d{1,6})?",
 }
 
 # Random, so that a sender cannot write the seal into a payload.
@@ -85,7 +88,7 @@ def parsed_event(payload: Column, fields: Sequence[str]) -> Column:
     return F.when(is_json_object(payload), F.from_json(quoted, schema, _STRICT))
 
 
-def event_field(event: Column, name: str, quoted_gaps: bool = False) -> Column:
+def event_field(event: Column, name: str) -> Column:
     """One field of a parsed event in its declared type; null if a number is mistyped."""
     value = event[name]
     if _is_text(name):
@@ -93,8 +96,7 @@ def event_field(event: Column, name: str, quoted_gaps: bool = False) -> Column:
     json_type = F.schema_of_variant(value)
     if EVENT_TYPES[name] == "int":
         return F.when(json_type == "BIGINT", value.try_cast("int"))
-    mistyped = ["BOOLEAN"] if quoted_gaps else ["BOOLEAN", "STRING"]
-    return F.when(~json_type.isin(mistyped), value.try_cast("double"))
+    return F.when(~json_type.isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
 def parsed_members(payload: Column) -> Column:

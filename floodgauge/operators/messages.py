@@ -25,14 +25,11 @@ def encode_json(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return events.select(*keep, event_json().alias("payload"))
 
 
-def decode_json(
-    messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS, quoted_gaps: bool = False
-) -> DataFrame:
+def decode_json(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Add the given event fields of each ``payload``, and ``malformed``.
 
     No message fails the job. A payload that is not one JSON object is malformed and gives null
-    fields; a mistyped number is null on its own. ``quoted_gaps`` also accepts a ``delta_t`` in
-    quotes, which is how ``encode_json`` has to write one that is not finite.
+    fields; a mistyped number is null on its own. Fewer fields are faster to decode.
     """
     payload, parts = F.col("payload"), F.col("_parts")
     plain = was_plain(parts)
@@ -41,7 +38,7 @@ def decode_json(
     event = F.col("_parsed")
 
     def field(name: str) -> Column:
-        parsed_value = event_field(event, name, quoted_gaps)
+        parsed_value = event_field(event, name)
         return F.when(plain, plain_field(parts, fields, name)).otherwise(parsed_value).alias(name)
 
     malformed = (~plain & event.isNull()).alias("malformed")

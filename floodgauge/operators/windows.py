@@ -24,7 +24,7 @@ SLOTS_PER_WINDOW = WINDOW_S // SLOT_S
 TILE_SLOTS = 16
 
 # The code that Spark generates for a wider tile is too long to be compiled well.
-_MOST_TILE_COLUMNS = 64
+_MOST_TILE_COLUMNS = 80
 
 _COMBINERS = {
     "sum": " + ".join,

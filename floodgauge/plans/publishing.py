@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.times import epoch_micros
-from floodgauge.operators.messages import decode_json, encode_json
+from floodgauge.operators.messages import encode_json
 from floodgauge.operators.ordered import number_rows
+from floodgauge.operators.projection import computed_once
 from floodgauge.operators.replay import (
     LOGIN_ATTACK,
     Timeline,
@@ -18,7 +19,7 @@ from floodgauge.operators.replay import (
     retime_events,
 )
 from floodgauge.profiles import CURRENT, Profile
-from floodgauge.schemas import EVENT_FIELDS, EVENT_SCHEMA, NUMBERED_EVENT_SCHEMA
+from floodgauge.schemas import EVENT_SCHEMA, NUMBERED_EVENT_SCHEMA
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
 from floodgauge.sources.tables import load_for_parsing
@@ -70,8 +71,12 @@ def numbered_events(spark: SparkSession, event_path: str, folder: Location) -> D
 
 
 def published_events(topic: FolderTopic) -> DataFrame:
-    """Read back the events that ``encode_json`` published, gaps that are not finite included."""
-    return decode_json(topic.read(), quoted_gaps=True).select(*EVENT_FIELDS)
+    """Read back the events that ``encode_json`` published.
+
+    These payloads need no checking, and Spark's own parser also restores a gap that is not finite.
+    """
+    event = F.from_json(F.col("payload").cast("string"), EVENT_SCHEMA)
+    return computed_once(topic.read(), "event", event).select("event.*")
 
 
 def replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:

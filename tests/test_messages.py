@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from floodgauge.functions.payloads import is_plain
 from floodgauge.operators.messages import decode_json, encode_json
 from floodgauge.plans.event_quality import field_inventory
-from floodgauge.schemas import EVENT_FIELDS
+from floodgauge.plans.publishing import published_events
+from floodgauge.schemas import EVENT_FIELDS, EVENT_SCHEMA
+from floodgauge.sources.scratch import result_folder
+from floodgauge.sources.topics import FolderTopic
 from tests.awkward_data import ODD_PAYLOADS
 from tests.builders import event, frame, message_rows, numbered, rows_of
 from tests.comparison import assert_same_rows
@@ -120,5 +123,16 @@ RECORD = st.tuples(*[TEXT] * 5, st.none() | st.integers(-999, 999), st.none() |
 def test_decoding_undoes_encoding(spark, records):
     rows = [event(0), event(0, delta_t=math.inf), *[dict(zip(EVENT_FIELDS, r)) for r in records]]
     events = frame(spark, "request_events", numbered(rows))
-    decoded = decode_json(encode_json(events, ["event_no"]), quoted_gaps=True)
-    assert_same_rows(decoded.select(*events.columns), events)
+    decoded = decode_json(encode_json(events, ["event_no"]))
+    json_number = F.when(F.abs("delta_t") < math.inf, F.col("delta_t"))
+    assert_same_rows(decoded.select(*events.columns), events.withColumn("delta_t", json_number))
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(RECORD, max_size=40))
+def test_published_events_come_back_unchanged(spark, records):
+    gaps = [event(0, delta_t=gap) for gap in (math.inf, -math.inf, math.nan)]
+    events = frame(spark, EVENT_SCHEMA, [*gaps, *records])
+    topic = FolderTopic(spark, result_folder(spark).path)
+    topic.publish(encode_json(events))
+    assert_same_rows(published_events(topic), events)

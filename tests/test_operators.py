@@ -100,9 +100,9 @@ def test_a_window_must_be_made_of_whole_slides(traffic):
         sliding_counts(traffic, 10, 3)
 
 
-@pytest.mark.parametrize("ways", [["sum", "max"], ["bit_or"], ["sum", "max", "bit_or"]])
+@pytest.mark.parametrize("ways", [["sum", "max", "bit_or"], ["sum", "max", "bit_or"] * 2])
 def test_keyed_tallies_match_the_built_in_window(traffic, ways):
-    tallies = {f"by_{how}": Tally(F.col("size"), how) for how in ways}
+    tallies = {f"tally_{no}": Tally(F.col("size"), how) for no, how in enumerate(ways)}
     found = tally_windows(traffic, ["key"], **tallies)
     start = F.window("event_time", "10 seconds", "2 seconds")["start"]
     totals = [F.call_function(how, F.col("size")) for how in ways]
