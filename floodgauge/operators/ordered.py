@@ -76,10 +76,10 @@ def fold_earlier_rows(
     shuffled once, so materialize a costly input first.
     """
     levels = [f"_level_{depth}" for depth in range(len(order))]
-    prepared = rows.withColumns(
+    valued = rows.withColumns(
         {**dict(zip(levels, order)), **{name: fold.value for name, fold in folds.items()}}
     )
-    return _fold_levels(prepared, keys, levels, folds).drop(*levels)
+    return _fold_levels(valued, keys, levels, folds).drop(*levels)
 
 
 def number_rows(

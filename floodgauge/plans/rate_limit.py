@@ -130,7 +130,10 @@ def _spend_tokens(
     def spend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_ip, full_at = None, 0
         for batch in batches:
-            columns = (batch[name].to_pylist() for name in ("ip", "first_us", "last_us", "sent"))
+            columns = [
+                batch[name].to_numpy(zero_copy_only=False).tolist()
+                for name in ("ip", "first_us", "last_us", "sent")
+            ]
             rows, states, refused = [], [], []
             for row, (ip, first_us, last_us, sent) in enumerate(zip(*columns)):
                 if ip != current_ip or full_at < first_us:

@@ -28,7 +28,7 @@ from floodgauge.plans.campaigns import find_botnets
 from floodgauge.plans.dashboard import dashboard_alert_status, dashboard_series, status_cards
 from floodgauge.plans.inputs import load_requests
 from floodgauge.plans.publishing import inject_burst, published_events, replay
-from floodgauge.plans.rate_limit import TokenBucket, refusals
+from floodgauge.plans.rate_limit import TokenBucket, rate_limit_backtest, refusals
 from floodgauge.plans.sessions import client_sessions, cut_sessions
 from floodgauge.profiles import INITIAL
 from floodgauge.sources.text_files import scan_jsonl
@@ -144,6 +144,22 @@ def test_sessions_are_the_same_when_addresses_are_split(spark, awkward_dir, heav
     assert_same_rows(sessions, SqlTables(awkward_dir).table(expected_sql(client_sessions)))
 
 
+def limit_one_by_one(arrivals: dict[str, list[int]], bucket: TokenBucket) -> list[tuple]:
+    """Take each address's requests, given in microseconds from midnight, through its bucket."""
+    outcomes = []
+    for ip, times in sorted(arrivals.items()):
+        tokens, previous, refused = Fraction(bucket.capacity), times[0], []
+        for time in times:
+            tokens = min(bucket.capacity, tokens + Fraction(time - previous, bucket.token_us))
+            previous = time
+            if tokens >= 1:
+                tokens -= 1
+            else:
+                refused.append(time / 1e6)
+        outcomes.append((ip, len(times), len(refused), min(refused, default=None)))
+    return outcomes
+
+
 @pytest.mark.parametrize("bucket", [TokenBucket(), TokenBucket(capacity=1, token_us=300_001)])
 def test_rate_limit_matches_a_request_by_request_bucket(spark, bucket):
     rng, arrivals = random.Random(11), {}
@@ -155,21 +171,19 @@ def test_rate_limit_matches_a_request_by_request_bucket(spark, bucket):
             clock += rng.choices(steps, [20, 20, 60, 1, 1, 1])[0]
             times += [clock] * rng.choices([1, 24], [99, 1])[0]
         arrivals[f"10.0.0.{client}"] = times
-
-    def one_by_one(ip: str) -> tuple:
-        tokens, previous, refused = Fraction(bucket.capacity), arrivals[ip][0], []
-        for time in arrivals[ip]:
-            tokens = min(bucket.capacity, tokens + Fraction(time - previous, bucket.token_us))
-            previous = time
-            if tokens >= 1:
-                tokens -= 1
-            else:
-                refused.append(time / 1e6)
-        return ip, len(arrivals[ip]), len(refused), min(refused, default=None)
-
     events = [event(time / 1e6, ip=ip) for ip, times in arrivals.items() for time in times]
     found = refusals(requests_of(spark, [*events, event(0, ip=None)]), bucket)
-    assert rows_of(found) == sorted(map(one_by_one, arrivals))
+    assert rows_of(found) == limit_one_by_one(arrivals, bucket)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_rate_limit_on_stored_events(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    arrivals = SqlTables(data_dir).rows(f"""
+        SELECT ip, list_sort(list(epoch_us(event_time) - {epoch_micros(MIDNIGHT)}))
+        FROM counted_requests WHERE ip IS NOT NULL GROUP BY ip""")
+    expected = limit_one_by_one(dict(arrivals), TokenBucket(capacity=20, token_us=200_000))
+    assert rows_of(rate_limit_backtest(spark, data_dir)) == expected
 
 
 @pytest.mark.parametrize("weight", [0.1, 0.9])
