@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,8 @@ _DEFAULTS = {
 _TIME_ZONE = "spark.sql.session.timeZone"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,15 +48,16 @@ def prepared(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and restore the earlier values afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings inside a ``with`` block and restore the earlier values afterwards.
+
+    Threads take turns, so that none restores a value which another has only borrowed.
+    """
+    with _SETTINGS_LOCK, ExitStack() as restore:
         for key, value in settings.items():
+            earlier = spark.conf.get(key, None)
+            if earlier is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, earlier)
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
