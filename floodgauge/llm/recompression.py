@@ -193,8 +193,8 @@ class GrammarMatcher:
         words = _numbered(letters, offsets_of(segments.stops - segments.starts))
         segment, index = ragged(np.diff(segments.offsets) - self.length + 1)
         windows = sliding_window_view(words, self.length)[segments.offsets[segment] + index]
-        bounds = np.arange(len(windows) + 1) * windows[0].nbytes
-        content = _numbered(windows.ravel(), bounds)
+        keyed = np.column_stack([group[segment].astype(words.dtype), windows])
+        content = _numbered(keyed.ravel(), np.arange(len(keyed) + 1) * keyed[0].nbytes)
         return ~run_starts(np.maximum.accumulate(content))
 
 
