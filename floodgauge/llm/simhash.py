@@ -101,8 +101,8 @@ def fingerprint_links(
     """
     if max_bits < 0 or cell_rows < 2**max_bits:
         raise ValueError("max_bits must not be negative, and cell_rows at least 2 ** max_bits")
-    members = fingerprints.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
-    settled = []
+    one_cell = F.lit(0).cast("long").alias("cell")
+    members, settled = stored(fingerprints.select(one_cell, "fingerprint"), folder), []
     while not (crowded := stored(_crowded_cells(members, max_bits, cell_rows), folder)).isEmpty():
         settled.append(members.join(crowded, "cell", "left_anti"))
         part = F.pmod(F.xxhash64("cell", F.col("fingerprint").bitwiseAND(F.col("block"))), "parts")
