@@ -308,9 +308,14 @@ def _cut_segments(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterat
             units = matcher.units(pieces["body"])
             wanted = pieces["wanted"].flatten()
             row, _ = ragged(pieces["wanted"].value_lengths().to_numpy())
+            fields = [field.to_numpy() for field in wanted.flatten()]
+            first, windows = fields[2:4]
+            # If two pieces have the same hash, each is also asked for the other's segments.
+            fits = first + windows + matcher.length - 1 <= np.diff(units.offsets)[row]
             # Neighbouring segments overlap, so they compress well when they are stored in order.
-            wanted = wanted.take(np.lexsort((wanted.field("first").to_numpy(), row)))
-            anchor, part, first, windows, lead = (field.to_numpy() for field in wanted.flatten())
+            order = np.lexsort((first, row))
+            order = order[fits[order]]
+            row, anchor, part, first, windows, lead = (column[order] for column in (row, *fields))
             doc, variant, start = (column[row] for column in _places(pieces))
             body = units.cut(units.offsets[row] + first, windows + matcher.length - 1)
             yield pa.record_batch(
