@@ -51,9 +51,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes of each document, repeating none twice."""
+    """The words that a mix of 150% of the corpus takes of each document, at most twice over."""
     docs = load_corpus_table(spark, data_dir, "documents")
-    sized = stored(docs.select("doc_id", F.col("source").cast("string"), word_count().alias("size")))
+    size = word_count().alias("size")
+    sized = stored(docs.select("doc_id", F.col("source").cast("string"), size))
     weights = cyclic_weights(sized, SOURCE_WEIGHTS)
     mixed = mix_sources(sized, weights, MIX_BUDGET_SHARE, MIX_MAX_REPEATS, size=F.col("size"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

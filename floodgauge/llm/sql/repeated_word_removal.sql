@@ -19,7 +19,8 @@ repeats AS (
     FROM windows
 ),
 marked AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM repeats
 )
 SELECT

@@ -213,7 +213,12 @@ def _as_line(members: bytearray) -> pa.RecordBatch:
 
 
 def _transaction(
-    date: str, page_id: int | None, url: str | None, payload: bytes, fetch: str, original: dict | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    fetch: str,
+    original: dict | None,
 ) -> bytes:
     uri, response_id = _target_uri(url), _record_id(fetch, "response")
 

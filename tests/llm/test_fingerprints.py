@@ -40,7 +40,8 @@ def of(text: str | None):
 
 
 def test_fingerprints_are_sums_over_whole_texts_without_python(spark):
-    texts = [None, "", "\n\n", "é", "é", "a\r\nb\n\na", "x" * 2**21, "\n".join(map(str, range(3000)))]
+    texts = [None, "", "\n\n", "é", "é", "a\r\nb\n\na"]
+    texts += ["x" * 2**21, "\n".join(map(str, range(3000)))]
     docs = with_clutter(documents(spark, [(None, text) for text in texts]), "fingerprint")
     result = fingerprint_documents(docs)
     assert [row.fingerprint for row in result.collect()] == list(map(plain_fingerprint, texts))
@@ -55,7 +56,8 @@ def test_order_does_not_matter_but_repeats_do(spark):
 
 def test_edits_need_only_the_changed_paragraphs(spark):
     edited = insert_paragraphs(delete_paragraphs(of("a\nb\nb\nc"), F.lit("b\nc")), F.lit("d"))
-    one, other, afresh = values(spark, edited, merge_fingerprints(of("d"), of("b\na")), of("a\nb\nd"))
+    merged = merge_fingerprints(of("d"), of("b\na"))
+    one, other, afresh = values(spark, edited, merged, of("a\nb\nd"))
     assert one == other == afresh
 
 
@@ -72,6 +74,7 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 
     pairs = [(lines(0), lines(shift)) for shift in (0, 100, 200, 400)] + [(None, ""), ("", "a")]
     rows = frame(spark, pairs, "one string, other string")
-    found = [row[0] for row in rows.select(likeness(fingerprint("one"), fingerprint("other"))).take(6)]
+    estimates = rows.select(likeness(fingerprint("one"), fingerprint("other")))
+    found = [row[0] for row in estimates.collect()]
     assert found[:4] == pytest.approx([1, 0.75, 0.5, 0], abs=0.2)
     assert (found[0], found[4], found[5]) == (1, 1, 0)

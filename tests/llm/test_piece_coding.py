@@ -18,7 +18,8 @@ from floodgauge.llm.piece_model import PieceModel
 from floodgauge.llm.queries import load_piece_model, piece_round_trip
 from tests.llm.builders import documents, frame, with_clutter
 
-FRAGMENTS = [" ", "  ", "▁", "a", "aa", "the", "ing", "=", "-", "\r", "\n", "é", "中", "🦜", "<s>", "\0"]
+FRAGMENTS = [" ", "  ", "▁", "a", "aa", "the", "ing", "=", "-"]
+FRAGMENTS += ["\r", "\n", "é", "中", "🦜", "<s>", "\0"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 IDS = st.integers(0, 31_999) | st.integers(0, 270) | st.sampled_from([0, 1, 132, 153, 229, 28_705])
 

@@ -32,7 +32,8 @@ def after(spark, stage: str) -> list:
 
 
 def test_texts_without_a_language_go(spark):
-    assert Counter(row.doc_id for row in after(spark, "language_id")) == Counter([1, 1, 2, 3, 4, None])
+    kept = after(spark, "language_id")
+    assert Counter(row.doc_id for row in kept) == Counter([1, 1, 2, 3, 4, None])
 
 
 def test_near_copies_go(spark):

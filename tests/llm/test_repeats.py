@@ -40,9 +40,10 @@ def removed_runs(kept: list[bool]) -> int:
 def tangled_texts() -> dict[int, str | None]:
     """Copies, a passage shared in ever different surroundings, periodic texts and odd ones."""
     draw, shared = random.Random(1), prose(30, 0)
-    texts = [None, "", " \t\n", "short", "a" * 400, "ab " * 150, "é€ 😀\x0b" * 60, f"{shared} {shared}"]
-    texts += [prose(60, 1)] * 30
-    texts += [f"{prose(25, n)} {shared[n % 9 * 6 :]}\n{prose(25, n % 7 + 99)}" for n in range(2, 50)]
+    texts = [None, "", " \t\n", "short", "a" * 400, "ab " * 150, "é€ 😀\x0b" * 60]
+    texts += [prose(60, 1)] * 30 + [f"{shared} {shared}"]
+    for n in range(2, 50):
+        texts.append(f"{prose(25, n)} {shared[n % 9 * 6 :]}\n{prose(25, n % 7 + 99)}")
     texts += [" ".join(draw.choices(["x", "y"], [9, 1], k=300)) for _ in range(4)]
     texts += [f"{prose(9, 200 + size)}#{prose(40, 60)[:size]}{size}" for size in (99, 100, 101, 99)]
     return dict(zip(draw.sample(range(-50, 500), len(texts)), texts))
@@ -118,7 +119,8 @@ def test_equal_windows_have_equal_anchors_whatever_surrounds_them(matcher):
     draw = np.random.default_rng(1)
     for alphabet in (2, 3, 50):
         phrases = [draw.integers(0, alphabet, size) for size in (1, 2, 3, 5, 8, 21, 30)]
-        text = np.concatenate([np.tile(phrases[n % 7], n % 3 + 1) for n in draw.integers(0, 21, 900)])
+        picks = draw.integers(0, 21, 900)
+        text = np.concatenate([np.tile(phrases[n % 7], n % 3 + 1) for n in picks])
         places, names = matcher.anchors(combined(text.astype(np.uint64), 1))
         anchors = {}
         for start, (place, name) in enumerate(zip(places, names)):

@@ -36,8 +36,9 @@ def record(kind: str, name: str, *concurrent_to: str) -> bytes:
 def test_pages_come_back_with_their_payloads(spark, tmp_path):
     nested = f"\r\n\r\n{record('response', '<inner>').decode()}\0é"
     huge = "<p>" * 6_000_000
-    pages = [(1, "http://a/", "same"), (9, None, "same"), (None, "x", "same"), (1, "http://a/", "same")]
-    pages += [(3, "http://a/é b\r\nWARC-Type: x", None), (2, "y", ""), (4, "z", nested), (5, "h", huge)]
+    pages = [(1, "http://a/", "same")] * 2 + [(9, None, "same"), (None, "x", "same")]
+    pages += [(3, "http://a/é b\r\nWARC-Type: x", None), (2, "y", "")]
+    pages += [(4, "z", nested), (5, "h", huge)]
     rows = round_trip(spark, tmp_path / "out", pages)
     assert Counter((r.page_id, r.url, r.record_type, r.refers_to, r.payload) for r in rows) == {
         (1, "http://a/", "revisit", 9, b"same"): 2,
@@ -70,15 +71,16 @@ def test_files_are_bounded_and_have_one_gzip_member_per_record(spark, tmp_path):
 
 
 def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "<i>"), record("request", "<q1>"), record("metadata", "<m2>", "<q2>")]
-    first += [record("metadata", "<m1>", "<gone>", "<r1>")] * 2 + [record("request", "<q9>", "<r9>")]
+    first = [record("warcinfo", "<i>"), record("request", "<q1>"), record("request", "<q9>", "<r9>")]
+    first += [record("metadata", "<m1>", "<gone>", "<r1>")] * 2
+    first += [record("metadata", "<m2>", "<q2>")]
     second = [record("response", "<r1>", "<q1>"), record("request", "<q2>", "<r3>", "<r2>")]
     second += [record("revisit", "<r2>"), record("resource", "<r3>")]
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     captures = assemble_captures(stored(read_records(spark, str(tmp_path))))
-    ids = captures.select("capture_id", "response.record_id", "requests.record_id", "metadata.record_id")
-    assert sorted(ids.collect()) == [
+    ids = [f"{part}.record_id" for part in ("response", "requests", "metadata")]
+    assert sorted(captures.select("capture_id", *ids).collect()) == [
         ("<q9>", None, ["<q9>"], []),
         ("<r1>", "<r1>", ["<q1>"], ["<m1>"]),
         ("<r2>", "<r2>", ["<q2>"], ["<m2>"]),
