@@ -9,9 +9,12 @@ from floodgauge.functions.times import HOUR_S, MINUTE_S
 
 # The layout that preprocessing accepts, anywhere in a line:
 #   A.B.C.D - - [TIME] "METHOD URL HTTP/1.N" STATUS SIZE
+# If the first address and the first method after it lead to no match, no later ones can. Saying so
+# with atomic groups keeps the time linear, whatever an attacker puts in a URL.
 STRICT_LAYOUT = (
-    r".*?(?<!\d)(\d++\.\d++\.\d++\.\d++) - - \[(.*?)\] "
-    r'"([\p{L}\p{N}_]++) (.*?) HTTP/1\.\d++" (\d++) (\d++)'
+    r"(?>.*?(?<!\d)(\d++\.\d++\.\d++\.\d++) - - \[)"
+    r'(?>(.*?)\] "([\p{L}\p{N}_]++) )'
+    r'(.*?) HTTP/1\.\d++" (\d++) (\d++)'
 )
 STRICT_FIELDS = ("ip", "original_time", "method", "url", "status_text", "size_text")
 
