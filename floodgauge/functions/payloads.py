@@ -33,6 +33,10 @@ _SEAL = f"seal_{secrets.token_hex(8)}"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
 
+# Whole strings, integers and punctuation, up to the next number with a fraction or an exponent.
+_UP_TO_DECIMAL = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]++)'
+_SEALED_DECIMAL = rf'"?{_SEAL}([^"]++)"?'
+
 
 def event_json() -> Column:
     """The row's seven event fields as a UTF-8 JSON object, with nulls written out."""
@@ -78,12 +82,10 @@ def is_json_object(payload: Column) -> Column:
 def parsed_event(payload: Column, fields: Sequence[str]) -> Column:
     """The given fields of any payload, for ``event_field``; null if the payload is malformed.
 
-    Number fields are read as variants, so that their JSON type can be judged. A decimal in a text
-    field is put in quotes first, or the parser would rewrite it in scientific notation.
+    Number fields are read as variants, so that their JSON type can be judged. The parser would
+    rewrite a decimal in its own notation, so each one passes through it as a sealed string.
     """
-    names = "|".join(filter(_is_text, EVENT_FIELDS))
-    decimal_in_text = rf'("(?:{names})"\s*+:\s*+)(-?\d++[.eE][\deE+-]++)'
-    quoted = F.regexp_replace(payload.cast("string"), decimal_in_text, '$1"$2"')
+    quoted = F.regexp_replace(payload.cast("string"), _UP_TO_DECIMAL, f'$1"{_SEAL}$2"')
     schema = ", ".join(f"{name} {'string' if _is_text(name) else 'variant'}" for name in fields)
     return F.when(is_json_object(payload), F.from_json(quoted, schema, _STRICT))
 
@@ -92,11 +94,14 @@ def event_field(event: Column, name: str) -> Column:
     """One field of a parsed event in its declared type; null if a number is mistyped."""
     value = event[name]
     if _is_text(name):
-        return value
+        return F.regexp_replace(value, _SEALED_DECIMAL, "$1")
     json_type = F.schema_of_variant(value)
     if EVENT_TYPES[name] == "int":
         return F.when(json_type == "BIGINT", value.try_cast("int"))
-    return F.when(~json_type.isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    decimal = F.regexp_extract(value.try_cast("string"), f"^{_SEALED_DECIMAL}", 1)
+    return F.when(json_type == "STRING", decimal.try_cast("double")).when(
+        json_type != "BOOLEAN", value.try_cast("double")
+    )
 
 
 def parsed_members(payload: Column) -> Column:

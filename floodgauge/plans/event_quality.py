@@ -26,9 +26,13 @@ def field_inventory(messages: DataFrame) -> DataFrame:
     """
     payload, plain = F.col("payload"), F.col("plain")
     checked = computed_once(messages, "plain", is_plain(payload))
-    parsed = computed_once(checked, "members", F.when(~plain, parsed_members(payload)))
+    parsed = computed_once(checked, "members", F.when(~plain, _members_by_name(payload)))
     members = F.col("members")
-    later_names = F.slice(F.map_keys(members), F.col("pos") + 2, F.size(members))
+    last_of_name = F.zip_with(
+        members,
+        F.slice(members, 2, F.array_size(members)),
+        lambda member, after: F.when(~member["field_name"].eqNullSafe(after["field_name"]), member),
+    )
     declared = F.create_map(
         *[
             F.lit(text)
@@ -47,11 +51,11 @@ def field_inventory(messages: DataFrame) -> DataFrame:
         )
 
     seen = summed(
-        parsed.select("arrived_at", plain, members, F.posexplode_outer(members))
-        .where(plain | ~F.array_contains(later_names, F.col("key")))
+        parsed.select("arrived_at", plain, F.inline_outer(last_of_name))
+        .where(plain | name.isNotNull())
         .select(
-            member_name(F.col("key")).alias("field_name"),
-            member_type(F.col("value")).alias("json_type"),
+            name,
+            json_type,
             F.lit(1).alias("message_count"),
             F.col("arrived_at").alias("first_seen"),
             F.col("arrived_at").alias("last_seen"),
@@ -83,6 +87,16 @@ def audit_image_filter(events: DataFrame) -> DataFrame:
     )
 
 
+def _members_by_name(payload: Column) -> Column:
+    """A payload's top-level members, sorted so that repeats of a name follow each other."""
+
+    def described(entry: Column, place: Column) -> Column:
+        name, kind = member_name(entry["key"]), member_type(entry["value"])
+        return F.struct(name.alias("field_name"), place.alias("place"), kind.alias("json_type"))
+
+    return F.sort_array(F.transform(F.map_entries(parsed_members(payload)), described))
+
+
 def _event_rules() -> dict[str, Column]:
     """What a sound event satisfies, by the name of the defect."""
     gap = F.col("delta_t")

@@ -28,6 +28,9 @@ TRICKY_PAYLOADS = [
     b'{"status": 200.0, "delta_t": -0.5}',
     b'{"status": 2e2, "delta_t": 1e-3}',
     b'{"timestamp_iso": 1548129374.5, "url" :-2.5e-07, "ip": 17, "delta_t": 1548129374.5}',
+    b'{"url": {"ip": 1.5}, "ip": [1548129374.5, "2.5", -3], "method": "\\"ip\\": 1.5"}',
+    b'{"\\u0075rl": 1548129374.5, "delta_t": [1.5], "status": 1.0}',
+    b'{"delta_t": {"a": 1.5}, "more": [true, 1e5], "url": "\\\\", "ip": 0.5}',
     b'{"status": -2147483648}',
     b'{"status": 2147483648}',
     b'{"delta_t": NaN}',
@@ -114,6 +117,11 @@ def test_the_field_inventory_matches_a_strict_json_parser(spark):
     assert {(name, kind): count for name, kind, count in found} == expected
 
 
+def test_a_payload_with_very_many_fields_is_listed_in_full(spark):
+    payload = {f"field{no}": no for no in range(100_000)}
+    assert field_inventory(frame(spark, "topic_messages", message_rows([payload]))).count() == 10**5
+
+
 TEXT = st.none() | st.text() | st.text("abc/?=1 ")
 RECORD = st.tuples(*[TEXT] * 5, st.none() | st.integers(-999, 999), st.none() | st.floats())
 
