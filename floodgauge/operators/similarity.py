@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import floor_div
 from floodgauge.operators.groups import with_group_totals
+from floodgauge.sources.scratch import materialize
 
 # Sets with a similarity of 0.4 agree on at least one band with probability 0.9999, and sets with
 # a similarity of 0.05 with probability 0.002.
@@ -17,17 +18,43 @@ _ITEMS_PER_SHARE = 10_000
 _TILE = 256
 
 
-def candidate_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
-    """Pairs ``(first, second)`` of groups whose items are probably similar, by MinHash banding.
+def candidate_pairs(members: DataFrame, group: str, item: str, min_similarity: float) -> DataFrame:
+    """Pairs ``(first, second)`` of groups whose distinct items are probably similar, by MinHash.
 
-    Two groups meet only if they agree on a whole band of their signature. A crowd of groups that
-    gathers in many bands, as copies do, is matched once, and in tiles of a fixed size so that its
-    pairs are spread over many tasks.
+    Two groups meet only if they agree on a whole band of their signature. They stay a pair if
+    their sizes allow ``min_similarity`` and the last bits of all their minima suggest it; that
+    estimate errs by about 0.025, and takes under 200 bytes a group.
+    """
+    bands = materialize(_band_buckets(members.select(group, F.xxhash64(item).alias("item")), group))
+    place = F.col("band") * _HASHES_PER_BAND
+    signatures = (
+        bands.groupBy(group, "size", floor_div(place, 64).alias("word_no"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.col("last_bits"), place % 64)).alias("word"))
+        .groupBy(group, "size")
+        .agg(F.sort_array(F.collect_list(F.struct("word_no", "word")))["word"])
+    )
+    pairs = _pairs_in_buckets(bands, group)
+    for side in ("first", "second"):
+        pairs = pairs.join(signatures.toDF(side, f"{side}_size", f"{side}_bits"), side)
+    sizes = ("first_size", "second_size")
+    per_word = F.zip_with("first_bits", "second_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.aggregate(per_word, F.lit(0), lambda total, bits: total + bits)
+    return (
+        pairs.where(F.least(*sizes) >= min_similarity * F.greatest(*sizes))
+        .where(1 - 2 * differing / (_BANDS * _HASHES_PER_BAND) >= min_similarity)
+        .select("first", "second")
+    )
+
+
+def _pairs_in_buckets(bands: DataFrame, group: str) -> DataFrame:
+    """The pairs that share a bucket.
+
+    A crowd of groups that gathers in many bands, as copies do, is matched once, and in tiles of a
+    fixed size so that its pairs are spread over many tasks.
     """
     in_bucket = Window.partitionBy("bucket")
     placed = (
-        _band_buckets(members.select(group, F.xxhash64(item).alias("item")), group)
-        .select(
+        bands.select(
             group,
             F.bit_xor(F.xxhash64(group)).over(in_bucket).alias("crowd_id"),
             floor_div(F.row_number().over(in_bucket.orderBy(group)), _TILE).alias("tile"),
@@ -59,7 +86,7 @@ def candidate_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
 
 
 def _band_buckets(members: DataFrame, group: str) -> DataFrame:
-    """One ``bucket`` per group and band.
+    """One ``bucket`` per group and band, with the group's ``size`` and its minima's ``last_bits``.
 
     Every item is copied once per band. A group's items are therefore brought together first, in
     shares of a bounded size, so that the copies are reduced again before they are shuffled.
@@ -68,9 +95,10 @@ def _band_buckets(members: DataFrame, group: str) -> DataFrame:
     share = F.pmod("item", floor_div(F.col("size"), _ITEMS_PER_SHARE) + 1)
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     minima = [F.min(F.xxhash64("item", "band", F.lit(no))) for no in range(_HASHES_PER_BAND)]
+    last_bits = sum(F.shiftleft(minimum.bitwiseAND(1), no) for no, minimum in enumerate(minima))
     return (
         sized.repartition(tasks, group, share)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .groupBy(group, "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
+        .groupBy(group, "size", "band")
+        .agg(F.xxhash64("band", *minima).alias("bucket"), last_bits.alias("last_bits"))
     )

@@ -23,6 +23,8 @@ from floodgauge.sources.tables import load_table
 
 # Midway between the similarity that must be found, 0.4, and the one that must not be, 0.25.
 _REPORTED_SIMILARITY = 0.325
+# Four standard errors of the signatures' estimate below the similarity that must be found.
+_MEASURED_SIMILARITY = 0.3
 
 _STEPS_PER_CHECKPOINT = 3
 
@@ -32,8 +34,8 @@ def repeat_attacks(
 ) -> DataFrame:
     """Pairs of episodes that share about two fifths or more of their addresses.
 
-    MinHash proposes the pairs. Theta sketches then measure each one: exactly up to 4,096
-    addresses, and to about 0.01 beyond.
+    MinHash proposes the pairs and weeds out the hopeless ones. Only the rest are joined to theta
+    sketches, which measure them: exactly up to 4,096 addresses, and to about 0.01 beyond.
     """
     members = materialize(_episode_clients(requests, threshold).drop("count"))
     episodes = materialize(
@@ -41,9 +43,9 @@ def repeat_attacks(
         .agg(F.count("*").alias("clients"), F.theta_sketch_agg(F.xxhash64("ip")).alias("sketch"))
         .where(F.col("clients") >= min_clients)
     )
-    pairs = candidate_pairs(
-        members.join(episodes, "episode_start", "left_semi"), "episode_start", "ip"
-    ).toDF("first_start", "second_start")
+    compared = members.join(episodes, "episode_start", "left_semi")
+    pairs = candidate_pairs(compared, "episode_start", "ip", _MEASURED_SIMILARITY)
+    pairs = pairs.toDF("first_start", "second_start")
     for side in ("first", "second"):
         described = episodes.toDF(f"{side}_start", f"{side}_clients", f"{side}_sketch")
         pairs = pairs.join(described, f"{side}_start")
