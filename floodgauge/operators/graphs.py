@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.operators.groups import with_group_totals
 from floodgauge.operators.projection import one_row_each
-from floodgauge.sources.scratch import materialize
+from floodgauge.sources.scratch import materialize, working_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,10 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with working_folder(edges.sparkSession) as folder:
+        links = materialize(links.where(F.col("node") != F.col("root")).distinct(), folder)
+        while not _are_stars(links):
+            links = materialize(_small_star(_large_star(links)), folder)
+        return materialize(links)
 
 
 def _are_stars(links: DataFrame) -> bool:
