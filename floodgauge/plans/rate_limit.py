@@ -7,30 +7,35 @@ Exact reductions keep that part small, whatever the traffic:
   refused. That is true of nearly all addresses.
 * In a cell of time in which one token is earned, the number of accepted requests depends only on
   how many came, and on the first and last time. A flood thus shrinks to a few rows a second.
-* After a silence long enough to fill the bucket, earlier requests no longer matter. The stretches
-  between such silences are independent.
-* A stretch with no more requests than the bucket holds cannot be refused anything.
+
+The cells of the remaining addresses are cut into blocks of time, which are all followed at once,
+each from a guess of the bucket's state at its start. The first guess is a full bucket, which is
+right after any pause. One summary per block then predicts better states, and the blocks whose
+state changed are followed again. When none changes, each block starts where the one before it
+ended, and the result is exact. That usually takes two or three passes, also for an address that
+never pauses, and at worst one for each block of an unbroken stretch.
+
+The bucket's whole state is ``full_at``, the time at which it would be full again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import floor_div, or_zero
-from floodgauge.functions.times import DAY_S, MICROS
+from floodgauge.functions.times import MICROS
 from floodgauge.operators.events import with_known_client
 from floodgauge.operators.groups import top_per_group
-from floodgauge.operators.spans import number_pieces
 from floodgauge.plans.inputs import load_requests
-from floodgauge.sources.scratch import materialize
+from floodgauge.sources.scratch import materialize, working_folder
 
-_BLOCK_US = DAY_S * MICROS
+# A block is as long as it takes to earn this many tokens.
+_BLOCK_TOKENS = 2**14
+_BLOCK = ["ip", "block"]
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,9 @@ class TokenBucket:
         return self.token_us if self.capacity > 1 else 1
 
 
-def refusals(requests: DataFrame, bucket: TokenBucket = TokenBucket()) -> DataFrame:
+def refusals(
+    requests: DataFrame, bucket: TokenBucket = TokenBucket(), block_tokens: int = _BLOCK_TOKENS
+) -> DataFrame:
     """Per address: its requests, how many the limit would have refused, and the first of those."""
     micros = F.unix_micros("event_time")
     arrivals = with_known_client(requests).select(
@@ -65,93 +72,119 @@ def refusals(requests: DataFrame, bucket: TokenBucket = TokenBucket()) -> DataFr
         .agg(F.sum("count").alias("request_count"), F.max("count").alias("peak"))
     )
     hasty = materialize(clients.where(2 * F.col("peak") > bucket.capacity).select("ip"))
-    limited = materialize(_limited_clients(arrivals.join(hasty, "ip", "left_semi"), bucket))
+    limited = _limited_clients(
+        cell_blocks(arrivals.join(hasty, "ip", "left_semi"), block_tokens * bucket.token_us), bucket
+    )
     return clients.join(_first_refusals(arrivals, limited, bucket), "ip", "left").select(
         "ip", "request_count", or_zero("refused_count").alias("refused_count"), "first_refused_at"
     )
 
 
-def _limited_clients(arrivals: DataFrame, bucket: TokenBucket) -> DataFrame:
-    """Per address with refusals: their number, their first cell and the bucket's state there."""
-    cells = arrivals.groupBy("ip", "cell").agg(
-        F.min("at_us").alias("first_us"),
-        F.max("at_us").alias("last_us"),
-        F.count("*").alias("sent"),
-    )
+def cell_blocks(arrivals: DataFrame, block_us: int) -> DataFrame:
+    """One row per address and block of time, with its ``cells`` in order."""
     return (
-        _cells_at_risk(cells, bucket)
-        .repartition("ip", "lane")
-        .sortWithinPartitions("ip", "first_us")
-        .select("ip", "cell", "first_us", "last_us", "sent")
-        .mapInArrow(_spend_tokens(bucket), "ip string, cell long, full_at long, refused long")
-        .groupBy("ip")
+        arrivals.groupBy("ip", "cell")
+        .agg(
+            F.min("at_us").alias("first_us"),
+            F.max("at_us").alias("last_us"),
+            F.count("*").alias("sent"),
+        )
+        .groupBy("ip", floor_div(F.col("first_us"), block_us).alias("block"))
         .agg(
-            F.sum("refused").alias("refused_count"),
-            F.min("cell").alias("cell"),
-            F.min_by("full_at", "cell").alias("full_at"),
+            F.sort_array(F.collect_list(F.struct("first_us", "last_us", "sent"))).alias("cells"),
+            F.min("first_us").alias("first_us"),
+            F.max("last_us").alias("last_us"),
+            F.sum("sent").alias("sent"),
         )
     )
 
 
-def _cells_at_risk(cells: DataFrame, bucket: TokenBucket) -> DataFrame:
-    """The cells of stretches that may be refused something, with the ``lane`` to follow them in.
+def _limited_clients(blocks: DataFrame, bucket: TokenBucket) -> DataFrame:
+    """Per address with refusals: their number, their first cell and the bucket's state there."""
+    with working_folder(blocks.sparkSession) as folder:
+        blocks = materialize(blocks, folder)
+        runs = _followed(blocks.withColumn("entry", F.col("first_us")), bucket)
+        runs = materialize(runs.withColumn("exit_if_full", F.col("run.full_at")), folder)
+        while not (revised := materialize(_revised_entries(runs, bucket), folder)).isEmpty():
+            again = _followed(blocks.join(revised, _BLOCK), bucket)
+            runs = materialize(runs.join(revised, _BLOCK, "left_anti").unionByName(again), folder)
+        return materialize(
+            runs.where(F.col("run.refused") > 0)
+            .groupBy("ip")
+            .agg(
+                F.sum("run.refused").alias("refused_count"),
+                floor_div(F.min("run.refusing_us"), bucket.cell_us).alias("cell"),
+                F.min_by("run.refusing_full_at", "block").alias("full_at"),
+            )
+        )
 
-    A stretch that lies inside one day keeps that day as its lane. Stretches near midnight may go
-    on in another day, and share the lane null.
-    """
-    stretch = Window.partitionBy("ip", "day", "piece_no")
-    day_start = F.col("day") * _BLOCK_US
-    starts_inside = F.min("first_us").over(stretch) > day_start + bucket.cell_us + bucket.refill_us
-    inside_day = starts_inside & (F.max("full_by").over(stretch) < day_start + _BLOCK_US)
-    blocks = cells.withColumns(
-        {
-            "day": floor_div(F.col("first_us"), _BLOCK_US),
-            "full_by": F.col("last_us") + bucket.refill_us,
-        }
-    )
-    return (
-        number_pieces(blocks, ["ip", "day"], "first_us", "full_by")
-        .withColumns(
-            {"lane": F.when(inside_day, F.col("day")), "in_stretch": F.sum("sent").over(stretch)}
+
+def _followed(blocks: DataFrame, bucket: TokenBucket) -> DataFrame:
+    """Take each block's cells through the bucket from the state ``entry``, to give its ``run``."""
+
+    def run(full_at, refused, overflowed, refusing_us, refusing_full_at) -> Column:
+        return F.struct(
+            full_at.alias("full_at"),
+            refused.alias("refused"),
+            overflowed.alias("overflowed"),
+            refusing_us.alias("refusing_us"),
+            refusing_full_at.alias("refusing_full_at"),
+        )
+
+    def step(before: Column, cell: Column) -> Column:
+        full_at = F.greatest(before["full_at"], cell["first_us"])
+        earned_us = cell["last_us"] + bucket.refill_us - full_at
+        accepted = F.least(cell["sent"], F.call_function("div", earned_us, F.lit(bucket.token_us)))
+        has_refused = before["refused"] > 0
+        return run(
+            full_at + accepted * bucket.token_us,
+            before["refused"] + cell["sent"] - accepted,
+            before["overflowed"] | (before["full_at"] < cell["first_us"]),
+            F.when(has_refused, before["refusing_us"]).otherwise(cell["first_us"]),
+            F.when(has_refused, before["refusing_full_at"]).otherwise(full_at),
         )
-        .where(F.col("lane").isNull() | (F.col("in_stretch") > bucket.capacity))
+
+    zero = F.lit(0).cast("bigint")
+    start = run(F.col("entry"), zero, F.lit(False), zero, zero)
+    return blocks.withColumn("run", F.aggregate("cells", start, step)).drop("cells")
+
+
+def _revised_entries(runs: DataFrame, bucket: TokenBucket) -> DataFrame:
+    """Carry the state through each address's block summaries; keep the blocks where it is new."""
+    summary = F.struct("block", "first_us", "last_us", "sent", "entry", "exit_if_full", "run")
+
+    def carry(exits: Column, block: Column) -> Column:
+        entry = F.greatest(F.element_at(exits, -1), block["first_us"])
+        return F.concat(exits, F.array(_predicted_exit(block, entry, bucket)))
+
+    exits = F.aggregate("blocks", F.array(F.lit(None).cast("bigint")), carry)
+    entry = F.greatest("exits", "blocks.first_us")
+    return (
+        runs.groupBy("ip")
+        .agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
+        .withColumn("exits", exits)
+        .select("ip", F.inline(F.arrays_zip("blocks", "exits")))
+        .where(entry != F.col("blocks.entry"))
+        .select("ip", "blocks.block", "blocks.exit_if_full", entry.alias("entry"))
     )
 
 
-def _spend_tokens(
-    bucket: TokenBucket,
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that runs through sorted cells and keeps those with refusals.
+def _predicted_exit(block: Column, entry: Column, bucket: TokenBucket) -> Column:
+    """The state after a block. It is exact for an entry that was tried, and a guess otherwise.
 
-    The bucket's whole state is ``full_at``, the time at which it would be full again.
+    Without refusals, every request adds one token's time. A bucket that overflowed has forgotten
+    its entry. One that ran empty remembers only at which moments it earns its tokens.
     """
-    token_us, refill_us = bucket.token_us, bucket.refill_us
-
-    def spend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_ip, full_at = None, 0
-        for batch in batches:
-            columns = [
-                batch[name].to_numpy(zero_copy_only=False).tolist()
-                for name in ("ip", "first_us", "last_us", "sent")
-            ]
-            rows, states, refused = [], [], []
-            for row, (ip, first_us, last_us, sent) in enumerate(zip(*columns)):
-                if ip != current_ip or full_at < first_us:
-                    current_ip, full_at = ip, first_us
-                tokens = (last_us + refill_us - full_at) // token_us
-                if sent > tokens:
-                    rows.append(row)
-                    states.append(full_at)
-                    refused.append(sent - tokens)
-                full_at += min(sent, tokens) * token_us
-            yield (
-                batch.select(["ip", "cell"])
-                .take(pa.array(rows, pa.int64()))
-                .append_column("full_at", pa.array(states, pa.int64()))
-                .append_column("refused", pa.array(refused, pa.int64()))
-            )
-
-    return spend
+    run, token_us = block["run"], F.lit(bucket.token_us)
+    unrefused = F.greatest(entry + block["sent"] * token_us, block["exit_if_full"])
+    empty = block["last_us"] + bucket.refill_us
+    return (
+        F.when(entry == block["entry"], run["full_at"])
+        .when(entry == block["first_us"], block["exit_if_full"])
+        .when(run["refused"] == 0, F.least(unrefused, empty - F.pmod(empty - unrefused, token_us)))
+        .when(run["overflowed"], run["full_at"])
+        .otherwise(run["full_at"] - F.pmod(block["entry"] - entry, token_us))
+    )
 
 
 def _first_refusals(arrivals: DataFrame, limited: DataFrame, bucket: TokenBucket) -> DataFrame:
