@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.requests import is_server_error, url_path
 from floodgauge.functions.times import MINUTE_S, period_no
-from floodgauge.models.features import address_activity, variety, variety_tally, window_makeup
+from floodgauge.models.features import address_activity, variety, variety_tallies, window_makeup
 from floodgauge.models.scoring import (
     Evaluated,
     areas_under_roc,
@@ -55,9 +55,9 @@ def classify_windows(
 def classify_addresses(events: DataFrame, labels: DataFrame, model_path: str) -> Evaluated:
     """Train on most labelled addresses, and score all the others by their behaviour alone."""
     varieties = {
-        "paths": variety_tally(url_path("url")),
-        "seconds": variety_tally(F.unix_seconds("event_time")),
-        "minutes": variety_tally(period_no("event_time", MINUTE_S)),
+        **variety_tallies("paths", url_path("url")),
+        **variety_tallies("seconds", F.unix_seconds("event_time")),
+        **variety_tallies("minutes", period_no("event_time", MINUTE_S)),
     }
     activity = address_activity(
         with_event_time(events),

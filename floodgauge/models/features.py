@@ -15,6 +15,10 @@ from floodgauge.operators.windows import (
     tally_windows,
 )
 
+# A variety sketch has this many 64-bit words, and gains this many bits as its count grows e-fold.
+_SKETCH_WORDS = 4
+_BITS_PER_E_FOLD = 10
+
 
 def outcome_tallies() -> dict[str, Tally]:
     """Counts of the requests that tell attacks from ordinary traffic."""
@@ -28,13 +32,21 @@ def outcome_tallies() -> dict[str, Tally]:
     return {name: occurrences(holds) for name, holds in conditions.items()}
 
 
-def variety_tally(value: Column) -> Tally:
-    """A 64-bit mask with one hashed bit per value; ``F.bit_count`` of it grows with their variety.
+def variety_tallies(name: str, value: Column) -> dict[str, Tally]:
+    """A sketch of how many distinct values there are, to be read with ``variety``.
 
-    It takes fixed space and ignores order, so a stream and a batch job get exactly the same mask.
+    Each value sets one hashed bit, and every bit is rarer than the one before (Flajolet and
+    Martin, 1985), so the sketch keeps filling up to about 10^12 values. It ignores order, and a
+    stream and a batch job therefore get exactly the same sketch.
     """
-    position = F.pmod(F.xxhash64(value), F.lit(64)).cast("int")
-    return Tally(F.call_function("shiftleft", F.lit(1).cast("bigint"), position), "bit_or")
+    uniform = (F.shiftrightunsigned(F.xxhash64(value), 11) + 1) / 2**53
+    position = F.floor(-_BITS_PER_E_FOLD * F.log(uniform)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
+    word = F.shiftright(position, 6)
+    return {
+        f"{name}_{number}": Tally(F.when(word == number, bit).otherwise(0), "bit_or")
+        for number in range(_SKETCH_WORDS)
+    }
 
 
 def window_makeup(requests: DataFrame, *outcomes: str) -> DataFrame:
@@ -58,6 +70,7 @@ def address_activity(events: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def variety(mask: str) -> Column:
-    """The logarithm of the number of bits set in a ``variety_tally``."""
-    return F.log1p(or_zero(F.bit_count(mask)))
+def variety(name: str) -> Column:
+    """About the logarithm of one more than the distinct values in ``variety_tallies``."""
+    bits = sum(or_zero(F.bit_count(f"{name}_{number}")) for number in range(_SKETCH_WORDS))
+    return F.log1p(_BITS_PER_E_FOLD * F.expm1(bits / _BITS_PER_E_FOLD))

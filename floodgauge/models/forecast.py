@@ -18,7 +18,7 @@ from floodgauge.sources.scratch import materialize
 
 _DAY_H = 24
 _WEEK_D = 7
-_LEVEL_HOURS = 4 * _WEEK_D * _DAY_H
+_NEWEST_WEIGHT = 2**20
 
 
 @dataclass(frozen=True)
@@ -43,12 +43,15 @@ class Rhythm:
         return self.forecast(hour) + self.headroom * self.noise(hour)
 
 
-def fit_rhythm(hours: DataFrame, coverage: float = 0.9) -> Rhythm:
+def fit_rhythm(
+    hours: DataFrame, coverage: float = 0.9, half_life_h: float = 2 * _WEEK_D * _DAY_H
+) -> Rhythm:
     """Fit on ``hour`` and ``request_count``, so that the bound covers ``coverage`` of the hours.
 
     Each hour of the day borrows from its two neighbours, and a weekday that was seen only a few
     times keeps a factor close to 1. Both steady the fit on short histories. The overall level and
-    the bound come from the last four weeks, so that they follow a site that grows or shrinks.
+    the bound come from all hours, with weights that halve every ``half_life_h`` hours back, so
+    that they follow a site that grows or shrinks.
     """
     hour, count = F.col("hour"), F.col("request_count")
     pooled = hours.withColumn("hour", F.explode(F.array(hour - 1, hour, hour + 1)))
@@ -56,17 +59,19 @@ def fit_rhythm(hours: DataFrame, coverage: float = 0.9) -> Rhythm:
     overall = sum(usual.values()) / max(len(usual), 1)
     rhythm = Rhythm(tuple(float(usual.get(number, overall)) for number in range(_DAY_H)))
 
-    ratio = _usual_ratio(rhythm)
+    ratio = F.percentile_approx(_ratio(rhythm), 0.5)
     trust = F.count("*") / (F.count("*") + _DAY_H)
     factors = dict(hours.groupBy(_weekday(hour)).agg(1 + (ratio - 1) * trust).collect())
     rhythm = replace(rhythm, weekly=tuple(factors.get(day, 1.0) for day in range(_WEEK_D)))
 
-    recent = hours.orderBy(hour.desc()).limit(_LEVEL_HOURS)
-    level = recent.agg(_usual_ratio(rhythm)).first()[0] or 1.0
+    age = hours.agg(F.max(hour)).scalar() - hour
+    weight = F.greatest(F.floor(_NEWEST_WEIGHT * 0.5 ** (age / half_life_h)), F.lit(1))
+    weighted = hours.withColumn("weight", weight)
+    level = _weighted_quantile(weighted, _ratio(rhythm), 0.5) or 1.0
     rhythm = replace(rhythm, daily=tuple(level * usual_count for usual_count in rhythm.daily))
 
     surprise = (count - rhythm.forecast(hour)) / rhythm.noise(hour)
-    headroom = recent.agg(F.percentile_approx(surprise, coverage)).first()[0]
+    headroom = _weighted_quantile(weighted, surprise, coverage)
     return replace(rhythm, headroom=max(headroom or 0.0, 0.0))
 
 
@@ -95,10 +100,14 @@ def backtest_forecast(requests: DataFrame, max_hours: int = _DAY_H * _WEEK_D) ->
     return report_quality(forecasts, quality.first().asDict())
 
 
-def _usual_ratio(rhythm: Rhythm) -> Column:
-    """Aggregate: the median ratio of the true count to the forecast."""
-    ratio = (F.col("request_count") + 1) / (rhythm.forecast(F.col("hour")) + 1)
-    return F.percentile_approx(ratio, 0.5)
+def _ratio(rhythm: Rhythm) -> Column:
+    """The ratio of the true count to the forecast."""
+    return (F.col("request_count") + 1) / (rhythm.forecast(F.col("hour")) + 1)
+
+
+def _weighted_quantile(hours: DataFrame, value: Column, share: float) -> float | None:
+    """Three decimals are precise enough, and keep the number of distinct values small."""
+    return hours.agg(F.percentile(F.round(value, 3), share, F.col("weight"))).first()[0]
 
 
 def _hour_of_day(hour: Column) -> Column:

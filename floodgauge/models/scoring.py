@@ -52,7 +52,8 @@ def fit_scorer(
         estimator = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, weightCol="count")
         model = estimator.fit(with_features(examples, list(map(F.col, names))))
     model.save(model_path)
-    return model
+    # The fitted object holds on to the session, which cannot always be sent to the tasks.
+    return load_scorer(model_path)
 
 
 def load_scorer(model_path: str) -> LogisticRegressionModel:

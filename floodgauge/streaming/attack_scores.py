@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.requests import url_path
-from floodgauge.models.features import outcome_tallies, variety, variety_tally
+from floodgauge.models.features import outcome_tallies, variety, variety_tallies
 from floodgauge.models.scoring import fit_scorer, load_scorer, with_score
 from floodgauge.operators.labels import label_windows, reported_ranges
 from floodgauge.operators.messages import counted_messages
@@ -69,8 +69,8 @@ class AttackScores(TopicJob):
 def _tallies() -> dict[str, Tally]:
     return {
         **outcome_tallies(),
-        "clients": variety_tally(F.col("ip")),
-        "paths": variety_tally(url_path("url")),
+        **variety_tallies("clients", F.col("ip")),
+        **variety_tallies("paths", url_path("url")),
     }
 
 
