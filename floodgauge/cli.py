@@ -19,11 +19,12 @@ from floodgauge.catalog import named_queries
 from floodgauge.operators.alerts import clean_metrics, run_rules
 from floodgauge.operators.networks import network_index
 from floodgauge.plans.batch_detection import PlantedBurst, burst_report, detect_in_logs
+from floodgauge.plans.calibration import calibrate
 from floodgauge.plans.dashboard import chart_series, status_cards
-from floodgauge.plans.inputs import load_requests
+from floodgauge.plans.inputs import load_messages, load_requests
 from floodgauge.plans.preprocessing import preprocess
 from floodgauge.plans.publishing import inject_burst, numbered_events, replay
-from floodgauge.profiles import CURRENT, PROFILES, THRESHOLD
+from floodgauge.profiles import CURRENT, PROFILES, THRESHOLD, Profile
 from floodgauge.session import build_session
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.metrics_log import MetricsLog
@@ -32,11 +33,12 @@ from floodgauge.sources.tables import load_table, replace_table
 from floodgauge.sources.topics import Topic, open_topic
 from floodgauge.streaming.attack_scores import AttackScores, train_live_model
 from floodgauge.streaming.client_tables import Blocklist, LiveSessions, LoginTakeovers
+from floodgauge.streaming.clock_guard import ClockGuard
 from floodgauge.streaming.detector import start_detector
 from floodgauge.streaming.ingest import LogIngest, MessageRouter, TopicRecorder
 from floodgauge.streaming.monitor import run_drill, watch
 from floodgauge.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
-from floodgauge.streaming.site_tables import Incidents, NetworkTraffic
+from floodgauge.streaming.site_tables import Incidents, NetworkTraffic, WindowTotals
 from floodgauge.streaming.window_alerts import BurstClientEstimates, ClosedWindowAlerts
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -46,6 +48,8 @@ _PRINT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'
 _TOPIC_JOBS = {
     "closed-alerts": ClosedWindowAlerts,
     "burst-clients": BurstClientEstimates,
+    "totals": WindowTotals,
+    "clock-guard": ClockGuard,
     "incidents": Incidents,
     "sessions": LiveSessions,
     "takeovers": LoginTakeovers,
@@ -66,21 +70,25 @@ _ARGUMENTS = {
     "model": {"help": "a new folder for the model"},
     "name": {"help": "a named query; see the 'queries' command"},
     "job": {"choices": sorted(_TOPIC_JOBS)},
-    "--threshold": {"type": int, "default": THRESHOLD, "help": "most requests in a calm window"},
+    "--threshold": {"type": int, "help": "most requests in a calm window"},
+    "--lookback": {"type": int, "help": "how many of the newest windows can raise the alert"},
+    "--watermark": {"type": int, "help": "seconds to wait for late messages"},
+    "--every": {"type": int, "help": "seconds between micro-batches"},
     "--no-burst": {"action": "store_true", "help": "do not plant the known burst"},
-    "--profile": {"choices": sorted(PROFILES), "default": CURRENT.name},
+    "--profile": {"choices": sorted(PROFILES), "help": f"default: {CURRENT.name}"},
     "--start": {"type": datetime.fromisoformat, "help": "an ISO time in UTC (default: now)"},
     "--speed": {"type": float, "default": 2.0, "help": "divides the gaps between events"},
     "--rounds": {"type": int, "default": 1, "help": "how often the events are replayed"},
     "--pause": {"type": float, "default": 1.0, "help": "seconds before each repetition"},
     "--trigger": {"help": f"an interval such as '5 seconds', or '{AVAILABLE_NOW}'"},
     "--fresh": {"action": "store_true", "help": "begin a new run at the newest message"},
+    "--from-newest": {"action": "store_true", "help": "on the first start, skip older messages"},
     "--resume": {"action": "store_true", "help": "go on with the current run"},
     "--series": {"action": "store_true", "help": "list the newest windows instead of the state"},
     "--networks": {"help": "a Parquet table of network blocks, for the jobs that need one"},
     "--model": {"help": "a model saved by the 'train' command, for attack-scores"},
     "--option": {"action": "append", "metavar": "KEY=VALUE", "help": "a Kafka connector option"},
-    "--set": {"action": "append", "metavar": "NAME=N", "help": "a job parameter, as period_s=600"},
+    "--set": {"action": "append", "metavar": "NAME=N", "help": "a job parameter, as limit=80"},
     "--save": {"metavar": "PATH", "help": "write the result as Parquet instead of printing it"},
 }
 
@@ -109,25 +117,29 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     stream = ("topic", "output", "checkpoint", "--option")
+    tuning = ("--profile", "--threshold", "--lookback", "--watermark", "--every")
+    job_options = ("--trigger", "--from-newest", "--networks", "--model", "--set", "--save")
 
-    def add(command: Command, *arguments: str) -> None:
+    def add(command: Command, *arguments: str, **defaults: object) -> None:
         name = command.__name__.lstrip("_").replace("_", "-")
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, **defaults)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     add(_preprocess, "logs", "events")
-    add(_report, "events", "--threshold", "--no-burst", "--save")
-    add(_report_logs, "logs", "events", "--threshold", "--save")
+    add(_report, "events", "--threshold", "--no-burst", "--save", threshold=THRESHOLD)
+    add(_report_logs, "logs", "events", "--threshold", "--save", threshold=THRESHOLD)
     add(_replay, "events", "topic", "--start", "--speed", "--rounds", "--pause", "--option")
-    add(_inject, "topic", "--start", "--profile", "--option")
-    add(_detect, *stream, "--profile", "--trigger", "--fresh")
-    add(_watch, *stream, "--profile", "--resume")
+    add(_inject, "topic", "--start", "--profile", "--option", profile=CURRENT.name)
+    add(_detect, *stream, *tuning, "--trigger", "--fresh")
+    add(_watch, *stream, *tuning, "--resume")
+    add(_calibrate, "data_dir")
     add(_status, "output", "--series", "--save")
-    add(_drill, "events", "output", "--profile", "--start", "--save")
+    add(_drill, "events", "output", "--profile", "--start", "--save", profile=CURRENT.name)
     add(_ingest, "logs", "output", "checkpoint", "--trigger")
-    add(_stream, "job", *stream, "--trigger", "--networks", "--model", "--set", "--save")
+    add(_stream, "job", *stream, *job_options)
+    add(_load_backlog, *stream)
     add(_train, "data_dir", "model")
     add(_query, "name", "data_dir", "--save")
     add(_queries)
@@ -164,19 +176,25 @@ def _inject(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the streaming detector."""
-    source, profile = _topic(spark, args), PROFILES[args.profile]
+    source, profile = _topic(spark, args), _tuned_profile(args)
     query = start_detector(source, args.output, args.checkpoint, profile, args.trigger, args.fresh)
     query.awaitTermination()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the detector from the newest message and print its status every second."""
-    source, profile = _topic(spark, args), PROFILES[args.profile]
+    source, profile = _topic(spark, args), _tuned_profile(args)
     with closing(watch(source, args.output, args.checkpoint, profile, not args.resume)) as polls:
         for status in polls:
             print(json.dumps(status._asdict()), flush=True)
 
 
+def _calibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the options for 'detect' and 'watch' that suit the recorded traffic."""
+    profile = calibrate(load_requests(spark, args.data_dir), load_messages(spark, args.data_dir))
+    print(f"--threshold {profile.threshold} --watermark {profile.watermark_s}")
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the alert state of each run in a detector's output."""
     log = MetricsLog(spark, args.output)
@@ -188,7 +206,7 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 def _drill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replay history with a burst through the whole live pipeline."""
     with working_folder(spark) as folder:
-        events = numbered_events(spark, args.events, folder)
+        events, _ = numbered_events(spark, args.events, folder)
         windows = run_drill(events, args.output, args.profile, _start(args))
     _deliver(windows.orderBy("window_end"), args)
 
@@ -211,11 +229,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if unknown := parameters.keys() - inspect.signature(job_type).parameters.keys():
         raise ValueError(f"the {args.job} job has no parameter {min(unknown)!r}")
     job = job_type(spark, args.output, *inputs, **parameters)
-    query = job.start(_topic(spark, args), args.checkpoint, args.trigger or DEFAULT_TRIGGER)
-    query.awaitTermination()
+    trigger = args.trigger or DEFAULT_TRIGGER
+    job.start(_topic(spark, args), args.checkpoint, trigger, args.from_newest).awaitTermination()
     _deliver(job.read(), args)
 
 
+def _load_backlog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the messages that 'stream totals --from-newest' skipped to its table."""
+    WindowTotals(spark, args.output).load_backlog(_topic(spark, args), args.checkpoint)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the model that scores live windows, on stored events and attack reports."""
     reports = load_table(spark, args.data_dir, "attack_reports")
@@ -246,6 +269,19 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         print(row[0])
 
 
+def _tuned_profile(args: argparse.Namespace) -> Profile | None:
+    """The profile that the options ask for; without any, the run keeps or chooses its own."""
+    settings = {
+        "threshold": args.threshold,
+        "alert_lookback": args.lookback,
+        "watermark_s": args.watermark,
+        "trigger_s": args.every,
+    }
+    if args.profile is None and all(value is None for value in settings.values()):
+        return None
+    return PROFILES[args.profile or CURRENT.name].tuned(**settings)
+
+
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     return open_topic(spark, args.topic, _pairs(args.option))
 

@@ -1,29 +1,30 @@
 """Learning a short blocking rule for each reported attack.
 
 A clause tests one or two attributes of a request, as in ``subnet = '10.4.7.0/24' AND path = '/'``.
-Which attributes it tests is its shape. A rule is up to three clauses of one shape, joined by OR.
+Which attributes it tests is its shape. A rule is a list of clauses of one shape, joined by OR.
 Such clauses never match the same request, so what they catch and what they cost simply adds up.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, product, starmap
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.addresses import address_number, subnet_text
-from floodgauge.functions.numbers import or_zero
+from floodgauge.functions.numbers import or_zero, sum_if
 from floodgauge.functions.requests import query_names, url_path
-from floodgauge.functions.times import DAY_S, add_micros, period_no
+from floodgauge.operators.events import timed_events
 from floodgauge.operators.groups import top_per_group
-from floodgauge.operators.labels import usable_reports
+from floodgauge.operators.labels import report_spans, usable_reports
 from floodgauge.operators.networks import with_network
 from floodgauge.operators.projection import computed_once
 from floodgauge.operators.spans import join_within_spans
-from floodgauge.plans.inputs import load_networks, load_requests
+from floodgauge.plans.inputs import load_networks
 from floodgauge.sources.scratch import materialize
 from floodgauge.sources.tables import load_table
 
@@ -36,32 +37,42 @@ _SHAPES = tuple(
     for families in combinations(_FAMILIES, size)
     for shape in product(*families)
 )
-_MOST_CLAUSES = 3
+_ADDRESS_SHAPES = [no for no, shape in enumerate(_SHAPES) if shape[0] in _FAMILIES[0]]
 
-# A clause must match this much of a report, so that bystanders are not blocked with the attacker.
-_MIN_CLAUSE_MATCHES = 10
-_MIN_CLAUSE_COVERAGE = 0.15
 
-# A rule is worth its coverage of the attack, less these prices.
-_PRICE_OF_ORDINARY_SHARE = 10.0
-_PRICE_PER_CONDITION = 0.01
+@dataclass(frozen=True)
+class RulePolicy:
+    """What makes a rule good, and what makes it acceptable.
+
+    A clause is worth its coverage of the report, less ``collateral_price`` times the share of
+    ordinary traffic that it hits and ``condition_price`` for each test. Clauses of positive worth
+    are taken best first until ``target_coverage`` is reached. The rest of a report is presumed to
+    be bystanders, so from there on a clause must be worth at least half as much as the best.
+
+    A finished rule must cover ``min_coverage`` of the report and at least ``min_requests``, and may
+    hit ``max_ordinary_share`` of ordinary traffic at most.
+    """
+
+    collateral_price: float = 10.0
+    condition_price: float = 0.01
+    target_coverage: float = 0.8
+    min_coverage: float = 0.3
+    min_requests: int = 10
+    max_ordinary_share: float = 0.02
 
 
 def learn_rules(
-    requests: DataFrame,
-    reports: DataFrame,
-    networks: DataFrame,
-    min_coverage: float = 0.3,
-    max_ordinary_share: float = 0.02,
+    requests: DataFrame, reports: DataFrame, networks: DataFrame, policy: RulePolicy = RulePolicy()
 ) -> DataFrame:
     """Per usable report: the best ``rule``, what it catches, and what else it would block.
 
-    Ordinary traffic is whatever lies outside all reports. Every clause that matches enough of a
-    report's requests is tried on all ordinary traffic. A report without an acceptable rule, such
-    as a false alarm, gets nulls.
+    A rule blocks images too, so ``requests`` should be all events with a time. Ordinary traffic is
+    whatever lies outside all reports. No clause names an address or a range from which matching
+    trusted requests came; ``hits_trusted`` flags a rule that catches some by method, path or
+    query. A report without an acceptable rule, such as a false alarm, gets nulls.
     """
     usable = usable_reports(reports)
-    spans = _report_spans(usable, requests)
+    spans = report_spans(usable, requests)
     kinds = (
         join_within_spans(requests, "event_time", spans, "from_time", "to_time", how="left")
         .groupBy("report_id", "ip", "method", "url")
@@ -72,11 +83,10 @@ def learn_rules(
     totals = materialize(
         attacks.groupBy("report_id").agg(F.sum("requests").alias("report_requests"))
     )
-    clauses = materialize(_candidate_clauses(attacks, totals))
-    tried = _with_collateral(clauses, kinds.where(F.col("report_id").isNull()))
+    clauses = materialize(_candidate_clauses(attacks, totals, policy.condition_price))
     return (
         usable.join(totals, "report_id", "left")
-        .join(_best_rules(tried, min_coverage, max_ordinary_share), "report_id", "left")
+        .join(_best_rules(_with_collateral(clauses, kinds), policy), "report_id", "left")
         .select(
             "report_id",
             "kind",
@@ -87,22 +97,7 @@ def learn_rules(
             "coverage",
             "ordinary_requests",
             "ordinary_share",
-        )
-    )
-
-
-def _report_spans(usable: DataFrame, requests: DataFrame) -> DataFrame:
-    """The reports, cut into the days that have traffic, so that a wild end date costs nothing."""
-    days = F.sequence(period_no("started_at", DAY_S), period_no("ended_at", DAY_S))
-    busy_days = requests.select(period_no("event_time", DAY_S).alias("day")).distinct()
-    day_start, day_end = (F.timestamp_seconds((F.col("day") + step) * DAY_S) for step in (0, 1))
-    return (
-        usable.withColumn("day", F.explode(days))
-        .join(busy_days, "day", "left_semi")
-        .select(
-            "report_id",
-            F.greatest("started_at", day_start).alias("from_time"),
-            F.least(add_micros("ended_at", 1), day_end).alias("to_time"),
+            "hits_trusted",
         )
     )
 
@@ -120,7 +115,7 @@ def _with_attributes(kinds: DataFrame, networks: DataFrame) -> DataFrame:
     return (
         computed_once(with_network(kinds, networks), "address", address_number(F.col("ip")))
         .withColumns(attributes)
-        .select("report_id", "requests", *_ATTRIBUTES)
+        .select("report_id", "requests", "is_trusted", *_ATTRIBUTES)
         .withColumn("kind_id", F.monotonically_increasing_id())
     )
 
@@ -139,13 +134,13 @@ def _matching_clauses(kinds: DataFrame) -> DataFrame:
         return F.when(testable, F.xxhash64(F.lit(shape_no), *shape))
 
     clause_ids = F.array(*starmap(clause_id, enumerate(_SHAPES)))
-    return hashed.select(
-        "report_id", "kind_id", "requests", F.posexplode(clause_ids).alias("shape_no", "clause_id")
-    ).where(F.col("clause_id").isNotNull())
+    each_clause = F.posexplode(clause_ids).alias("shape_no", "clause_id")
+    matches = hashed.select("report_id", "kind_id", "requests", "is_trusted", each_clause)
+    return matches.where(F.col("clause_id").isNotNull())
 
 
-def _candidate_clauses(attacks: DataFrame, totals: DataFrame) -> DataFrame:
-    """The clauses that match enough of a report, spelled out from one request that they match."""
+def _candidate_clauses(attacks: DataFrame, totals: DataFrame, price: float) -> DataFrame:
+    """The clauses that could earn their price, spelled out from one request that they match."""
 
     def spelled(shape_no: int, shape: tuple[str, ...]) -> Column:
         tests = [F.concat(F.lit(f"{name} = "), F.quote(name)) for name in shape]
@@ -156,53 +151,58 @@ def _candidate_clauses(attacks: DataFrame, totals: DataFrame) -> DataFrame:
         _matching_clauses(attacks)
         .groupBy("report_id", "shape_no", "clause_id")
         .agg(F.sum("requests").alias("matched_requests"), F.min("kind_id").alias("kind_id"))
-        .where(F.col("matched_requests") >= _MIN_CLAUSE_MATCHES)
         .join(totals, "report_id")
         .withColumn("coverage", F.col("matched_requests") / F.col("report_requests"))
-        .where(F.col("coverage") >= _MIN_CLAUSE_COVERAGE)
+        .where(F.col("coverage") > price)
         .join(attacks.select("kind_id", *_ATTRIBUTES), "kind_id")
         .withColumns({"clause": F.array_join(tests, " AND "), "conditions": F.size(tests)})
         .drop("kind_id", *_ATTRIBUTES)
     )
 
 
-def _with_collateral(clauses: DataFrame, ordinary: DataFrame) -> DataFrame:
-    """Add how many ordinary requests each clause matches, and their share of all."""
+def _with_collateral(clauses: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Add the ordinary requests that each clause matches, and whether it matches trusted ones."""
+    ordinary = sum_if(F.col("report_id").isNull(), "requests")
     hits = (
-        _matching_clauses(ordinary)
+        _matching_clauses(kinds.where(F.col("report_id").isNull() | F.col("is_trusted")))
         .join(clauses.select("clause_id"), "clause_id", "left_semi")
         .groupBy("clause_id")
-        .agg(F.sum("requests").alias("ordinary_requests"))
+        .agg(ordinary.alias("ordinary_requests"), F.max("is_trusted").alias("hits_trusted"))
     )
-    everything = ordinary.agg(F.sum("requests")).scalar()
+    everything = F.greatest(kinds.agg(ordinary).scalar(), F.lit(1))
     return clauses.join(hits, "clause_id", "left").withColumns(
         {
+            "hits_trusted": F.col("hits_trusted").eqNullSafe(True),
             "ordinary_requests": or_zero("ordinary_requests"),
             "ordinary_share": or_zero(F.col("ordinary_requests") / everything),
         }
     )
 
 
-def _best_rules(clauses: DataFrame, min_coverage: float, max_ordinary_share: float) -> DataFrame:
-    """Join the best clauses of each shape into a rule, and keep each report's best rule."""
-    worth = (
-        F.col("coverage")
-        - _PRICE_OF_ORDINARY_SHARE * F.col("ordinary_share")
-        - _PRICE_PER_CONDITION * F.col("conditions")
-    )
-    is_sparing = F.col("ordinary_share") <= max_ordinary_share
-    shape = ["report_id", "shape_no"]
-    useful = clauses.where(is_sparing & (worth > 0))
+def _best_rules(clauses: DataFrame, policy: RulePolicy) -> DataFrame:
+    """Build a rule of each shape from its best clauses, and keep each report's best rule."""
+    coverage, share = F.col("coverage"), F.col("ordinary_share")
+    price = policy.collateral_price * share + policy.condition_price * F.col("conditions")
+    worth = coverage - price
+    names_trusted = F.col("hits_trusted") & F.col("shape_no").isin(_ADDRESS_SHAPES)
+    best_first = Window.partitionBy("report_id", "shape_no").orderBy(worth.desc(), "clause")
+    is_needed = F.sum(coverage).over(best_first) - coverage < policy.target_coverage
+    is_peer = 2 * worth >= F.first(worth).over(best_first)
+    is_affordable = F.sum(share).over(best_first) <= policy.max_ordinary_share
     sums = ("conditions", "matched_requests", "ordinary_requests", "ordinary_share")
     rules = (
-        top_per_group(useful, shape, [worth.desc(), F.col("clause")], _MOST_CLAUSES)
-        .groupBy(*shape)
+        clauses.where((worth > 0) & (share <= policy.max_ordinary_share) & ~names_trusted)
+        .withColumn("is_taken", (is_needed | is_peer) & is_affordable)
+        .where("is_taken")
+        .groupBy("report_id", "shape_no")
         .agg(
             F.array_join(F.sort_array(F.collect_list("clause")), " OR ").alias("rule"),
             (F.sum("matched_requests") / F.max("report_requests")).alias("coverage"),
+            F.max("hits_trusted").alias("hits_trusted"),
             *[F.sum(name).alias(name) for name in sums],
         )
-        .where(is_sparing & (F.col("coverage") >= min_coverage))
+        .where(coverage >= policy.min_coverage)
+        .where(F.col("matched_requests") >= policy.min_requests)
     )
     return top_per_group(rules, ["report_id"], [worth.desc(), F.col("rule")], 1)
 
@@ -210,4 +210,5 @@ def _best_rules(clauses: DataFrame, min_coverage: float, max_ordinary_share: flo
 def attack_signature_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, readable rules that match each reported attack while sparing ordinary traffic."""
     reports = load_table(spark, data_dir, "attack_reports")
-    return learn_rules(load_requests(spark, data_dir), reports, load_networks(spark, data_dir))
+    requests = timed_events(load_table(spark, data_dir, "request_events"))
+    return learn_rules(requests, reports, load_networks(spark, data_dir))

@@ -38,15 +38,17 @@ def latest_per_window(cleaned: DataFrame) -> DataFrame:
 def run_rules(runs: DataFrame) -> DataFrame:
     """Each run's ``threshold``, ``alert_lookback`` and ``served_windows``.
 
-    A run whose profile is missing or unknown follows the current one.
+    They come from the ``settings`` stored with a run, if any, and otherwise from its named
+    profile. A run whose profile is missing or unknown follows the current one.
     """
 
     def setting(name: str) -> Column:
+        stored = [F.col("settings")[name]] if "settings" in runs.columns else []
         by_profile = [
             F.when(F.col("profile") == profile.name, getattr(profile, name))
             for profile in PROFILES.values()
         ]
-        return F.coalesce(*by_profile, F.lit(getattr(CURRENT, name))).alias(name)
+        return F.coalesce(*stored, *by_profile, F.lit(getattr(CURRENT, name))).alias(name)
 
     return runs.select("run_id", *map(setting, ("threshold", "alert_lookback", "served_windows")))
 
@@ -58,7 +60,7 @@ def recent_windows(series: DataFrame, count: int = CURRENT.served_windows) -> Da
 
 def served_windows(series: DataFrame, rules: DataFrame) -> DataFrame:
     """``recent_windows`` for the runs in ``rules``, as many as each one's profile serves."""
-    longest = max(profile.served_windows for profile in PROFILES.values())
+    longest = rules.agg(F.max("served_windows")).first()[0] or 1
     return (
         recent_windows(series, longest)
         .join(rules, "run_id")

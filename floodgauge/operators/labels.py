@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import add_seconds, floor_time
+from floodgauge.functions.times import DAY_S, add_micros, add_seconds, floor_time, period_no
 from floodgauge.operators.ranges import SlotRanges
+from floodgauge.operators.spans import join_within_spans, number_pieces
 from floodgauge.profiles import SLOT_S, WINDOW_S
 
 
@@ -35,6 +36,39 @@ def label_windows(windows: DataFrame, reported: SlotRanges) -> DataFrame:
     return marked.withColumn("label", F.col("label").cast("int"))
 
 
+def report_spans(usable: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each report as spans ``[from_time, to_time)``, one for every ``day`` of it with traffic.
+
+    A wild end date then adds no spans.
+    """
+    days = F.sequence(period_no("started_at", DAY_S), period_no("ended_at", DAY_S))
+    busy_days = requests.select(period_no("event_time", DAY_S).alias("day")).distinct()
+    day_start, day_end = (F.timestamp_seconds((F.col("day") + step) * DAY_S) for step in (0, 1))
+    return (
+        usable.withColumn("day", F.explode(days))
+        .join(busy_days, "day", "left_semi")
+        .select(
+            "report_id",
+            "day",
+            F.greatest("started_at", day_start).alias("from_time"),
+            F.least(add_micros("ended_at", 1), day_end).alias("to_time"),
+        )
+    )
+
+
+def label_requests(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add ``is_attack``: whether the ``event_time`` lies within any usable report."""
+    bounds = ("from_time", "to_time")
+    disjoint = (
+        number_pieces(report_spans(usable_reports(reports), requests), ["day"], *bounds)
+        .groupBy("day", "piece_no")
+        .agg(F.min("from_time").alias("from_time"), F.max("to_time").alias("to_time"))
+        .select(*bounds)
+    )
+    matched = join_within_spans(requests, "event_time", disjoint, *bounds, how="left")
+    return matched.withColumn("is_attack", F.col("from_time").isNotNull()).drop(*bounds)
+
+
 def address_verdicts(labels: DataFrame) -> DataFrame:
     """Each address's ``label``: its latest decided verdict, where hostile (1) wins a tie."""
     return (

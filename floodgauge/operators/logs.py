@@ -49,22 +49,24 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 def parse_stats(inspected: DataFrame) -> DataFrame:
     """One row with ``lines_read`` and ``lines_valid`` for the output of ``inspect_lines``."""
-    return inspected.agg(
-        F.count("*").alias("lines_read"), F.count("event_time").alias("lines_valid")
-    )
+    return inspected.agg(*line_counts())
+
+
+def line_counts() -> list[Column]:
+    """The aggregates of ``parse_stats``, which can also be observed during a write."""
+    return [F.count("*").alias("lines_read"), F.count("event_time").alias("lines_valid")]
 
 
 def inter_arrival(
-    events: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()
+    events: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), keep_order: bool = False
 ) -> DataFrame:
     """Add ``event_no``, counting from 1, and ``delta_t``, the seconds since the previous event.
 
     Both follow the log's ``order``, not time order. The gap is 0 for the first event and where
     time steps back, so seconds 14, 17, 15, 20 give 0, 3, 0, 5.
     """
-    folded = fold_earlier_rows(
-        events, order, keys, event_no=total(F.lit(1)), _previous=latest(F.col("event_time"))
-    )
+    folds = {"event_no": total(F.lit(1)), "_previous": latest(F.col("event_time"))}
+    folded = fold_earlier_rows(events, order, keys, keep_order, **folds)
     gap = micros_between("_previous", "event_time") / MICROS
     return folded.withColumns(
         {"event_no": or_zero("event_no") + 1, "delta_t": F.greatest(gap, F.lit(0.0))}

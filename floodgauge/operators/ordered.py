@@ -66,20 +66,25 @@ def by_instant(time: str) -> list[Column]:
 
 
 def fold_earlier_rows(
-    rows: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), **folds: Fold
+    rows: DataFrame,
+    order: Sequence[Column],
+    keys: Sequence[str] = (),
+    keep_order: bool = False,
+    **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold: its summary of all earlier rows with the same keys, or null.
 
     ``order`` lists non-null sort columns from the coarsest block down to the row's position. Each
     block is reduced to one row before any shuffle. The same fold over those rows gives every
     block a seed, which is sorted in ahead of the block's own rows. The rows are read twice and
-    shuffled once, so materialize a costly input first.
+    shuffled once, so materialize a costly input first. With ``keep_order``, that shuffle is by
+    range, which takes a sample of the rows and leaves the result sorted.
     """
     levels = [f"_level_{depth}" for depth in range(len(order))]
     valued = rows.withColumns(
         {**dict(zip(levels, order)), **{name: fold.value for name, fold in folds.items()}}
     )
-    return _fold_levels(valued, keys, levels, folds).drop(*levels)
+    return _fold_levels(valued, keys, levels, folds, keep_order).drop(*levels)
 
 
 def number_rows(
@@ -154,7 +159,11 @@ def trailing_sums(
 
 
 def _fold_levels(
-    rows: DataFrame, keys: Sequence[str], levels: Sequence[str], folds: Mapping[str, Fold]
+    rows: DataFrame,
+    keys: Sequence[str],
+    levels: Sequence[str],
+    folds: Mapping[str, Fold],
+    keep_order: bool = False,
 ) -> DataFrame:
     *blocks, position = levels
     if blocks:
@@ -163,6 +172,8 @@ def _fold_levels(
         )
         seeds = _fold_levels(summaries, keys, blocks, folds).dropna("all", subset=list(folds))
         rows = rows.unionByName(seeds, allowMissingColumns=True)
+        if keep_order:
+            rows = rows.repartitionByRange(*keys, *blocks)
     earlier = (
         Window.partitionBy(*keys, *blocks)
         .orderBy(F.asc_nulls_first(position))

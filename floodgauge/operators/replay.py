@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ LOGIN_ATTACK = {
 }
 
 _LAST_MICROSECOND = epoch_micros(datetime.max)
-_LONGER_THAN_THE_CALENDAR_US = 1e18
+_LONGER_THAN_THE_CALENDAR_US = 10**18
 
 
 @dataclass(frozen=True)
@@ -45,14 +46,27 @@ class Timeline:
 def plan_timeline(
     events: DataFrame, start: datetime, speed: float = 2.0, rounds: int = 1, pause_s: float = 1.0
 ) -> Timeline:
-    """Measure how long a replay takes, and refuse one that would run past the year 9999.
+    """Measure how long a replay of these events takes, for ``timeline_of``."""
+    return timeline_of(events.agg(replay_length(speed)).first()[0], start, speed, rounds, pause_s)
 
-    ``speed`` divides the gaps between events, but not the pause before each repetition.
+
+def replay_length(speed: float) -> Column:
+    """Aggregate: ``length_us``, the sum of the gaps between events once ``speed`` divides them."""
+    if not 0 < speed < float("inf"):
+        raise ValueError("the speed must be a positive number")
+    return or_zero(F.sum(exact(_gap_us(speed)))).alias("length_us")
+
+
+def timeline_of(
+    length_us: int, start: datetime, speed: float, rounds: int, pause_s: float
+) -> Timeline:
+    """Lay out a replay, and refuse one that would run past the year 9999.
+
+    The pause before each repetition does not depend on the speed.
     """
-    if not speed > 0 or rounds < 1 or pause_s < 0:
-        raise ValueError("speed and rounds must be positive, and the pause must not be negative")
-    length = events.agg(or_zero(F.sum(exact(_gap_us(speed))))).first()[0]
-    timeline = Timeline(epoch_micros(start), speed, rounds, int(length), round(pause_s * MICROS))
+    if rounds < 1 or pause_s < 0:
+        raise ValueError("rounds must be positive, and the pause must not be negative")
+    timeline = Timeline(epoch_micros(start), speed, rounds, int(length_us), round(pause_s * MICROS))
     if timeline.end_us > _LAST_MICROSECOND:
         raise ValueError("the replay would run past the year 9999")
     return timeline
@@ -97,7 +111,15 @@ def bursts_at(
 
 
 def _gap_us(speed: float) -> Column:
-    """The wait before an event, rounded half up; 0 if ``delta_t`` is not a usable gap."""
+    """The wait before an event, rounded half up; 0 if ``delta_t`` is not a usable gap.
+
+    The gap is read as the decimal that it prints as, since in binary many halves fall just short.
+    """
     seconds = F.col("delta_t")
-    micros = F.least(seconds / speed * MICROS, F.lit(_LONGER_THAN_THE_CALENDAR_US))
-    return F.when((seconds > 0) & (seconds < float("inf")), F.floor(micros + 0.5)).otherwise(0)
+    capped = F.least(seconds, F.lit(_LONGER_THAN_THE_CALENDAR_US / MICROS * speed))
+    per_micro = Decimal(str(speed)) / MICROS
+    raised = capped.try_cast("decimal(37,24)") + F.lit(per_micro / 2)
+    micros = F.coalesce(
+        F.call_function("div", raised, F.lit(per_micro)), F.lit(_LONGER_THAN_THE_CALENDAR_US)
+    )
+    return F.when((seconds > 0) & (seconds < float("inf")), micros).otherwise(0)

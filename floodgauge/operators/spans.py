@@ -3,16 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import MINUTE_S, add_micros, period_no
+from floodgauge.functions.times import MICROS, MINUTE_S, add_micros, period_no, time_literal
 from floodgauge.sources.scratch import materialize
 
 Measure = Callable[[str], Column]
 
 
+@dataclass(frozen=True)
+class TouchedTimes:
+    """A few inclusive ranges of epoch microseconds that cover all the times in a batch.
+
+    They make conditions that Parquet can test against its statistics, so that a batch reads only
+    the stored rows near its own, even if one of its messages is months late.
+    """
+
+    ranges: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, most_ranges: int = 16) -> TouchedTimes:
+        """Cut the batch's times at their widest gaps, found from one row per minute."""
+        minutes = rows.groupBy(period_no(time, MINUTE_S)).agg(
+            F.min(F.unix_micros(time)).alias("first"), F.max(F.unix_micros(time)).alias("last")
+        )
+        gaps = minutes.select(
+            "first",
+            F.lag("last").over(Window.orderBy("first")).alias("previous"),
+            F.max("last").over(Window.partitionBy()).alias("end"),
+        )
+        widest = (F.col("first") - F.col("previous")).desc_nulls_first()
+        cuts = sorted(gaps.orderBy(widest).take(most_ranges))
+        lasts = [cut.previous for cut in cuts[1:]] + [cut.end for cut in cuts[-1:]]
+        return cls(tuple(zip((cut.first for cut in cuts), lasts)))
+
+    def near(self, time: str, reach_s: int) -> Column:
+        """Whether a time is at most ``reach_s`` seconds from a range."""
+        return self.near_span(time, time, reach_s)
+
+    def near_span(self, start: str, end: str, reach_s: int) -> Column:
+        """Whether any part of a span is at most ``reach_s`` seconds from a range."""
+        reach = reach_s * MICROS
+        overlaps = (
+            (F.col(end) >= time_literal(low - reach)) & (F.col(start) <= time_literal(high + reach))
+            for low, high in self.ranges
+        )
+        return reduce(or_, overlaps, F.lit(False))
+
+
 def number_pieces(spans: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
     """Add ``piece_no``, which the spans of a group share as long as they overlap or touch."""
     in_order = Window.partitionBy(*group).orderBy(start, end)

@@ -1,7 +1,7 @@
 -- Every stored event twice, on a double-speed timeline from 2030 with a pause of one second.
 WITH gaps AS (
     SELECT *, CASE WHEN isfinite(delta_t) AND delta_t > 0
-        THEN floor(delta_t * 500000 + 0.5)::BIGINT ELSE 0 END AS gap_us
+        THEN round(delta_t::VARCHAR::DECIMAL(28, 16) * 500000)::BIGINT ELSE 0 END AS gap_us
     FROM request_events
 ), offsets AS (
     SELECT *, unnest([0, 1]) AS round_no,

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from floodgauge.functions.numbers import floor_div
+from floodgauge.functions.numbers import floor_div, or_zero
 from floodgauge.functions.times import add_seconds, floor_time, period_no, second_text
 from floodgauge.operators.projection import one_row_each
 from floodgauge.profiles import SLOT_S, THRESHOLD, WINDOW_S
@@ -149,6 +149,15 @@ def window_counts(slots: DataFrame) -> DataFrame:
     return tally_windows(slots, time="slot_start", request_count=Tally(F.col("request_count")))
 
 
+def changed_windows(earlier: DataFrame, added: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The windows that new ``slot_counts`` add to, with ``request_count`` and ``earlier_count``."""
+    slots = earlier.withColumn("earlier_count", F.col("request_count"))
+    slots = slots.unionByName(added, allowMissingColumns=True)
+    tallies = {name: Tally(or_zero(name)) for name in ("request_count", "earlier_count")}
+    windows = tally_windows(slots, keys, "slot_start", **tallies)
+    return windows.where(F.col("request_count") > F.col("earlier_count"))
+
+
 def distinct_per_window(requests: DataFrame, **values: Column) -> DataFrame:
     """Exact counts of distinct non-null text values, for each ``window_start`` that has any.
 

@@ -25,7 +25,7 @@ from floodgauge.plans.preprocessing import preprocess
 from floodgauge.profiles import THRESHOLD
 from floodgauge.schemas import EVENT_FIELDS
 from floodgauge.sources.scratch import materialize, working_folder
-from floodgauge.sources.tables import load_for_parsing, load_table
+from floodgauge.sources.tables import load_table
 from floodgauge.sources.text_files import export_log, scan_jsonl, sink_jsonl
 
 
@@ -89,7 +89,7 @@ def detect_in_logs(
 
 def batch_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burst report on the stored events, with the standard burst planted in them."""
-    events = load_for_parsing(spark, data_dir, "request_events").select(*EVENT_FIELDS)
+    events = load_table(spark, data_dir, "request_events").select(*EVENT_FIELDS)
     with working_folder(spark) as folder:
         sink_jsonl(events, folder.path)
         return burst_report(spark, folder.path)

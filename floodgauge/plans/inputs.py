@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodgauge.operators.alerts import clean_metrics, run_rules
 from floodgauge.operators.events import counted_requests
 from floodgauge.operators.networks import network_index
-from floodgauge.sources.tables import load_for_parsing, load_table
+from floodgauge.sources.tables import load_table
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,13 +16,13 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log lines, ready to be parsed on all cores."""
-    return load_for_parsing(spark, data_dir, "access_lines")
+    """The raw log lines."""
+    return load_table(spark, data_dir, "access_lines")
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded topic, ready to be decoded on all cores."""
-    return load_for_parsing(spark, data_dir, "topic_messages")
+    """The recorded topic."""
+    return load_table(spark, data_dir, "topic_messages")
 
 
 def load_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import floor_div, or_zero, sum_if
-from floodgauge.functions.times import HOUR_S, add_seconds, floor_time, micros_between
+from floodgauge.functions.times import HOUR_S, MICROS, add_seconds, floor_time, micros_between
 from floodgauge.operators.groups import top_per_group
 from floodgauge.operators.messages import counted_messages
-from floodgauge.operators.ordered import by_instant, fold_earlier_rows, highest
+from floodgauge.operators.ordered import by_instant, by_number, fold_earlier_rows, highest
 from floodgauge.operators.projection import one_row_each
 from floodgauge.operators.windows import SLOTS_PER_WINDOW, into_windows, peak_of_windows, slot_grid
 from floodgauge.plans.inputs import load_messages
-from floodgauge.profiles import CURRENT, SLOT_S, THRESHOLD
+from floodgauge.profiles import CLOCK_LEAD_S, CURRENT, SLOT_S, THRESHOLD
 from floodgauge.sources.scratch import materialize
+from floodgauge.sources.tables import load_table
 
 DELAYS_S = (0, 5, 30, 60, 300, 3600)
 
@@ -37,8 +38,7 @@ def sweep_watermarks(messages: DataFrame, delays_s: Sequence[int] = DELAYS_S) ->
     marked = fold_earlier_rows(arrivals, arrival_order, mark=highest(F.col("second")))
 
     def losses(delay_s: int) -> tuple:
-        closed = floor_div(F.col("mark") - delay_s, SLOT_S) - floor_div(F.col("second"), SLOT_S)
-        lost = F.least(F.greatest(closed, F.lit(0)), F.lit(SLOTS_PER_WINDOW))
+        lost = _lost_windows(F.col("second"), F.col("mark") - delay_s)
         return (
             delay_s,
             or_zero(F.sum("messages")),
@@ -51,6 +51,61 @@ def sweep_watermarks(messages: DataFrame, delays_s: Sequence[int] = DELAYS_S) ->
     return marked.agg(one_row_each(columns, map(losses, delays_s)))
 
 
+def charge_wrong_clocks(
+    messages: DataFrame, lead_s: int = CLOCK_LEAD_S, delay_s: int = CURRENT.watermark_s
+) -> DataFrame:
+    """Per message dated over ``lead_s`` ahead that set the watermark: the traffic it made late.
+
+    A delivery's watermark is set by its leader, the latest-dated message in the deliveries before
+    the previous one; of equal ones, the first received. A leader is charged only with the losses
+    that a watermark set by plausible messages alone would not have caused.
+    """
+    ahead_us, time = micros_between("arrived_at", "event_time"), F.col("event_time")
+    place = ("delivery_no", "partition_no", "offset_no")
+    earliness = F.struct(*[F.bitwise_not(name).alias(name) for name in place]).alias("earliness")
+    claim = F.struct(time, earliness, "partition_no", "offset_no", ahead_us.alias("ahead_us"))
+    slots = materialize(
+        counted_messages(messages)
+        .groupBy("delivery_no", F.unix_seconds(floor_time(time, SLOT_S)).alias("second"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.max(claim).alias("leader"),
+            F.max(F.when(ahead_us <= lead_s * MICROS, time)).alias("plausible"),
+        )
+    )
+    marks = ("leader", "plausible")
+    deliveries = (
+        slots.unionByName(messages.select("delivery_no").distinct(), allowMissingColumns=True)
+        .groupBy("delivery_no")
+        .agg(*[F.max(name).alias(name) for name in marks])
+    )
+    order, one_back = by_number("delivery_no"), {name: highest(F.col(name)) for name in marks}
+    for _ in range(2):
+        deliveries = fold_earlier_rows(materialize(deliveries), order, **one_back)
+
+    def lost_under(mark: str) -> Column:
+        return _lost_windows(F.col("second"), F.unix_seconds(mark) - delay_s)
+
+    charged = lost_under("leader.event_time") - lost_under("plausible")
+    return (
+        deliveries.where(F.col("leader.ahead_us") > lead_s * MICROS)
+        .join(slots.drop(*marks), "delivery_no", "left")
+        .select("leader.*", "messages", charged.alias("charged"))
+        .groupBy("partition_no", "offset_no", "event_time", "ahead_us")
+        .agg(
+            sum_if(F.col("charged") > 0, "messages").alias("late_messages"),
+            sum_if(F.col("charged") == SLOTS_PER_WINDOW, "messages").alias("wholly_lost"),
+            or_zero(F.sum(F.col("charged") * F.col("messages"))).alias("lost_contributions"),
+        )
+    )
+
+
+def _lost_windows(second: Column, cutoff_s: Column) -> Column:
+    """How many windows of a message end by the cutoff; none if there is no cutoff."""
+    closed = floor_div(cutoff_s, SLOT_S) - floor_div(second, SLOT_S)
+    return F.least(F.greatest(closed, F.lit(0)), F.lit(SLOTS_PER_WINDOW))
+
+
 def measure_latency(
     messages: DataFrame,
     threshold: int = THRESHOLD,
@@ -101,3 +156,8 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much sooner a five-second trigger reveals each anomaly than an hourly batch run."""
     return measure_latency(load_messages(spark, data_dir))
+
+
+def watermark_poisoning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The future-dated messages that moved the watermark, and the traffic that each made late."""
+    return charge_wrong_clocks(load_table(spark, data_dir, "drifting_messages"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.operators.logs import event_record, inspect_lines, inter_arrival, parse_stats
+from floodgauge.operators.logs import event_record, inspect_lines, inter_arrival, line_counts
 from floodgauge.schemas import NUMBERED_EVENT_SCHEMA
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
@@ -33,16 +33,18 @@ def preprocess(spark: SparkSession, log_path: str, event_path: str) -> LineCount
     """Turn the log files under ``log_path`` into events, replacing those at ``event_path``.
 
     Files are read in the order of their names, as one log. Lines with a bad shape or time are
-    dropped. Each event is written with its ``event_no``, which keeps that order across the many
-    files of the output.
+    dropped. The output files and their lines are in the log's order, and each event also carries
+    its ``event_no``.
     """
     lines = scan_log_text(spark, log_path)
     target = Location(spark, event_path).replaceable("json")
     with working_folder(spark) as folder:
-        inspected = materialize(inspect_lines(lines).drop("raw_line", "size_text"), folder)
-        valid = inspected.where(F.col("event_time").isNotNull())
-        sink_jsonl(event_record(inter_arrival(valid, file_order())), target)
-        return LineCounts(**parse_stats(inspected).first().asDict())
+        counts = Observation()
+        inspected = inspect_lines(lines).observe(counts, *line_counts())
+        valid = inspected.where(F.col("event_time").isNotNull()).drop("raw_line", "size_text")
+        events = inter_arrival(materialize(valid, folder), file_order(), keep_order=True)
+        sink_jsonl(event_record(events), target)
+    return LineCounts(**counts.get)
 
 
 def preprocess_access_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.times import epoch_micros
@@ -15,14 +15,15 @@ from floodgauge.operators.replay import (
     LOGIN_ATTACK,
     Timeline,
     burst_rows,
-    plan_timeline,
+    replay_length,
     retime_events,
+    timeline_of,
 )
 from floodgauge.profiles import CURRENT, Profile
 from floodgauge.schemas import EVENT_SCHEMA, NUMBERED_EVENT_SCHEMA
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
-from floodgauge.sources.tables import load_for_parsing
+from floodgauge.sources.tables import load_table
 from floodgauge.sources.text_files import file_order, scan_jsonl, scan_log_text, sink_jsonl
 from floodgauge.sources.topics import FolderTopic, Topic
 
@@ -40,8 +41,8 @@ def replay(
 ) -> Timeline:
     """Publish every event of a JSON-lines table ``rounds`` times, retimed from ``start`` on."""
     with working_folder(topic.spark) as folder:
-        events = numbered_events(topic.spark, event_path, folder)
-        timeline = plan_timeline(events, start, speed, rounds, pause_s)
+        events, length_us = numbered_events(topic.spark, event_path, folder, speed)
+        timeline = timeline_of(length_us, start, speed, rounds, pause_s)
         topic.publish(encode_json(retime_events(events, timeline)))
     return timeline
 
@@ -54,20 +55,29 @@ def inject_burst(topic: Topic, at: datetime, profile: Profile = CURRENT) -> None
     topic.publish(encode_json(burst))
 
 
-def numbered_events(spark: SparkSession, event_path: str, folder: Location) -> DataFrame:
-    """Read a JSON-lines event table with ``event_no``, through a copy in ``folder``.
+def numbered_events(
+    spark: SparkSession, event_path: str, folder: Location, speed: float = 2.0
+) -> tuple[DataFrame, int]:
+    """A JSON-lines event table with ``event_no``, and the microseconds that its replay takes.
 
-    Events keep the numbers that preprocessing gave them. If any event has none, all are numbered
-    by their place in the files instead.
+    The text is parsed once, into a copy in ``folder``, and is measured on the way. Events keep the
+    numbers that preprocessing gave them. If none has a number, they are numbered by their place
+    in the files. A mixture has no reliable order, and is refused.
     """
-    events = materialize(scan_jsonl(spark, event_path, NUMBERED_EVENT_SCHEMA), folder)
-    if events.where(F.col("event_no").isNull()).isEmpty():
-        return events
+    seen = Observation()
+    counts = (F.count("*").alias("events"), F.count("event_no").alias("numbered"))
+    scanned = scan_jsonl(spark, event_path, NUMBERED_EVENT_SCHEMA)
+    events = materialize(scanned.observe(seen, *counts, replay_length(speed)), folder)
+    total, numbered, length_us = (seen.get[name] for name in ("events", "numbered", "length_us"))
+    if numbered == total:
+        return events, length_us
+    if numbered:
+        raise ValueError(f"{total - numbered} of the {total} events in {event_path} lack event_no")
     lines = scan_log_text(spark, event_path).where(F.trim("raw_line") != "")
     placed = materialize(
         lines.select(*file_order(), F.from_json("raw_line", EVENT_SCHEMA).alias("event")), folder
     )
-    return number_rows(placed, file_order(), "event_no").select("event_no", "event.*")
+    return number_rows(placed, file_order(), "event_no").select("event_no", "event.*"), length_us
 
 
 def published_events(topic: FolderTopic) -> DataFrame:
@@ -83,6 +93,6 @@ def replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored events twice at double speed and return the published messages."""
     topic = FolderTopic(spark, result_folder(spark).path)
     with working_folder(spark) as events:
-        sink_jsonl(load_for_parsing(spark, data_dir, "request_events"), events.path)
+        sink_jsonl(load_table(spark, data_dir, "request_events"), events.path)
         replay(events.path, topic, DRILL_START, rounds=2)
     return published_events(topic)

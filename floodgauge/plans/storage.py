@@ -12,7 +12,6 @@ from floodgauge.operators.events import filter_requests, timed_events, with_even
 from floodgauge.operators.logs import valid_lines
 from floodgauge.operators.windows import tally_windows
 from floodgauge.schemas import NUMBERED_EVENT_SCHEMA
-from floodgauge.sources.batch_table import BatchTable
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.merge_table import ByTime, MergeTable
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
@@ -84,7 +83,7 @@ class WindowCountStore:
             "window_start timestamp, request_count bigint, file_count bigint",
             ByTime("window_start"),
         )
-        self._file_names = BatchTable(Location(spark, path) / "files", "log_file string")
+        self._file_names = Location(spark, path) / "files"
 
     def load(self, lines: DataFrame) -> None:
         """Add the whole log files in ``lines``, skipping names that were loaded before.
@@ -99,7 +98,7 @@ class WindowCountStore:
             names = materialize(offered.join(self.loaded_files(), "log_file", "left_anti"), folder)
             if names.isEmpty():
                 return
-            self._file_names.write(names, load_no)
+            replace_table(names, (self._file_names / f"load_no={load_no}").path)
             requests = filter_requests(valid_lines(lines.join(names, "log_file", "left_semi")))
             counts = (
                 tally_windows(requests, ["log_file"])
@@ -114,8 +113,8 @@ class WindowCountStore:
 
     def loaded_files(self) -> DataFrame:
         """The names of the files that the stored counts include."""
-        recorded = self._file_names.read()
-        return recorded.where(F.col("batch_id") <= self._counts.last_load).select("log_file")
+        recorded = read_or_empty(self._file_names, "log_file string, load_no bigint")
+        return recorded.where(F.col("load_no") <= self._counts.last_load).select("log_file")
 
     def read(self) -> DataFrame:
         """Per window: its requests and the number of files that added to it."""

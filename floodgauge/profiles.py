@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # A burst is a window of WINDOW_S seconds that holds more than THRESHOLD counted requests.
 # Windows start every SLOT_S seconds, so each one is made of whole slots of that length.
@@ -13,6 +13,12 @@ THRESHOLD = 300
 # The rolling peak shown beside a series covers this many windows.
 PEAK_LOOKBACK = 3
 
+# One address may send this many counted requests in a window before it is blocked.
+CLIENT_LIMIT = 50
+
+# A message dated more than this many seconds after its arrival comes from a wrong clock.
+CLOCK_LEAD_S = 30
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -31,6 +37,21 @@ class Profile:
     burst_size: int
     burst_step_us: int
 
+    def __post_init__(self):
+        if min(self.watermark_s, self.trigger_s, self.threshold) < 0:
+            raise ValueError("the watermark delay, trigger and threshold must not be negative")
+        if not 1 <= self.alert_lookback <= self.served_windows:
+            raise ValueError("the look-back must be between 1 and the number of served windows")
+
+    def tuned(self, **settings: int | None) -> Profile:
+        """This profile with other values, serving enough windows for its look-back.
+
+        A setting that is ``None`` stays as it is.
+        """
+        changes = {name: value for name, value in settings.items() if value is not None}
+        served = max(self.served_windows, changes.get("alert_lookback", 0))
+        return replace(self, **{"served_windows": served} | changes)
+
 
 CURRENT = Profile(
     name="current",

@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
     "access_lines": "line_no bigint, log_file string, raw_line string",
     "request_events": NUMBERED_EVENT_SCHEMA,
     "topic_messages": f"{MESSAGE_SCHEMA}, delivery_no int",
+    "drifting_messages": f"{MESSAGE_SCHEMA}, delivery_no int",
     "window_metrics": (
         "run_id bigint, batch_id bigint, window_start string, window_end string, hits string"
     ),

@@ -1,48 +1,145 @@
-"""An append-only table that takes each micro-batch exactly once."""
+"""Append-only tables that take each micro-batch exactly once."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import itertools
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floodgauge.sources.filesystem import Location
-from floodgauge.sources.tables import read_or_empty
+from floodgauge.session import prepared
+from floodgauge.sources.filesystem import Location, OwnedFolder
+from floodgauge.sources.tables import SHORT_ROW_GROUPS, empty_table
+
+Combine = Callable[[DataFrame], DataFrame]
+
+# Whenever a stretch of this many batch ids is complete, its folders are compacted into one.
+_STRETCHES = (4096, 256, 16)
+# Folders stay readable for this many batches after they were compacted, for queries using them.
+_BATCHES_KEPT = 64
+_PREFIX = "batches="
 
 
-@dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table with one partition per ``batch_id``."""
+    """A Parquet table in which each folder holds a range of batches, and appears in one step.
+
+    A batch writes only its own rows. Folders are compacted now and then, so that a day of
+    five-second batches ends up in four or five of them. A folder whose range lies inside
+    another's is ignored, and is later removed if this writer made it.
+    """
 
-    location: Location
-    schema: str
+    def __init__(self, location: Location, schema: str, sorted_by: str = "batch_id"):
+        self.location = location
+        self._spark = prepared(location.spark)
+        self._schema = f"{schema}, batch_id bigint"
+        self._columns = StructType.fromDDL(schema).names
+        self._sorted_by = sorted_by
+        self._written: dict[range, OwnedFolder] = {}
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch. A retry replaces its own earlier attempt; an empty batch adds nothing."""
-        (
-            rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.location.path)
-        )
+        """Store a batch. An empty batch and a retry add nothing.
+
+        The rows are computed in any case, because that is when a stream commits its state.
+        """
+        if self._publish(self._stamped(rows, batch_id), range(batch_id, batch_id + 1)):
+            self._compact(batch_id)
 
     def read(self) -> DataFrame:
         """All stored rows with their ``batch_id``; none if nothing was written yet."""
-        return read_or_empty(self.location, f"{self.schema}, batch_id bigint")
+        return self._rows_of(self._ranges())
 
     def newest(self, key: str) -> DataFrame:
         """For a table that logs changes: the row that was stored last for each key."""
-        others = [name for name in StructType.fromDDL(self.schema).names if name != key]
-        last_values = [F.max_by(name, "batch_id").alias(name) for name in others]
-        return self.read().groupBy(key).agg(*last_values)
+        last = [F.max_by(name, "batch_id").alias(name) for name in self._columns if name != key]
+        return self.read().groupBy(key).agg(*last)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stored folder accounts for this batch."""
+        return any(batch_id in batches for batches in self._ranges())
+
+    def next_batch_id(self) -> int:
+        """The id after that of the last batch which stored rows."""
+        return max((batches.stop for batches in self._ranges()), default=0)
+
+    def paths(self) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        return [self._path(batches) for batches in self._ranges()]
+
+    def _ranges(self) -> list[range]:
+        bounds = [map(int, name.removeprefix(_PREFIX).split("_")) for name in self.location.names()]
+        stored = [range(first, last + 1) for first, last in bounds]
+        outermost: list[range] = []
+        for batches in sorted(stored, key=lambda batches: (batches.start, -batches.stop)):
+            if not outermost or batches.start >= outermost[-1].stop:
+                outermost.append(batches)
+        return outermost
+
+    def _path(self, batches: range) -> str:
+        return f"{self.location.path}/{_PREFIX}{batches[0]}_{batches[-1]}"
+
+    def _rows_of(self, ranges: Sequence[range]) -> DataFrame:
+        if not ranges:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, ranges))
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+
+    def _publish(self, rows: DataFrame, batches: range) -> bool:
+        draft, written = OwnedFolder(self.location, "_draft"), Observation()
+        rows = rows.sortWithinPartitions(self._sorted_by).observe(written, F.count("*").alias("n"))
+        rows.write.options(**SHORT_ROW_GROUPS).parquet(draft.path, mode="append")
+        if not written.get["n"] or (len(batches) == 1 and self.has_batch(batches[0])):
+            draft.remove()
+            return False
+        draft.publish_as(Location(self._spark, self._path(batches)))
+        self._written[batches] = draft
+        return True
+
+    def _compact(self, batch_id: int) -> None:
+        def complete_stretch(batches: range) -> range:
+            starts = {size: batches.start - batches.start % size for size in _STRETCHES}
+            stretches = (range(start, start + size) for size, start in starts.items())
+            return next((stretch for stretch in stretches if stretch[-1] <= batch_id), batches)
+
+        for stretch, group in itertools.groupby(self._ranges(), complete_stretch):
+            parts = list(group)
+            whole = range(parts[0].start, parts[-1].stop)
+            if len(parts) > 1:
+                self._publish(self._compacted(parts).repartitionByRange(self._sorted_by), whole)
+            elif stretch[-1] + _BATCHES_KEPT <= batch_id:
+                for part in [own for own in self._written if own[0] in whole and own != whole]:
+                    self._written.pop(part).remove()
+
+    def _compacted(self, parts: Sequence[range]) -> DataFrame:
+        return self._rows_of(parts)
+
+
+class DeltaTable(BatchTable):
+    """A table that batches change by adding deltas, so that their cost follows their own size.
+
+    ``combine`` folds deltas into current rows, and must give the same on its own results. Files
+    are sorted by one column, and a condition on it skips most of what is stored.
+    """
+
+    def __init__(self, location: Location, schema: str, sorted_by: str, combine: Combine):
+        super().__init__(location, schema, sorted_by)
+        self._combine = combine
+
+    def current(self) -> DataFrame:
+        """The rows after all stored batches."""
+        return self._combine(self.read()).select(*self._columns)
+
+    def _compacted(self, parts: Sequence[range]) -> DataFrame:
+        return self._stamped(self._combine(self._rows_of(parts)), parts[-1][-1])
+
+
+def by_key(keys: Sequence[str], **measures: Callable[[str], Column]) -> Combine:
+    """Combine the deltas of a key column by column, as with ``F.sum`` or ``F.max``."""
 
-    def has_rows_of(self, batch_id: int) -> bool:
-        """Whether a batch stored any rows."""
-        return (self.location / f"batch_id={batch_id}").exists()
+    def combine(deltas: DataFrame) -> DataFrame:
+        return deltas.groupBy(*keys).agg(*[how(name).alias(name) for name, how in measures.items()])
 
-    def batch_ids(self) -> list[int]:
-        """The batches that stored rows, oldest first."""
-        return self.location.numbers("batch_id")
+    return combine

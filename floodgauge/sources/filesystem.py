@@ -24,18 +24,10 @@ class Location:
         """The path from the root of its file system, without a scheme."""
         return self._system.makeQualified(self._handle).toUri().getPath()
 
-    def is_local(self) -> bool:
-        """Whether this lies on a mounted disk rather than on HDFS or an object store."""
-        return self._system.getUri().getScheme() == "file"
-
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._handle)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._system.getContentSummary(self._handle).getLength()
-
     def require(self, description: str) -> str:
         """Return the path, which may be a glob; raise if nothing is there."""
         if not self._system.globStatus(self._handle):
@@ -101,6 +93,11 @@ class OwnedFolder(Location):
         super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
 
+    def publish_as(self, target: Location) -> None:
+        """Give the finished folder its final name, under which it is still this writer's own."""
+        super().publish_as(target)
+        self.path, self._handle = target.path, target._handle
+
     def remove(self) -> None:
         """Remove the folder and everything that was written to it."""
         self._system.delete(self._handle, True)

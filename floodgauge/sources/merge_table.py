@@ -1,4 +1,7 @@
-"""Atomic, repeatable upserts into a partitioned Parquet table."""
+"""Atomic, repeatable upserts into a partitioned Parquet table, for large and infrequent loads.
+
+Streams, whose batches are small beside a partition, append to a ``DeltaTable`` instead.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,6 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floodgauge.functions.times import DAY_S, period_no
@@ -18,7 +20,8 @@ from floodgauge.sources.scratch import materialize, working_folder
 from floodgauge.sources.tables import empty_table
 
 # Files stay readable for this many loads after they were replaced, for queries still using them.
-_LOADS_KEPT = 100
+_LOADS_KEPT = 4
+_COMMIT = "commit.json"
 
 
 @dataclass(frozen=True)
@@ -33,18 +36,6 @@ class ByTime:
         return period_no(self.column, self.period_s)
 
 
-@dataclass(frozen=True)
-class ByHash:
-    """A fixed number of partitions, for a table whose keys have nothing to do with time."""
-
-    column: str
-    buckets: int
-
-    def number(self) -> Column:
-        """The partition of a row."""
-        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
-
-
 class MergeTable:
     """A table that one writer changes in numbered loads.
 
@@ -53,7 +44,7 @@ class MergeTable:
     therefore leaves the earlier table as it was, and a load number is never applied twice.
     """
 
-    def __init__(self, location: Location, schema: str, partitioning: ByTime | ByHash):
+    def __init__(self, location: Location, schema: str, partitioning: ByTime):
         self._spark = prepared(location.spark)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
@@ -62,25 +53,15 @@ class MergeTable:
         self._commits = (location / "commits").make_folder()
         self._written: dict[str, OwnedFolder] = {}
         self._recently_used: deque[set[str]] = deque(maxlen=_LOADS_KEPT)
+        self._own_commits: deque[OwnedFolder] = deque()
         self._folders: dict[int, str] = {}
         self.last_load = max(self._commits.numbers("load"), default=-1)
         if self.last_load >= 0:
-            commit = json.loads((self._commits / f"load={self.last_load}").read_text())
+            commit = json.loads((self._commits / f"load={self.last_load}" / _COMMIT).read_text())
             if commit["partitioning"] != asdict(partitioning):
                 raise ValueError(f"{location.path} is partitioned by {commit['partitioning']}")
             self._folders = dict(commit["folders"])
 
-    @property
-    def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted(self._folders)
-
-    @property
-    def last_written(self) -> set[int]:
-        """The partitions that ``last_load`` wrote."""
-        prefix = f"load-{self.last_load}-"
-        return {part for part, folder in self._folders.items() if folder.startswith(prefix)}
-
     def has_load(self, load_no: int) -> bool:
         """Whether this load, or a later one, has taken effect."""
         return load_no <= self.last_load
@@ -137,12 +118,17 @@ class MergeTable:
             raise ValueError("rows belong to stored partitions that are not being replaced")
         folders = kept | written
         commit = {"partitioning": asdict(self._partitioning), "folders": sorted(folders.items())}
-        self._commits.add_text(f"load={load_no}", json.dumps(commit))
+        draft = OwnedFolder(self._commits, "_draft")
+        draft.add_text(_COMMIT, json.dumps(commit))
+        draft.publish_as(self._commits / f"load={load_no}")
+        self._own_commits.append(draft)
         self._folders, self.last_load = folders, load_no
         self._remove_replaced_folders()
 
     def _remove_replaced_folders(self) -> None:
-        """Remove the folders that this writer made and that no recent load refers to."""
+        """Remove the data and commits that this writer made and that no recent load refers to."""
         self._recently_used.append(set(self._folders.values()))
         for name in self._written.keys() - set().union(*self._recently_used):
             self._written.pop(name).remove()
+        if len(self._own_commits) > _LOADS_KEPT:
+            self._own_commits.popleft().remove()

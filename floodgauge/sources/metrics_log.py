@@ -8,22 +8,29 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from floodgauge.profiles import Profile
 from floodgauge.schemas import TABLE_SCHEMAS
 from floodgauge.session import prepared
 from floodgauge.sources.batch_table import BatchTable
 from floodgauge.sources.filesystem import Location
-from floodgauge.sources.tables import empty_table, read_or_empty
+from floodgauge.sources.tables import empty_table
 
 _ROW_SCHEMA = "window_start string, window_end string, hits bigint"
 _LOG_SCHEMA = f"{_ROW_SCHEMA}, run_id bigint, batch_id bigint"
+_RUN_SCHEMA = (
+    f"{TABLE_SCHEMAS['detector_runs']}, "
+    "settings struct<threshold: bigint, alert_lookback: int, served_windows: int>"
+)
 
 
 @dataclass(frozen=True)
 class Run:
     """One start of the detector with a log and a checkpoint of its own.
 
-    ``position`` is where in the topic it began; ``None`` is the oldest message.
+    ``position`` is where in the topic it began; ``None`` is the oldest message. ``settings``
+    holds the values of its profile, by which it is judged from then on.
     """
 
     run_id: int
@@ -31,6 +38,7 @@ class Run:
     started_at: str
     position: str | None
     checkpoint_name: str
+    settings: Profile
 
 
 class MetricsLog:
@@ -44,19 +52,22 @@ class MetricsLog:
         self._spark = prepared(spark)
         self._runs = Location(spark, path) / "runs"
         self._metrics = Location(spark, path) / "metrics"
+        self._tables: dict[int, BatchTable] = {}
 
     def current_run(self) -> Run | None:
         """The run that was begun last, if any."""
         run_ids = self._runs.numbers("run")
         if not run_ids:
             return None
-        return Run(**json.loads((self._runs / f"run={run_ids[-1]}").read_text()))
+        stored = json.loads((self._runs / f"run={run_ids[-1]}").read_text())
+        return Run(**stored | {"settings": Profile(**stored["settings"])})
 
-    def begin_run(self, profile: str, position: str | None = None) -> Run:
+    def begin_run(self, profile: Profile, position: str | None = None) -> Run:
         """Begin a run with an empty log. Earlier runs stay as they are."""
         run_id = max(self._runs.numbers("run"), default=0) + 1
         started_at = datetime.now(timezone.utc).isoformat()
-        run = Run(run_id, profile, started_at, position, f"run-{run_id}-{uuid.uuid4().hex}")
+        checkpoint_name = f"run-{run_id}-{uuid.uuid4().hex}"
+        run = Run(run_id, profile.name, started_at, position, checkpoint_name, profile)
         self.of_run(run).location.make_folder()
         self._runs.add_text(f"run={run_id}", json.dumps(asdict(run)))
         return run
@@ -66,21 +77,25 @@ class MetricsLog:
         self.of_run(run).write(counts.withColumnRenamed("request_count", "hits"), batch_id)
 
     def runs(self) -> DataFrame:
-        """One row per run."""
+        """One row per run, with the ``settings`` of its alert rule."""
         if not self._runs.exists():
-            return empty_table(self._spark, TABLE_SCHEMAS["detector_runs"])
-        return self._spark.read.json(self._runs.path, schema=TABLE_SCHEMAS["detector_runs"])
-
-    def metrics(self) -> DataFrame:
-        """The logs of all runs; no rows if the detector has never run."""
-        return read_or_empty(self._metrics, _LOG_SCHEMA)
-
-    def batches(self, run: Run, batch_ids: Collection[int]) -> DataFrame:
-        """One or more logged batches of a run, read without listing the files of all others."""
-        folder = self.of_run(run).location.path
+            return empty_table(self._spark, _RUN_SCHEMA)
+        return self._spark.read.json(self._runs.path, schema=_RUN_SCHEMA)
+
+    def metrics(self, run: Run | None = None) -> DataFrame:
+        """The log of one run or of all; no rows if nothing was logged."""
+        run_ids = [run.run_id] if run else self._runs.numbers("run")
+        paths = [path for run_id in run_ids for path in self._table(run_id).paths()]
+        if not paths:
+            return empty_table(self._spark, _LOG_SCHEMA)
         reader = self._spark.read.schema(_LOG_SCHEMA).option("basePath", self._metrics.path)
-        return reader.parquet(*[f"{folder}/batch_id={batch_id}" for batch_id in batch_ids])
+        return reader.parquet(*paths).select(*StructType.fromDDL(_LOG_SCHEMA).names)
 
     def of_run(self, run: Run) -> BatchTable:
-        """The log of one run."""
-        return BatchTable(self._metrics / f"run_id={run.run_id}", _ROW_SCHEMA)
+        """The stored table behind the log of one run."""
+        return self._table(run.run_id)
+
+    def _table(self, run_id: int) -> BatchTable:
+        if run_id not in self._tables:
+            self._tables[run_id] = BatchTable(self._metrics / f"run_id={run_id}", _ROW_SCHEMA)
+        return self._tables[run_id]

@@ -10,13 +10,8 @@ from floodgauge.schemas import TABLE_SCHEMAS
 from floodgauge.session import prepared
 from floodgauge.sources.filesystem import Location
 
-_WORTH_SPREADING_BYTES = 2**19
-_SMALLEST_SPLIT_BYTES = 2**22
-_ROW_NUMBERS = {
-    "access_lines": "line_no",
-    "request_events": "event_no",
-    "topic_messages": "offset_no",
-}
+# A write option. Short row groups let many tasks share a file, and a filter skip most of it.
+SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
 
 
 def load_table(
@@ -32,20 +27,6 @@ def load_table(
     return prepared(spark).read.schema(TABLE_SCHEMAS[name]).parquet(location.require(name))
 
 
-def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``load_table`` for costly work on every row, such as matching patterns or writing JSON.
-
-    Text compresses so well that a modest table is read by fewer tasks than there are cores. Only
-    such a table is spread over all cores; a large one is never shuffled for this.
-    """
-    table = load_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = Location(spark, f"{data_dir}/{name}.parquet").size()
-    if not _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
-        return table
-    return table.repartition(cores, F.shiftright(_ROW_NUMBERS[name], 10))
-
-
 def read_or_empty(location: Location, schema: str) -> DataFrame:
     """Read a Parquet table; one that does not exist yet has no rows."""
     spark = prepared(location.spark)

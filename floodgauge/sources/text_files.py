@@ -12,8 +12,6 @@ from floodgauge.sources.filesystem import Location
 # By default, a stream silently skips a file that was last changed a week before the newest one.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
-_LOG_FOLDER = "log"
-
 
 def scan_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Read the UTF-8 text files under a path as ``raw_line`` and the columns of ``file_order``."""
@@ -50,15 +48,13 @@ def sink_jsonl(events: DataFrame, path: str, compression: str | None = None) ->
     events.write.json(target, mode="overwrite", compression=compression, ignoreNullFields=False)
 
 
-def export_log(lines: DataFrame, path: str, by_file: bool = False) -> None:
+def export_log(lines: DataFrame, path: str, **folders: Column) -> None:
     """Write a table of log lines back to text files whose names follow ``line_no``.
 
-    With ``by_file``, every ``log_file`` gets a folder of its own; see ``exported_log_name``.
+    Each of ``folders`` adds a level of ``NAME=VALUE`` folders.
     Long logs are written in several sections, so that none has to pass through one task.
     """
-    folders = {"section": F.format_string("%09d", F.spark_partition_id())}
-    if by_file:
-        folders = {_LOG_FOLDER: F.concat(F.lit("x"), F.hex("log_file")), **folders}
+    folders["section"] = F.format_string("%09d", F.spark_partition_id())
     (
         lines.repartitionByRange("line_no")
         .withColumns(folders)
@@ -69,15 +65,6 @@ def export_log(lines: DataFrame, path: str, by_file: bool = False) -> None:
     )
 
 
-def exported_log_name(file_path: Column) -> Column:
-    """The ``log_file`` that a file of ``export_log`` belongs to.
-
-    Folder names hold it in hexadecimal, because a log's name may not be a legal folder name.
-    """
-    digits = F.regexp_extract(file_path, f"/{_LOG_FOLDER}=x([0-9A-F]*)/section=", 1)
-    return F.unhex(digits).cast("string")
-
-
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("value").alias("raw_line"),

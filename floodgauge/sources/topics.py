@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from floodgauge.schemas import TABLE_SCHEMAS
 from floodgauge.session import prepared
 from floodgauge.sources.filesystem import Location, OwnedFolder
+from floodgauge.sources.tables import SHORT_ROW_GROUPS
 from floodgauge.sources.text_files import FILES_OF_ANY_AGE
 
 DELIVERY = "delivery_no"
 
-# Payloads compress well and are costly to decode. Short row groups let many tasks share a file.
-SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
-
 # monotonically_increasing_id keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33
 
@@ -41,6 +39,9 @@ class Topic(Protocol):
     def subscribe(self, position: str | None = None) -> DataFrame:
         """The stream of messages from ``position`` on, or from the oldest one."""
 
+    def backlog(self, position: str, checkpoint: Location) -> DataFrame:
+        """The table of messages that a stream skipped by subscribing at ``position``."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -66,7 +67,18 @@ class KafkaTopic:
         options = self._connector_options(
             subscribe=self.name, startingOffsets=position or "earliest"
         )
-        records = prepared(self.spark).readStream.load(format="kafka", **options)
+        return self._as_messages(prepared(self.spark).readStream.load(format="kafka", **options))
+
+    def backlog(self, position: str, checkpoint: Location) -> DataFrame:
+        """The connector notes in the checkpoint which offsets the starting position stood for."""
+        joined_at = (checkpoint / "sources" / "0" / "0").read_text().splitlines()[-1]
+        options = self._connector_options(
+            subscribe=self.name, startingOffsets="earliest", endingOffsets=joined_at
+        )
+        return self._as_messages(prepared(self.spark).read.load(format="kafka", **options))
+
+    @staticmethod
+    def _as_messages(records: DataFrame) -> DataFrame:
         return records.select(
             F.col("partition").cast("bigint").alias("partition_no"),
             F.col("offset").alias("offset_no"),
@@ -82,18 +94,20 @@ class FolderTopic:
     """A topic kept as numbered deliveries of Parquet files, for one publisher at a time.
 
     All tasks write a delivery in parallel, and it appears in one step. A subscriber therefore
-    never sees part of one.
+    never sees part of one, unless ``options`` limit its batches. They go to Spark's file source,
+    for example ``maxBytesPerTrigger``, or ``maxFileAge`` to let it forget old files.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self.spark = spark
+        self._options = {**FILES_OF_ANY_AGE, **(options or {})}
         self.folder = Location(spark, path).make_folder()
 
     def publish(self, messages: DataFrame) -> None:
         delivery_no = int(self.newest_position()) + 1
         draft = OwnedFolder(self.folder, "_draft")
         stamped = as_messages(messages, F.lit(delivery_no), F.current_timestamp())
-        stamped.drop(DELIVERY).write.options(**SPLITTABLE).parquet(draft.path, mode="append")
+        stamped.drop(DELIVERY).write.options(**SHORT_ROW_GROUPS).parquet(draft.path, mode="append")
         self.add_delivery(draft)
 
     def add_delivery(self, written: Location) -> None:
@@ -105,11 +119,14 @@ class FolderTopic:
 
     def subscribe(self, position: str | None = None) -> DataFrame:
         reader = prepared(self.spark).readStream.schema(TABLE_SCHEMAS["topic_messages"])
-        messages = reader.options(**FILES_OF_ANY_AGE).parquet(self.folder.path)
+        messages = reader.options(**self._options).parquet(self.folder.path)
         if position is not None:
             messages = messages.where(F.col(DELIVERY) > int(position))
         return messages.drop(DELIVERY)
 
+    def backlog(self, position: str, checkpoint: Location) -> DataFrame:
+        return self.read().where(F.col(DELIVERY) <= int(position)).drop(DELIVERY)
+
     def read(self) -> DataFrame:
         """Everything published so far, as a table."""
         reader = prepared(self.spark).read.schema(TABLE_SCHEMAS["topic_messages"])
@@ -121,7 +138,7 @@ def open_topic(
 ) -> Topic:
     """Open ``kafka://HOST:PORT/NAME`` as a Kafka topic and any other path as a folder topic."""
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, options)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     return KafkaTopic(spark, servers, name or KafkaTopic.name, options or {})
 

@@ -1,32 +1,30 @@
 """Live tables about single addresses, in which late messages count too.
 
-As in ``site_tables``, history lives in stored tables rather than in Spark's state. These tables
-grow with the traffic, and a micro-batch rewrites the periods of ``period_s`` seconds that it
-touches. On a busy topic, choose minutes rather than the default of a day.
+As in ``site_tables``, history lives in stored tables rather than in Spark's state. A micro-batch
+reads only the addresses and times that it touches, and appends only what it changes. Where a job
+has two tables, it writes the history last, so that a retry finds it as the first attempt did.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.numbers import or_zero
 from floodgauge.functions.requests import is_failed
-from floodgauge.functions.times import DAY_S, MICROS, add_micros, add_seconds, period_no
+from floodgauge.functions.times import MICROS, add_micros, add_seconds
 from floodgauge.operators.events import login_attempts, with_known_client
 from floodgauge.operators.messages import counted_messages, decode_json
 from floodgauge.operators.networks import with_network
 from floodgauge.operators.ordered import by_instant, fold_earlier_rows, total
 from floodgauge.operators.projection import one_row_each
-from floodgauge.operators.spans import number_pieces
-from floodgauge.operators.windows import Tally, by_slot, slot_counts, tally_windows
+from floodgauge.operators.spans import TouchedTimes, number_pieces
+from floodgauge.operators.windows import by_slot, changed_windows, slot_counts
 from floodgauge.plans.inputs import load_networks
 from floodgauge.plans.sessions import SESSION_GAP_S
-from floodgauge.profiles import WINDOW_S
+from floodgauge.profiles import CLIENT_LIMIT, WINDOW_S
+from floodgauge.sources.batch_table import DeltaTable, by_key
 from floodgauge.sources.filesystem import Location
-from floodgauge.sources.merge_table import ByHash, ByTime, MergeTable
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
 from floodgauge.sources.tables import load_table
 from floodgauge.streaming.playback import stored_in_waves
@@ -37,88 +35,74 @@ class Blocklist(TopicJob):
     """The untrusted addresses that ever sent more than ``limit`` requests in one window."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        networks: DataFrame,
-        limit: int = 50,
-        period_s: int = DAY_S,
-        buckets: int = 8,
+        self, spark: SparkSession, output: str, networks: DataFrame, limit: int = CLIENT_LIMIT
     ):
         self._spark = spark
         self._networks = networks
         self._limit = limit
-        self._reach = math.ceil(WINDOW_S / period_s)
-        self._slots = MergeTable(
+        self._slots = DeltaTable(
             Location(spark, output) / "slots",
             "slot_start timestamp, ip string, request_count bigint",
-            ByTime("slot_start", period_s),
+            "slot_start",
+            by_key(["slot_start", "ip"], request_count=F.sum),
         )
-        self._blocked = MergeTable(
+        self._blocked = DeltaTable(
             Location(spark, output) / "blocklist",
             "ip string, first_breach timestamp, last_breach timestamp, "
             "breach_windows bigint, peak_count bigint",
-            ByHash("ip", buckets),
+            "ip",
+            by_key(
+                ["ip"],
+                first_breach=F.min,
+                last_breach=F.max,
+                breach_windows=F.sum,
+                peak_count=F.max,
+            ),
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
         return with_known_client(counted_messages(messages, "ip")).select("event_time", "ip")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._slots.has_batch(batch_id):
+            return
         with working_folder(self._spark) as folder:
             added = materialize(slot_counts(batch, "ip"), folder)
-            self._slots.merge(batch_id, added, ["slot_start", "ip"], request_count=F.sum)
-            offenders = self._offenders(added)
-            untrusted = with_network(offenders, self._networks).where(~F.col("is_trusted"))
-            self._blocked.merge(
-                batch_id,
-                untrusted.select(*offenders.columns),
-                ["ip"],
-                first_breach=F.min,
-                last_breach=F.max,
-                breach_windows=F.sum,
-                peak_count=F.max,
-            )
+            offenders = with_network(self._offenders(added), self._networks)
+            self._blocked.write(offenders.where(~F.col("is_trusted")), batch_id)
+            self._slots.write(added, batch_id)
 
     def read(self) -> DataFrame:
-        return self._blocked.read()
+        return self._blocked.current()
 
     def _offenders(self, added: DataFrame) -> DataFrame:
-        """What a merged batch adds to the list. A breach counts when it first passes the limit."""
-        periods = _widened(self._slots.last_written, self._reach, self._reach)
-        totals = self._slots.read(periods).join(added.select("ip"), "ip", "left_semi")
-        slots = totals.unionByName(
-            added.withColumnRenamed("request_count", "added"), allowMissingColumns=True
-        )
-        tallies = {name: Tally(or_zero(name)) for name in ("request_count", "added")}
-        count, new = map(F.col, tallies)
+        """What a batch adds to the list. A breach counts when it first passes the limit."""
+        nearby = TouchedTimes.of(added, "slot_start").near("slot_start", WINDOW_S)
+        earlier = self._slots.read().where(nearby).join(added.select("ip"), "ip", "left_semi")
         return (
-            tally_windows(slots, ["ip"], "slot_start", **tallies)
-            .where((count > self._limit) & (new > 0))
+            changed_windows(earlier, added, ["ip"])
+            .where(F.col("request_count") > self._limit)
             .groupBy("ip")
             .agg(
                 F.min("window_start").alias("first_breach"),
                 F.max("window_start").alias("last_breach"),
-                F.count_if(count - new <= self._limit).alias("breach_windows"),
-                F.max(count).alias("peak_count"),
+                F.count_if(F.col("earlier_count") <= self._limit).alias("breach_windows"),
+                F.max("request_count").alias("peak_count"),
             )
         )
 
 
 class LiveSessions(TopicJob):
-    """Each address's visits, filed under the time of their end. A late message may join two."""
+    """Each address's visits. A batch stores its own, and those that touch are read as one."""
 
-    def __init__(
-        self, spark: SparkSession, output: str, gap_s: int = SESSION_GAP_S, period_s: int = DAY_S
-    ):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, output: str, gap_s: int = SESSION_GAP_S):
         self._gap_s = gap_s
-        self._reach = math.ceil(2 * gap_s / period_s)
-        self._sessions = MergeTable(
+        self._sessions = DeltaTable(
             Location(spark, output),
             "ip string, session_start timestamp, session_end timestamp, "
             "request_count bigint, failed_count bigint",
-            ByTime("session_end", period_s),
+            "session_end",
+            self._joined,
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
@@ -126,7 +110,7 @@ class LiveSessions(TopicJob):
         return requests.select("event_time", "ip", "status")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Join the batch to the stored visits.
+        """Store the visits within the batch.
 
         Requests within one slot as long as the gap always share a visit. After counting them per
         slot, even the busiest address has only a few rows an hour.
@@ -137,32 +121,10 @@ class LiveSessions(TopicJob):
             F.count("*").alias("request_count"),
             F.count_if(is_failed(F.col("status"))).alias("failed_count"),
         )
-        with working_folder(self._spark) as folder:
-            pieces = materialize(slots.drop("slot_start"), folder)
-            periods = self._affected_periods(pieces)
-            spans = self._sessions.read(periods).unionByName(pieces)
-            self._sessions.replace(batch_id, periods, self._joined(spans))
+        self._sessions.write(self._joined(slots), batch_id)
 
     def read(self) -> DataFrame:
-        return self._sessions.read()
-
-    def _affected_periods(self, pieces: DataFrame) -> set[int]:
-        """The periods of the new pieces and of the stored visits that they may reach."""
-        own = self._sessions.partitions_of(pieces)
-        earliest = min(own, default=math.inf) - self._reach
-        others = {period for period in self._sessions.partitions if period >= earliest} - own
-        if not others:
-            return own
-        reach = pieces.groupBy("ip").agg(
-            add_seconds(F.min("session_start"), -self._gap_s).alias("reach_from"),
-            add_seconds(F.max("session_end"), self._gap_s).alias("reach_to"),
-        )
-        reached = (
-            self._sessions.read(others)
-            .join(reach, "ip")
-            .where("session_end >= reach_from AND session_start <= reach_to")
-        )
-        return own | self._sessions.partitions_of(reached)
+        return self._sessions.current()
 
     def _joined(self, spans: DataFrame) -> DataFrame:
         open_spans = spans.withColumn("open_until", add_seconds("session_end", self._gap_s))
@@ -185,26 +147,24 @@ class LoginTakeovers(TopicJob):
     _MESSAGE = ("partition_no", "offset_no")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        within_s: int = 300,
-        min_failures: int = 5,
-        period_s: int = DAY_S,
+        self, spark: SparkSession, output: str, within_s: int = 300, min_failures: int = 5
     ):
-        self._period_s = period_s
+        self._spark = spark
         self._within_s = within_s
         self._min_failures = min_failures
         login = "partition_no bigint, offset_no bigint, ip string, url string"
-        self._attempts = MergeTable(
+        self._summed = by_key([*self._MESSAGE, *self._TARGET, "event_time"], failures=F.sum)
+        self._attempts = DeltaTable(
             Location(spark, output) / "attempts",
             f"{login}, event_time timestamp, failures bigint",
-            ByTime("event_time", period_s),
+            "event_time",
+            self._summed,
         )
-        self._alerts = MergeTable(
+        self._alerts = DeltaTable(
             Location(spark, output) / "alerts",
             f"{login}, success_at timestamp, failure_count bigint",
-            ByTime("success_at", period_s),
+            "success_at",
+            by_key([*self._MESSAGE, *self._TARGET, "success_at"], failure_count=F.max),
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
@@ -214,20 +174,25 @@ class LoginTakeovers(TopicJob):
         return login_attempts(decoded).select(*places, *self._TARGET, "event_time", "failed")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        keys = [*self._MESSAGE, *self._TARGET, "event_time"]
-        added = batch.groupBy(*keys).agg(F.count_if("failed").alias("failures"))
-        self._attempts.merge(batch_id, added, keys, failures=F.sum)
-        changed = self._attempts.last_written
-        if not changed:
+        """Recount the logins that the batch can affect.
+
+        One at the edge of the attempts that are read may be counted short. That does no harm,
+        since its full count was stored earlier and the largest one holds.
+        """
+        if self._attempts.has_batch(batch_id):
             return
-        reach = math.ceil(self._within_s / self._period_s)
-        affected = _widened(changed, 0, reach)
-        alerts = self._takeovers(self._attempts.read(_widened(changed, reach, reach)))
-        is_affected = period_no("success_at", self._period_s).isin(affected)
-        self._alerts.replace(batch_id, affected, alerts.where(is_affected))
+        with working_folder(self._spark) as folder:
+            attempts = batch.withColumn("failures", F.col("failed").cast("int"))
+            added = materialize(self._summed(attempts), folder)
+            nearby = TouchedTimes.of(added, "event_time").near("event_time", self._within_s)
+            earlier = self._attempts.read().where(nearby).drop("batch_id")
+            earlier = earlier.join(added, list(self._TARGET), "left_semi")
+            known = materialize(earlier.unionByName(added), folder)
+            self._alerts.write(self._takeovers(known), batch_id)
+            self._attempts.write(added, batch_id)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.current()
 
     def _takeovers(self, attempts: DataFrame) -> DataFrame:
         """Follow each target's recent failures: one counts from its time until it has expired."""
@@ -250,10 +215,6 @@ class LoginTakeovers(TopicJob):
         return successes.withColumnRenamed("event_time", "success_at").join(suspicious, instant)
 
 
-def _widened(periods: set[int], back: int, ahead: int) -> set[int]:
-    return {period + step for period in periods for step in range(-back, ahead + 1)}
-
-
 def stream_client_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live blocklist of untrusted addresses that exceeded the per-address rate."""
     blocklist = Blocklist(spark, result_folder(spark).path, load_networks(spark, data_dir))

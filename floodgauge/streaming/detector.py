@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floodgauge.functions.numbers import or_zero
+from floodgauge.functions.times import DAY_S, add_seconds
 from floodgauge.operators.messages import counted_messages
 from floodgauge.operators.windows import flatten_windows, sliding_counts
 from floodgauge.profiles import CURRENT, PROFILES, SLOT_S, THRESHOLD, WINDOW_S, Profile
@@ -24,6 +25,11 @@ from floodgauge.streaming.runner import BACK_TO_BACK, require_progress, start_ba
 # The restart drills interrupt the detector after this many deliveries.
 _DRILL_DELIVERIES = 3
 
+# Spark's watermark starts at 1970 and would drop earlier times, so it follows a clock that runs
+# about two thousand years ahead of event time.
+_CLOCK = "watermark_clock"
+_CLOCK_AHEAD_S = 730_000 * DAY_S
+
 
 class DrillCrash(Exception):
     """A deliberate failure between writing a micro-batch and recording it in the checkpoint."""
@@ -33,25 +39,35 @@ def stream_watermark(requests: DataFrame, delay_s: int = CURRENT.watermark_s) ->
     """Close windows ``delay_s`` seconds of event time after their end, and release their state.
 
     Lateness is judged per window, so a late request may count in only some of its windows.
+    Count the result with ``stream_sliding_counts``.
     """
-    return requests.withWatermark("event_time", f"{delay_s} seconds")
+    return _with_clock(requests).withWatermark(_CLOCK, f"{delay_s} seconds")
 
 
 def stream_sliding_counts(
     requests: DataFrame, *measures: Column, size_s: int = WINDOW_S, slide_s: int = SLOT_S
 ) -> DataFrame:
     """Keep ``request_count`` and further aggregates per sliding window, across micro-batches."""
-    window = F.window("event_time", f"{size_s} seconds", f"{slide_s} seconds")
-    counts = requests.groupBy(window).agg(F.count("*").alias("request_count"), *measures)
-    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+    clocked = requests if _CLOCK in requests.columns else _with_clock(requests)
+    lengths = (size_s, slide_s, _CLOCK_AHEAD_S % slide_s)
+    window = F.window(_CLOCK, *[f"{length} seconds" for length in lengths])
+    counts = clocked.groupBy(window).agg(F.count("*").alias("request_count"), *measures)
+    bounds = [
+        add_seconds(f"window.{bound}", -_CLOCK_AHEAD_S).alias(f"window_{bound}")
+        for bound in ("start", "end")
+    ]
     return counts.select(*bounds, *counts.columns[1:])
 
 
+def _with_clock(requests: DataFrame) -> DataFrame:
+    return requests.withColumn(_CLOCK, add_seconds("event_time", _CLOCK_AHEAD_S))
+
+
 def start_detector(
     source: Topic,
     output: str,
     checkpoint: str,
-    profile: Profile = CURRENT,
+    profile: Profile | None = None,
     trigger: str | None = None,
     fresh: bool = False,
     after_write: Callable[[int], None] | None = None,
@@ -62,14 +78,18 @@ def start_detector(
     new run begins at the topic's newest position, with an empty log and an empty checkpoint. Both
     are filed under that run, so they are always reset together and nothing is deleted.
 
+    ``profile`` may hold any settings, and is stored with the run. Without one, a resumed run
+    keeps its own and a new run gets the current profile. Only the trigger may change on resuming.
+
     ``trigger`` defaults to the profile's. ``after_write`` is called with the id of every batch.
     """
     log = MetricsLog(source.spark, output)
     run = log.current_run()
     if fresh or run is None:
-        run = log.begin_run(profile.name, source.newest_position() if fresh else None)
-    elif run.profile != profile.name:
-        raise ValueError(f"the current run uses {run.profile!r}; start afresh to change profile")
+        run = log.begin_run(profile or CURRENT, source.newest_position() if fresh else None)
+    profile = profile or run.settings
+    if profile != run.settings.tuned(trigger_s=profile.trigger_s):
+        raise ValueError(f"the current run uses {run.settings}; start afresh to change that")
     run_checkpoint = f"{checkpoint}/{run.checkpoint_name}"
     require_progress(run_checkpoint, log.of_run(run).read())
 

@@ -23,7 +23,6 @@ from floodgauge.sources.scratch import materialize, result_folder, working_folde
 from floodgauge.sources.tables import load_table
 from floodgauge.sources.text_files import (
     export_log,
-    exported_log_name,
     file_order,
     stream_log_text,
     with_line_position,
@@ -154,20 +153,27 @@ def _relative_to(folder: Location) -> Callable[[Column], Column]:
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table after the stored log files landed in two shipments, with a stop between."""
+    """The event table after the stored log files landed in two shipments, with a stop between.
+
+    A log's name need not be a legal file name, so it is shipped under a digest of its name.
+    """
+    lines = load_table(spark, data_dir, "access_lines")
+    file_id = F.sha2("log_file", 256)
+
+    def shipped_id(file_path: Column) -> Column:
+        return F.regexp_extract(file_path, "/log=([0-9a-f]+)/section=", 1)
+
     ingest = LogIngest(spark, result_folder(spark).path)
     with working_folder(spark) as folder:
         shipped, watched = folder / "shipped", (folder / "watched").make_folder()
-        export_log(load_table(spark, data_dir, "access_lines"), shipped.path, by_file=True)
-        logs = shipped.names()
-        for shipment in (logs[len(logs) // 2 :], logs[: len(logs) // 2]):
-            for name in shipment:
-                (shipped / name).publish_as(watched / name)
-            checkpoint = (folder / "checkpoint").path
-            ingest.start(
-                watched.path, checkpoint, AVAILABLE_NOW, exported_log_name
-            ).awaitTermination()
-    return ingest.read()
+        export_log(lines, shipped.path, shipment=F.xxhash64("log_file") > 0, log=file_id)
+        checkpoint = (folder / "checkpoint").path
+        for shipment in shipped.names():
+            (shipped / shipment).publish_as(watched / shipment)
+            ingest.start(watched.path, checkpoint, AVAILABLE_NOW, shipped_id).awaitTermination()
+    names = materialize(lines.select("log_file").distinct().withColumn("file_id", file_id))
+    events = ingest.read().withColumnRenamed("log_file", "file_id")
+    return names.join(events, "file_id").drop("file_id")
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import closing
 from datetime import datetime
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floodgauge.functions.numbers import floor_div
-from floodgauge.functions.times import DAY_S, period_no, time_literal
+from floodgauge.functions.times import (
+    DAY_S,
+    MICROS,
+    add_seconds,
+    period_no,
+    second_text,
+    time_literal,
+)
 from floodgauge.operators.alerts import (
     alert_state,
     alert_status,
@@ -27,20 +35,28 @@ from floodgauge.operators.ordered import with_neighbours
 from floodgauge.operators.projection import parameter_table
 from floodgauge.operators.replay import LOGIN_ATTACK, burst_rows, plan_timeline, retime_events
 from floodgauge.operators.windows import threshold_anomalies
+from floodgauge.plans.calibration import calibrate
+from floodgauge.plans.inputs import load_messages, load_requests
 from floodgauge.plans.publishing import DRILL_START
-from floodgauge.profiles import CURRENT, INITIAL, Profile, profile_named
+from floodgauge.profiles import CURRENT, INITIAL, WINDOW_S, Profile, profile_named
 from floodgauge.sources.metrics_log import MetricsLog
 from floodgauge.sources.scratch import result_folder
 from floodgauge.sources.tables import empty_table, load_table
-from floodgauge.sources.topics import DELIVERY, Topic, as_messages
+from floodgauge.sources.topics import Topic, as_messages
 from floodgauge.streaming.detector import detector_on, start_detector
 from floodgauge.streaming.playback import play_back
 
-_DRILL_DELIVERIES = 3
+# A drill publishes this much event time per micro-batch, which bounds the detector's state.
+DRILL_DELIVERY_S = 3 * DAY_S
 
 
 class Status(NamedTuple):
-    """What one poll shows. ``anomalous_windows`` counts those logged since the poll before."""
+    """What one poll shows.
+
+    ``anomalous_windows`` counts those logged since the poll before, and ``latest_anomaly_end``
+    names the newest of them. They raise the alert even if the newest windows are calm again, so
+    a burst in the middle of a micro-batch is not missed.
+    """
 
     state: str = "waiting"
     latest_window_end: str | None = None
@@ -49,12 +65,14 @@ class Status(NamedTuple):
     recent_peak: int | None = None
     series_peak: int = 0
     anomalous_windows: int = 0
+    latest_anomaly_end: str | None = None
     batches_read: int = 0
 
 
-_STATUS_SCHEMA = (
-    "state string, latest_window_end string, latest_count bigint, count_change bigint, "
-    "recent_peak bigint, series_peak bigint, anomalous_windows bigint, batches_read bigint"
+_SHOWN = ("batches_read", "state", "latest_window_end", "latest_count", "recent_peak")
+_POLL_SCHEMA = (
+    "delivery_no int, batches_read bigint, state string, latest_window_end string, "
+    "latest_count bigint, recent_peak bigint"
 )
 
 
@@ -68,10 +86,10 @@ class StatusPoller:
     def __init__(self, spark: SparkSession, output: str):
         self._log = MetricsLog(spark, output)
         self._run = self._log.current_run()
-        self._profile = profile_named(self._run.profile)
+        self._profile = self._run.settings
         self._rules = run_rules(self._log.runs().where(F.col("run_id") == self._run.run_id))
         self._table = self._log.of_run(self._run)
-        self._logged_before = max(self._table.batch_ids(), default=-1) + 1
+        self._logged_before = self._table.next_batch_id()
         self._served_batches: list[int] = []
         self._status = Status()
 
@@ -79,38 +97,41 @@ class StatusPoller:
         """The run's status once the detector has finished ``batches_read`` micro-batches."""
         seen = self._status.batches_read
         unseen = range(seen, max(seen, batches_read, self._logged_before))
-        new_batches = list(filter(self._table.has_rows_of, unseen))
-        if new_batches:
-            status = self._status_after(new_batches)
+        if unseen and self._table.next_batch_id() > seen:
+            status = self._status_after(unseen)
         else:
-            status = self._status._replace(anomalous_windows=0)
+            status = self._status._replace(anomalous_windows=0, latest_anomaly_end=None)
         self._status = status._replace(batches_read=unseen.stop)
         return self._status
 
-    def _status_after(self, new_batches: list[int]) -> Status:
-        logged = self._log.batches(self._run, [*self._served_batches, *new_batches])
+    def _status_after(self, unseen: range) -> Status:
+        is_new = F.col("batch_id").between(unseen[0], unseen[-1])
+        is_served = F.col("batch_id").isin(self._served_batches)
+        logged = self._log.metrics(self._run).where(is_new | is_served)
         series = (
             clean_metrics(logged)
             .groupBy("run_id", "window_end")
             .agg(F.max("request_count").alias("request_count"), F.max("batch_id").alias("batch_id"))
         )
         served = recent_windows(series, self._profile.served_windows)
-        anomalies = threshold_anomalies(series, self._profile.threshold)
-        is_new = F.col("batch_id") >= new_batches[0]
+        is_news = is_new & (F.col("batch_id") >= self._logged_before)
+        anomalies = threshold_anomalies(series, self._profile.threshold).where(is_news)
         extras = {
-            "anomalous_windows": anomalies.agg(F.count_if(is_new)).scalar(),
+            "anomalous_windows": anomalies.agg(F.count("*")).scalar(),
+            "latest_anomaly_end": anomalies.agg(second_text(F.max("window_end"))).scalar(),
             "served_batches": served.agg(F.collect_set("batch_id")).scalar(),
         }
         row = alert_status(served, self._rules).withColumns(extras).first()
         self._served_batches = row["served_batches"]
-        return Status(**{name: row[name] for name in Status._fields if name in row})
+        status = Status(**{name: row[name] for name in Status._fields if name in row})
+        return status._replace(state="alert") if status.anomalous_windows else status
 
 
 def watch(
     source: Topic,
     output: str,
     checkpoint: str,
-    profile: Profile = CURRENT,
+    profile: Profile | None = None,
     fresh: bool = True,
     poll_s: float = 1.0,
 ) -> Iterator[Status]:
@@ -131,11 +152,16 @@ def watch(
 
 
 def run_drill(
-    events: DataFrame, output: str, profile_name: str = CURRENT.name, start: datetime = DRILL_START
+    events: DataFrame,
+    output: str,
+    profile_name: str = CURRENT.name,
+    start: datetime = DRILL_START,
+    delivery_s: int = DRILL_DELIVERY_S,
 ) -> DataFrame:
     """Replay history with a burst at its end, detect on the stream, and serve the result.
 
-    Messages are published in time order, so none is late. Each drill is a new run at ``output``.
+    Messages are published in time order, ``delivery_s`` seconds of them per micro-batch, so none
+    is late. Each drill is a new run at ``output``.
     """
     spark, profile = events.sparkSession, profile_named(profile_name)
     timeline = plan_timeline(events, start)
@@ -143,20 +169,21 @@ def run_drill(
         spark, timeline.end_us, profile.burst_size, profile.burst_step_us, **LOGIN_ATTACK
     ).withColumn("event_time", time_literal(timeline.end_us))
     payloads = encode_json(union_events(retime_events(events, timeline), burst), ["event_time"])
-    delivery_us = timeline.round_us // _DRILL_DELIVERIES + 1
-    delivery_no = floor_div(F.unix_micros("event_time") - timeline.start_us, delivery_us)
+    delivery_no = floor_div(F.unix_micros("event_time") - timeline.start_us, delivery_s * MICROS)
     with play_back(as_messages(payloads, delivery_no, F.col("event_time"))) as playback:
         playback.step(detector_on(playback, output, profile, fresh=True))
-    log = MetricsLog(spark, output)
-    metrics = log.metrics().where(F.col("run_id") == log.current_run().run_id)
-    return served_or_alerting(latest_per_window(clean_metrics(metrics)), profile)
+    return served_or_alerting(*current_series(spark, output))
 
 
-def served_or_alerting(series: DataFrame, profile: Profile) -> DataFrame:
-    """The windows of one run's series that the dashboard serves, or at which its alert stands.
+def current_series(spark: SparkSession, output: str) -> tuple[DataFrame, Profile]:
+    """The final count of every window that the current run has logged, and that run's settings."""
+    log = MetricsLog(spark, output)
+    run = log.current_run()
+    return latest_per_window(clean_metrics(log.metrics(run))), run.settings
 
-    ``recent_peak`` is the count that the profile's alert rule judges at each window.
-    """
+
+def with_alerts(series: DataFrame, profile: Profile) -> DataFrame:
+    """Add to each window of one run the ``recent_peak`` that its rule judges, and the ``state``."""
     reach = profile.alert_lookback - 1
     if reach == 0:
         judged = series.withColumn("recent_peak", F.col("request_count"))
@@ -170,13 +197,19 @@ def served_or_alerting(series: DataFrame, profile: Profile) -> DataFrame:
                 "recent_peak": F.max("request_count").over(in_order.rowsBetween(-reach, 0))
             },
         )
+    return judged.withColumn("state", alert_state(F.col("recent_peak"), profile.threshold))
+
+
+def served_or_alerting(series: DataFrame, profile: Profile) -> DataFrame:
+    """The windows of one run's series that the dashboard serves, or at which its alert stands."""
+    judged = with_alerts(series, profile)
     newest = series.orderBy(F.desc("window_end")).limit(profile.served_windows)
     oldest_served = newest.agg(F.min(F.struct("window_end", "request_count"))).scalar()
     return judged.select(
         "window_end",
         "request_count",
         "recent_peak",
-        alert_state(F.col("recent_peak"), profile.threshold),
+        "state",
         (F.col("window_end") >= oldest_served["window_end"]).alias("served"),
     ).where(F.col("served") | (F.col("state") == "alert"))
 
@@ -198,28 +231,50 @@ def live_monitor_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_drill(events, result_folder(spark).path, INITIAL.name).drop("recent_peak")
 
 
+def calibrated_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live alerts under a threshold and a watermark delay derived from recorded traffic."""
+    messages, output = load_messages(spark, data_dir), result_folder(spark).path
+    profile = calibrate(load_requests(spark, data_dir), messages).tuned(alert_lookback=5)
+    with play_back(messages) as playback:
+        playback.step(detector_on(playback, output, profile))
+    series, settings = current_series(spark, output)
+    return with_alerts(series, settings).select(
+        add_seconds("window_end", -WINDOW_S).alias("window_start"),
+        "request_count",
+        "recent_peak",
+        "state",
+        F.lit(settings.threshold).cast("bigint").alias("threshold"),
+        F.lit(settings.watermark_s).cast("bigint").alias("delay_s"),
+    )
+
+
 def live_topic_alerting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the polls of an endless watch show after each micro-batch of the recorded topic.
+    """What a watch shows after each delivery, with the windows that then crossed the threshold.
 
-    The recording is published in two halves behind the watch's starting position, and the watch
-    is closed once it has read both. Trigger and polls run in real time.
+    The first delivery is a backlog, which the watch skips by starting at the newest message. Each
+    later one is a micro-batch. Trigger and polls run in real time, until the recording ends.
     """
-    messages = load_table(spark, data_dir, "topic_messages")
-    middle = messages.agg(F.avg(DELIVERY)).scalar()
-    output = result_folder(spark).path
-    shown: dict[int, Status] = {}
-    with play_back(messages.withColumn(DELIVERY, (F.col(DELIVERY) > middle).cast("int"))) as halves:
-        MetricsLog(spark, output).begin_run(CURRENT.name, halves.topic.newest_position())
-        halves.release()
-        polls = watch(halves.topic, output, halves.checkpoint, fresh=False)
-        with halves.settings(), closing(polls):
+    output, polled, batches_read = result_folder(spark).path, [], None
+    with play_back(load_messages(spark, data_dir)) as playback:
+        playback.release()
+        polls = watch(playback.topic, output, playback.checkpoint, fresh=True)
+        with playback.settings(), closing(polls):
             for status in polls:
-                if status.batches_read and status.batches_read not in shown:
-                    shown[status.batches_read] = status
-                    halves.release()
-                if status.batches_read == len(halves.deliveries):
-                    break
-    statuses = empty_table(spark, _STATUS_SCHEMA)
-    if shown:
-        statuses = statuses.union(parameter_table(spark, Status._fields, shown.values()))
-    return statuses
+                if status.batches_read != batches_read:
+                    polled.append(attrgetter(*_SHOWN)(status))
+                    batches_read = status.batches_read
+                    if not playback.pending:
+                        break
+                    playback.release()
+    statuses = empty_table(spark, _POLL_SCHEMA)
+    if live := [(number, *shown) for number, shown in zip(playback.deliveries, polled)][1:]:
+        statuses = statuses.union(parameter_table(spark, statuses.columns, live))
+    crossings = (
+        threshold_anomalies(clean_metrics(MetricsLog(spark, output).metrics()))
+        .groupBy(second_text("window_end").alias("crossed_window_end"))
+        .agg(
+            (F.min("batch_id") + 1).alias("batches_read"),
+            F.min("request_count").alias("crossed_with"),
+        )
+    )
+    return statuses.join(crossings, "batches_read", "left").drop("batches_read")

@@ -9,27 +9,21 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from floodgauge.functions.numbers import floor_div, or_zero
 from floodgauge.session import session_settings
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import working_folder
-from floodgauge.sources.topics import DELIVERY, SPLITTABLE, FolderTopic
+from floodgauge.sources.tables import SHORT_ROW_GROUPS
+from floodgauge.sources.topics import DELIVERY, FolderTopic
 from floodgauge.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, TopicJob
 
 Starter = Callable[[], StreamingQuery]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_FEWEST_PARTITIONS = 4
-_BYTES_PER_PARTITION = 2**25
-
-# On a local disk, the default checkpoint writer starts several processes for every file.
-_LOCAL_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    )
-}
+# An idle micro-batch would move the watermark between two deliveries.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class Playback:
@@ -38,8 +32,7 @@ class Playback:
     def __init__(self, messages: DataFrame, folder: Location):
         self._spark = folder.spark
         self._held = folder / "held"
-        messages.write.options(**SPLITTABLE).partitionBy(DELIVERY).parquet(self._held.path)
-        self._recorded_bytes = self._held.size()
+        messages.write.options(**SHORT_ROW_GROUPS).partitionBy(DELIVERY).parquet(self._held.path)
         self.deliveries = self._held.numbers(DELIVERY)
         self.pending = deque(self.deliveries)
         self.topic = FolderTopic(self._spark, (folder / "topic").path)
@@ -63,9 +56,9 @@ class Playback:
                 self.release()
                 _catch_up(queries)
 
-    def starter(self, job: TopicJob) -> Starter:
+    def starter(self, job: TopicJob, from_newest: bool = False) -> Starter:
         """A function for ``step`` that starts a job on this playback's topic and checkpoint."""
-        return partial(job.start, self.topic, self.checkpoint, BACK_TO_BACK)
+        return partial(job.start, self.topic, self.checkpoint, BACK_TO_BACK, from_newest)
 
     def run_by_delivery(self, job: TopicJob) -> None:
         """Run a job with one micro-batch per delivery, with a stop and a restart halfway."""
@@ -80,20 +73,8 @@ class Playback:
                 job.start(self.topic, self.checkpoint, AVAILABLE_NOW).awaitTermination()
 
     def settings(self) -> AbstractContextManager[None]:
-        """The settings under which queries start on this playback.
-
-        An idle micro-batch would move the watermark between two deliveries, so there are none.
-        Every state partition costs a commit per batch, so a small recording gets only a few.
-        """
-        configured = int(self._spark.conf.get(_PARTITIONS))
-        needed = _FEWEST_PARTITIONS + self._recorded_bytes // _BYTES_PER_PARTITION
-        settings = {
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            _PARTITIONS: str(min(configured, needed)),
-        }
-        if self._held.is_local():
-            settings |= _LOCAL_CHECKPOINTS
-        return session_settings(self._spark, settings)
+        """The settings under which queries start on this playback."""
+        return session_settings(self._spark, _NO_IDLE_BATCHES)
 
 
 @contextmanager
@@ -103,6 +84,21 @@ def play_back(messages: DataFrame) -> Iterator[Playback]:
         yield Playback(messages, folder)
 
 
+def in_larger_deliveries(
+    messages: DataFrame, batch_rows: int = 50_000_000, fewest: int = 4
+) -> DataFrame:
+    """Join consecutive deliveries of a recording that has too many to play one by one.
+
+    They keep their order, and hold at most ``batch_rows`` messages on average.
+    """
+    number = F.col(DELIVERY).cast("bigint")
+    rows, first, last = messages.agg(
+        F.count("*"), or_zero(F.min(number)), or_zero(F.max(number))
+    ).first()
+    joined = math.ceil((last - first + 1) / max(fewest, math.ceil(rows / batch_rows)))
+    return messages.withColumn(DELIVERY, floor_div(number - first, joined).cast("int"))
+
+
 def stored_by_delivery(job: TopicJob, messages: DataFrame) -> DataFrame:
     """What a job with a watermark stores when each recorded delivery is one micro-batch."""
     with play_back(messages) as playback:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floodgauge.profiles import CURRENT
+from floodgauge.schemas import MESSAGE_SCHEMA
 from floodgauge.sources.filesystem import Location
+from floodgauge.sources.tables import empty_table
 from floodgauge.sources.topics import Topic
 
 # A trigger is an interval such as "5 seconds", or one of these two.
@@ -18,6 +20,9 @@ BACK_TO_BACK = "0 seconds"
 
 DEFAULT_TRIGGER = f"{CURRENT.trigger_s} seconds"
 
+# The file in a checkpoint that says where its stream joined the topic, unless at the beginning.
+_JOINED_AT = "_joined_at"
+
 
 def start_batches(
     stream: DataFrame,
@@ -50,6 +55,20 @@ def require_progress(checkpoint: str, stored: DataFrame) -> None:
         raise ValueError(f"the output holds rows, but {checkpoint} has no progress to resume")
 
 
+def skipped_backlog(source: Topic, checkpoint: str) -> DataFrame:
+    """Exactly the messages that the job with this checkpoint did not get, as a table."""
+    folder = Location(source.spark, Location(source.spark, checkpoint).require("checkpoint"))
+    position = _joined_at(folder)
+    if position is None:
+        return empty_table(source.spark, MESSAGE_SCHEMA)
+    return source.backlog(position, folder)
+
+
+def _joined_at(checkpoint: Location) -> str | None:
+    note = checkpoint / _JOINED_AT
+    return note.read_text() if note.exists() else None
+
+
 class TopicJob(ABC):
     """A job that keeps stored tables up to date from a topic."""
 
@@ -68,9 +87,20 @@ class TopicJob(ABC):
         """What the job has stored so far."""
 
     def start(
-        self, source: Topic, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+        self,
+        source: Topic,
+        checkpoint: str,
+        trigger: str = DEFAULT_TRIGGER,
+        from_newest: bool = False,
     ) -> StreamingQuery:
-        """Run the job from the topic's oldest message, or from where ``checkpoint`` left off."""
+        """Run the job from where ``checkpoint`` left off.
+
+        Its first start is at the topic's oldest message or, with ``from_newest``, behind the
+        newest one. That position is recorded, so a restart skips nothing that came meanwhile.
+        """
         require_progress(checkpoint, self.read())
-        stream = self.select(source.subscribe())
+        folder = Location(source.spark, checkpoint)
+        if from_newest and not folder.names() and _joined_at(folder) is None:
+            folder.add_text(_JOINED_AT, source.newest_position())
+        stream = self.select(source.subscribe(_joined_at(folder)))
         return start_batches(stream, self.store, checkpoint, trigger, self.output_mode)

@@ -1,7 +1,7 @@
 """Live tables about the whole site, in which late messages count too.
 
-Without a watermark no state could ever be released, so these jobs keep none in Spark. They merge
-each micro-batch into stored tables, rewriting only the days that it touches.
+Without a watermark no state could ever be released, so these jobs keep none in Spark. Each
+micro-batch appends its changes to stored tables, and looks only at the times that it touches.
 """
 
 from __future__ import annotations
@@ -9,21 +9,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import DAY_S, MINUTE_S, floor_time
-from floodgauge.operators.episodes import merge_anomalies
+from floodgauge.functions.times import DAY_S, MINUTE_S, add_seconds, floor_time
 from floodgauge.operators.messages import counted_messages
 from floodgauge.operators.networks import with_network
-from floodgauge.operators.windows import slot_counts, window_counts
-from floodgauge.plans.inputs import load_networks
+from floodgauge.operators.spans import TouchedTimes, merge_spans, number_pieces
+from floodgauge.operators.windows import changed_windows, slot_counts, tally_windows
+from floodgauge.plans.inputs import load_messages, load_networks
 from floodgauge.profiles import THRESHOLD, WINDOW_S
+from floodgauge.sources.batch_table import DeltaTable, by_key
 from floodgauge.sources.filesystem import Location
-from floodgauge.sources.merge_table import ByTime, MergeTable
-from floodgauge.sources.scratch import result_folder
-from floodgauge.sources.tables import load_table
-from floodgauge.streaming.playback import stored_in_waves
-from floodgauge.streaming.runner import TopicJob
+from floodgauge.sources.scratch import materialize, result_folder, working_folder
+from floodgauge.sources.topics import Topic
+from floodgauge.streaming.playback import play_back, stored_in_waves
+from floodgauge.streaming.runner import TopicJob, skipped_backlog
 
-_INCIDENT_PARTITION_S = 30 * DAY_S
+# The handover drill joins the topic after this many deliveries.
+_BACKLOG_DELIVERIES = 3
+
+
+class WindowTotals(TopicJob):
+    """The requests of every window, from the stream and from a backlog that the stream skipped."""
+
+    _BACKLOG_BATCH = -1
+
+    def __init__(self, spark: SparkSession, output: str, threshold: int = THRESHOLD):
+        self._threshold = threshold
+        self._counts = DeltaTable(
+            Location(spark, output),
+            "window_start timestamp, backlog_count bigint, live_count bigint",
+            "window_start",
+            by_key(["window_start"], backlog_count=F.sum, live_count=F.sum),
+        )
+
+    def select(self, messages: DataFrame) -> DataFrame:
+        return counted_messages(messages).select("event_time")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        count, nothing = F.col("request_count"), F.lit(0).cast("bigint")
+        backlog, live = (count, nothing) if batch_id == self._BACKLOG_BATCH else (nothing, count)
+        counts = tally_windows(batch).withColumns({"backlog_count": backlog, "live_count": live})
+        self._counts.write(counts, batch_id)
+
+    def load_backlog(self, source: Topic, checkpoint: str) -> None:
+        """Add, in batch, the messages from before the stream joined. A repeat adds nothing."""
+        if not self._counts.has_batch(self._BACKLOG_BATCH):
+            self.store(self.select(skipped_backlog(source, checkpoint)), self._BACKLOG_BATCH)
+
+    def read(self) -> DataFrame:
+        total = F.col("backlog_count") + F.col("live_count")
+        totals = {"request_count": total, "is_anomaly": total > self._threshold}
+        return self._counts.current().withColumns(totals)
 
 
 class NetworkTraffic(TopicJob):
@@ -31,10 +66,11 @@ class NetworkTraffic(TopicJob):
 
     def __init__(self, spark: SparkSession, output: str, networks: DataFrame):
         self._networks = networks
-        self._counts = MergeTable(
+        self._counts = DeltaTable(
             Location(spark, output),
             "minute_start timestamp, owner_name string, request_count bigint",
-            ByTime("minute_start"),
+            "minute_start",
+            by_key(["minute_start", "owner_name"], request_count=F.sum),
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
@@ -46,67 +82,103 @@ class NetworkTraffic(TopicJob):
             .groupBy(floor_time("event_time", MINUTE_S).alias("minute_start"), "owner_name")
             .agg(F.count("*").alias("request_count"))
         )
-        self._counts.merge(batch_id, added, ["minute_start", "owner_name"], request_count=F.sum)
+        self._counts.write(added, batch_id)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.current()
 
 
 class Incidents(TopicJob):
-    """One incident per burst, extended and merged as more messages arrive."""
+    """One incident per burst, extended and merged as more messages arrive.
+
+    A batch replaces an incident by withdrawing its row, with the sign -1, and adding the new one.
+    """
+
+    _INCIDENT = ("episode_start", "episode_end", "window_count", "peak_count")
 
     def __init__(self, spark: SparkSession, output: str, threshold: int = THRESHOLD):
+        self._spark = spark
         self._threshold = threshold
-        self._slots = MergeTable(
+        self._slots = DeltaTable(
             Location(spark, output) / "slots",
             "slot_start timestamp, request_count bigint",
-            ByTime("slot_start"),
+            "slot_start",
+            by_key(["slot_start"], request_count=F.sum),
         )
-        self._incidents = MergeTable(
+        self._incidents = DeltaTable(
             Location(spark, output) / "incidents",
             "episode_start timestamp, episode_end timestamp, "
-            "window_count bigint, peak_count bigint",
-            ByTime("episode_start", _INCIDENT_PARTITION_S),
+            "window_count bigint, peak_count bigint, sign bigint",
+            "episode_start",
+            self._net_changes,
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
         return counted_messages(messages).select("event_time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._slots.merge(batch_id, slot_counts(batch), ["slot_start"], request_count=F.sum)
-        days = self._slots.last_written
-        if days and not self._incidents.has_load(batch_id):
-            from_s, to_s = min(days) * DAY_S, (max(days) + 1) * DAY_S
-            self._refresh(batch_id, from_s - WINDOW_S, to_s + WINDOW_S)
+        """The slots are written last, so that a retry finds them as the first attempt did."""
+        if self._slots.has_batch(batch_id):
+            return
+        with working_folder(self._spark) as folder:
+            added = materialize(slot_counts(batch), folder)
+            self._incidents.write(self._replacements(added), batch_id)
+            self._slots.write(added, batch_id)
 
     def read(self) -> DataFrame:
-        return self._incidents.read()
-
-    def _refresh(self, batch_id: int, from_s: int, to_s: int) -> None:
-        """Find the incidents of a time range again, widened to the stored ones that touch it."""
-        start, end = F.unix_seconds("episode_start"), F.unix_seconds("episode_end")
-        touches = (end >= from_s) & (start <= to_s)
-        from_s, to_s = (
-            self._incidents.read()
-            .where(touches)
-            .agg(F.least(F.min(start), F.lit(from_s)), F.greatest(F.max(end), F.lit(to_s)))
-            .first()
+        return self._incidents.current().drop("sign")
+
+    def _replacements(self, added: DataFrame) -> DataFrame:
+        """Counts only grow, so it is enough to merge changed windows into the incidents nearby."""
+        touched = TouchedTimes.of(added, "slot_start")
+        earlier = self._slots.read().where(touched.near("slot_start", WINDOW_S))
+        windows = (
+            changed_windows(earlier, added)
+            .where(F.col("request_count") > self._threshold)
+            .select(
+                F.col("window_start").alias("episode_start"),
+                add_seconds("window_start", WINDOW_S).alias("episode_end"),
+                (F.col("earlier_count") <= self._threshold).cast("int").alias("window_count"),
+                F.col("request_count").alias("peak_count"),
+            )
+        )
+        bounds = ("episode_start", "episode_end")
+        grown = merge_spans(windows, *bounds, DAY_S, window_count=F.sum, peak_count=F.max)
+        nearby = self.read().where(touched.near_span(*bounds, WINDOW_S))
+        merged = (
+            number_pieces(nearby.unionByName(grown), [], *bounds)
+            .groupBy("piece_no")
+            .agg(F.min(bounds[0]), F.max(bounds[1]), F.sum("window_count"), F.max("peak_count"))
+            .drop("piece_no")
         )
-        slots = self._slots.read(range(from_s // DAY_S, to_s // DAY_S + 1))
-        inside = F.unix_seconds("window_start").between(from_s, to_s - WINDOW_S)
-        found = merge_anomalies(window_counts(slots).where(inside), self._threshold)
-        partitions = range(from_s // _INCIDENT_PARTITION_S, to_s // _INCIDENT_PARTITION_S + 1)
-        untouched = self._incidents.read(partitions).where(~touches)
-        self._incidents.replace(batch_id, partitions, untouched.unionByName(found))
+        withdrawn = nearby.withColumn("sign", F.lit(-1))
+        return self._net_changes(withdrawn.union(merged.withColumn("sign", F.lit(1))))
+
+    def _net_changes(self, signed: DataFrame) -> DataFrame:
+        return by_key(self._INCIDENT, sign=F.sum)(signed).where(F.col("sign") != 0)
+
+
+def stream_backlog_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window totals of a stream that joined late and restarted, with its backlog offered twice."""
+    totals = WindowTotals(spark, result_folder(spark).path)
+    with play_back(load_messages(spark, data_dir)) as playback:
+        join = playback.starter(totals, from_newest=True)
+        playback.release(_BACKLOG_DELIVERIES)
+        playback.step(join, count=1)
+        playback.release(len(playback.pending))
+        playback.step(join)
+        for _ in range(2):
+            totals.load_backlog(playback.topic, playback.checkpoint)
+    return totals.read()
 
 
 def stream_network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-minute traffic for each network owner, to see where load is coming from."""
     traffic = NetworkTraffic(spark, result_folder(spark).path, load_networks(spark, data_dir))
-    return stored_in_waves(traffic, load_table(spark, data_dir, "topic_messages"))
+    return stored_in_waves(traffic, load_messages(spark, data_dir))
 
 
 def stream_incident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live incident table at the end of the recorded topic: one row per burst."""
     incidents = Incidents(spark, result_folder(spark).path)
-    return stored_in_waves(incidents, load_table(spark, data_dir, "topic_messages"))
+    return stored_in_waves(incidents, load_messages(spark, data_dir))

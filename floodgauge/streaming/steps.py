@@ -19,24 +19,22 @@ from floodgauge.streaming.detector import (
 from floodgauge.streaming.ingest import TopicRecorder
 from floodgauge.streaming.playback import stored_by_delivery, stored_in_waves
 from floodgauge.streaming.runner import TopicJob
+from floodgauge.streaming.site_tables import WindowTotals
 
 
 class WindowCounter(TopicJob):
-    """Window counts under any watermark delay. Without one, nothing is late or ever released."""
+    """Window counts in Spark's state, under any watermark delay."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, delay_s: int | None):
+    def __init__(self, spark: SparkSession, output: str, delay_s: int):
         self._delay_s = delay_s
         self._changes = BatchTable(
             Location(spark, output), "window_start timestamp, request_count bigint"
         )
 
     def select(self, messages: DataFrame) -> DataFrame:
-        requests = counted_messages(messages)
-        if self._delay_s is not None:
-            requests = stream_watermark(requests, self._delay_s)
-        return stream_sliding_counts(requests)
+        return stream_sliding_counts(stream_watermark(counted_messages(messages), self._delay_s))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.write(batch, batch_id)
@@ -57,8 +55,9 @@ def received_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final window counts of a stream that drops nothing, which equal a batch count."""
-    counter = WindowCounter(spark, result_folder(spark).path, delay_s=None)
-    return stored_in_waves(counter, load_table(spark, data_dir, "topic_messages"))
+    totals = WindowTotals(spark, result_folder(spark).path)
+    stored = stored_in_waves(totals, load_table(spark, data_dir, "topic_messages"))
+    return stored.select("window_start", "request_count")
 
 
 def watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:

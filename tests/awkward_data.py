@@ -87,6 +87,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
             for _ in range(40)
         ],
         network_blocks=BLOCKS,
+        drifting_messages=_drifting_messages(rng),
     )
 
 
@@ -179,6 +180,20 @@ def _messages(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _drifting_messages(rng: random.Random) -> list[tuple]:
+    """Five-second fetches in which some clocks are off by just the allowed amount, or by years."""
+    drifts = [0, -3.5, 30, 30.000001, -30, -30.000001, 41, 90, -60 * 365 * DAY]
+    rows, clock = [], -200.0
+    for offset in range(1500):
+        clock += 0.01 if 600 < offset < 1000 else rng.choices([0, 0.5, 17], [10, 10, 1])[0]
+        seconds = clock + rng.choices(drifts, [200, 40, 2, 2, 2, 2, 2, 1, 1])[0]
+        seconds = 10**9 if offset in (1400, 1401, 1450) else seconds
+        fields = event(seconds, url=rng.choice(URLS[:13]))
+        payload = rng.choice(ODD_PAYLOADS) if rng.random() < 0.05 else json.dumps(fields).encode()
+        rows.append((offset % 3, offset, at(clock), payload, int(clock // 5)))
+    return rows
+
+
 def _metrics(rng: random.Random) -> list[tuple]:
     counts = ["7", "12.7", "-3.9", "300", "301", "500", "501", "0900", "abc", "1e3", " 5", "", None]
     rows = []

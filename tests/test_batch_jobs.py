@@ -9,6 +9,7 @@ from datetime import datetime
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from floodgauge.catalog import expected_sql
 from floodgauge.functions.times import epoch_micros
@@ -16,6 +17,7 @@ from floodgauge.operators.alerts import clean_metrics, run_rules
 from floodgauge.operators.events import timed_events
 from floodgauge.operators.networks import network_index
 from floodgauge.operators.replay import plan_timeline, retime_events
+from floodgauge.plans import rate_limit
 from floodgauge.plans.baselines import (
     clip_thresholds,
     find_overloads,
@@ -23,17 +25,30 @@ from floodgauge.plans.baselines import (
     unseasonal_minutes,
 )
 from floodgauge.plans.batch_detection import burst_report
+from floodgauge.plans.blocking import backtest_blocking
 from floodgauge.plans.bursts import blocking_effort
 from floodgauge.plans.campaigns import find_botnets
 from floodgauge.plans.dashboard import dashboard_alert_status, dashboard_series, status_cards
 from floodgauge.plans.inputs import load_requests
+from floodgauge.plans.lateness import charge_wrong_clocks
 from floodgauge.plans.publishing import inject_burst, published_events, replay
 from floodgauge.plans.rate_limit import TokenBucket, rate_limit_backtest, refusals
 from floodgauge.plans.sessions import client_sessions, cut_sessions
 from floodgauge.profiles import INITIAL
+from floodgauge.session import session_settings
 from floodgauge.sources.text_files import scan_jsonl
 from floodgauge.sources.topics import FolderTopic
-from tests.builders import MIDNIGHT, at, event, frame, numbered, requests_of, rows_of, write_tables
+from tests.builders import (
+    MIDNIGHT,
+    at,
+    event,
+    frame,
+    message_rows,
+    numbered,
+    requests_of,
+    rows_of,
+    write_tables,
+)
 from tests.comparison import SqlTables, assert_same_rows
 
 BURST_AT = 3 * 3600 + 56 * 60 + 50
@@ -98,6 +113,20 @@ def test_unusable_gaps_are_zero_and_halves_round_up(spark):
     assert times == ["00", "00", "00", "00", "00.000001", "00.000004"]
 
 
+def test_every_odd_microsecond_gap_is_halved_upwards(spark):
+    gaps = [float(f"0.{micros:06}") for micros in range(1, 20_000, 2)]
+    events = frame(spark, "request_events", numbered(event(0, delta_t=gap) for gap in gaps))
+    assert plan_timeline(events, MIDNIGHT).round_us == sum(range(1, 10_001))
+
+
+def test_one_event_without_a_number_cannot_reorder_a_replay(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    path = event_file(tmp_path, [*numbered([event(0), event(1)])[::-1], event(2)])
+    with pytest.raises(ValueError, match="1 of the 3 events"):
+        replay(path, topic, MIDNIGHT)
+    assert topic.read().isEmpty()
+
+
 @pytest.mark.parametrize(("start", "gap"), [(MIDNIGHT, 1e300), (datetime(9999, 12, 31), 172_800.0)])
 def test_a_replay_past_the_calendar_fails_before_publishing(spark, tmp_path, start, gap):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
@@ -161,7 +190,8 @@ def limit_one_by_one(arrivals: dict[str, list[int]], bucket: TokenBucket) -> lis
 
 
 @pytest.mark.parametrize("bucket", [TokenBucket(), TokenBucket(capacity=1, token_us=300_001)])
-def test_rate_limit_matches_a_request_by_request_bucket(spark, bucket):
+@pytest.mark.parametrize("block_tokens", [2**14, 64])
+def test_rate_limit_matches_a_request_by_request_bucket(spark, bucket, block_tokens):
     rng, arrivals = random.Random(11), {}
     for client in range(40):
         pace = rng.choice([20_000, 150_000, 200_000, 260_000])
@@ -172,8 +202,51 @@ def test_rate_limit_matches_a_request_by_request_bucket(spark, bucket):
             times += [clock] * rng.choices([1, 24], [99, 1])[0]
         arrivals[f"10.0.0.{client}"] = times
     events = [event(time / 1e6, ip=ip) for ip, times in arrivals.items() for time in times]
-    found = refusals(requests_of(spark, [*events, event(0, ip=None)]), bucket)
+    found = refusals(requests_of(spark, [*events, event(0, ip=None)]), bucket, block_tokens)
+    assert rows_of(found) == limit_one_by_one(arrivals, bucket)
+
+
+def test_days_without_a_pause_take_few_passes_and_many_tasks(spark, monkeypatch):
+    bucket, rng = TokenBucket(token_us=10**7), random.Random(5)
+    paces = {"over": 6_100_000, "under": 10_400_000, "level": 10_000_000}
+    arrivals = {
+        ip: [3] * 14 + [no * pace + rng.randrange(pace) for no in range(1, 30_000)]
+        for ip, pace in paces.items()
+    }
+    follow, tasks = rate_limit._followed, []
+
+    def counting_tasks(blocks, bucket):
+        tasks.append(blocks.select(F.spark_partition_id()).distinct().count())
+        return follow(blocks, bucket)
+
+    monkeypatch.setattr(rate_limit, "_followed", counting_tasks)
+    rows = [(ip, at(time / 1e6)) for ip, times in arrivals.items() for time in times]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = refusals(frame(spark, "ip string, event_time timestamp", rows), bucket, 256)
     assert rows_of(found) == limit_one_by_one(arrivals, bucket)
+    assert tasks[0] > 1 and len(tasks) <= 5
+
+
+def test_blocking_stops_everything_from_the_next_trigger_on(spark):
+    events = [event(time) for time in (0, 1, 5, 9.5, 10)] + [event(12, url="/a.png")]
+    events += [event(13, url=None), event(12, ip=None), *[event(0, ip="10.9.0.1")] * 3]
+    reports = [(1, None, at(9.5), at(12)), (2, None, at(10), at(11))]
+    outcome = backtest_blocking(
+        frame(spark, "request_events", numbered(events)),
+        frame(spark, "attack_reports", reports),
+        network_index(frame(spark, "network_blocks", [(1, "10.9.0.0/16", "office", True)])),
+        limit=2,
+    )
+    assert rows_of(outcome) == [("10.0.0.1", 5, 10, 2, 1, 1, 3, 4, 7)]
+
+
+def test_a_wrong_clock_is_charged_only_with_the_losses_that_it_adds(spark):
+    # The cutoff is 4 instead of -30. That costs second 0 two windows, second -33 three more than
+    # the two it would lose anyway, second -8 all five, and second -99 nothing further.
+    deliveries = [[34, 34, 0], [-8], [0, -33, -8, -99], [500]]
+    messages = message_rows(*[map(event, times) for times in deliveries])
+    charges = charge_wrong_clocks(frame(spark, "topic_messages", messages))
+    assert rows_of(charges) == [(0, 0, 34, 34_000_000, 3, 1, 10)]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])

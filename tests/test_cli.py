@@ -46,6 +46,22 @@ def test_from_a_raw_log_to_an_alert(run, tmp_path):
     assert len(run("status", output)) == 2
 
 
+def test_the_detector_takes_calibrated_settings_and_a_job_can_join_late(run, small_dir, tmp_path):
+    topic, once = tmp_path / "topic", ("--trigger", "available-now")
+    detector = (topic, tmp_path / "metrics", tmp_path / "progress")
+    assert run("calibrate", small_dir)[0].split()[::2] == ["--threshold", "--watermark"]
+    run("inject", topic)
+    run("detect", *detector, *once, "--threshold", 500, "--watermark", 90, "--lookback", 5)
+    run("detect", *detector, *once)
+    status = json.loads(run("status", detector[1])[0])
+    assert (status["latest_count"], status["state"]) == (500, "ok")
+
+    totals = (topic, tmp_path / "totals", tmp_path / "checkpoint")
+    assert run("stream", "totals", *totals, *once, "--from-newest") == []
+    run("load-backlog", *totals)
+    assert json.loads(run("stream", "totals", *totals, *once)[0])["backlog_count"] == 500
+
+
 def test_a_named_query_can_be_listed_and_saved(spark, run, small_dir, tmp_path):
     assert any(line.startswith("burst_episodes ") for line in run("queries"))
     assert run("query", "event_validation_report", small_dir, "--save", tmp_path) == []

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
+import re
+import time
 
 import pytest
 
@@ -28,8 +31,9 @@ SAMPLE = [
 
 
 def written_events(folder) -> list[dict]:
-    lines = [line for file in folder.glob("part-*") for line in file.read_text().splitlines()]
-    return sorted(map(json.loads, lines), key=lambda record: record["event_no"])
+    """The events as a plain reader finds them: by file name, and line by line."""
+    files = sorted(folder.glob("part-*"))
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
 def as_table(spark, **files: list[str]):
@@ -62,7 +66,11 @@ def test_line_order_survives_splits_folders_and_compression(spark, tmp_path):
     (tmp_path / "logs" / "a.log").write_text("".join(lines[:40]))
     (tmp_path / "logs" / "b" / "long.log").write_text("".join(lines[40:800]))
     (tmp_path / "logs" / "c.log.gz").write_bytes(gzip.compress("".join(lines[800:]).encode()))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+    many_tasks = {
+        "spark.sql.files.maxPartitionBytes": "4000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, many_tasks):
         preprocess(spark, str(tmp_path / "logs"), str(tmp_path / "events"))
     records = written_events(tmp_path / "events")
     assert [record["url"] for record in records] == [f"/{no}" for no in range(900)]
@@ -102,11 +110,30 @@ def test_only_real_times_are_valid(spark):
         "0/Jan/2019:00:00:00": False,
         "22/Jan/2019:00:00:00+0100": False,
     }
-    lines = [f'1.2.3.4 - - [{time}] "GET / HTTP/1.1" 200 1' for time in verdicts]
+    lines = [f'1.2.3.4 - - [{text}] "GET / HTTP/1.1" 200 1' for text in verdicts]
     parsed = inspect_lines(as_table(spark, log=lines))
     assert dict(parsed.selectExpr("original_time", "event_time IS NOT NULL").collect()) == verdicts
 
 
+def test_the_layout_matches_what_a_backtracking_pattern_does(spark):
+    plain = re.compile(r'(\d+\.\d+\.\d+\.\d+) - - \[(.*?)\] "(\w+) (.*?) HTTP/1\.\d+" \d+ \d+')
+    parts = ["1.2.3.4 - - [", "5.", '] "GET ', '] "', "x", " ", ' HTTP/1.1" 200 7', 'HTTP/1.0" 2 -']
+    rng = random.Random(3)
+    lines = ["".join(rng.choices(parts, k=14)) for _ in range(3000)]
+    expected = [match.groups() if match else (None,) * 4 for match in map(plain.search, lines)]
+    columns = ("line_no", "ip", "original_time", "method", "url")
+    found = rows_of(inspect_lines(as_table(spark, log=lines)), *columns)
+    assert [row[1:] for row in found] == expected and len(set(expected)) > 300
+
+
+def test_hostile_lines_are_rejected_in_linear_time(spark):
+    hostile = log_line(0, '1.1.1.1 - - [] "a ' * 3700).replace("HTTP/1.1", "HTTP/2.0")
+    lines = as_table(spark, log=[hostile] * 100).coalesce(1)
+    started = time.monotonic()
+    assert rows_of(inspect_lines(lines), "ip") == [(None,)] * 100
+    assert len(hostile) > 2**16 and (time.monotonic() - started) / 100 < 0.1
+
+
 def test_the_full_parser_recovers_what_the_strict_one_drops(spark):
     parsed = parse_combined_log(as_table(spark, log=SAMPLE))
     columns = ("client", "user_name", "event_time", "http_version", "size_bytes", "agent")

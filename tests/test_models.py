@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 import math
 import random
+import statistics
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from floodgauge.catalog import expected_sql, with_views
 from floodgauge.models.classifiers import (
@@ -16,7 +19,9 @@ from floodgauge.models.classifiers import (
     classify_windows,
     hostile_address_classifier,
 )
-from floodgauge.models.forecast import backtest_forecast
+from floodgauge.models.endpoints import endpoint_burst_windows
+from floodgauge.models.features import variety, variety_tallies
+from floodgauge.models.forecast import backtest_forecast, fit_rhythm
 from floodgauge.models.signatures import attack_signature_rules, learn_rules
 from floodgauge.models.unsupervised import (
     client_behaviour_clusters,
@@ -26,6 +31,7 @@ from floodgauge.models.unsupervised import (
 from floodgauge.models.url_templates import endpoint_bursts
 from floodgauge.operators.messages import counted_messages
 from floodgauge.operators.networks import network_index
+from floodgauge.operators.windows import tally_columns
 from floodgauge.plans.inputs import load_requests
 from floodgauge.sources.tables import load_table
 from floodgauge.streaming.attack_scores import (
@@ -36,7 +42,7 @@ from floodgauge.streaming.attack_scores import (
 )
 from floodgauge.streaming.playback import stored_in_waves
 from floodgauge.streaming.steps import watermarked_counts
-from tests.builders import at, event, frame, numbered, requests_of, rows_of
+from tests.builders import at, event, frame, numbered, requests_of, rows_of, write_tables
 from tests.comparison import SqlTables, assert_same_rows
 
 
@@ -150,6 +156,61 @@ def test_the_forecast_beats_the_mean_and_its_bound_mostly_holds(spark, large_dir
     assert result.quality == pytest.approx({"mean_absolute_error": error, "coverage": coverage})
 
 
+def test_a_long_history_is_used_in_full_and_beats_its_mean(spark):
+    rng, hours = np.random.default_rng(1), np.arange(2400)
+    counts = rng.poisson((12 + 8 * np.sin(hours * np.pi / 12)) * (1 + hours / 6000))
+    times = [(at(3600 * int(hour)),) for hour in np.repeat(hours, counts)]
+    quality = backtest_forecast(frame(spark, "event_time timestamp", times)).quality
+    error_of_mean = np.abs(counts[-168:] - counts[:-168].mean()).mean()
+    assert quality["mean_absolute_error"] <= 0.95 * error_of_mean
+    assert 0.75 <= quality["coverage"] <= 0.99
+
+    old_spikes = [(hour, 900 if hour < 1500 and hour % 5 == 0 else 9) for hour in range(2400)]
+    history = frame(spark, "hour bigint, request_count bigint", old_spikes)
+    assert fit_rhythm(history, coverage=0.99).headroom > 100
+
+
+def test_variety_keeps_growing_with_the_number_of_values(spark):
+    sizes = [1, 20, 500, 100_000, 3_000_000]
+    sketch = tally_columns(variety_tallies("ids", F.col("id")))
+    found = [spark.range(size).agg(*sketch).select(variety("ids")).first()[0] for size in sizes]
+    assert found == pytest.approx(np.log1p(sizes) + 0.3, abs=0.9)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
+def test_endpoint_windows_follow_from_the_templates_that_are_shown(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = rows_of(endpoint_burst_windows(spark, data_dir))
+    templates = {row[0]: row[0].split("/") for row in found}
+    counted = SqlTables(data_dir).rows(
+        "SELECT path, epoch(window_start - TIMESTAMP '2019-01-22') FROM windowed_requests"
+    )
+
+    def best_match(segments: list[str]) -> str:
+        return min(
+            (parts.count("*"), template.encode())
+            for template, parts in templates.items()
+            if len(parts) == len(segments) and all(a in ("*", b) for a, b in zip(parts, segments))
+        )[1].decode()
+
+    matches = {path: best_match(path.split("/")) for path in {path for path, _ in counted}}
+    windows, expected = defaultdict(Counter), []
+    for path, start in counted:
+        windows[matches[path]][start] += 1
+    for template, counts in windows.items():
+        limit = min(300, 20 + 5 * statistics.median_low(counts.values()))
+        busiest = max(sorted(counts), key=counts.get)
+        shown = {start for start, count in counts.items() if count > limit} | {busiest}
+        expected += [(template, t, counts[t], limit, counts[t] > limit) for t in shown]
+    assert found == sorted(expected)
+    assert not any(part.isdigit() for parts in templates.values() for part in parts)
+    assert len(matches) <= 2000 or len(templates) <= len(matches) / 4
+    sections = Counter(path.split("/")[1] for path, _ in counted if path.startswith("/"))
+    for path, template in matches.items():
+        if path.startswith("/") and 100 * sections[section := path.split("/")[1]] >= len(counted):
+            assert section.isdigit() or templates[template][1] == section
+
+
 def test_held_out_hours_do_not_reach_the_forecast(spark):
     history = [event(3600 * hour) for hour in range(12) for _ in range(hour % 3)] + [event(0)]
     calm, flooded = (
@@ -228,6 +289,29 @@ def test_rules_single_out_each_attack_and_spare_ordinary_traffic(spark):
     ]
 
 
+def test_rules_cover_wide_floods_count_images_and_spare_trusted_networks(spark, tmp_path):
+    events = [event(-500, ip=f"10.0.{no % 200}.1") for no in range(2000)]
+    events += [event(-500, ip="10.30.0.1", url="/a.png")] * 5
+    for second, subnets in ((100, 7), (200, 20)):
+        events += [event(second, ip=f"10.{subnets}.{no % subnets}.{no}") for no in range(140)]
+    events += [event(300, ip="10.30.0.1", url=url) for url in ("/", "/a.png")] * 20
+    events += [event(400, ip="10.40.0.1"), event(500, ip="10.40.0.1", url="/export")] * 40
+    data_dir = write_tables(
+        tmp_path,
+        request_events=numbered(events),
+        attack_reports=[(no, None, at(100 * no), at(100 * no)) for no in range(1, 6)],
+        network_blocks=[(1, "10.40.0.0/16", "office", True)],
+    )
+    columns = ("report_id", "conditions", "coverage", "ordinary_requests", "hits_trusted")
+    assert rows_of(attack_signature_rules(spark, data_dir), *columns) == [
+        (1, 7, 1, 0, False),
+        (2, 20, 1, 0, False),
+        (3, 1, 1, 5, False),
+        (4, None, None, None, None),
+        (5, 1, 1, 0, True),
+    ]
+
+
 def test_most_real_attacks_get_a_rule(spark, small_dir):
     rules = attack_signature_rules(spark, small_dir).where("report_requests >= 30").toPandas()
     assert rules.rule.notna().mean() >= 0.9 and rules.coverage.mean() >= 0.8

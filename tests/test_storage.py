@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.times import MICROS, epoch_micros
 from floodgauge.plans.storage import EventArchive, WindowCountStore
-from floodgauge.sources import merge_table
-from floodgauge.sources.batch_table import BatchTable
+from floodgauge.sources import batch_table, merge_table
+from floodgauge.sources.batch_table import BatchTable, DeltaTable, by_key
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.merge_table import ByTime, MergeTable
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
@@ -43,7 +43,7 @@ def test_a_load_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     reopened = open_table(spark, tmp_path)
     assert rows_of(reopened.read()) == [(-11, 1), (1, 6), (2, 1)]
     assert untouched and reopened.read({FIRST - 2}).inputFiles() == untouched
-    assert reopened.last_written == {FIRST}
+    assert all("/load-1-" in file for file in reopened.read({FIRST}).inputFiles())
 
 
 def test_a_load_number_is_applied_once(spark, tmp_path):
@@ -90,6 +90,7 @@ def test_a_writer_clears_away_only_its_own_replaced_files(spark, tmp_path, monke
         "load-1",
         "load-3",
     ]
+    assert Location(spark, tmp_path / "commits").numbers("load") == [0, 3]
     assert rows_of(table.read()) == [(1, 3), (11, 1)]
 
 
@@ -98,11 +99,38 @@ def test_a_retried_batch_replaces_itself_and_an_empty_one_adds_nothing(spark, tm
     assert table.read().isEmpty()
     for batch_id, rows in [(0, [(1, 1)]), (1, []), (2, [(1, 2)]), (2, [(1, 2)])]:
         table.write(keyed(spark, rows), batch_id)
-    assert table.batch_ids() == [0, 2]
+    assert sorted(folder.name for folder in (tmp_path / "log").iterdir()) == [
+        "batches=0_0",
+        "batches=2_2",
+    ]
     assert rows_of(table.read()) == [(1, 1, 0), (1, 2, 2)]
     assert rows_of(table.newest("key")) == [(1, 2)]
 
 
+def test_the_folders_of_a_long_stream_level_off(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "_STRETCHES", (16, 4))
+    monkeypatch.setattr(batch_table, "_BATCHES_KEPT", 1)
+    table, folders = BatchTable(Location(spark, tmp_path), SCHEMA), []
+    for batch_id in range(34):
+        table.write(keyed(spark, [(1, batch_id)]), batch_id)
+        folders.append(len(list(tmp_path.iterdir())))
+    table.write(keyed(spark, [(1, 31)]), 31)
+    assert max(folders) <= 9 and folders[-1] == 4
+    assert rows_of(table.read()) == [(1, batch_id, batch_id) for batch_id in range(34)]
+
+
+def test_compaction_folds_deltas_and_spares_the_files_of_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "_STRETCHES", (4,))
+    monkeypatch.setattr(batch_table, "_BATCHES_KEPT", 1)
+    for batch_ids in ([0], [1, 3, 4]):
+        table = DeltaTable(Location(spark, tmp_path), SCHEMA, "key", by_key(["key"], value=F.sum))
+        for batch_id in batch_ids:
+            table.write(keyed(spark, [(1, 10)]), batch_id)
+    assert table.location.names() == ["batches=0_0", "batches=0_3", "batches=4_4"]
+    assert rows_of(table.read()) == [(1, 10, 4), (1, 30, 3)]
+    assert rows_of(table.current()) == [(1, 40)]
+
+
 def test_a_backfill_that_dies_before_its_commit_counts_once(spark, tmp_path, monkeypatch):
     def shipment(*names: str):
         lines = [(no, name, log_line(0)) for no, name in enumerate(names)]

@@ -10,9 +10,13 @@ from itertools import islice
 import pytest
 
 from floodgauge.catalog import expected_sql
+from floodgauge.operators.alerts import clean_metrics, run_rules
+from floodgauge.operators.spans import TouchedTimes
+from floodgauge.plans.dashboard import status_cards
 from floodgauge.plans.inputs import load_networks
 from floodgauge.plans.publishing import inject_burst
 from floodgauge.profiles import CURRENT, INITIAL
+from floodgauge.sources import batch_table
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.metrics_log import MetricsLog
 from floodgauge.sources.tables import load_table
@@ -25,19 +29,35 @@ from floodgauge.streaming.client_tables import (
     stream_client_sessions,
     stream_login_takeover,
 )
+from floodgauge.streaming.clock_guard import ClockGuard
 from floodgauge.streaming.detector import (
     detector_on,
     logged_by_delivery,
     start_detector,
     stream_restart_resume,
 )
-from floodgauge.streaming.ingest import LogIngest, MessageRouter
-from floodgauge.streaming.monitor import Status, StatusPoller, live_topic_alerting, watch
+from floodgauge.streaming.ingest import LogIngest, MessageRouter, stream_log_ingest
+from floodgauge.streaming.monitor import Status, StatusPoller, live_topic_alerting, run_drill, watch
 from floodgauge.streaming.playback import play_back, stored_by_delivery
 from floodgauge.streaming.runner import AVAILABLE_NOW
-from floodgauge.streaming.site_tables import Incidents, NetworkTraffic, stream_incident_upsert
+from floodgauge.streaming.site_tables import (
+    Incidents,
+    NetworkTraffic,
+    WindowTotals,
+    stream_incident_upsert,
+)
 from floodgauge.streaming.window_alerts import stream_closed_window_alerts
-from tests.builders import MIDNIGHT, event, frame, log_line, message_rows, rows_of, write_tables
+from tests.builders import (
+    MIDNIGHT,
+    at,
+    event,
+    frame,
+    log_line,
+    message_rows,
+    numbered,
+    rows_of,
+    write_tables,
+)
 from tests.comparison import SqlTables, assert_same_rows
 
 
@@ -158,16 +178,109 @@ def test_a_watch_waits_alerts_and_calms_down(spark, tmp_path):
     assert (cleared.state, cleared.series_peak, cleared.anomalous_windows) == ("ok", 500, 0)
     assert not spark.streams.active
     resumed = StatusPoller(spark, str(tmp_path / "out")).poll(batches_read=0)
-    assert resumed._replace(anomalous_windows=0) == cleared
+    assert resumed == cleared
+
+
+def test_a_watch_and_later_status_requests_judge_by_the_settings_of_the_run(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    strict = replace(CURRENT, name="strict").tuned(threshold=100, alert_lookback=70, trigger_s=0)
+    with closing(watch(topic, output, checkpoint, strict, poll_s=0.1)) as polls:
+        next(polls)
+        topic.publish(recording(spark, [0] * 150 + list(range(10, 140, 10))))
+        raised = next(status for status in islice(polls, 600) if status.state != "waiting")
+    assert (raised.state, raised.latest_anomaly_end) == ("alert", "2019-01-22 00:00:10")
+    log = MetricsLog(spark, output)
+    cards = status_cards(clean_metrics(log.metrics()), run_rules(log.runs()))
+    assert rows_of(cards, "latest_count", "state") == [(1, "alert")]
+    start_detector(topic, output, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    with pytest.raises(ValueError, match="afresh"):
+        start_detector(topic, output, checkpoint, strict.tuned(threshold=101))
 
 
-def test_the_last_poll_of_the_recorded_topic_shows_its_newest_window(spark, small_dir):
-    last_poll = live_topic_alerting(spark, small_dir).orderBy("batches_read").collect()[-1]
-    newest = SqlTables(small_dir).rows(
+def test_a_watch_of_the_recorded_topic_skips_the_backlog_and_names_the_bursts(spark, small_dir):
+    polls, sql = live_topic_alerting(spark, small_dir), SqlTables(small_dir)
+    deliveries = sql.rows("SELECT DISTINCT delivery_no FROM topic_messages ORDER BY 1")
+    counts = sql.rows(
         "SELECT window_end::VARCHAR, count(*) FROM windowed_messages "
-        "GROUP BY ALL ORDER BY ALL DESC LIMIT 1"
+        f"WHERE delivery_no > {deliveries[0][0]} AND overdue_s < 30 GROUP BY ALL ORDER BY ALL"
     )
-    assert [(last_poll.latest_window_end, last_poll.latest_count)] == newest
+    assert rows_of(polls.select("delivery_no").distinct()) == deliveries[1:]
+    assert rows_of(polls, "delivery_no", "latest_window_end", "latest_count")[-1][1:] == counts[-1]
+    crossed = rows_of(polls.select("crossed_window_end").dropna())
+    assert crossed and crossed == [(end,) for end, count in counts if count > 300]
+    assert ("alert",) in rows_of(polls, "state")
+
+
+def test_times_before_1970_are_not_late_without_a_watermark(spark):
+    old = [event(0, timestamp_iso=time) for time in ("1969-12-31T23:59:00", "0001-01-01T00:01:00")]
+    logged = logged_by_delivery(recording(spark, [*old, 0], [1], old))
+    assert rows_of(logged.groupBy("delivery_no").count()) == [(0, 15), (1, 5)]
+    assert rows_of(logged, "window_start")[::5][:2] == [
+        ("0001-01-01 00:00:52",),
+        ("1969-12-31 23:58:52",),
+    ]
+
+
+def test_a_drill_takes_one_batch_for_each_span_of_event_time(spark, tmp_path):
+    events = frame(spark, "request_events", numbered([event(0, delta_t=100.0)] * 9))
+    run_drill(events, str(tmp_path), delivery_s=100)
+    logged = MetricsLog(spark, str(tmp_path)).metrics().groupBy("batch_id").count()
+    assert rows_of(logged) == [(0, 5), (1, 10), (2, 10), (3, 10), (4, 10)]
+
+
+def test_a_job_that_joins_late_misses_only_its_backlog_and_keeps_no_state(spark, tmp_path):
+    topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "checkpoint")
+    totals = WindowTotals(spark, str(tmp_path / "totals"), threshold=6)
+    for size in (1, 2, 4):
+        topic.publish(recording(spark, [0] * size))
+        query = totals.start(topic, checkpoint, AVAILABLE_NOW, from_newest=True)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    assert rows_of(totals.read())[0] == (-8, 0, 6, 6, False)
+    for _ in range(2):
+        totals.load_backlog(topic, checkpoint)
+    assert rows_of(totals.read())[0] == (-8, 1, 6, 7, True)
+
+
+def test_a_wrong_clock_is_quarantined_and_closes_no_window(spark, tmp_path):
+    guard = ClockGuard(spark, str(tmp_path), lead_s=20, lateness_s=40)
+    messages = recording(spark, [10**6, 20], [20.000001], [-40.000001], [-40])
+    counts = {start: tuple(row) for start, *row, _ in rows_of(stored_by_delivery(guard, messages))}
+    assert [counts[start] for start in (-42, 20, 10**6)] == [(1, 0, 1), (1, 1, 0), (0, 1, 0)]
+    sent = dict(rows_of(messages, "offset_no", "payload"))
+    assert rows_of(guard.quarantine.read(), "offset_no", "reason", "payload") == [
+        (offset, why, sent[offset]) for offset, why in [(0, "ahead"), (2, "ahead"), (3, "late")]
+    ]
+
+
+@pytest.mark.parametrize("job_type", [Incidents, LiveSessions, LoginTakeovers, Blocklist])
+def test_what_a_small_batch_writes_does_not_grow_with_the_table(
+    spark, tmp_path, awkward_dir, job_type
+):
+    inputs = [load_networks(spark, awkward_dir)] if job_type is Blocklist else []
+
+    def bytes_of_second_batch(history: int) -> int:
+        job, sizes = job_type(spark, str(tmp_path / str(history)), *inputs), []
+        for batch_id, count in enumerate((history, 10)):
+            logins = [event(7 * no, ip=str(no), method="POST", status=401) for no in range(count)]
+            job.store(job.select(recording(spark, logins)), batch_id)
+            files = (tmp_path / str(history)).rglob("*.parquet")
+            sizes.append({file: file.stat().st_size for file in files})
+        return sum(size for file, size in sizes[1].items() if file not in sizes[0])
+
+    assert 0 < bytes_of_second_batch(10_000) <= 1.1 * bytes_of_second_batch(10)
+
+
+def test_one_very_late_message_does_not_widen_what_a_batch_reads(spark):
+    def times(*seconds: float):
+        return frame(spark, "time timestamp", [(at(second),) for second in seconds])
+
+    touched = TouchedTimes.of(times(-(10**7), 0, 70, 300), "time", most_ranges=2)
+    stored = times(-(10**7) - 11, -(10**7) + 10, -(10**6), -10, 150, 310, 311)
+    assert rows_of(stored.where(touched.near("time", 10))) == [
+        (second,) for second in (-(10**7) + 10, -10, 150, 310)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -195,7 +308,7 @@ def test_a_crash_between_two_tables_is_repaired(
     spark, tmp_path, awkward_dir, monkeypatch, job_type, query
 ):
     inputs = [load_networks(spark, awkward_dir)] if job_type is Blocklist else []
-    commit, commits = Location.add_text, []
+    commit, commits = Location.publish_as, []
 
     def die_at_second_commit(*arguments):
         commits.append(arguments)
@@ -208,7 +321,7 @@ def test_a_crash_between_two_tables_is_repaired(
         job.store(job.select(load_table(spark, awkward_dir, "topic_messages")), 0)
         return job.read()
 
-    monkeypatch.setattr(Location, "add_text", die_at_second_commit)
+    monkeypatch.setattr(Location, "publish_as", die_at_second_commit)
     with pytest.raises(ConnectionError):
         run()
     assert_same_rows(run(), SqlTables(awkward_dir).table(expected_sql(query)))
@@ -217,16 +330,18 @@ def test_a_crash_between_two_tables_is_repaired(
 @pytest.mark.parametrize(
     ("job_type", "query"),
     [
+        (Incidents, stream_incident_upsert),
         (LiveSessions, stream_client_sessions),
         (LoginTakeovers, stream_login_takeover),
         (Blocklist, stream_client_blocklist),
     ],
 )
-def test_short_periods_and_more_batches_give_the_same_table(
-    spark, tmp_path, awkward_dir, job_type, query
+def test_more_batches_and_frequent_compaction_give_the_same_table(
+    spark, tmp_path, awkward_dir, monkeypatch, job_type, query
 ):
+    monkeypatch.setattr(batch_table, "_STRETCHES", (4, 2))
     inputs = [load_networks(spark, awkward_dir)] if job_type is Blocklist else []
-    job = job_type(spark, str(tmp_path), *inputs, period_s=240)
+    job = job_type(spark, str(tmp_path), *inputs)
     stored = stored_by_delivery(job, load_table(spark, awkward_dir, "topic_messages"))
     assert_same_rows(stored, SqlTables(awkward_dir).table(expected_sql(query)))
 
@@ -293,3 +408,9 @@ def test_landed_files_are_ingested_once_by_name_however_old_they_are(spark, tmp_
         ("web 1/a+b.log", 1, 0),
         ("web 1/a+b.log", 2, 4),
     ]
+
+
+def test_a_log_with_a_very_long_name_is_ingested(spark, tmp_path):
+    lines = [(1, "é" * 500, log_line(0)), (2, "é" * 500, log_line(3))]
+    events = stream_log_ingest(spark, write_tables(tmp_path, access_lines=lines))
+    assert rows_of(events, "log_file", "delta_t") == [("é" * 500, 0), ("é" * 500, 3)]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from floodgauge.sources.filesystem import Location
 from floodgauge.sources.topics import FolderTopic, open_topic
 from tests.builders import MIDNIGHT, frame, rows_of
 
@@ -39,6 +40,20 @@ def test_a_kafka_subscriber_gets_the_same_columns_as_any_other(spark, tmp_path,
     assert rows_of(messages) == [(1, 7, 0, b"{}")]
 
 
+def test_a_kafka_backlog_ends_at_the_offsets_where_the_stream_began(spark, tmp_path, monkeypatch):
+    offsets, asked = '{"web-logs":{"0":17}}', {}
+    (tmp_path / "sources" / "0").mkdir(parents=True)
+    (tmp_path / "sources" / "0" / "0").write_text(f"\0v1\n{offsets}")
+
+    def load(_, **options):
+        asked.update(options)
+        return frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", [])
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    open_topic(spark, "kafka://broker.example:9092").backlog("latest", Location(spark, tmp_path))
+    assert (asked["startingOffsets"], asked["endingOffsets"]) == ("earliest", offsets)
+
+
 def test_kafka_messages_are_sent_without_a_key(spark, monkeypatch):
     sent = {}
 
