@@ -66,7 +66,7 @@ def judge_urls(
         .agg(F.max("precedence").alias("winner"))
         .select(*site, "winner.rule", "winner.verdict")
     )
-    judged = with_facts(located, site, decisions)
+    judged = with_facts(located, site, stored(decisions))
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 

@@ -71,9 +71,9 @@ def test_files_are_bounded_and_have_one_gzip_member_per_record(spark, tmp_path):
 
 
 def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "<i>"), record("request", "<q1>"), record("request", "<q9>", "<r9>")]
+    first = [record("warcinfo", "<i>"), record("request", "<q1>")]
     first += [record("metadata", "<m1>", "<gone>", "<r1>")] * 2
-    first += [record("metadata", "<m2>", "<q2>")]
+    first += [record("metadata", "<m2>", "<q2>"), record("request", "<q9>", "<r9>")]
     second = [record("response", "<r1>", "<q1>"), record("request", "<q2>", "<r3>", "<r2>")]
     second += [record("revisit", "<r2>"), record("resource", "<r3>")]
     (tmp_path / "first.warc").write_bytes(b"".join(first))
