@@ -37,10 +37,10 @@ def expected_sql(query: Query) -> str | None:
     right rather than fast, and the tests compare every query with it.
     """
     package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
+    if not package:
         return None
-    return with_views(file.read_text())
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    return with_views(file.read_text()) if file.is_file() else None
 
 
 def with_views(statement: str) -> str:

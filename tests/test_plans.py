@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from floodgauge.catalog import expected_sql
@@ -21,6 +21,7 @@ from floodgauge.plans.estimates import approx_arrival_delay
 from floodgauge.plans.event_quality import decode_messages
 from floodgauge.plans.inputs import load_requests
 from floodgauge.plans.preprocessing import preprocess_access_log
+from floodgauge.plans.publishing import replay_publish
 from floodgauge.plans.steps import replay_times
 from floodgauge.plans.traffic import off_grid_bursts, sliding_window_counts, zone_corrected_bursts
 from floodgauge.session import session_settings
@@ -39,6 +40,30 @@ def test_sliding_counts_read_two_columns_and_shuffle_once(spark, small_dir):
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "text_scan"), [(preprocess_access_log, "Scan text"), (replay_publish, "Scan json")]
+)
+def test_ordered_jobs_parse_once_and_shuffle_their_rows_once(
+    spark, small_dir, monkeypatch, query, text_scan
+):
+    plans, write = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(plan_of(rows))
+        write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    for action in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(type(spark.range(0)), action, None)
+    query(spark, small_dir)
+    _, parsing, ordering = plans
+    assert parsing.count(text_scan) == 1 and "Exchange" not in parsing
+    shuffled = re.findall(r"Exchange .*\n\W*(\w+)", ordering)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", ordering)
+    assert ["url" in columns for columns in scans] == [True, False, False]
+    assert shuffled == ["Union"] * 2 + ["HashAggregate"] * 4, "the rows, then only block totals"
+
+
 def test_costly_parsing_is_done_once_per_row(spark, small_dir):
     assert plan_of(sliding_window_counts(spark, small_dir)).count("RLIKE") == 1
     assert plan_of(zone_corrected_bursts(spark, small_dir)).count("regexp_replace") == 1
