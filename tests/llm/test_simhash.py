@@ -81,7 +81,9 @@ def test_splitting_crowded_cells_loses_no_link(spark):
     signed = values.view(np.int64)
     expected = signed[np.argwhere(np.bitwise_count(values[:, None] ^ values) <= 3)].tolist()
     table = frame(spark, zip(signed.tolist()), "fingerprint long")
-    links = fingerprint_links(table, max_bits=3, cell_rows=32).collect()
+    found = fingerprint_links(table, max_bits=3, cell_rows=32)
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
+    links = found.collect()
     assert components(signed.tolist(), links) == components(signed.tolist(), expected)
 
 
