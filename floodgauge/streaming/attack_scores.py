@@ -39,6 +39,7 @@ class AttackScores(TopicJob):
     """Logs the score of every window that a micro-batch changed."""
 
     output_mode = "update"
+    keeps_windows = True
 
     def __init__(
         self, spark: SparkSession, output: str, model_path: str, delay_s: int = CURRENT.watermark_s

@@ -32,6 +32,7 @@ class ClockGuard(TopicJob):
     """
 
     output_mode = "update"
+    keeps_windows = True
 
     def __init__(
         self,

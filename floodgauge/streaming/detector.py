@@ -20,7 +20,7 @@ from floodgauge.sources.scratch import result_folder
 from floodgauge.sources.tables import load_table
 from floodgauge.sources.topics import Topic
 from floodgauge.streaming.playback import Playback, Starter, play_back
-from floodgauge.streaming.runner import BACK_TO_BACK, require_progress, start_batches
+from floodgauge.streaming.runner import BACK_TO_BACK, require_progress, start_batches, window_state
 
 # The restart drills interrupt the detector after this many deliveries.
 _DRILL_DELIVERIES = 3
@@ -101,7 +101,8 @@ def start_detector(
     requests = counted_messages(source.subscribe(run.position))
     counts = flatten_windows(stream_sliding_counts(stream_watermark(requests, profile.watermark_s)))
     trigger = trigger or f"{profile.trigger_s} seconds"
-    return start_batches(counts, store, run_checkpoint, trigger, "update")
+    with window_state(source.spark):
+        return start_batches(counts, store, run_checkpoint, trigger, "update")
 
 
 def detector_on(playback: Playback, output: str, profile: Profile = CURRENT, **options) -> Starter:

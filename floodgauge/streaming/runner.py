@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from floodgauge.profiles import CURRENT
 from floodgauge.schemas import MESSAGE_SCHEMA
+from floodgauge.session import session_settings
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.tables import empty_table
 from floodgauge.sources.topics import Topic
@@ -24,6 +26,17 @@ DEFAULT_TRIGGER = f"{CURRENT.trigger_s} seconds"
 _JOINED_AT = "_joined_at"
 
 
+def window_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """The setting under which a stream starts whose only shuffle is by window.
+
+    Tasks reduce their requests to windows first, so that shuffle and the state grow with time and
+    not with traffic. Every state partition costs a commit per micro-batch, so there are few:
+    ``spark.floodgauge.statePartitions``, which is 4 by default and is fixed by the checkpoint.
+    """
+    partitions = spark.conf.get("spark.floodgauge.statePartitions", "4")
+    return session_settings(spark, {"spark.sql.shuffle.partitions": partitions})
+
+
 def start_batches(
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],
@@ -73,6 +86,7 @@ class TopicJob(ABC):
     """A job that keeps stored tables up to date from a topic."""
 
     output_mode = "append"
+    keeps_windows = False
 
     @abstractmethod
     def select(self, messages: DataFrame) -> DataFrame:
@@ -103,4 +117,5 @@ class TopicJob(ABC):
         if from_newest and not folder.names() and _joined_at(folder) is None:
             folder.add_text(_JOINED_AT, source.newest_position())
         stream = self.select(source.subscribe(_joined_at(folder)))
-        return start_batches(stream, self.store, checkpoint, trigger, self.output_mode)
+        with window_state(source.spark) if self.keeps_windows else nullcontext():
+            return start_batches(stream, self.store, checkpoint, trigger, self.output_mode)

@@ -26,6 +26,7 @@ class WindowCounter(TopicJob):
     """Window counts in Spark's state, under any watermark delay."""
 
     output_mode = "update"
+    keeps_windows = True
 
     def __init__(self, spark: SparkSession, output: str, delay_s: int):
         self._delay_s = delay_s

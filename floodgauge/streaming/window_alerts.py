@@ -23,6 +23,8 @@ _SKETCH_BITS = 12
 class ClosedWindowAlerts(TopicJob):
     """Appends one final alert per anomalous window, once the watermark has closed it."""
 
+    keeps_windows = True
+
     def __init__(self, spark: SparkSession, output: str, profile: Profile = CURRENT):
         self._profile = profile
         self._alerts = BatchTable(
@@ -45,6 +47,7 @@ class BurstClientEstimates(TopicJob):
     """Logs every change of an anomalous window, with an estimate of the addresses behind it."""
 
     output_mode = "update"
+    keeps_windows = True
 
     def __init__(self, spark: SparkSession, output: str, profile: Profile = CURRENT):
         self._profile = profile
