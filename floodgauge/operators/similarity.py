@@ -18,7 +18,9 @@ _ITEMS_PER_SHARE = 10_000
 _TILE = 256
 
 
-def candidate_pairs(members: DataFrame, group: str, item: str, min_similarity: float) -> DataFrame:
+def candidate_pairs(
+    members: DataFrame, group: str, item: str, min_similarity: float = 0.3
+) -> DataFrame:
     """Pairs ``(first, second)`` of groups whose distinct items are probably similar, by MinHash.
 
     Two groups meet only if they agree on a whole band of their signature. They stay a pair if

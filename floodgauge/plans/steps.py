@@ -119,7 +119,7 @@ def flattened_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def logged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A metrics log seeded with the stored history's window counts as its first batch."""
     log = MetricsLog(spark, result_folder(spark).path)
-    run = log.begin_run(CURRENT.name)
+    run = log.begin_run(CURRENT)
     log.append(run, flattened_windows(spark, data_dir), batch_id=0)
     return log.of_run(run).read()
 
