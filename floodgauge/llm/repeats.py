@@ -149,32 +149,41 @@ def _match_once(
     texts: DataFrame, matcher: Matcher, depth: int, group_segments: int, folder: Location
 ) -> DataFrame:
     """Spans known to repeat, which have no ``body``, and the stretches that are still undecided."""
+    with working_folder(texts.sparkSession) as scratch:
+        segments = _shared_segments(texts, matcher, depth, group_segments, scratch)
+        buckets = F.lit(_bucket_count(segments, _MATCHING_BYTES))
+        return stored(
+            segments.withColumn("bucket", F.pmod(F.xxhash64("anchor", "part"), buckets))
+            .groupBy("bucket")
+            .applyInArrow(lambda bucket: _match_groups(matcher, bucket), _OUTCOMES),
+            folder,
+        )
+
+
+def _shared_segments(
+    texts: DataFrame, matcher: Matcher, depth: int, group_segments: int, folder: Location
+) -> DataFrame:
+    """The segments whose anchor recurs, cut out of the texts and dealt to their parts."""
     bytes_per_record = matcher.bytes_per_anchor() if depth == 0 else 1
     buckets = _bucket_count(texts, bytes_per_record * _CENSUS_RECORDS)
-    shared = stored(
+    census = (
         texts.mapInArrow(partial(_census, matcher, depth, buckets), "bucket long, records binary")
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: _shared_anchors(bucket), _SHARED),
-        folder,
-    )
-    wanted = (
-        _with_parts(shared, group_segments)
-        .groupBy("piece")
-        .agg(F.collect_set(F.struct("anchor", "part", "first", "windows", "lead")).alias("wanted"))
-    )
-    segments = stored(
-        texts.mapInArrow(partial(_pieces, matcher), _PIECES)
-        .join(wanted, "piece")
-        .mapInArrow(partial(_cut_segments, matcher), _SEGMENTS),
-        folder,
-    )
-    bucket = F.pmod(F.xxhash64("anchor", "part"), F.lit(_bucket_count(segments, _MATCHING_BYTES)))
-    return stored(
-        segments.withColumn("bucket", bucket)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _match_groups(matcher, bucket), _OUTCOMES),
-        folder,
+        .applyInArrow(lambda bucket: _shared_anchors(bucket), _SHARED)
     )
+    segment = F.struct("anchor", "part", "first", "windows", "lead")
+    with working_folder(texts.sparkSession) as scratch:
+        wanted = (
+            _with_parts(stored(census, scratch), group_segments, scratch)
+            .groupBy("piece")
+            .agg(F.collect_set(segment).alias("wanted"))
+        )
+        return stored(
+            texts.mapInArrow(partial(_pieces, matcher), _PIECES)
+            .join(wanted, "piece")
+            .mapInArrow(partial(_cut_segments, matcher), _SEGMENTS),
+            folder,
+        )
 
 
 def _bucket_count(rows: DataFrame, bucket_bytes: float) -> int:
@@ -182,13 +191,13 @@ def _bucket_count(rows: DataFrame, bucket_bytes: float) -> int:
     return int(size / bucket_bytes) + rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _with_parts(shared: DataFrame, group_segments: int) -> DataFrame:
+def _with_parts(shared: DataFrame, group_segments: int, folder: Location) -> DataFrame:
     """Deal the segments of a crowded anchor to numbered parts; all others get part -1."""
     crowded = shared.where(F.col("crowd") > group_segments).select(
         "anchor", parts_of("crowd", group_segments).alias("parts")
     )
     part = F.coalesce(F.pmod(F.xxhash64("piece", "first"), "parts"), F.lit(-1))
-    return shared.join(crowded, "anchor", "left").withColumn("part", part)
+    return shared.join(stored(crowded, folder), "anchor", "left").withColumn("part", part)
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
