@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
 # Odd 64-bit multipliers: the golden ratio, and the first constant of SplitMix64.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
@@ -53,10 +56,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def slices_of(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """A batch in slices of whole rows that hold about ``size`` bytes of one column."""
-    _, offsets = flat_bytes(batch[column])
+    return slices_by(batch, flat_bytes(batch[column])[1], size)
+
+
+def slices_by(rows: Rows, offsets: np.ndarray, size: int) -> Iterator[Rows]:
+    """Slices of whole rows, cut wherever the rows' ``offsets`` pass a multiple of ``size``."""
     firsts = np.flatnonzero(run_starts(offsets[:-1] // size)).tolist()
-    for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
-        yield batch.slice(first, stop - first)
+    for first, stop in zip(firsts, [*firsts[1:], len(rows)]):
+        yield rows.slice(first, stop - first)
 
 
 def combined(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:

@@ -17,12 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.llm.arrays import binary_array, flat_bytes, offsets_of
+from floodgauge.llm.arrays import binary_array, flat_bytes, offsets_of, slices_by
 from floodgauge.llm.frames import prepared_for_texts, text_or_empty
 from floodgauge.llm.piece_model import NO_MERGE, SPACE_MARK, UNKNOWN_CHARACTER, PieceModel
 from floodgauge.operators.projection import computed_once
 
 _ABSORBED = -2
+# The working arrays take about forty times the size of what is coded at once.
+_BYTES_AT_ONCE = 2**20
+_IDS_AT_ONCE = 2**18
 # A word takes one pass per merge, so the rare longer ones are merged from a heap instead.
 _LONGEST_WORD_IN_PASSES = 512
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -40,7 +43,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        return encode_batch(texts, model)
+        parts = slices_by(texts, flat_bytes(texts)[1], _BYTES_AT_ONCE)
+        return pa.concat_arrays([encode_batch(part, model) for part in parts])
 
     tokens = computed_once(docs, "token_ids", encoded(F.make_valid_utf8(text_or_empty())))
     return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
@@ -57,7 +61,8 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        return decode_batch(token_ids, model)
+        parts = slices_by(token_ids, token_ids.offsets.to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([decode_batch(part, model) for part in parts])
 
     return rows.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
