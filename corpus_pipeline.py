@@ -33,17 +33,19 @@ DOCUMENT_COLUMNS = {
     "n_chars": "long",
 }
 MIN_LANGUAGE_SCORE = 0.5
+# A text that no language codes shorter than its plain bytes is in none of them.
+MAX_BITS_PER_BYTE = 8.0
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents for which no language is at least as likely as all others together.
+    """Keep the documents whose best language fits, and is as likely as all others together.
 
     The languages are learnt from the labelled documents; with none, nothing is kept. Null texts
     and those without a letter go. Labels stay as they are, null too, and repeated rows stay.
     """
     judged = identify_languages(docs, train_language_model(docs))
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _as_documents(judged.where(accepted))
+    fits = (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
+    return _as_documents(judged.where(fits & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
