@@ -36,6 +36,12 @@ def test_texts_without_a_language_go(spark):
     assert Counter(row.doc_id for row in kept) == Counter([1, 1, 2, 3, 4, None])
 
 
+def test_a_text_in_a_language_that_was_not_learnt_goes(spark):
+    rows = [(1, ORIGINAL, "en"), (2, PASSAGE, None), (3, "γράμματα άλλης γλώσσας", None)]
+    docs = frame(spark, [(*row, None, None) for row in rows], DOCUMENTS)
+    assert {row.doc_id for row in STAGES[0][1](spark, docs, "unused").collect()} == {1, 2}
+
+
 def test_near_copies_go(spark):
     kept = after(spark, "simhash_near_dedup")
     assert Counter(row.doc_id for row in kept) == Counter([1, 3, 4, 5, 6, None])
