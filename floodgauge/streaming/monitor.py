@@ -114,8 +114,8 @@ class StatusPoller:
             .agg(F.max("request_count").alias("request_count"), F.max("batch_id").alias("batch_id"))
         )
         served = recent_windows(series, self._profile.served_windows)
-        is_news = is_new & (F.col("batch_id") >= self._logged_before)
-        anomalies = threshold_anomalies(series, self._profile.threshold).where(is_news)
+        since_last_poll = F.col("batch_id") >= max(unseen.start, self._logged_before)
+        anomalies = threshold_anomalies(series, self._profile.threshold).where(since_last_poll)
         extras = {
             "anomalous_windows": anomalies.agg(F.count("*")).scalar(),
             "latest_anomaly_end": anomalies.agg(second_text(F.max("window_end"))).scalar(),
