@@ -171,7 +171,9 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
         .agg(F.min(F.when(F.col("fits"), F.col("count"))).alias("floor"))
     )
     is_single_byte = F.col("gram") < 2 * _ALPHABET
-    return counts.join(floors, "lang").where(is_single_byte | (F.col("count") >= F.col("floor")))
+    # There is one floor per language, and their number was checked above.
+    floored = counts.join(F.broadcast(floors), "lang")
+    return floored.where(is_single_byte | (F.col("count") >= F.col("floor")))
 
 
 def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
