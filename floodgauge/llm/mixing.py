@@ -89,8 +89,9 @@ def mix_sources(
         "target": plan["target"],
         "copies": copies,
     }
+    # The ranking shuffles by lane in any case, and the plans are far larger than their file.
     return (
-        laned.join(plans.toDF(lane_name, plan_name), lane_name)
+        laned.join(plans.toDF(lane_name, plan_name).hint("merge"), lane_name)
         .withColumns(decisions)
         .withColumn("taken", F.col("copies") * F.col("size"))
         .drop(lane_name, plan_name)
