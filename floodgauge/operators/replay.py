@@ -113,13 +113,18 @@ def bursts_at(
 def _gap_us(speed: float) -> Column:
     """The wait before an event, rounded half up; 0 if ``delta_t`` is not a usable gap.
 
-    The gap is read as the decimal that it prints as, since in binary many halves fall just short.
+    In binary, many halves fall just short. Where that could matter, the gap is rounded in decimal.
     """
     seconds = F.col("delta_t")
+    micros = seconds / speed * MICROS
+    is_clear = (micros < 2**36) & (F.abs(micros % 1 - 0.5) > 0.001)
+    rounded = F.when(is_clear, F.floor(micros + 0.5)).otherwise(_decimal_gap_us(seconds, speed))
+    return F.when((seconds > 0) & (seconds < float("inf")), rounded).otherwise(0)
+
+
+def _decimal_gap_us(seconds: Column, speed: float) -> Column:
     capped = F.least(seconds, F.lit(_LONGER_THAN_THE_CALENDAR_US / MICROS * speed))
     per_micro = Decimal(str(speed)) / MICROS
     raised = capped.try_cast("decimal(37,24)") + F.lit(per_micro / 2)
-    micros = F.coalesce(
-        F.call_function("div", raised, F.lit(per_micro)), F.lit(_LONGER_THAN_THE_CALENDAR_US)
-    )
-    return F.when((seconds > 0) & (seconds < float("inf")), micros).otherwise(0)
+    micros = F.call_function("div", raised, F.lit(per_micro))
+    return F.coalesce(micros, F.lit(_LONGER_THAN_THE_CALENDAR_US))
