@@ -33,8 +33,9 @@ DOCUMENT_COLUMNS = {
     "n_chars": "long",
 }
 MIN_LANGUAGE_SCORE = 0.5
-# A text that no language codes shorter than its plain bytes is in none of them.
-MAX_BITS_PER_BYTE = 8.0
+# A text that no language codes shorter than its plain bytes is in none of them. The first bytes
+# have no context and are dear in any language, so a short text needs this much allowance.
+MAX_EXCESS_BITS = 32
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     and those without a letter go. Labels stay as they are, null too, and repeated rows stay.
     """
     judged = identify_languages(docs, train_language_model(docs))
-    fits = (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
+    excess_bits = (F.col("bits_per_byte") - 8) * F.octet_length(text_or_empty())
+    fits = (F.col("lang_pred") != UNDETERMINED) & (excess_bits <= MAX_EXCESS_BITS)
     return _as_documents(judged.where(fits & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
