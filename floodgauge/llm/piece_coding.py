@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.llm.arrays import binary_array, flat_bytes, offsets_of, slices_by
-from floodgauge.llm.frames import prepared_for_texts, text_or_empty
+from floodgauge.llm.frames import prepared_for_texts, text_or_empty, unused_name
 from floodgauge.llm.piece_model import NO_MERGE, SPACE_MARK, UNKNOWN_CHARACTER, PieceModel
 from floodgauge.operators.projection import computed_once
 
@@ -43,8 +44,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        parts = slices_by(texts, flat_bytes(texts)[1], _BYTES_AT_ONCE)
-        return pa.concat_arrays([encode_batch(part, model) for part in parts])
+        return pa.concat_arrays([encode_batch(part, model) for part in _text_slices(texts)])
 
     tokens = computed_once(docs, "token_ids", encoded(F.make_valid_utf8(text_or_empty())))
     return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
@@ -67,6 +67,32 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
+def round_trip_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """The result of ``encode_pieces`` followed by ``decode_pieces``, also for unusual rows.
+
+    One Python worker for each task does both, so the ids need not travel to a second one.
+    """
+    prepared_for_texts(docs.sparkSession)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(texts, model)
+        return pa.StructArray.from_arrays([ids, decode_batch(ids, model)], ["ids", "text"])
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([there_and_back(part) for part in _text_slices(texts)])
+
+    name = unused_name(docs, "coded")
+    both = F.col(name)
+    added = {
+        "token_ids": both["ids"],
+        "n_tokens": F.size(both["ids"]).cast("long"),
+        "decoded": both["text"],
+    }
+    tokens = computed_once(docs, name, coded(F.make_valid_utf8(text_or_empty())))
+    return tokens.withColumns(added).drop(name)
+
+
 def encode_batch(texts: pa.Array, model: PieceModel) -> pa.Array:
     """The ids of each of these non-null texts."""
     texts = pc.replace_substring(texts, SPACE_MARK, " ")
@@ -104,6 +130,10 @@ def decode_batch(token_ids: pa.Array, model: PieceModel) -> pa.Array:
     return pa.array(["".join(parts[a:b]) for a, b in zip(firsts, firsts[1:])], pa.string())
 
 
+def _text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    return slices_by(texts, flat_bytes(texts)[1], _BYTES_AT_ONCE)
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

@@ -12,7 +12,7 @@ from floodgauge.llm.frames import prepared_for_texts, stored
 from floodgauge.llm.language_id import identify_languages, train_language_model
 from floodgauge.llm.mixing import cyclic_weights, mix_sources, word_count
 from floodgauge.llm.neighbours import build_index, effort_for_recall, search
-from floodgauge.llm.piece_coding import decode_pieces, encode_pieces
+from floodgauge.llm.piece_coding import round_trip_pieces
 from floodgauge.llm.piece_model import PieceModel
 from floodgauge.llm.recompression import remove_repeated_words
 from floodgauge.llm.simhash import near_duplicate_groups
@@ -83,7 +83,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
     docs, model = load_corpus_table(spark, data_dir, "documents"), load_piece_model()
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return round_trip_pieces(docs, model).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -13,7 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from floodgauge.llm.piece_coding import decode_batch, decode_pieces, encode_batch, encode_pieces
+from floodgauge.llm.piece_coding import (
+    decode_batch,
+    decode_pieces,
+    encode_batch,
+    encode_pieces,
+    round_trip_pieces,
+)
 from floodgauge.llm.piece_model import PieceModel
 from floodgauge.llm.queries import load_piece_model, piece_round_trip
 from tests.llm.builders import documents, frame, with_clutter
@@ -24,6 +30,15 @@ TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".joi
 IDS = st.integers(0, 31_999) | st.integers(0, 270) | st.sampled_from([0, 1, 132, 153, 229, 28_705])
 
 
+def in_two_steps(docs, model):
+    return decode_pieces(encode_pieces(docs, model), model)
+
+
+@pytest.fixture(params=[in_two_steps, round_trip_pieces])
+def round_trip(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def model():
     return load_piece_model()
@@ -48,20 +63,20 @@ def test_any_ids_give_the_text_of_the_library(model, library, rows):
     assert decode_batch(pa.array(rows, pa.list_(pa.int32())), model).to_pylist() == expected
 
 
-def test_odd_and_very_long_texts(spark, model, library):
+def test_odd_and_very_long_texts(spark, model, library, round_trip):
     unbroken = "".join(random.Random(0).choices("aeinrst", k=30_000))
     texts = [None, "", " ", "twice", "twice", unbroken, unbroken[:512], " " * 20_001, "a" * 20_001]
     texts += [" " * 500 + "x", "many words " * 100_000]
     docs = with_clutter(documents(spark, enumerate(texts)), "token_ids", "decoded", "other")
-    rows = decode_pieces(encode_pieces(docs, model), model).orderBy("doc_id").collect()
+    rows = round_trip(docs, model).orderBy("doc_id").collect()
     assert [row.token_ids for row in rows] == [library.encode(text or "") for text in texts]
     assert [(row.decoded, row.other) for row in rows] == [(text or "", "other") for text in texts]
 
 
-def test_null_ids_and_empty_tables(spark, model):
+def test_null_ids_and_empty_tables(spark, model, round_trip):
     rows = frame(spark, [(None,), ([],), ([None, 264],)], "token_ids array<int>")
     assert [row.decoded for row in decode_pieces(rows, model).collect()] == ["", "", "a"]
-    assert decode_pieces(encode_pieces(documents(spark, []), model), model).collect() == []
+    assert round_trip(documents(spark, []), model).collect() == []
 
 
 def test_unknown_ids_and_unsupported_models_are_refused(model, tmp_path):
