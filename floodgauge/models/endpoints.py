@@ -15,9 +15,12 @@ from floodgauge.operators.groups import with_group_totals
 from floodgauge.operators.windows import Tally, slot_counts, tally_windows
 from floodgauge.plans.inputs import load_requests
 from floodgauge.profiles import THRESHOLD
+from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import materialize, working_folder
 
 _STAR = "*"
+# Ever stricter values of ``section_share`` and ``name_share``. The last keep only main sections.
+_SHARES = ((0.002, 0.1), (0.005, 0.3), (0.009, 0.6), (0.009, 2.0))
 
 
 def learn_routes(
@@ -68,6 +71,23 @@ def learn_routes(
     return paths.join(templates, _path_id() == F.col("path_id")).select("path", "template")
 
 
+def concise_routes(
+    paths: DataFrame, folder: Location, paths_per_template: int = 4, few_templates: int = 500
+) -> DataFrame:
+    """The most detailed routes whose templates are few, or stand for several paths on average.
+
+    Segments that combine freely, such as a shop's filters, are each common in their place, and
+    would give every path a template of its own. Ever fewer segments then stay literal. Paths that
+    differ in depth or in a main section never share a template.
+    """
+    for section_share, name_share in _SHARES:
+        routes = materialize(learn_routes(paths, section_share, name_share), folder)
+        path_count, templates = routes.agg(F.count("*"), F.count_distinct("template")).first()
+        if templates <= max(few_templates, path_count / paths_per_template):
+            break
+    return routes
+
+
 def judge_endpoints(
     requests: DataFrame, base: int = 20, factor: int = 5, ceiling: int = THRESHOLD
 ) -> DataFrame:
@@ -82,7 +102,7 @@ def judge_endpoints(
         paths = slots.groupBy("path").agg(
             F.sum(count).alias("requests"), F.count("*").alias("slots")
         )
-        routed = slots.join(materialize(learn_routes(materialize(paths, folder)), folder), "path")
+        routed = slots.join(concise_routes(materialize(paths, folder), folder), "path")
         windows = materialize(
             tally_windows(routed, ["template"], "slot_start", request_count=Tally(count))
         )

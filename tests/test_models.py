@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import random
@@ -19,7 +20,7 @@ from floodgauge.models.classifiers import (
     classify_windows,
     hostile_address_classifier,
 )
-from floodgauge.models.endpoints import endpoint_burst_windows
+from floodgauge.models.endpoints import endpoint_burst_windows, judge_endpoints
 from floodgauge.models.features import variety, variety_tallies
 from floodgauge.models.forecast import backtest_forecast, fit_rhythm
 from floodgauge.models.signatures import attack_signature_rules, learn_rules
@@ -211,6 +212,16 @@ def test_endpoint_windows_follow_from_the_templates_that_are_shown(spark, reques
             assert section.isdigit() or templates[template][1] == section
 
 
+@pytest.mark.parametrize(
+    ("places", "template"),
+    [(["abcdefg"] * 4, "/shop/*/*/*/*/list"), (["ab"] * 11, f"/shop{'/*' * 11}/list")],
+)
+def test_filters_that_combine_freely_do_not_multiply_the_templates(spark, places, template):
+    urls = [f"/shop/{'/'.join(choice)}/list" for choice in itertools.product(*places)]
+    requests = requests_of(spark, [event(2 * n, url=url) for n, url in enumerate(urls)])
+    assert rows_of(judge_endpoints(requests), "template") == [(template,)]
+
+
 def test_held_out_hours_do_not_reach_the_forecast(spark):
     history = [event(3600 * hour) for hour in range(12) for _ in range(hour % 3)] + [event(0)]
     calm, flooded = (
