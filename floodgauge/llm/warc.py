@@ -17,11 +17,11 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from floodgauge.llm.frames import prepared_for_texts, stored, text_or_empty
+from floodgauge.llm.frames import parts_of, prepared_for_texts, stored, text_or_empty
 from floodgauge.llm.warc_records import CAPTURE_TYPES, format_record, parse_records, payload_digest
 from floodgauge.operators.projection import one_row_each
 from floodgauge.sources.filesystem import Location
@@ -110,7 +110,7 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     )
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, row_members: int = 1024) -> DataFrame:
     """One nested row per capture: ``capture_id``, ``response``, ``requests`` and ``metadata``.
 
     Every response, revisit or resource record is the ``response`` of a capture. A request or
@@ -118,6 +118,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     capture of such a record that it is linked with. Among several, the smallest id wins. One that
     finds no capture gets a row of its own with a null ``response``. Lists are sorted by record id.
 
+    ``part`` is 0, unless a capture has more than ``row_members`` requests and metadata records.
+    They are then dealt to parts of about that size, and only part 0 has the ``response``.
+
     A response that occurs twice gives two rows, but a repeated request or metadata record is
     listed once. Other record types are left out, and no records give no rows. ``records`` is read
     several times, so store it first.
@@ -129,18 +132,25 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         F.struct(*details, "refers_to", "declared_digest", *_PAYLOAD).alias("response"),
     )
 
-    def listed(record_type: str):
+    def listed(record_type: str) -> Column:
         member = F.when(kind == record_type, F.struct(*details, "payload"))
-        return F.sort_array(F.array_distinct(F.collect_list(member)))
-
-    members = (
-        records.where(kind.isin("request", "metadata"))
-        .join(_owners(records, responses), "record_id", "left")
-        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
-        .agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
+        return F.sort_array(F.collect_set(member))
+
+    with working_folder(records.sparkSession) as folder:
+        owners = _with_parts(_owners(records, responses, folder), row_members, folder)
+        members = stored(
+            records.where(kind.isin("request", "metadata"))
+            .join(owners, "record_id", "left")
+            .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), "part")
+            .agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
+        )
+    has_response = F.col("part").eqNullSafe(0)
+    defaults = {"part": F.lit(0), "requests": F.array(), "metadata": F.array()}
+    return (
+        responses.join(members.where(has_response), "capture_id", "left")
+        .unionByName(members.where(~has_response), allowMissingColumns=True)
+        .withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
     )
-    lists = {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
-    return responses.join(members, "capture_id", "full").withColumns(lists)
 
 
 def archived_pages(captures: DataFrame) -> DataFrame:
@@ -148,17 +158,22 @@ def archived_pages(captures: DataFrame) -> DataFrame:
 
     The columns are ``page_id`` (null if no metadata has one), ``url``, ``record_type``,
     ``payload_bytes``, ``payload_digest``, ``payload`` and ``refers_to``, the original's page id.
-    A revisit whose original is missing has nulls in the last four. ``captures`` is read twice.
+    A revisit whose original is missing has nulls in the last four. ``captures`` is read several
+    times, so store it first.
     """
     fields = F.array_join("metadata.head", "\n")
-    pages = captures.where(F.col("response").isNotNull()).select(
-        F.regexp_extract(fields, r"(?m)^page-id: (-?\d+)", 1).try_cast("long").alias("page_id"),
-        "response.*",
+    page_id = F.regexp_extract(fields, r"(?m)^page-id: (-?\d+)", 1).try_cast("long")
+    later_parts = captures.where(F.col("part") > 0).groupBy("capture_id")
+    pages = (
+        captures.where(F.col("response").isNotNull())
+        .join(stored(later_parts.agg(F.min(page_id).alias("later_id"))), "capture_id", "left")
+        .select(F.coalesce(page_id, "later_id").alias("page_id"), "response.*")
     )
     is_revisit = F.col("record_type") == "revisit"
     own = ["page_id", F.col("target_uri").alias("url"), "record_type"]
     revisits = pages.where(is_revisit).select(*own, F.col("refers_to").alias("record_id"))
-    originals = (
+    # Spark splits the revisits of a popular page only if the other side is a plain table.
+    originals = stored(
         pages.where(~is_revisit)
         .join(revisits.select("record_id").distinct(), "record_id", "left_semi")
         .select("record_id", *_PAYLOAD, F.col("page_id").alias("refers_to"))
@@ -168,25 +183,29 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     return resolved.unionByName(pages.where(~is_revisit).select(*own, *_PAYLOAD), True)
 
 
-def _owners(records: DataFrame, responses: DataFrame) -> DataFrame:
+def _owners(records: DataFrame, responses: DataFrame, folder: Location) -> DataFrame:
     """The capture of each record that is one link, or else two links, away from a response."""
+
+    def reached(links: DataFrame, placed: DataFrame) -> DataFrame:
+        found = links.join(placed.toDF("other", "capture_id"), "other").groupBy("record_id")
+        return stored(found.agg(F.min("capture_id").alias("capture_id")), folder)
+
     one, other = F.col("record_id"), F.col("other")
     links = records.select(one, F.explode("concurrent_to").alias("other")).select(
         one_row_each(("record_id", "other"), [(one, other), (other, one)])
     )
-    captures = responses.select(F.col("capture_id").alias("other"), "capture_id").distinct()
-    linked = links.join(captures, "other", "left")
-    direct = linked.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
-    placed = direct.where(F.col("capture_id").isNotNull())
-    indirect = (
-        linked.where(F.col("capture_id").isNull())
-        .drop("capture_id")
-        .join(placed.withColumnRenamed("record_id", "other"), "other")
-        .groupBy("record_id")
-        .agg(F.min("capture_id").alias("further"))
-    )
-    return direct.join(indirect, "record_id", "left").select(
-        "record_id", F.coalesce("capture_id", "further").alias("capture_id")
+    captures = responses.select(F.col("capture_id").alias("record_id"), "capture_id")
+    captures = stored(captures.distinct(), folder)
+    direct = reached(links, captures)
+    unplaced = links.join(direct.union(captures), "record_id", "left_anti")
+    return direct.union(reached(unplaced, direct))
+
+
+def _with_parts(owners: DataFrame, row_members: int, folder: Location) -> DataFrame:
+    crowded = owners.groupBy("capture_id").count().where(F.col("count") > row_members)
+    part = F.pmod(F.xxhash64("record_id"), parts_of("count", row_members))
+    return owners.join(stored(crowded, folder), "capture_id", "left").select(
+        "record_id", "capture_id", F.coalesce(part, F.lit(0)).alias("part")
     )
 
 

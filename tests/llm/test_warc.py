@@ -9,10 +9,12 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from floodgauge.llm.frames import stored
 from floodgauge.llm.warc import archived_pages, assemble_captures, read_records, write_archives
 from floodgauge.llm.warc_records import format_record, parse_records
+from floodgauge.session import session_settings
 from tests.llm.builders import frame, with_clutter
 
 PAGES = "page_id long, url string, html string"
@@ -88,6 +90,41 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
     ]
 
 
+def test_revisits_of_one_response_are_spread_over_the_tasks(spark, tmp_path):
+    number = F.col("id").cast("string")
+    html = F.when(F.col("id") % 4 == 0, number).otherwise("same")
+    pages = spark.range(8000, numPartitions=16).select(F.col("id").alias("page_id"), number, html)
+    write_archives(pages.toDF("page_id", "url", "html"), str(tmp_path / "out"), NOON)
+    like_a_large_table = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with session_settings(spark, like_a_large_table):
+        captures = stored(assemble_captures(stored(read_records(spark, str(tmp_path / "out")))))
+        rows = archived_pages(captures).withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in rows if row.refers_to == 7999)
+    assert tasks.total() == 5999 and max(tasks.values()) < 2000
+
+
+def test_a_crowded_capture_goes_on_in_further_rows(spark, tmp_path):
+    # Records made up for the test.
+    headers = {"WARC-Type": "metadata", "WARC-Concurrent-To": "<r>"}
+    headers |= {"WARC-Record-ID": "<m>", "Content-Type": "application/warc-fields"}
+    names = [f"<q{number}>" for number in range(400)]
+    records = [record("request", name, "<r>") for name in names] * 2
+    records += [record("response", "<r>"), gzip.decompress(format_record(headers, b"page-id: 7"))]
+    (tmp_path / "crowd.warc").write_bytes(b"".join(records))
+    captures = assemble_captures(stored(read_records(spark, str(tmp_path))), row_members=10)
+    rows = captures.collect()
+    assert sorted(request.record_id for row in rows for request in row.requests) == sorted(names)
+    assert {row.capture_id for row in rows} == {"<r>"}
+    assert max(len(row.requests) for row in rows) < 30
+    assert [(row.part, row.metadata) for row in rows if row.response] == [(0, [])]
+    assert [page.page_id for page in archived_pages(captures).collect()] == [7]
+
+
 def test_an_empty_table_gives_no_captures(spark, tmp_path):
     assert round_trip(spark, tmp_path / "out", []) == []
 
