@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from floodgauge.llm.frames import stored, text_or_empty
 from floodgauge.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from floodgauge.llm.mixing import cyclic_weights, expand_copies, mix_sources
-from floodgauge.llm.piece_coding import decode_pieces, encode_pieces
+from floodgauge.llm.piece_coding import round_trip_pieces
 from floodgauge.llm.queries import (
     MIX_BUDGET_SHARE,
     MIX_MAX_REPEATS,
@@ -82,8 +82,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text again. A null text is empty."""
-    model = load_piece_model()
-    return decode_pieces(encode_pieces(_as_documents(docs), model), model).select(
+    return round_trip_pieces(_as_documents(docs), load_piece_model()).select(
         "doc_id",
         "lang",
         "source",
