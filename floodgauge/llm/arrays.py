@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import TypeVar
 
 import numpy as np
@@ -66,6 +67,28 @@ def slices_by(rows: Rows, offsets: np.ndarray, size: int) -> Iterator[Rows]:
         yield rows.slice(first, stop - first)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps its Python workers between tasks, and the allocators of Arrow and of NumPy would
+    each hold on to the most that any task has ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def frugal(work: Callable) -> Callable:
+    """Have a function release its working memory after each call."""
+
+    @wraps(work)
+    def releasing(*arguments):
+        result = work(*arguments)
+        release_memory()
+        return result
+
+    return releasing
+
+
 def combined(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of each ordered pair of unsigned values."""
     mixed = left * _GOLDEN

@@ -22,9 +22,9 @@ _LEAN_WRITE = {
 
 
 def prepared_for_texts(spark: SparkSession) -> SparkSession:
-    """Have hot join keys split, and hand Python 8 MB of text at a time unless told otherwise."""
+    """Have hot join keys split, and hand Python 2 MB of text at a time unless told otherwise."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "2m")
     return prepared(spark)
 
 

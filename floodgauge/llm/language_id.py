@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodgauge.llm.arrays import flat_bytes
+from floodgauge.llm.arrays import flat_bytes, frugal, release_memory
 from floodgauge.llm.frames import let, prepared_for_texts, stored, text_or_empty, unused_name
 from floodgauge.operators.projection import computed_once
 from floodgauge.sources.scratch import working_folder
@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 
 _ALPHABET = 256
 _LONGEST_CONTEXT = 6
-_BLOCK_BYTES = 2**21
+_BLOCK_BYTES = 2**20
 # Costs are multiples of this many bits, so that their sums do not depend on the order of adding.
 _PRECISION = 2.0**-20
 
@@ -76,6 +76,7 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
+    @frugal
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text takes in each language."""
         data, offsets = flat_bytes(texts)
@@ -185,6 +186,7 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch(
                     {"lang": pa.repeat(language, len(gram)), "gram": gram, "count": count}
                 )
+    release_memory()
 
 
 def _gram_blocks(

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.llm.arrays import binary_array, flat_bytes, offsets_of, slices_by
+from floodgauge.llm.arrays import binary_array, flat_bytes, frugal, offsets_of, slices_by
 from floodgauge.llm.frames import prepared_for_texts, text_or_empty, unused_name
 from floodgauge.llm.piece_model import NO_MERGE, SPACE_MARK, UNKNOWN_CHARACTER, PieceModel
 from floodgauge.operators.projection import computed_once
@@ -93,6 +93,7 @@ def round_trip_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     return tokens.withColumns(added).drop(name)
 
 
+@frugal
 def encode_batch(texts: pa.Array, model: PieceModel) -> pa.Array:
     """The ids of each of these non-null texts."""
     texts = pc.replace_substring(texts, SPACE_MARK, " ")

@@ -27,7 +27,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodgauge.llm.arrays import combined, ragged, run_starts, slices_of, sliding
+from floodgauge.llm.arrays import (
+    combined,
+    frugal,
+    ragged,
+    release_memory,
+    run_starts,
+    slices_of,
+    sliding,
+)
 from floodgauge.llm.frames import document_keys, parts_of, stored, text_or_empty, with_facts
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import working_folder
@@ -37,8 +45,8 @@ LONGEST_WINDOW = 4096
 
 _PIECE_WINDOWS = 2**16
 _SLICE_BYTES = 2**18
-_CENSUS_RECORDS = 2**19
-_MATCHING_BYTES = 2**22
+_CENSUS_RECORDS = 2**18
+_MATCHING_BYTES = 2**20
 
 # A segment in the census. ``first`` is its first window in the piece, ``lead`` the distance from
 # there to the anchor, and ``weight`` the number of occurrences that the record stands for.
@@ -257,6 +265,7 @@ def _census(
             waiting, count = [], 0
     if waiting:
         yield _packed_by_bucket(np.concatenate(waiting), buckets)
+    release_memory()
 
 
 def _segment_records(matcher: Matcher, depth: int, pieces: pa.RecordBatch) -> np.ndarray:
@@ -299,6 +308,7 @@ def _packed_by_bucket(records: np.ndarray, buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[order[bounds]], "records": blocks})
 
 
+@frugal
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
     """The segments whose anchor recurs; one per anchor has the number of them as ``crowd``."""
     records = np.frombuffer(b"".join(bucket["records"].to_pylist()), _RECORD)
@@ -333,6 +343,7 @@ def _cut_segments(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterat
             )
 
 
+@frugal
 def _match_groups(matcher: Matcher, bucket: pa.Table) -> pa.Table:
     segments = _without_repeated_rows(bucket, "anchor", "part")
     anchor, part, windows, lead = (
