@@ -4,6 +4,9 @@ A source is first taken whole as often as its target allows. For the rest, its d
 counted by exact length, a bounded knapsack decides how many of each length to take, and a seeded
 draw picks them. Only these counts meet in one task: a source of ``n`` words has fewer than
 ``sqrt(2 * n)`` different lengths.
+
+The outcome is a *plan* for each source and length, which names the last draw that is picked. A
+document compares its own draw with that, so texts are never sorted or ranked.
 """
 
 from __future__ import annotations
@@ -19,8 +22,13 @@ from floodgauge.llm.frames import WORD, stored, text_or_empty, unused_name
 from floodgauge.operators.projection import computed_once
 from floodgauge.sources.scratch import working_folder
 
-# Documents of one source and length are dealt to this many lanes, which are ranked separately.
-_LANES = 4096
+BROADCAST_BYTES = 2**25
+
+# The leading bits of a draw are its lane. Of each source and length, just one lane is sorted.
+_LANE_BITS = 12
+# What a plan takes in a hash table, beside the name of its source.
+_PLAN_BYTES = 128
+_LENGTH = ["pool", "size"]
 # How much of a budget is left to the knapsack; a wider margin is tried if it cannot be met.
 _MARGINS = (2**14, 2**17, 2**20)
 
@@ -44,6 +52,7 @@ def mix_sources(
     max_repeats: int = 1,
     size: Column | None = None,
     seed: int = 0,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Decide how often each document is taken, so that the sources meet their weights.
 
@@ -55,7 +64,8 @@ def mix_sources(
 
     A source's ``taken`` adds up to its rounded target, or as near as the knapsack can get with the
     lengths there are. Copies within a source differ by at most one, and the same seed gives the
-    same draw however the table is partitioned.
+    same draw however the table is partitioned. If the plans fit in ``broadcast_bytes``, they go to
+    the documents, which are then not shuffled. Otherwise the two meet in a salted join.
 
     Null is a source of its own, and a source without a positive weight gets nothing. A null text
     has size 0, and documents of size 0 are never taken. Long documents are not cut. Every row is a
@@ -67,35 +77,42 @@ def mix_sources(
         raise ValueError("budget_share must not be negative, and max_repeats at least 1")
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    lane_name, plan_name = unused_name(docs, "lane"), unused_name(docs, "plan")
-    lane, plan = F.col(lane_name), F.col(plan_name)
-    laned = computed_once(
-        docs,
-        lane_name,
-        F.struct(_pool(), size.alias("size"), F.pmod(draw, F.lit(_LANES)).alias("number")),
+    lane = F.shiftright(draw, 64 - _LANE_BITS)
+    entry, plan, drawn = (unused_name(docs, name) for name in ("entry", "plan", "drawn"))
+    entered = computed_once(
+        docs, entry, F.struct(_pool(), size.alias("size"), lane.alias("lane"), draw.alias("draw"))
     )
     with working_folder(docs.sparkSession) as folder:
-        lanes = laned.select(f"{lane_name}.*").groupBy("pool", "size", "number").count()
-        lanes = stored(lanes, folder)
+        entries = stored(entered.select(f"{entry}.*"), folder)
+        lanes = stored(entries.groupBy(*_LENGTH, "lane").count(), folder)
         sources = stored(_weighted_sources(lanes, weights), folder)
-        plans = stored(_lane_plans(lanes, _with_targets(sources, budget_share, max_repeats), seed))
-
-    place = F.row_number().over(Window.partitionBy(lane_name).orderBy(draw, "doc_id"))
-    drawn = (place <= plan["quota"]).cast("int")
-    copies = F.when(lane["size"] > 0, plan["passes"] + drawn).otherwise(0).cast("int")
+        sources = _with_targets(sources, budget_share, max_repeats)
+        quotas = stored(_quotas(lanes, sources, seed), folder)
+        plans = stored(_with_last_draws(quotas, lanes, entries))
+        plan_bytes, ties = plans.agg(
+            F.sum(F.octet_length("pool") + _PLAN_BYTES), F.count("tied_places")
+        ).first()
+        if (plan_bytes or 0) <= broadcast_bytes:
+            keys, strategy = _LENGTH, "broadcast"
+        else:
+            keys, strategy = [*_LENGTH, "lane"], "merge"
+            plans = stored(lanes.select(keys).join(plans, _LENGTH))
+
+    planned = entered.join(
+        plans.select(F.struct("*").alias(plan)).hint(strategy),
+        [F.col(entry)[key] == F.col(plan)[key] for key in keys],
+    )
+    size, decided = F.col(entry)["size"], F.col(plan)
+    copies = F.when(size > 0, decided["passes"] + F.col(drawn).cast("int")).otherwise(0)
     decisions = {
-        "size": lane["size"],
-        "source_size": plan["source_size"],
-        "target": plan["target"],
-        "copies": copies,
+        "size": size,
+        "source_size": decided["source_size"],
+        "target": decided["target"],
+        "copies": copies.cast("int"),
+        "taken": copies * size,
     }
-    # The ranking shuffles by lane in any case, and the plans are far larger than their file.
-    return (
-        laned.join(plans.toDF(lane_name, plan_name).hint("merge"), lane_name)
-        .withColumns(decisions)
-        .withColumn("taken", F.col("copies") * F.col("size"))
-        .drop(lane_name, plan_name)
-    )
+    marked = _with_drawn(planned, drawn, draw, decided, has_ties=ties > 0)
+    return marked.withColumns(decisions).drop(entry, plan, drawn)
 
 
 def expand_copies(mixed: DataFrame) -> DataFrame:
@@ -191,33 +208,60 @@ def _with_targets(sources: DataFrame, budget_share: float, max_repeats: int) ->
         level = higher
 
 
-def _lane_plans(lanes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """For each lane: its source's figures, and how many of its documents get one more copy."""
+def _quotas(lanes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """For each source and length: the source's figures, and how many get one more copy."""
     budget, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     sources = sources.withColumns({"passes": F.floor(budget / whole), "rest": budget % whole})
-    extras = (
-        lanes.where(F.col("size") > 0)
-        .groupBy("pool", "size")
-        .agg(F.sum("count").alias("count"))
-        .join(sources.select("pool", "rest"), "pool")
-        .groupBy("pool")
-        .applyInArrow(lambda counts: _extras(counts, seed), "pool string, size long, extra long")
+    kinds = lanes.groupBy(*_LENGTH).agg(F.sum("count").alias("count")).join(sources, "pool")
+    fitted = kinds.groupBy("pool").applyInArrow(
+        lambda counts: _fitted(counts, seed), kinds.withColumn("quota", F.col("count")).schema
     )
-    earlier_lanes = Window.partitionBy("pool", "size").orderBy("number")
-    ahead = F.sum("count").over(earlier_lanes) - F.col("count")
-    return (
-        lanes.join(extras, ["pool", "size"], "left")
-        .withColumn("quota", F.coalesce("extra", F.lit(0)) - ahead)
-        .join(sources, "pool")
-        .select(
-            F.struct("pool", "size", "number").alias("lane"),
-            F.struct("source_size", "target", "passes", "quota").alias("plan"),
-        )
+    return fitted.select(*_LENGTH, "source_size", "target", "passes", "quota")
+
+
+def _fitted(source: pa.Table, seed: int) -> pa.Table:
+    source = source.sort_by("size")
+    lengths, counts = source["size"].to_numpy(), source["count"].to_numpy()
+    budget, has_words, quota = source["rest"][0].as_py(), lengths > 0, np.zeros_like(counts)
+    quota[has_words] = fit_budget(lengths[has_words], counts[has_words], budget, seed + budget)
+    return source.append_column("quota", pa.array(quota))
+
+
+def _with_last_draws(quotas: DataFrame, lanes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Turn each quota into the ``last_draw`` within it: first its lane, then the draw in that.
+
+    If several rows have that draw and not all of them fit, ``tied_places`` is how many do. Lanes
+    and entries grow with the corpus, so neither is ever broadcast.
+    """
+    last_lanes = _where_quota_ends(lanes.join(quotas.hint("merge"), _LENGTH), "lane")
+    draws = (
+        entries.join(last_lanes.hint("merge"), [*_LENGTH, "lane"])
+        .groupBy(*_LENGTH, "quota", "draw")
+        .count()
+    )
+    last_draws = _where_quota_ends(draws, "draw").select(
+        *_LENGTH,
+        F.col("draw").alias("last_draw"),
+        F.nullif("quota", "count").alias("tied_places"),
     )
+    return quotas.drop("quota").join(last_draws.hint("merge"), _LENGTH, "left")
 
 
-def _extras(counts: pa.Table, seed: int) -> pa.Table:
-    counts = counts.sort_by("size")
-    lengths, budget = counts["size"].to_numpy(), counts["rest"][0].as_py()
-    extra = fit_budget(lengths, counts["count"].to_numpy(), budget, seed + budget)
-    return counts.select(["pool", "size"]).append_column("extra", pa.array(extra))
+def _where_quota_ends(counts: DataFrame, order: str) -> DataFrame:
+    """The row at which the running ``count`` reaches the ``quota``, with what is left of that."""
+    ahead = F.sum("count").over(Window.partitionBy(*_LENGTH).orderBy(order)) - F.col("count")
+    remaining = counts.withColumn("quota", F.col("quota") - ahead)
+    return remaining.where(F.col("quota").between(1, F.col("count")))
+
+
+def _with_drawn(
+    planned: DataFrame, name: str, draw: Column, plan: Column, has_ties: bool
+) -> DataFrame:
+    """Add whether a row gets one more copy. Only repeats of the very last draw are numbered."""
+    within = (draw <= plan["last_draw"]).eqNullSafe(True)
+    if not has_ties:
+        return planned.withColumn(name, within)
+    is_tied = plan["tied_places"].isNotNull() & (draw == plan["last_draw"])
+    place = F.row_number().over(Window.partitionBy(plan["pool"], plan["size"]).orderBy("doc_id"))
+    tied = planned.where(is_tied).withColumn(name, place <= plan["tied_places"])
+    return planned.where(~is_tied).withColumn(name, within).union(tied)

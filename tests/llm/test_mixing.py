@@ -67,6 +67,20 @@ def test_the_draw_follows_the_seed_and_not_the_partitioning(spark):
     assert first == chosen(docs.repartition(5), 1) != chosen(docs, 2)
 
 
+def test_texts_stay_where_they_are_unless_the_plans_are_too_large(spark):
+    rows = [(n, "hot" if n % 3 else None, "w " * (n % 4)) for n in range(30_000)]
+    docs = frame(spark, rows, DOCS)
+    weights = cyclic_weights(docs, (3, 1))
+    in_place, joined = (
+        mix_sources(docs, weights, 0.8, broadcast_bytes=limit) for limit in (2**20, 0)
+    )
+    plans = [mix._jdf.queryExecution().executedPlan().toString() for mix in (in_place, joined)]
+    assert "hashpartitioning" not in plans[0] and "Broadcast" not in plans[1]
+    assert sorted(in_place.collect()) == sorted(joined.collect())
+    # Four fifths of 45,000 words, by 3:1.
+    assert per_source(in_place) == {"hot": (30_000, 27_000, 27_000), None: (15_000, 9000, 9000)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = frame(spark, [], DOCS)
     assert mix_sources(docs, cyclic_weights(docs, (1,))).collect() == []
