@@ -14,6 +14,8 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,6 +30,9 @@ from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import working_folder
 
 _BLOCK_BYTES = 2**20
+_RECORD_START = "\r\nWARC/"
+# A glob for the names that do not end in ".gz".
+_NOT_GZIPPED = "{*[!z],*[!g]z,*[!.]gz,z,gz}"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The characters that may stand unescaped in a URI, beside letters and digits.
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -100,13 +105,21 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
 
     The columns are ``archive``, ``record_no`` and those of ``warc_records.Record``. Payloads are
     always measured and hashed, but are null unless ``with_payloads``. A record without an id is
-    named after its place. A task holds one packed file in memory; a damaged one is an error.
+    named after its place, and a damaged archive is an error.
+
+    Files named ``*.gz`` are streamed record by record, so they may have any size. Spark would
+    split other files at places that can lie inside a payload, so each of those is read whole.
     """
-    files = prepared_for_texts(spark).read.format("binaryFile").option("recursiveFileLookup", True)
-    return (
-        files.load(path)
-        .select("path", "content")
-        .mapInArrow(partial(_record_batches, with_payloads), from_arrow_schema(_RECORDS))
+    spark = prepared_for_texts(spark)
+    # The text reader unpacks as it goes and leaves bytes unchanged, on any file system.
+    streamed = spark.read.text(
+        path, lineSep=_RECORD_START, pathGlobFilter="*.gz", recursiveFileLookup=True
+    ).select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary"))
+    whole = spark.read.load(
+        path, "binaryFile", pathGlobFilter=_NOT_GZIPPED, recursiveFileLookup=True
+    ).select("_metadata.file_path", "content")
+    return streamed.union(whole).mapInArrow(
+        partial(_record_batches, with_payloads), from_arrow_schema(_RECORDS)
     )
 
 
@@ -284,21 +297,27 @@ def _record_id(fetch: str, role: str) -> str:
 
 
 def _record_batches(
-    with_payloads: bool, files: Iterable[pa.RecordBatch]
+    with_payloads: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
     rows, size = [], 0
-    for batch in files:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
-                for number, record in enumerate(parse_records(content.as_py())):
-                    record_id = record.record_id or f"<{path}#{number}>"
-                    payload = record.payload if with_payloads else None
-                    rows.append((path, number, record_id, *record[1:-1], payload))
-                    size += record.payload_bytes + len(record_id)
-                    if size >= 4 * _BLOCK_BYTES:
-                        yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
-                        rows, size = [], 0
-            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                raise ValueError(f"damaged archive {path}: {error}") from error
+    for path, of_file in groupby(pieces, itemgetter(0)):
+        try:
+            for number, record in enumerate(parse_records(_rejoined(map(itemgetter(1), of_file)))):
+                record_id = record.record_id or f"<{path}#{number}>"
+                payload = record.payload if with_payloads else None
+                rows.append((path, number, record_id, *record[1:-1], payload))
+                size += record.payload_bytes + len(record_id)
+                if size >= 4 * _BLOCK_BYTES:
+                    yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
+                    rows, size = [], 0
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            raise ValueError(f"damaged archive {path}: {error}") from error
     if rows:
         yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
+
+
+def _rejoined(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """A file's bytes, with the separators put back at which the text reader cut them."""
+    yield next(pieces)
+    yield from (_RECORD_START.encode() + piece for piece in pieces)

@@ -7,7 +7,7 @@ import gzip
 import hashlib
 import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 # The record types that hold what was fetched; the others describe the fetch.
@@ -45,13 +45,13 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     return gzip.compress(header + block + b"\r\n\r\n", compresslevel=1, mtime=0)
 
 
-def parse_records(content: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped archive, unpacked one at a time.
+def parse_records(content: bytes | Iterable[bytes]) -> Iterator[Record]:
+    """The records of a plain or gzipped archive, given whole or in chunks, one at a time.
 
     Blocks are delimited by their stated length alone, so a payload may itself look like a record.
     """
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
+    stream = io.BufferedReader(_Chunks([content] if isinstance(content, bytes) else content), 2**16)
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**16)
     for line in stream:
         if line.isspace():
@@ -66,6 +66,22 @@ def parse_records(content: bytes) -> Iterator[Record]:
         yield _record(headers, block)
 
 
+class _Chunks(io.RawIOBase):
+    """Chunks of bytes as one stream, which asks for each chunk only when it is due."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._unread = filter(None, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unread = self._unread or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(unread))
+        buffer[:size], self._unread = unread[:size], unread[size:]
+        return size
+
+
 def _read_headers(stream: BinaryIO) -> list[tuple[str, str]]:
     headers = []
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):

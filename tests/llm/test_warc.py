@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import gzip
+import itertools
 import random
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from floodgauge.llm.frames import stored
@@ -129,6 +131,40 @@ def test_an_empty_table_gives_no_captures(spark, tmp_path):
     assert round_trip(spark, tmp_path / "out", []) == []
 
 
+def test_an_endless_archive_is_parsed_as_it_arrives():
+    single_bytes = (bytes([byte]) for byte in itertools.cycle(record("resource", "<r>")))
+    first = itertools.islice(parse_records(single_bytes), 3)
+    assert [(found.record_id, found.payload) for found in first] == [("<r>", b"x")] * 3
+
+
+def test_streamed_and_whole_files_give_the_same_records(spark, tmp_path):
+    # Payloads made up for the test: noise, and bytes that look like the start of a record.
+    payloads = [random.Random(0).randbytes(300_000), b"\r\nWARC/" * 3, b"", b"WARC/1.1\r\n\xff\r"]
+    packed = b"".join(format_record({"WARC-Type": "resource"}, payload) for payload in payloads)
+    files = {"a b.warc.gz": packed, "b.warc.gz": packed, "packed": packed, "packed.tgz": packed}
+    files["plain.warc"] = gzip.decompress(packed)
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+    }
+    with session_settings(spark, small_pieces):
+        rows = read_records(spark, str(tmp_path)).orderBy("archive", "record_no").collect()
+    assert [row.payload for row in rows] == payloads * len(files)
+
+
+def test_a_streamed_archive_that_is_cut_short_is_an_error(spark, tmp_path):
+    # Deliberately corrupted archives, made up for the test.
+    packed = format_record({"WARC-Type": "resource"}, random.Random(0).randbytes(1000))
+    (tmp_path / "record.warc.gz").write_bytes(gzip.compress(gzip.decompress(packed)[:-5]))
+    (tmp_path / "member.warc.gz").write_bytes(packed + packed[:500])
+    with pytest.raises(PythonException, match="damaged archive .*record.warc.gz"):
+        read_records(spark, str(tmp_path / "record.warc.gz")).collect()
+    with pytest.raises(Exception, match="member.warc.gz"):
+        read_records(spark, str(tmp_path / "member.warc.gz")).collect()
+
+
 def test_damage_is_reported():
     # Deliberately corrupted records, made up for the test.
     whole = gzip.decompress(format_record({"WARC-Type": "resource"}, b"0123456789"))
