@@ -12,6 +12,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
@@ -30,6 +31,7 @@ from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import working_folder
 
 _BLOCK_BYTES = 2**20
+_RENAMES_AT_ONCE = 32
 _RECORD_START = "\r\nWARC/"
 # A glob for the names that do not end in ".gz".
 _NOT_GZIPPED = "{*[!z],*[!g]z,*[!.]gz,z,gz}"
@@ -57,7 +59,11 @@ _PAYLOAD = ("payload_bytes", "payload_digest", "payload")
 
 
 def write_archives(
-    pages: DataFrame, path: str, fetched_at: datetime, min_revisit_bytes: int = 0, file_mb: int = 16
+    pages: DataFrame,
+    path: str,
+    fetched_at: datetime,
+    min_revisit_bytes: int = 0,
+    file_mb: int = 128,
 ) -> None:
     """Write ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in the new folder ``path``.
 
@@ -95,9 +101,7 @@ def write_archives(
             .write.option("maxRecordsPerFile", file_mb)
             .text(path, compression="none", lineSep="\0")
         )
-    target = Location(spark, path)
-    for name in target.names():
-        (target / name).publish_as(target / f"{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(Location(spark, path))
 
 
 def read_records(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -222,6 +226,16 @@ def _with_parts(owners: DataFrame, row_members: int, folder: Location) -> DataFr
     )
 
 
+def _name_as_archives(folder: Location) -> None:
+    """Replace the ``.txt`` that the text writer gives its files."""
+
+    def rename(name: str) -> None:
+        (folder / name).publish_as(folder / f"{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as threads:
+        list(threads.map(rename, folder.names()))
+
+
 def _archive_blocks(date: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = bytearray()
     for batch in batches:
