@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from floodgauge.functions.addresses import address_number, subnet_text
 from floodgauge.functions.numbers import or_zero, sum_if
 from floodgauge.functions.requests import query_names, url_path
+from floodgauge.functions.times import time_literal
 from floodgauge.operators.events import timed_events
 from floodgauge.operators.groups import top_per_group
-from floodgauge.operators.labels import report_spans, usable_reports
+from floodgauge.operators.labels import label_requests, report_spans, usable_reports
 from floodgauge.operators.networks import with_network
 from floodgauge.operators.projection import computed_once
 from floodgauge.operators.spans import join_within_spans
@@ -71,14 +72,59 @@ def learn_rules(
     trusted requests came; ``hits_trusted`` flags a rule that catches some by method, path or
     query. A report without an acceptable rule, such as a false alarm, gets nulls.
     """
+    return _learnt_rules(requests, reports, networks, policy).drop("clause_ids")
+
+
+def backtest_rules(
+    requests: DataFrame,
+    reports: DataFrame,
+    networks: DataFrame,
+    deployed_at: Column,
+    policy: RulePolicy = RulePolicy(),
+) -> DataFrame:
+    """Per rule learnt before the constant time ``deployed_at``: what it stops from then on.
+
+    A rule always looks good on the attack that it was made for. This shows whether it is worth
+    keeping. Later requests within a usable report are attacks, and all others are ordinary;
+    ``trusted_stopped`` counts those of both kinds. Rules are judged one by one, so a request may
+    count for several. The two totals are those of all later traffic.
+    """
+    is_earlier = F.col("event_time") < deployed_at
+    known = reports.where(F.col("started_at") < deployed_at)
+    rules = _learnt_rules(requests.where(is_earlier), known, networks, policy)
+    described = ["report_id", "kind", "rule", "coverage"]
+    clauses = materialize(rules.select(*described, F.explode("clause_ids").alias("clause_id")))
+    later = _kinds(label_requests(requests.where(~is_earlier), reports), "is_attack", networks)
+    traffic = {"attack": F.col("is_attack"), "ordinary": ~F.col("is_attack")}
+    stopped = {
+        f"{name}_stopped": sum_if(is_kind, "requests")
+        for name, is_kind in (traffic | {"trusted": F.col("is_trusted")}).items()
+    }
+    hits = (
+        _matching_clauses(later)
+        .join(clauses.select("clause_id"), "clause_id", "left_semi")
+        .groupBy("clause_id")
+        .agg(*[count.alias(name) for name, count in stopped.items()])
+    )
+    totals = {
+        f"{name}_total": later.agg(sum_if(is_kind, "requests")).scalar()
+        for name, is_kind in traffic.items()
+    }
+    return (
+        clauses.join(hits, "clause_id", "left")
+        .groupBy(*described)
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in stopped])
+        .withColumns(totals | {"deployed_at": deployed_at})
+    )
+
+
+def _learnt_rules(
+    requests: DataFrame, reports: DataFrame, networks: DataFrame, policy: RulePolicy
+) -> DataFrame:
     usable = usable_reports(reports)
     spans = report_spans(usable, requests)
-    kinds = (
-        join_within_spans(requests, "event_time", spans, "from_time", "to_time", how="left")
-        .groupBy("report_id", "ip", "method", "url")
-        .agg(F.count("*").alias("requests"))
-    )
-    kinds = materialize(_with_attributes(kinds, networks))
+    placed = join_within_spans(requests, "event_time", spans, "from_time", "to_time", how="left")
+    kinds = _kinds(placed, "report_id", networks)
     attacks = kinds.where(F.col("report_id").isNotNull())
     totals = materialize(
         attacks.groupBy("report_id").agg(F.sum("requests").alias("report_requests"))
@@ -98,12 +144,14 @@ def learn_rules(
             "ordinary_requests",
             "ordinary_share",
             "hits_trusted",
+            "clause_ids",
         )
     )
 
 
-def _with_attributes(kinds: DataFrame, networks: DataFrame) -> DataFrame:
-    """Describe each kind of request by what clauses can test. Null means nothing to test."""
+def _kinds(requests: DataFrame, label: str, networks: DataFrame) -> DataFrame:
+    """Count each label's kinds of request, with what clauses can test; null is nothing to test."""
+    kinds = requests.groupBy(label, "ip", "method", "url").agg(F.count("*").alias("requests"))
     path = url_path("url")
     attributes = {
         "network": F.col("cidr"),
@@ -112,10 +160,10 @@ def _with_attributes(kinds: DataFrame, networks: DataFrame) -> DataFrame:
         "path": path,
         "query": F.when(F.col("url").contains("?"), query_names("url")),
     }
-    return (
+    return materialize(
         computed_once(with_network(kinds, networks), "address", address_number(F.col("ip")))
         .withColumns(attributes)
-        .select("report_id", "requests", "is_trusted", *_ATTRIBUTES)
+        .select(label, "requests", "is_trusted", *_ATTRIBUTES)
         .withColumn("kind_id", F.monotonically_increasing_id())
     )
 
@@ -135,7 +183,7 @@ def _matching_clauses(kinds: DataFrame) -> DataFrame:
 
     clause_ids = F.array(*starmap(clause_id, enumerate(_SHAPES)))
     each_clause = F.posexplode(clause_ids).alias("shape_no", "clause_id")
-    matches = hashed.select("report_id", "kind_id", "requests", "is_trusted", each_clause)
+    matches = hashed.select("*", each_clause).drop(*_ATTRIBUTES)
     return matches.where(F.col("clause_id").isNotNull())
 
 
@@ -199,6 +247,7 @@ def _best_rules(clauses: DataFrame, policy: RulePolicy) -> DataFrame:
             F.array_join(F.sort_array(F.collect_list("clause")), " OR ").alias("rule"),
             (F.sum("matched_requests") / F.max("report_requests")).alias("coverage"),
             F.max("hits_trusted").alias("hits_trusted"),
+            F.collect_list("clause_id").alias("clause_ids"),
             *[F.sum(name).alias(name) for name in sums],
         )
         .where(coverage >= policy.min_coverage)
@@ -212,3 +261,13 @@ def attack_signature_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = load_table(spark, data_dir, "attack_reports")
     requests = timed_events(load_table(spark, data_dir, "request_events"))
     return learn_rules(requests, reports, load_networks(spark, data_dir))
+
+
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the rules learnt from the earlier half of the reports would have stopped afterwards."""
+    reports = load_table(spark, data_dir, "attack_reports")
+    requests = timed_events(load_table(spark, data_dir, "request_events"))
+    middle_end = F.percentile_approx(F.unix_micros("ended_at"), 0.5)
+    (deployed_us,) = usable_reports(reports).agg(or_zero(middle_end) + 1).first()
+    networks = load_networks(spark, data_dir)
+    return backtest_rules(requests, reports, networks, time_literal(deployed_us))

@@ -23,7 +23,7 @@ from floodgauge.models.classifiers import (
 from floodgauge.models.endpoints import endpoint_burst_windows, judge_endpoints
 from floodgauge.models.features import variety, variety_tallies
 from floodgauge.models.forecast import backtest_forecast, fit_rhythm
-from floodgauge.models.signatures import attack_signature_rules, learn_rules
+from floodgauge.models.signatures import attack_signature_rules, learn_rules, rule_backtest
 from floodgauge.models.unsupervised import (
     client_behaviour_clusters,
     cluster_addresses,
@@ -323,6 +323,29 @@ def test_rules_cover_wide_floods_count_images_and_spare_trusted_networks(spark,
     ]
 
 
+def test_rules_are_learnt_from_earlier_traffic_and_judged_on_later_traffic(spark, tmp_path):
+    events = [event(-500, ip=f"10.0.{no}.1") for no in range(200)]
+    events += [event(100, ip=f"10.99.{7 + no % 2}.{no}") for no in range(50)]
+    events += [event(200, ip=f"10.0.{no}.1", url="/export") for no in range(40)]
+    # After the second report: the first flood returns, and both rules meet ordinary requests.
+    events += [event(300, ip="10.99.7.200"), event(300, ip="10.99.8.200", url="/a.png")] * 15
+    events += [event(400, ip="10.50.0.1")] * 25
+    events += [event(500, ip="10.99.8.3")] * 70 + [event(500, ip=None)]
+    events += [event(500, ip="10.40.0.1", url="/export")] * 4
+    data_dir = write_tables(
+        tmp_path,
+        request_events=numbered(events),
+        attack_reports=[(no, None, at(100 * no), at(100 * no)) for no in range(1, 5)],
+        network_blocks=[(1, "10.40.0.0/16", "office", True)],
+    )
+    stopped = ("attack_stopped", "ordinary_stopped", "trusted_stopped")
+    columns = ("report_id", "rule", *stopped, "attack_total", "ordinary_total")
+    assert rows_of(rule_backtest(spark, data_dir), *columns) == [
+        (1, "subnet = '10.99.7.0/24' OR subnet = '10.99.8.0/24'", 30, 70, 0, 55, 75),
+        (2, "path = '/export'", 0, 4, 4, 55, 75),
+    ]
+
+
 def test_most_real_attacks_get_a_rule(spark, small_dir):
     rules = attack_signature_rules(spark, small_dir).where("report_requests >= 30").toPandas()
     assert rules.rule.notna().mean() >= 0.9 and rules.coverage.mean() >= 0.8
