@@ -113,6 +113,19 @@ def detector_on(playback: Playback, output: str, profile: Profile = CURRENT, **o
     )
 
 
+def detect_all(playback: Playback, output: str, profile: Profile, fresh: bool = False) -> None:
+    """Play all pending deliveries through a detector that is the playback's only subscriber.
+
+    A stream lists its whole topic at every poll, so deliveries are withdrawn once they are
+    committed. That happens within the next micro-batch, when the stream is not polling.
+    """
+
+    def withdraw(_batch_id: int) -> None:
+        playback.withdraw_played()
+
+    playback.step(detector_on(playback, output, profile, fresh=fresh, after_write=withdraw))
+
+
 def current_log(spark: SparkSession, output: str) -> DataFrame:
     """The rows that the current run has logged at ``output``."""
     log = MetricsLog(spark, output)
@@ -131,7 +144,7 @@ def logged_by_delivery(messages: DataFrame, profile: Profile = CURRENT) -> DataF
     spark = messages.sparkSession
     output = result_folder(spark).path
     with play_back(messages) as playback:
-        playback.step(detector_on(playback, output, profile))
+        detect_all(playback, output, profile)
     return current_log(spark, output).select(
         _delivery_of_batch(playback.deliveries).alias("delivery_no"),
         "window_start",

@@ -43,7 +43,7 @@ from floodgauge.sources.metrics_log import MetricsLog
 from floodgauge.sources.scratch import result_folder
 from floodgauge.sources.tables import empty_table, load_table
 from floodgauge.sources.topics import Topic, as_messages
-from floodgauge.streaming.detector import detector_on, start_detector
+from floodgauge.streaming.detector import detect_all, start_detector
 from floodgauge.streaming.playback import play_back
 
 # A drill publishes this much event time per micro-batch, which bounds the detector's state.
@@ -171,7 +171,7 @@ def run_drill(
     payloads = encode_json(union_events(retime_events(events, timeline), burst), ["event_time"])
     delivery_no = floor_div(F.unix_micros("event_time") - timeline.start_us, delivery_s * MICROS)
     with play_back(as_messages(payloads, delivery_no, F.col("event_time"))) as playback:
-        playback.step(detector_on(playback, output, profile, fresh=True))
+        detect_all(playback, output, profile, fresh=True)
     return served_or_alerting(*current_series(spark, output))
 
 
@@ -236,7 +236,7 @@ def calibrated_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, output = load_messages(spark, data_dir), result_folder(spark).path
     profile = calibrate(load_requests(spark, data_dir), messages).tuned(alert_lookback=5)
     with play_back(messages) as playback:
-        playback.step(detector_on(playback, output, profile))
+        detect_all(playback, output, profile)
     series, settings = current_series(spark, output)
     return with_alerts(series, settings).select(
         add_seconds("window_end", -WINDOW_S).alias("window_start"),

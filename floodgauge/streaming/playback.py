@@ -32,6 +32,7 @@ class Playback:
     def __init__(self, messages: DataFrame, folder: Location):
         self._spark = folder.spark
         self._held = folder / "held"
+        self._played = (folder / "played").make_folder()
         messages.write.options(**SHORT_ROW_GROUPS).partitionBy(DELIVERY).parquet(self._held.path)
         self.deliveries = self._held.numbers(DELIVERY)
         self.pending = deque(self.deliveries)
@@ -43,6 +44,15 @@ class Playback:
         for _ in range(min(count, len(self.pending))):
             self.topic.add_delivery(self._held / f"{DELIVERY}={self.pending.popleft()}")
 
+    def withdraw_played(self) -> None:
+        """Take all deliveries but the newest off the topic, as a broker's retention would.
+
+        Every subscriber must be past them, and none may be listing the topic meanwhile.
+        """
+        for number in self.topic.folder.numbers(DELIVERY)[:-1]:
+            name = f"{DELIVERY}={number}"
+            (self.topic.folder / name).publish_as(self._played / name)
+
     def step(self, *starters: Starter, count: int | None = None) -> None:
         """Start queries, give them the next deliveries as one micro-batch each, and stop them."""
         with ExitStack() as running:

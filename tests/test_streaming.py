@@ -229,6 +229,27 @@ def test_a_drill_takes_one_batch_for_each_span_of_event_time(spark, tmp_path):
     assert rows_of(logged) == [(0, 5), (1, 10), (2, 10), (3, 10), (4, 10)]
 
 
+def topic_sizes_of_a_drill(spark, output: str, monkeypatch, profile_name: str) -> list[int]:
+    """How many deliveries the stream has to list after each one is published."""
+    sizes, add_delivery = [], FolderTopic.add_delivery
+
+    def counting(topic, written):
+        add_delivery(topic, written)
+        sizes.append(len(topic.folder.names()))
+
+    monkeypatch.setattr(FolderTopic, "add_delivery", counting)
+    events = frame(spark, "request_events", numbered([event(0, delta_t=200.0)] * 5))
+    run_drill(events, output, profile_name, delivery_s=100)
+    return sizes
+
+
+def test_a_long_drill_does_not_list_its_whole_history_at_every_poll(spark, tmp_path, monkeypatch):
+    sizes = topic_sizes_of_a_drill(spark, str(tmp_path), monkeypatch, "initial")
+    assert len(sizes) == 5 and max(sizes) <= 2
+    logged = MetricsLog(spark, str(tmp_path)).metrics()
+    assert rows_of(logged, "hits") == [(1,)] * 20 + [(1001,)] * 5
+
+
 def test_a_job_that_joins_late_misses_only_its_backlog_and_keeps_no_state(spark, tmp_path):
     topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "checkpoint")
     totals = WindowTotals(spark, str(tmp_path / "totals"), threshold=6)
