@@ -20,11 +20,11 @@ from floodgauge.functions.numbers import or_zero, sum_if
 from floodgauge.functions.requests import query_names, url_path
 from floodgauge.functions.times import time_literal
 from floodgauge.operators.events import timed_events
+from floodgauge.operators.frequent import frequent_in_spans
 from floodgauge.operators.groups import top_per_group
-from floodgauge.operators.labels import label_requests, report_spans, usable_reports
+from floodgauge.operators.labels import label_requests, usable_reports
 from floodgauge.operators.networks import with_network
 from floodgauge.operators.projection import computed_once
-from floodgauge.operators.spans import join_within_spans
 from floodgauge.plans.inputs import load_networks
 from floodgauge.sources.scratch import materialize
 from floodgauge.sources.tables import load_table
@@ -94,25 +94,20 @@ def backtest_rules(
     rules = _learnt_rules(requests.where(is_earlier), known, networks, policy)
     described = ["report_id", "kind", "rule", "coverage"]
     clauses = materialize(rules.select(*described, F.explode("clause_ids").alias("clause_id")))
-    later = _kinds(label_requests(requests.where(~is_earlier), reports), "is_attack", networks)
     traffic = {"attack": F.col("is_attack"), "ordinary": ~F.col("is_attack")}
     stopped = {
         f"{name}_stopped": sum_if(is_kind, "requests")
         for name, is_kind in (traffic | {"trusted": F.col("is_trusted")}).items()
     }
-    hits = (
-        _matching_clauses(later)
-        .join(clauses.select("clause_id"), "clause_id", "left_semi")
-        .groupBy("clause_id")
-        .agg(*[count.alias(name) for name, count in stopped.items()])
-    )
+    later_requests = requests.where(~is_earlier)
+    later = _kinds(label_requests(later_requests, reports), "is_attack", networks)
+    judged = materialize(_with_hits(clauses, later, **stopped))
     totals = {
         f"{name}_total": later.agg(sum_if(is_kind, "requests")).scalar()
         for name, is_kind in traffic.items()
     }
     return (
-        clauses.join(hits, "clause_id", "left")
-        .groupBy(*described)
+        judged.groupBy(*described)
         .agg(*[or_zero(F.sum(name)).alias(name) for name in stopped])
         .withColumns(totals | {"deployed_at": deployed_at})
     )
@@ -122,17 +117,14 @@ def _learnt_rules(
     requests: DataFrame, reports: DataFrame, networks: DataFrame, policy: RulePolicy
 ) -> DataFrame:
     usable = usable_reports(reports)
-    spans = report_spans(usable, requests)
-    placed = join_within_spans(requests, "event_time", spans, "from_time", "to_time", how="left")
-    kinds = _kinds(placed, "report_id", networks)
-    attacks = kinds.where(F.col("report_id").isNotNull())
-    totals = materialize(
-        attacks.groupBy("report_id").agg(F.sum("requests").alias("report_requests"))
-    )
-    clauses = materialize(_candidate_clauses(attacks, totals, policy.condition_price))
+    reported_at = F.when(F.col("is_attack"), F.col("event_time"))
+    labelled = label_requests(requests, reports).withColumn("reported_at", reported_at)
+    kinds = _kinds(labelled, "reported_at", networks)
+    totals, clauses = _candidate_clauses(kinds, usable, policy.condition_price)
+    rules = materialize(_best_rules(_with_collateral(clauses, kinds), policy))
     return (
         usable.join(totals, "report_id", "left")
-        .join(_best_rules(_with_collateral(clauses, kinds), policy), "report_id", "left")
+        .join(rules, "report_id", "left")
         .select(
             "report_id",
             "kind",
@@ -168,57 +160,78 @@ def _kinds(requests: DataFrame, label: str, networks: DataFrame) -> DataFrame:
     )
 
 
-def _matching_clauses(kinds: DataFrame) -> DataFrame:
-    """One row per kind of request and clause that it matches.
+def _clause_id(shape_no: int, shape: tuple[str, ...]) -> Column:
+    """The clause of this shape that a kind of request matches; null if it has nothing to test.
 
     A clause is known by a hash of its shape and values, which keeps long paths out of the copies.
     """
-    hashed = kinds.withColumns(
-        {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in _ATTRIBUTES}
-    )
+    testable = reduce(and_, map(F.isnotnull, shape))
+    return F.when(testable, F.xxhash64(F.lit(shape_no), *map(F.xxhash64, shape)))
 
-    def clause_id(shape_no: int, shape: tuple[str, ...]) -> Column:
-        testable = reduce(and_, map(F.isnotnull, shape))
-        return F.when(testable, F.xxhash64(F.lit(shape_no), *shape))
 
-    clause_ids = F.array(*starmap(clause_id, enumerate(_SHAPES)))
-    each_clause = F.posexplode(clause_ids).alias("shape_no", "clause_id")
-    matches = hashed.select("*", each_clause).drop(*_ATTRIBUTES)
-    return matches.where(F.col("clause_id").isNotNull())
+def _clause_ids() -> Column:
+    return F.array(*starmap(_clause_id, enumerate(_SHAPES)))
+
+
+def _with_hits(clauses: DataFrame, kinds: DataFrame, **measures: Column) -> DataFrame:
+    """Add aggregates over the kinds of request that each clause matches; null if it matches none.
+
+    They are taken before the join, which would otherwise shuffle and sort a row per kind and
+    shape, and send all those of a common clause such as ``method = 'GET'`` to one task.
+    """
+    hits = (
+        kinds.withColumn("clause_id", F.explode(_clause_ids()))
+        .where(F.col("clause_id").isNotNull())
+        .groupBy("clause_id")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+    )
+    return clauses.join(hits, "clause_id", "left")
+
 
+def _candidate_clauses(
+    kinds: DataFrame, usable: DataFrame, price: float
+) -> tuple[DataFrame, DataFrame]:
+    """Each report's number of requests, and the clauses that could earn their price.
 
-def _candidate_clauses(attacks: DataFrame, totals: DataFrame, price: float) -> DataFrame:
-    """The clauses that could earn their price, spelled out from one request that they match."""
+    A clause is spelled out from one request that it matches.
+    """
 
     def spelled(shape_no: int, shape: tuple[str, ...]) -> Column:
         tests = [F.concat(F.lit(f"{name} = "), F.quote(name)) for name in shape]
-        return F.when(F.col("shape_no") == shape_no, F.array(*tests))
+        clause = F.struct(
+            F.lit(shape_no).alias("shape_no"),
+            F.concat_ws(" AND ", *tests).alias("clause"),
+            F.lit(len(shape)).alias("conditions"),
+        )
+        return F.when(F.col("item") == _clause_id(shape_no, shape), clause)
 
-    tests = F.coalesce(*starmap(spelled, enumerate(_SHAPES)))
-    return (
-        _matching_clauses(attacks)
-        .groupBy("report_id", "shape_no", "clause_id")
-        .agg(F.sum("requests").alias("matched_requests"), F.min("kind_id").alias("kind_id"))
-        .join(totals, "report_id")
-        .withColumn("coverage", F.col("matched_requests") / F.col("report_requests"))
-        .where(F.col("coverage") > price)
-        .join(attacks.select("kind_id", *_ATTRIBUTES), "kind_id")
-        .withColumns({"clause": F.array_join(tests, " AND "), "conditions": F.size(tests)})
-        .drop("kind_id", *_ATTRIBUTES)
+    attacks = (
+        kinds.where(F.col("reported_at").isNotNull())
+        .select("kind_id", "reported_at", "requests", *_ATTRIBUTES)
+        .toDF("row_id", "time", "weight", *_ATTRIBUTES)
     )
+    spans = usable.select("report_id", "started_at", "ended_at").toDF("span_id", "first", "last")
+    label = F.coalesce(*starmap(spelled, enumerate(_SHAPES)))
+    found = frequent_in_spans(attacks, _clause_ids(), label, spans.dropna(), price)
+    names = {
+        "span_id": "report_id",
+        "total": "report_requests",
+        "item": "clause_id",
+        "weight": "matched_requests",
+    }
+    coverage = (F.col("matched_requests") / F.col("report_requests")).alias("coverage")
+    clauses = found.items.withColumnsRenamed(names).select(*names.values(), coverage, "label.*")
+    return found.totals.withColumnsRenamed(names), materialize(clauses)
 
 
 def _with_collateral(clauses: DataFrame, kinds: DataFrame) -> DataFrame:
     """Add the ordinary requests that each clause matches, and whether it matches trusted ones."""
-    ordinary = sum_if(F.col("report_id").isNull(), "requests")
-    hits = (
-        _matching_clauses(kinds.where(F.col("report_id").isNull() | F.col("is_trusted")))
-        .join(clauses.select("clause_id"), "clause_id", "left_semi")
-        .groupBy("clause_id")
-        .agg(ordinary.alias("ordinary_requests"), F.max("is_trusted").alias("hits_trusted"))
-    )
+    is_ordinary = F.col("reported_at").isNull()
+    ordinary = sum_if(is_ordinary, "requests")
+    spared = kinds.where(is_ordinary | F.col("is_trusted"))
+    hits = _with_hits(clauses, spared, ordinary_requests=ordinary, hits_trusted=F.max("is_trusted"))
     everything = F.greatest(kinds.agg(ordinary).scalar(), F.lit(1))
-    return clauses.join(hits, "clause_id", "left").withColumns(
+    return hits.withColumns(
         {
             "hits_trusted": F.col("hits_trusted").eqNullSafe(True),
             "ordinary_requests": or_zero("ordinary_requests"),
