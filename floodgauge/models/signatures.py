@@ -26,6 +26,7 @@ from floodgauge.operators.labels import label_requests, usable_reports
 from floodgauge.operators.networks import with_network
 from floodgauge.operators.projection import computed_once
 from floodgauge.plans.inputs import load_networks
+from floodgauge.session import small_tasks
 from floodgauge.sources.scratch import materialize
 from floodgauge.sources.tables import load_table
 
@@ -100,8 +101,9 @@ def backtest_rules(
         for name, is_kind in (traffic | {"trusted": F.col("is_trusted")}).items()
     }
     later_requests = requests.where(~is_earlier)
-    later = _kinds(label_requests(later_requests, reports), "is_attack", networks)
-    judged = materialize(_with_hits(clauses, later, **stopped))
+    with small_tasks(later_requests):
+        later = _kinds(label_requests(later_requests, reports), "is_attack", networks)
+        judged = materialize(_with_hits(clauses, later, **stopped))
     totals = {
         f"{name}_total": later.agg(sum_if(is_kind, "requests")).scalar()
         for name, is_kind in traffic.items()
@@ -117,11 +119,12 @@ def _learnt_rules(
     requests: DataFrame, reports: DataFrame, networks: DataFrame, policy: RulePolicy
 ) -> DataFrame:
     usable = usable_reports(reports)
-    reported_at = F.when(F.col("is_attack"), F.col("event_time"))
-    labelled = label_requests(requests, reports).withColumn("reported_at", reported_at)
-    kinds = _kinds(labelled, "reported_at", networks)
-    totals, clauses = _candidate_clauses(kinds, usable, policy.condition_price)
-    rules = materialize(_best_rules(_with_collateral(clauses, kinds), policy))
+    with small_tasks(requests):
+        reported_at = F.when(F.col("is_attack"), F.col("event_time"))
+        labelled = label_requests(requests, reports).withColumn("reported_at", reported_at)
+        kinds = _kinds(labelled, "reported_at", networks)
+        totals, clauses = _candidate_clauses(kinds, usable, policy.condition_price)
+        rules = materialize(_best_rules(_with_collateral(clauses, kinds), policy))
     return (
         usable.join(totals, "report_id", "left")
         .join(rules, "report_id", "left")

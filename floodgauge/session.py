@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -19,6 +20,8 @@ _DEFAULTS = {
 
 _TIME_ZONE = "spark.sql.session.timeZone"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 _SETTINGS_LOCK = threading.RLock()
 
@@ -61,3 +64,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 restore.callback(spark.conf.set, key, earlier)
             spark.conf.set(key, value)
         yield
+
+
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """The settings under which more of these rows make more tasks, and not larger ones.
+
+    Spark sizes tasks by compressed bytes, which is far too generous where each row becomes many
+    groups. Here a task gets about ``spark.floodgauge.taskRows`` rows, 250,000 by default.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(rows.count() / int(spark.conf.get("spark.floodgauge.taskRows", "250000")))
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return nullcontext()
+    counts = {key: str(max(tasks, int(spark.conf.get(key, "1")))) for key in _TASK_COUNTS}
+    return session_settings(spark, counts | {_MERGE_PARTITIONS: "false"})
