@@ -30,6 +30,10 @@ from floodgauge.sources.topics import FolderTopic, Topic
 # Where the named queries replay to: a fixed time, so that their results can be repeated.
 DRILL_START = datetime(2030, 1, 1)
 
+# Plain JSON lines take twenty times the room of the stored table, so they are staged gzipped,
+# in files that are short enough to be read in parallel.
+_STAGED_FILE_LINES = 50_000
+
 
 def replay(
     event_path: str,
@@ -93,6 +97,7 @@ def replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored events twice at double speed and return the published messages."""
     topic = FolderTopic(spark, result_folder(spark).path)
     with working_folder(spark) as events:
-        sink_jsonl(load_table(spark, data_dir, "request_events"), events.path)
+        stored = load_table(spark, data_dir, "request_events")
+        sink_jsonl(stored, events.path, "gzip", _STAGED_FILE_LINES)
         replay(events.path, topic, DRILL_START, rounds=2)
     return published_events(topic)

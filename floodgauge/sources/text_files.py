@@ -42,10 +42,16 @@ def scan_jsonl(spark: SparkSession, path: str, schema: str | None = EVENT_SCHEMA
     return prepared(spark).read.json(Location(spark, path).require("event input"), schema=schema)
 
 
-def sink_jsonl(events: DataFrame, path: str, compression: str | None = None) -> None:
-    """Write one JSON object per line, nulls included, in place of earlier output."""
+def sink_jsonl(
+    events: DataFrame, path: str, compression: str | None = None, file_lines: int | None = None
+) -> None:
+    """Write one JSON object per line, nulls included, in place of earlier output.
+
+    A gzipped file is read by a single task. ``file_lines`` begins a new one after so many lines.
+    """
     target = Location(events.sparkSession, path).replaceable("json")
-    events.write.json(target, mode="overwrite", compression=compression, ignoreNullFields=False)
+    writer = events.write.option("maxRecordsPerFile", file_lines) if file_lines else events.write
+    writer.json(target, mode="overwrite", compression=compression, ignoreNullFields=False)
 
 
 def export_log(lines: DataFrame, path: str, **folders: Column) -> None:
