@@ -250,6 +250,13 @@ def test_a_long_drill_does_not_list_its_whole_history_at_every_poll(spark, tmp_p
     assert rows_of(logged, "hits") == [(1,)] * 20 + [(1001,)] * 5
 
 
+def test_a_burst_at_one_instant_is_counted_whole_on_a_short_topic(spark, tmp_path, monkeypatch):
+    sizes = topic_sizes_of_a_drill(spark, str(tmp_path), monkeypatch, "current")
+    assert len(sizes) == 5 and max(sizes) <= 2
+    logged = MetricsLog(spark, str(tmp_path)).metrics()
+    assert rows_of(logged, "hits") == [(1,)] * 20 + [(501,)] * 5
+
+
 def test_a_job_that_joins_late_misses_only_its_backlog_and_keeps_no_state(spark, tmp_path):
     topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "checkpoint")
     totals = WindowTotals(spark, str(tmp_path / "totals"), threshold=6)
