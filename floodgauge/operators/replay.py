@@ -72,14 +72,17 @@ def timeline_of(
     return timeline
 
 
-def retime_events(events: DataFrame, timeline: Timeline) -> DataFrame:
+def retime_events(events: DataFrame, timeline: Timeline, keep_order: bool = False) -> DataFrame:
     """Move events onto a timeline, in ``event_no`` order, with one copy per ``round_no``.
 
     An event waits for its own ``delta_t`` first. Only ``timestamp_iso`` changes; the new time is
-    also added as ``event_time``.
+    also added as ``event_time``. With ``keep_order``, each task holds consecutive events, at the
+    price of a sampling pass.
     """
     gap = _gap_us(timeline.speed)
-    elapsed = fold_earlier_rows(events, by_number("event_no"), _elapsed=total(gap))
+    elapsed = fold_earlier_rows(
+        events, by_number("event_no"), keep_order=keep_order, _elapsed=total(gap)
+    )
     repeated = elapsed.withColumn(
         "round_no", F.explode(F.sequence(F.lit(0), F.lit(timeline.rounds - 1)))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -19,6 +20,8 @@ Combine = Callable[[DataFrame], DataFrame]
 _STRETCHES = (4096, 256, 16)
 # Folders stay readable for this many batches after they were compacted, for queries using them.
 _BATCHES_KEPT = 64
+# Compaction writes one file for about this many stored bytes.
+_FILE_BYTES = 16 * 2**20
 _PREFIX = "batches="
 
 
@@ -108,11 +111,21 @@ class BatchTable:
             parts = list(group)
             whole = range(parts[0].start, parts[-1].stop)
             if len(parts) > 1:
-                self._publish(self._compacted(parts).repartitionByRange(self._sorted_by), whole)
+                rows, files = self._compacted(parts), self._files_for(parts)
+                self._publish(rows.repartitionByRange(files, self._sorted_by), whole)
             elif stretch[-1] + _BATCHES_KEPT <= batch_id:
                 for part in [own for own in self._written if own[0] in whole and own != whole]:
                     self._written.pop(part).remove()
 
+    def _files_for(self, parts: Sequence[range]) -> int:
+        """Into how many files these folders are compacted, judging by their own size.
+
+        Spark collects a sample of keys for each. The session's number of shuffle partitions suits
+        its largest job, and would make every small compaction pay for the size of that one.
+        """
+        stored = sum(Location(self._spark, self._path(part)).size() for part in parts)
+        return math.ceil(stored / _FILE_BYTES)
+
     def _compacted(self, parts: Sequence[range]) -> DataFrame:
         return self._rows_of(parts)
 

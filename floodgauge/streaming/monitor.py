@@ -48,6 +48,8 @@ from floodgauge.streaming.playback import play_back
 
 # A drill publishes this much event time per micro-batch, which bounds the detector's state.
 DRILL_DELIVERY_S = 3 * DAY_S
+# Its deliveries are kept in files of this many messages, so that several tasks decode each.
+_DRILL_FILE_ROWS = 20_000
 
 
 class Status(NamedTuple):
@@ -162,15 +164,20 @@ def run_drill(
 
     Messages are published in time order, ``delivery_s`` seconds of them per micro-batch, so none
     is late. Each drill is a new run at ``output``.
+
+    Each task writes one stretch of the history. Otherwise every task would add a file to every
+    delivery, and the files to list would grow with the square of the history's length.
     """
     spark, profile = events.sparkSession, profile_named(profile_name)
     timeline = plan_timeline(events, start)
     burst = burst_rows(
         spark, timeline.end_us, profile.burst_size, profile.burst_step_us, **LOGIN_ATTACK
     ).withColumn("event_time", time_literal(timeline.end_us))
-    payloads = encode_json(union_events(retime_events(events, timeline), burst), ["event_time"])
+    history = retime_events(events, timeline, keep_order=True)
+    payloads = encode_json(union_events(history, burst), ["event_time"])
     delivery_no = floor_div(F.unix_micros("event_time") - timeline.start_us, delivery_s * MICROS)
-    with play_back(as_messages(payloads, delivery_no, F.col("event_time"))) as playback:
+    messages = as_messages(payloads, delivery_no, F.col("event_time"))
+    with play_back(messages, _DRILL_FILE_ROWS) as playback:
         detect_all(playback, output, profile, fresh=True)
     return served_or_alerting(*current_series(spark, output))
 

@@ -27,13 +27,19 @@ _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class Playback:
-    """Recorded deliveries, waiting to be released into a folder topic in their order."""
+    """Recorded deliveries, waiting to be released into a folder topic in their order.
 
-    def __init__(self, messages: DataFrame, folder: Location):
+    With ``file_rows``, a delivery goes on in a new file after that many messages.
+    """
+
+    def __init__(self, messages: DataFrame, folder: Location, file_rows: int | None = None):
         self._spark = folder.spark
         self._held = folder / "held"
         self._played = (folder / "played").make_folder()
-        messages.write.options(**SHORT_ROW_GROUPS).partitionBy(DELIVERY).parquet(self._held.path)
+        writer = messages.write.options(**SHORT_ROW_GROUPS).partitionBy(DELIVERY)
+        if file_rows:
+            writer = writer.option("maxRecordsPerFile", file_rows)
+        writer.parquet(self._held.path)
         self.deliveries = self._held.numbers(DELIVERY)
         self.pending = deque(self.deliveries)
         self.topic = FolderTopic(self._spark, (folder / "topic").path)
@@ -88,10 +94,10 @@ class Playback:
 
 
 @contextmanager
-def play_back(messages: DataFrame) -> Iterator[Playback]:
+def play_back(messages: DataFrame, file_rows: int | None = None) -> Iterator[Playback]:
     """A playback whose topic and checkpoint last as long as the ``with`` block."""
     with working_folder(messages.sparkSession) as folder:
-        yield Playback(messages, folder)
+        yield Playback(messages, folder, file_rows)
 
 
 def in_larger_deliveries(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.times import MICROS, epoch_micros
 from floodgauge.plans.storage import EventArchive, WindowCountStore
+from floodgauge.session import session_settings
 from floodgauge.sources import batch_table, merge_table
 from floodgauge.sources.batch_table import BatchTable, DeltaTable, by_key
 from floodgauge.sources.filesystem import Location
@@ -107,6 +108,27 @@ def test_a_retried_batch_replaces_itself_and_an_empty_one_adds_nothing(spark, tm
     assert rows_of(table.newest("key")) == [(1, 2)]
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_compaction_follows_its_own_size_and_not_the_sessions(
+    spark, tmp_path, monkeypatch, files
+):
+    monkeypatch.setattr(batch_table, "_STRETCHES", (2,))
+    table = BatchTable(Location(spark, tmp_path), SCHEMA, "key")
+    rows = [(key, 1) for key in range(300)]
+    table.write(keyed(spark, rows), 0)
+    batch_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    monkeypatch.setattr(batch_table, "_FILE_BYTES", 2.5 * batch_bytes / files)
+    settings = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        table.write(keyed(spark, rows), 1)
+    stored = sorted(rows_of(spark.read.parquet(file)) for file in table.read().inputFiles())
+    assert len(stored) == files
+    assert sum(stored, []) == [(*row, batch_id) for row in rows for batch_id in (0, 1)]
+
+
 def test_the_folders_of_a_long_stream_level_off(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "_STRETCHES", (16, 4))
     monkeypatch.setattr(batch_table, "_BATCHES_KEPT", 1)

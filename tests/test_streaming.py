@@ -16,6 +16,7 @@ from floodgauge.plans.dashboard import status_cards
 from floodgauge.plans.inputs import load_networks
 from floodgauge.plans.publishing import inject_burst
 from floodgauge.profiles import CURRENT, INITIAL
+from floodgauge.session import session_settings
 from floodgauge.sources import batch_table
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.metrics_log import MetricsLog
@@ -257,6 +258,37 @@ def test_a_burst_at_one_instant_is_counted_whole_on_a_short_topic(spark, tmp_pat
     assert rows_of(logged, "hits") == [(1,)] * 20 + [(501,)] * 5
 
 
+def test_a_drill_does_not_write_a_file_for_every_task_and_delivery(spark, tmp_path, monkeypatch):
+    files, add_delivery = [], FolderTopic.add_delivery
+
+    def counting(topic, written):
+        files.append(len(written.names()))
+        add_delivery(topic, written)
+
+    monkeypatch.setattr(FolderTopic, "add_delivery", counting)
+    far_apart = [event(0, event_no=number * 5000, delta_t=4.0) for number in range(-99, 100)]
+    events, tasks = frame(spark, "request_events", far_apart), 8
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        served = run_drill(events, str(tmp_path), start=MIDNIGHT, delivery_s=100)
+    assert len(files) == 4 and sum(files) <= len(files) + tasks
+    calm = [(end, 5, "ok") for end in range(330, 400, 2)]
+    burst = [(400 + 2 * age, 505 - age, "alert") for age in range(5)]
+    assert rows_of(served, "window_end", "request_count", "state") == calm + burst
+
+
+def test_a_large_delivery_is_published_whole_in_several_files(spark):
+    messages = recording(spark, range(7)).coalesce(1)
+    with play_back(messages, file_rows=3) as playback:
+        playback.release()
+        published = playback.topic.read()
+        assert len(published.inputFiles()) == 3
+        assert rows_of(published, *messages.columns) == rows_of(messages)
+
+
 def test_a_job_that_joins_late_misses_only_its_backlog_and_keeps_no_state(spark, tmp_path):
     topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "checkpoint")
     totals = WindowTotals(spark, str(tmp_path / "totals"), threshold=6)
