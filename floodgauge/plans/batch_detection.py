@@ -75,13 +75,18 @@ def burst_report(
 
 
 def detect_in_logs(
-    spark: SparkSession, log_path: str, event_path: str, threshold: int = THRESHOLD
+    spark: SparkSession,
+    log_path: str,
+    event_path: str,
+    threshold: int = THRESHOLD,
+    keep_order: bool = True,
 ) -> DataFrame:
     """Preprocess raw logs, then list the anomalous windows of the written events.
 
-    Every row also says how many lines were read and how many were valid.
+    Every row also says how many lines were read and how many were valid. ``keep_order`` is as for
+    ``preprocess``. It only serves later readers of the event files; detection needs no order.
     """
-    line_counts = asdict(preprocess(spark, log_path, event_path))
+    line_counts = asdict(preprocess(spark, log_path, event_path, keep_order))
     windows = sliding_counts(counted_requests(scan_jsonl(spark, event_path)))
     totals = {name: F.lit(count).cast("bigint") for name, count in line_counts.items()}
     return threshold_anomalies(windows, threshold).withColumns(totals)
@@ -100,4 +105,4 @@ def log_to_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with working_folder(spark) as folder:
         logs, events = folder / "logs", folder / "events"
         export_log(load_table(spark, data_dir, "access_lines"), logs.path)
-        return materialize(detect_in_logs(spark, logs.path, events.path))
+        return materialize(detect_in_logs(spark, logs.path, events.path, keep_order=False))

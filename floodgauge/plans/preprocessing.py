@@ -13,6 +13,7 @@ from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
 from floodgauge.sources.tables import load_table
 from floodgauge.sources.text_files import (
+    by_line_block,
     export_log,
     file_order,
     scan_jsonl,
@@ -29,20 +30,23 @@ class LineCounts:
     lines_valid: int
 
 
-def preprocess(spark: SparkSession, log_path: str, event_path: str) -> LineCounts:
+def preprocess(
+    spark: SparkSession, log_path: str, event_path: str, keep_order: bool = True
+) -> LineCounts:
     """Turn the log files under ``log_path`` into events, replacing those at ``event_path``.
 
     Files are read in the order of their names, as one log. Lines with a bad shape or time are
-    dropped. The output files and their lines are in the log's order, and each event also carries
-    its ``event_no``.
+    dropped. Each event carries its ``event_no``. With ``keep_order``, the output files and their
+    lines are in the log's order too, at the price of a sampling pass over all events.
     """
+    order = file_order() if keep_order else by_line_block()
     lines = scan_log_text(spark, log_path)
     target = Location(spark, event_path).replaceable("json")
     with working_folder(spark) as folder:
         counts = Observation()
         inspected = inspect_lines(lines).observe(counts, *line_counts())
         valid = inspected.where(F.col("event_time").isNotNull()).drop("raw_line", "size_text")
-        events = inter_arrival(materialize(valid, folder), file_order(), keep_order=True)
+        events = inter_arrival(materialize(valid, folder), order, keep_order=keep_order)
         sink_jsonl(event_record(events), target)
     return LineCounts(**counts.get)
 

@@ -12,6 +12,9 @@ from floodgauge.sources.filesystem import Location
 # By default, a stream silently skips a file that was last changed a week before the newest one.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# monotonically_increasing_id counts up to 2**33 rows in a task, or this many blocks of 4,096.
+_TASK_BLOCKS = 2**21
+
 
 def scan_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Read the UTF-8 text files under a path as ``raw_line`` and the columns of ``file_order``."""
@@ -37,6 +40,16 @@ def file_order() -> list[Column]:
     return [F.col("file_path"), F.col("split_start"), F.col("position")]
 
 
+def by_line_block() -> list[Column]:
+    """``file_order`` in blocks of 4,096 lines, which a hash spreads more evenly than whole splits.
+
+    Block numbers rise through a file, and fit a bigint for files of up to 4 TiB each.
+    """
+    file_path, split_start, position = file_order()
+    block_in_task = F.shiftright(position, 12) % _TASK_BLOCKS
+    return [file_path, split_start * _TASK_BLOCKS + block_in_task, position]
+
+
 def scan_jsonl(spark: SparkSession, path: str, schema: str | None = EVENT_SCHEMA) -> DataFrame:
     """Read a JSON-lines event table. With ``schema=None``, an extra scan infers the schema."""
     return prepared(spark).read.json(Location(spark, path).require("event input"), schema=schema)

@@ -11,10 +11,12 @@ import time
 import pytest
 
 from floodgauge.operators.logs import inspect_lines, parse_combined_log
+from floodgauge.plans import preprocessing
+from floodgauge.plans.batch_detection import log_to_burst_report
 from floodgauge.plans.log_quality import find_resent_files, quarantine_lines
 from floodgauge.plans.preprocessing import LineCounts, preprocess
 from floodgauge.session import session_settings
-from tests.builders import frame, log_line, rows_of
+from tests.builders import frame, log_line, rows_of, write_tables
 
 SAMPLE = [
     '10.0.0.1 - - [22/Jan/2019:03:56:14 +0330] "GET /a HTTP/1.1" 200 10 "-" "ua" "-"',
@@ -77,6 +79,53 @@ def test_line_order_survives_splits_folders_and_compression(spark, tmp_path):
     assert [record["delta_t"] for record in records] == [0] + [2] * 899
 
 
+def test_unordered_output_holds_the_same_events_and_spreads_a_long_file(spark, tmp_path):
+    lines = [log_line(no * 7 % 50, f"/{no}") + "\n" for no in range(80_000)]
+    lines[20_000:30_000] = ["\n"] * 10_000
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "a.log").write_text("".join(lines[:40]))
+    (logs / "b.log").write_text("".join(lines[40:15_000]))
+    (logs / "c.log.gz").write_bytes(gzip.compress("".join(lines[15_000:]).encode()))
+    (logs / "d.log").write_text("".join(lines[:90]))
+    many_tasks = {
+        "spark.sql.files.maxPartitionBytes": "400000",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    ordered, unordered = tmp_path / "ordered", tmp_path / "unordered"
+    with session_settings(spark, many_tasks):
+        counts = preprocess(spark, str(logs), str(ordered))
+        assert preprocess(spark, str(logs), str(unordered), keep_order=False) == counts
+    records = sorted(written_events(unordered), key=lambda record: record["event_no"])
+    assert records == written_events(ordered)
+    longest = max(file.read_text().count("\n") for file in unordered.glob("part-*"))
+    assert longest < len(records) / 2
+
+
+def test_the_burst_report_does_not_sample_its_events(spark, tmp_path, monkeypatch):
+    plans, sink = [], preprocessing.sink_jsonl
+
+    def recording(events, path):
+        plans.append(events._jdf.queryExecution().executedPlan().toString())
+        sink(events, path)
+
+    monkeypatch.setattr(preprocessing, "sink_jsonl", recording)
+    log_to_burst_report(spark, write_tables(tmp_path, access_lines=[(1, "a.log", log_line(0))]))
+    (plan,) = plans
+    assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("copies", [0, 301])
+def test_the_burst_report_counts_repeated_empty_and_null_lines(spark, tmp_path, copies):
+    texts = [log_line(8), log_line(8, "/a.png"), "", None] * copies
+    data_dir = write_tables(tmp_path, access_lines=[(1, None, text) for text in texts])
+    burst = [(start, start + 10, 301, 1204, 602) for start in range(0, 10, 2)]
+    assert rows_of(log_to_burst_report(spark, data_dir)) == (burst if copies else [])
+
+
 def test_a_rerun_replaces_the_earlier_events(spark, tmp_path):
     for count in (5, 2):
         (tmp_path / "access.log").write_text("\n".join(map(log_line, range(count))))
