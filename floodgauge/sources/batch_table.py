stream_dead_letters: route each batch in one write

Symptom: Every micro-batch was cached whole and then scanned three times, for events, late messages and dead letters.
Evidence: On 1,300,000 messages in three batches, nine write stages scanned the cache. Six of them re-read 245 MB to store 21,108 rows.
Fix: A batch is written once, split by table, without a cache or a sort. Each table still takes its part in one step, and a retry adds only missing parts. New files carry the other tables' columns as nulls.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 473 -> 480 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.08 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1899 -> 1390 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.09 -> 6.43 GB, longest task 57 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 466 -> 433 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.08 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ _BATCHES_KEPT = 64
 # Compaction writes one file for about this many stored bytes.
 _FILE_BYTES = 16 * 2**20
 _PREFIX = "batches="
+_TABLE_NO = "table_no"
 
 
 class BatchTable:
@@ -130,6 +131,57 @@ class BatchTable:
         return self._rows_of(parts)
 
 
+class DivertingTable(BatchTable):
+    """A table that passes some rows of each batch on to other tables, in a single write.
+
+    A row goes to the first table in ``diverted`` whose condition it meets, and otherwise stays.
+    Each table takes its part in one step, and a retry adds only the parts that are missing. In the
+    files of a part, the columns of the other tables are present but null.
+    """
+
+    def __init__(self, location: Location, schema: str, diverted: Mapping[BatchTable, Column]):
+        super().__init__(location, schema)
+        self._tables = [*diverted, self]
+        choices = [F.when(condition, number) for number, condition in enumerate(diverted.values())]
+        self._table_no = F.coalesce(*choices, F.lit(len(diverted)))
+
+    def write_settings(self) -> dict[str, str]:
+        """The settings under which a task keeps a file open per table, instead of sorting its rows.
+
+        Spark goes back to sorting as soon as the limit is reached, so there is one to spare.
+        """
+        return {"spark.sql.maxConcurrentOutputFileWriters": str(len(self._tables) + 1)}
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        def where_stored(name: str) -> Column:
+            numbers = [no for no, table in enumerate(self._tables) if name in table._columns]
+            return F.when(F.col(_TABLE_NO).isin(numbers), F.col(name)).alias(name)
+
+        names = dict.fromkeys(name for table in self._tables for name in table._columns)
+        return rows.withColumn(_TABLE_NO, self._table_no).select(
+            *map(where_stored, names), F.lit(batch_id).cast("bigint").alias("batch_id"), _TABLE_NO
+        )
+
+    def _publish(self, rows: DataFrame, batches: range) -> bool:
+        """Split a new batch among the tables. A longer range is this table's own compaction."""
+        if len(batches) > 1:
+            return super()._publish(rows, batches)
+        draft, added = OwnedFolder(self.location, "_draft"), set()
+        writer = rows.write.options(**SHORT_ROW_GROUPS).partitionBy(_TABLE_NO)
+        writer.parquet(draft.path, mode="append")
+        for number in draft.numbers(_TABLE_NO):
+            table, part = self._tables[number], draft.subfolder(f"{_TABLE_NO}={number}")
+            if not table.has_batch(batches[0]):
+                table.location.make_folder()
+                part.publish_as(Location(self._spark, table._path(batches)))
+                table._written[batches] = part
+                added.add(table)
+        draft.remove()
+        for table in added - {self}:
+            table._compact(batches[0])
+        return self in added
+
+
 class DeltaTable(BatchTable):
     """A table that batches change by adding deltas, so that their cost follows their own size.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from fnmatch import fnmatchcase
 
@@ -97,6 +98,12 @@ class OwnedFolder(Location):
         super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
 
+    def subfolder(self, name: str) -> OwnedFolder:
+        """A folder that was written into this one, and so is this writer's own too."""
+        own, inside = copy.copy(self), self / name
+        own.path, own._handle = inside.path, inside._handle
+        return own
+
     def publish_as(self, target: Location) -> None:
         """Give the finished folder its final name, under which it is still this writer's own."""
         super().publish_as(target)

@@ -17,7 +17,8 @@ from floodgauge.operators.logs import inter_arrival, valid_lines
 from floodgauge.operators.messages import decode_json
 from floodgauge.profiles import CURRENT
 from floodgauge.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA
-from floodgauge.sources.batch_table import BatchTable
+from floodgauge.session import session_settings
+from floodgauge.sources.batch_table import BatchTable, DivertingTable
 from floodgauge.sources.filesystem import Location
 from floodgauge.sources.scratch import materialize, result_folder, working_folder
 from floodgauge.sources.tables import load_table
@@ -27,6 +28,7 @@ from floodgauge.sources.text_files import (
     stream_log_text,
     with_line_position,
 )
+from floodgauge.sources.topics import Topic
 from floodgauge.streaming.playback import stored_in_waves
 from floodgauge.streaming.runner import (
     AVAILABLE_NOW,
@@ -40,6 +42,7 @@ _ROUTED = (
     "partition_no bigint, offset_no bigint, arrived_at timestamp, "
     "route string, event_time timestamp"
 )
+_DEAD_ROUTES = ("malformed", "no_url", "bad_time")
 
 
 class LogIngest:
@@ -88,14 +91,21 @@ class MessageRouter(TopicJob):
     def __init__(self, spark: SparkSession, output: str, late_after_s: int = CURRENT.watermark_s):
         self._late_after_s = late_after_s
         folder = Location(spark, output)
-        self.events = BatchTable(folder / "events", f"{_ROUTED}, {EVENT_SCHEMA}")
         self.late = BatchTable(folder / "late", f"{_ROUTED}, {EVENT_SCHEMA}")
         self.dead_letters = BatchTable(folder / "dead_letters", f"{_ROUTED}, payload binary")
-        self._routes = {
-            self.events: ("accepted", "image"),
-            self.late: ("late",),
-            self.dead_letters: ("malformed", "no_url", "bad_time"),
-        }
+        route = F.col("route")
+        diverted = {self.late: route == "late", self.dead_letters: route.isin(*_DEAD_ROUTES)}
+        self.events = DivertingTable(folder / "events", f"{_ROUTED}, {EVENT_SCHEMA}", diverted)
+
+    def start(
+        self,
+        source: Topic,
+        checkpoint: str,
+        trigger: str = DEFAULT_TRIGGER,
+        from_newest: bool = False,
+    ) -> StreamingQuery:
+        with session_settings(source.spark, self.events.write_settings()):
+            return super().start(source, checkpoint, trigger, from_newest)
 
     def select(self, messages: DataFrame) -> DataFrame:
         route = (
@@ -106,22 +116,18 @@ class MessageRouter(TopicJob):
             .when(F.col("arrived_at") > add_seconds("event_time", self._late_after_s), "late")
             .otherwise("accepted")
         )
-        is_dead = F.col("route").isin(*self._routes[self.dead_letters])
+        is_dead = F.col("route").isin(*_DEAD_ROUTES)
         routed = with_event_time(decode_json(messages)).withColumn("route", route)
         return routed.withColumn("payload", F.when(is_dead, F.col("payload")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for table, routes in self._routes.items():
-                table.write(batch.where(F.col("route").isin(*routes)), batch_id)
-        finally:
-            batch.unpersist()
+        self.events.write(batch, batch_id)
 
     def read(self) -> DataFrame:
         """The route and event time of every stored message, from all three tables."""
         columns = ("partition_no", "offset_no", "route", "event_time")
-        return reduce(DataFrame.union, [table.read().select(*columns) for table in self._routes])
+        tables = (self.events, self.late, self.dead_letters)
+        return reduce(DataFrame.union, [table.read().select(*columns) for table in tables])
 
 
 class TopicRecorder(TopicJob):
